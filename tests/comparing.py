@@ -22,7 +22,7 @@ SPARK_TYPES = {
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with one view per table in the folder."""
-    database = duckdb.connect()
+    database = duckdb.connect(config={"threads": 2})
     for path in Path(folder).glob("*.parquet"):
         pattern = path / "*.parquet" if path.is_dir() else path
         database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{pattern}')")
@@ -38,7 +38,7 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     """Same column names, types and rows, in any row order."""
     with connect(folder) as database:
         expected = database.sql(sql)
-        columns = [(name, SPARK_TYPES.get(str(kind), str(kind))) for name, kind in zip(expected.columns, expected.types)]
+        columns = list(zip(expected.columns, (SPARK_TYPES.get(str(kind), str(kind)) for kind in expected.types)))
         assert result.dtypes == columns, f"{result.dtypes} instead of {columns}"
         assert_same_rows(result.collect(), expected.fetchall())
 

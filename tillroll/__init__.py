@@ -1,6 +1,6 @@
 """Retail analytics, data quality and loading jobs for a web shop, on Spark."""
 
 from tillroll.session import build_session
-from tillroll.sources.shop import Shop, open_shop
+from tillroll.sources.shop import Shop, open_shop, open_snapshot
 
-__all__ = ["Shop", "build_session", "open_shop"]
+__all__ = ["Shop", "build_session", "open_shop", "open_snapshot"]

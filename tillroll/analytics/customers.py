@@ -142,9 +142,10 @@ def customer_segments(spark: SparkSession, source: ShopSource) -> DataFrame:
     quarters = (1, 2, 3)
 
     values = buyers.select(*named(**merits)).unpivot([], list(merits), "measure", "merit")
-    limits = value_ranks(values, "merit", ["measure"]).selectExpr(
+    ranks = value_ranks(values, "merit", ["measure"]).selectExpr("*", "4 * rows_before DIV rows_total AS beaten")
+    limits = ranks.selectExpr(
         *(
-            f"min(merit) FILTER (WHERE measure = '{measure}' AND 4 * before >= {quarter} * total) AS {measure}{quarter}"
+            f"min(merit) FILTER (WHERE measure = '{measure}' AND beaten >= {quarter}) AS {measure}{quarter}"
             for measure in merits
             for quarter in quarters
         )

@@ -350,3 +350,87 @@ SELECT review_id, word_count, matched_words, total AS score,
     ['negative', 'neutral', 'positive'][sign(total) + 2] AS sentiment,
     coalesce(total > 0 AND rating <= 2 OR total < 0 AND rating >= 4, false) AS contradicts_rating
 FROM scored"""
+
+REVIEW_COVERAGE_SQL = f"""{SHOP_SQL},
+met AS (
+    SELECT DISTINCT customer_id, product_id, category,
+        EXISTS (FROM reviews r WHERE r.customer_id = l.customer_id AND r.product_id = l.product_id) AS reviewed
+    FROM purchased_lines l JOIN products USING (product_id) WHERE customer_id IS NOT NULL
+)
+SELECT category, count(*) AS purchases, count(*) FILTER (reviewed) AS reviewed_purchases,
+    avg(reviewed::INT) AS coverage,
+    count(DISTINCT product_id) - count(DISTINCT product_id) FILTER (reviewed) AS unreviewed_products
+FROM met GROUP BY category"""
+
+CATEGORY_MIX_TREND_SQL = f"""{SHOP_SQL},
+mix AS (
+    SELECT month, category, coalesce(sum(line_total), 0) AS earned,
+        sum(coalesce(sum(line_total), 0)) OVER (PARTITION BY month) AS whole,
+        strftime(min(order_date) - INTERVAL 1 YEAR, '%Y-%m') AS a_year_ago
+    FROM purchased_lines JOIN products USING (product_id) WHERE month IS NOT NULL GROUP BY month, category
+)
+SELECT m.month AS year_month, m.category, m.earned::DOUBLE AS revenue, {share("m.earned", "m.whole")} AS revenue_share,
+    {share("100 * (m.earned - old.earned)", "old.earned")} AS year_over_year_pct,
+    m.whole > 0 AND 4 * m.earned >= 3 * m.whole AS over_limit
+FROM mix m LEFT JOIN mix old ON old.month = m.a_year_ago AND old.category IS NOT DISTINCT FROM m.category"""
+
+TOP_RATED_REVENUE_TREND_SQL = f"""{SHOP_SQL},
+sales AS (
+    SELECT month, coalesce(line_total, 0) AS earned, (
+        SELECT avg(rating) FROM reviews r WHERE r.product_id = l.product_id AND strftime(review_date, '%Y-%m') < month
+    ) AS standing
+    FROM purchased_lines l JOIN products USING (product_id) WHERE month IS NOT NULL
+),
+months AS (
+    SELECT month, sum(earned) AS whole, coalesce(sum(earned) FILTER (standing >= 4), 0) AS top_rated,
+        coalesce(sum(earned) FILTER (standing IS NULL), 0) AS unrated
+    FROM sales GROUP BY month
+)
+SELECT month AS year_month, whole::DOUBLE AS revenue, top_rated::DOUBLE AS top_rated_revenue,
+    unrated::DOUBLE AS unrated_revenue, {share("top_rated", "whole")} AS top_rated_share,
+    whole > 0 AND top_rated >= 0.95 * whole AS goal_met
+FROM months"""
+
+NEW_VS_RETURNING_REVENUE_SQL = f"""{SHOP_SQL},
+marked AS (
+    SELECT month, customer_id, coalesce(total_amount, 0) AS earned,
+        month > (SELECT min(month) FROM purchases e WHERE e.customer_id = p.customer_id) AS again
+    FROM purchases p JOIN customers USING (customer_id) WHERE month IS NOT NULL
+)
+SELECT month AS year_month, count(DISTINCT customer_id) FILTER (NOT again) AS new_buyers,
+    count(DISTINCT customer_id) FILTER (again) AS returning_buyers,
+    coalesce(sum(earned) FILTER (NOT again), 0)::DOUBLE AS new_revenue,
+    coalesce(sum(earned) FILTER (again), 0)::DOUBLE AS returning_revenue,
+    {share("coalesce(sum(earned) FILTER (again), 0)", "sum(earned)")} AS returning_share
+FROM marked GROUP BY month"""
+
+PRODUCT_ABC_CLASSES_SQL = f"""{PRODUCT_FIGURES_SQL},
+ranked AS (
+    SELECT product_id, p.category, coalesce(revenue, 0) AS earned, stock_quantity * cost AS tied_up,
+        sum(greatest(earned, 0)) OVER () AS whole,
+        sum(greatest(earned, 0)) OVER (ORDER BY earned DESC) - sum(greatest(earned, 0)) OVER (PARTITION BY earned)
+            AS ahead
+    FROM products p LEFT JOIN sold USING (product_id)
+)
+SELECT product_id, category, earned::DOUBLE AS revenue, {share("ahead", "whole")} AS share_ahead,
+    CASE WHEN ahead < 0.80 * whole THEN 'A' WHEN ahead < 0.95 * whole THEN 'B' ELSE 'C' END AS abc_class,
+    tied_up::DOUBLE AS stock_value
+FROM ranked"""
+
+SUPPLIER_SCORECARD_SQL = f"""{PRODUCT_FIGURES_SQL},
+sent_back AS (
+    SELECT product_id, sum(quantity) AS back FROM lines JOIN orders USING (order_id)
+    WHERE status = 'Returned' GROUP BY ALL
+),
+suppliers AS (
+    SELECT supplier, count(*) AS product_count, coalesce(sum(revenue), 0) AS earned,
+        sum(revenue - units * cost) AS profit, sum(revenue + 0 * units * cost) AS costed,
+        coalesce(sum(back), 0) AS returned, coalesce(sum(units), 0) AS kept, sum(stars) AS stars, sum(rated) AS rated,
+        sum((SELECT count(*) FROM reviews r WHERE r.product_id = p.product_id AND rating <= 2)) AS negative
+    FROM products p LEFT JOIN sold USING (product_id) LEFT JOIN sent_back USING (product_id)
+    LEFT JOIN ratings USING (product_id) GROUP BY supplier
+)
+SELECT supplier, product_count, earned::DOUBLE AS revenue, {share("profit", "costed")} AS margin,
+    {share("returned", "returned + kept")} AS return_rate, {share("stars", "rated")} AS avg_rating,
+    negative::BIGINT AS negative_reviews
+FROM suppliers"""

@@ -62,22 +62,23 @@ def product_performance_by_category(spark: SparkSession, source: ShopSource) ->
     Only products that were purchased count, with all their reviews, each review weighing the same.
     """
     shop = open_shop(spark, source)
+    categories = by_category(shop, measures.sold_products_with_ratings(shop, "category"))
+    return categories.orderBy(*shop.scope, F.desc_nulls_last("total_revenue"), "category")
+
+
+def by_category(shop: Shop, products: DataFrame) -> DataFrame:
+    """``product_performance_by_category`` from the rows of ``measures.sold_products_with_ratings``."""
     unit_price = F.when(F.sum("units") > 0, rounded_amount("sum(list_cents)", per="sum(units)")).otherwise(0.0)
-    return (
-        measures.sold_products_with_ratings(shop, "category")
-        .groupBy(shop.key("category"))
-        .agg(
-            *named(
-                product_count="count(*)",
-                total_revenue=rounded_amount("sum(revenue_cents)"),
-                total_units_sold="sum(units)",
-                avg_unit_price=unit_price,
-                avg_rating=rounded_ratio("sum(rating_sum)", "sum(rating_count)"),
-                review_count="zeroifnull(sum(review_count))",
-                revenue_per_product=rounded_amount("sum(revenue_cents)", per="count(*)"),
-            )
+    return products.groupBy(shop.key("category")).agg(
+        *named(
+            product_count="count(*)",
+            total_revenue=rounded_amount("sum(revenue_cents)"),
+            total_units_sold="sum(units)",
+            avg_unit_price=unit_price,
+            avg_rating=rounded_ratio("sum(rating_sum)", "sum(rating_count)"),
+            review_count="zeroifnull(sum(review_count))",
+            revenue_per_product=rounded_amount("sum(revenue_cents)", per="count(*)"),
         )
-        .orderBy(*shop.scope, F.desc_nulls_last("total_revenue"), "category")
     )
 
 
@@ -141,9 +142,13 @@ def customer_cohorts(spark: SparkSession, source: ShopSource) -> DataFrame:
 def rating_impact_on_sales(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Sold products grouped by their mean rating, to show whether better-rated ones sell more."""
     shop = open_shop(spark, source)
+    return by_rating(shop, measures.sold_products_with_ratings(shop)).orderBy(shop.key("rating_bucket"))
+
+
+def by_rating(shop: Shop, products: DataFrame) -> DataFrame:
+    """``rating_impact_on_sales`` from the rows of ``measures.sold_products_with_ratings``."""
     return (
-        measures.sold_products_with_ratings(shop)
-        .where("rating_count > 0")
+        products.where("rating_count > 0")
         .groupBy(*shop.scope, rating_bucket("avg_rating").alias("rating_bucket"))
         .agg(
             *named(
@@ -153,5 +158,4 @@ def rating_impact_on_sales(spark: SparkSession, source: ShopSource) -> DataFrame
                 total_revenue=rounded_amount("sum(revenue_cents)"),
             )
         )
-        .orderBy(shop.key("rating_bucket"))
     )

@@ -7,13 +7,14 @@ does not use are pruned from its plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
 from tillroll.functions.dates import days_apart, month_start
 from tillroll.functions.ratings import NEGATIVE_UP_TO, POSITIVE_FROM
 from tillroll.operators.ranking import top_rows
+from tillroll.schema import ORDERS
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop
 
@@ -27,6 +28,21 @@ def product_sales(shop: Shop) -> DataFrame:
     )
 
 
+def product_sales_and_returns(shop: Shop) -> DataFrame:
+    """Revenue and units per product id over the lines of purchases, and its units in returned orders."""
+    return (
+        shop.lines_of(shop.orders("completed", "returned").where("completed OR returned"))
+        .groupBy(shop.key("product_id"))
+        .agg(
+            *named(
+                revenue_cents="sum(line_cents) FILTER (WHERE completed)",
+                units="sum(quantity) FILTER (WHERE completed)",
+                returned_units="sum(quantity) FILTER (WHERE returned)",
+            )
+        )
+    )
+
+
 def product_ratings(shop: Shop) -> DataFrame:
     """Review and rating figures per product id."""
     return (
@@ -59,17 +75,30 @@ def purchases(shop: Shop) -> DataFrame:
     return shop.completed_orders("customer_id", "order_date", "total_cents")
 
 
-def buyers(shop: Shop, orders: DataFrame, *columns: str) -> DataFrame:
-    """The known customers who placed one of ``orders``, with the count, value and dates of those."""
-    figures = named(
-        order_count="count(*)",
-        priced_orders="count(total_cents)",
-        revenue_cents="sum(total_cents)",
-        first_purchase_date="min(order_date)",
-        last_purchase_date="max(order_date)",
+def dated_purchases(shop: Shop) -> DataFrame:
+    return purchases(shop).where("order_date IS NOT NULL")
+
+
+def newest_purchase_date(shop: Shop) -> Column:
+    return shop.stored(ORDERS).where("completed").agg(F.max("order_date")).scalar()
+
+
+def order_figures(shop: Shop, orders: DataFrame) -> DataFrame:
+    """The count, value and dates of ``orders`` per customer id."""
+    return orders.groupBy(shop.key("customer_id")).agg(
+        *named(
+            order_count="count(*)",
+            priced_orders="count(total_cents)",
+            revenue_cents="sum(total_cents)",
+            first_purchase_date="min(order_date)",
+            last_purchase_date="max(order_date)",
+        )
     )
-    customer = shop.key("customer_id")
-    return orders.groupBy(customer).agg(*figures).join(shop.customers(*columns), customer)
+
+
+def buyers(shop: Shop, orders: DataFrame, *columns: str) -> DataFrame:
+    """The known customers who placed one of ``orders``, with their ``order_figures``."""
+    return order_figures(shop, orders).join(shop.customers(*columns), shop.key("customer_id"))
 
 
 def top_buyers(shop: Shop, count: int, *columns: str) -> DataFrame:
@@ -112,7 +141,7 @@ def monthly_revenue(shop: Shop) -> DataFrame:
 def recency_frequency_revenue(shop: Shop) -> DataFrame:
     """The three measures per buyer over dated purchases; recency counts back from the newest of them all."""
     history = materialize(
-        buyers(shop, purchases(shop).where("order_date IS NOT NULL")).selectExpr(
+        buyers(shop, dated_purchases(shop)).selectExpr(
             "customer_id", "last_purchase_date", "order_count", "zeroifnull(revenue_cents) AS revenue_cents"
         )
     )

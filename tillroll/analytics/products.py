@@ -9,7 +9,6 @@ from tillroll.analytics import measures
 from tillroll.functions.columns import named
 from tillroll.functions.money import amount, exactly, ratio
 from tillroll.operators.ranking import top_rows
-from tillroll.schema import ORDERS
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import ShopSource, open_shop
 
@@ -87,10 +86,8 @@ def inventory_turnover(spark: SparkSession, source: ShopSource, recent_days: int
     The recent days end with the shop's newest purchase. Negative stock covers no days.
     """
     shop = open_shop(spark, source)
-    newest = shop.stored(ORDERS).where("completed").agg(F.max("order_date")).scalar()
-    orders = shop.completed_orders("order_date").select(
-        "order_id", (F.datediff(newest, "order_date") < recent_days).alias("recent")
-    )
+    recent = F.datediff(measures.newest_purchase_date(shop), "order_date") < recent_days
+    orders = shop.completed_orders("order_date").select("order_id", recent.alias("recent"))
     sales = (
         shop.lines_of(orders)
         .groupBy("product_id")
@@ -116,12 +113,13 @@ def discount_effectiveness(spark: SparkSession, source: ShopSource) -> DataFrame
     Lines that lack a quantity, price, discount or total are left out.
     """
     shop = open_shop(spark, source)
+    sums = named(lines="count(*)", units="sum(quantity)", paid="sum(line_cents)", listed="sum(quantity * unit_cents)")
     undiscounted = F.expr("max(IF(discount_pct = 0, avg_quantity, NULL))").over(Window.partitionBy("category"))
     return (
         shop.lines_of(shop.completed_orders())
         .dropna(subset=["quantity", "unit_cents", "discount_pct", "line_cents"])
         .groupBy("product_id", "discount_pct")
-        .agg(*named(lines="count(*)", units="sum(quantity)", paid="sum(line_cents)", listed="sum(quantity * unit_cents)"))
+        .agg(*sums)
         .join(shop.products("category"), "product_id")
         .groupBy("category", "discount_pct")
         .agg(
@@ -148,22 +146,17 @@ def low_rated_products(spark: SparkSession, source: ShopSource, below: float = 3
     """Products with a low mean rating, with the revenue, returns and stock at stake."""
     shop = open_shop(spark, source)
     flagged = measures.product_ratings(shop).where(f"rating_sum < {exactly(below)} * rating_count")
-    sales = (
-        shop.lines_of(shop.orders("completed", "returned").where("completed OR returned"))
-        .groupBy("product_id")
-        .agg(*named(cents="sum(line_cents) FILTER (WHERE completed)", returns="sum(quantity) FILTER (WHERE returned)"))
-    )
     return (
         flagged.join(shop.products("category", "stock_quantity", "cost_cents"), "product_id")
-        .join(sales, "product_id", "left")
+        .join(measures.product_sales_and_returns(shop), "product_id", "left")
         .select(
             "product_id",
             "category",
             "rating_count",
             "avg_rating",
             *named(
-                revenue=amount("zeroifnull(cents)"),
-                returned_units="zeroifnull(returns)",
+                revenue=amount("zeroifnull(revenue_cents)"),
+                returned_units="zeroifnull(returned_units)",
                 stock_value=amount("stock_quantity * cost_cents"),
             ),
         )

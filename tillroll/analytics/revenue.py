@@ -6,7 +6,7 @@ rating band, never over orders or lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.analytics import measures
@@ -48,7 +48,7 @@ def executive_summary(spark: SparkSession, source: ShopSource) -> DataFrame:
     )
     last_year = "transform(sequence(-11, 0), back -> coalesce(try_element_at(by_month, add_months(newest, back)), 0))"
 
-    def month_with(cents: str):
+    def month_with(cents: str) -> Column:
         return year_month(F.expr(f"add_months(newest, int(array_position(year, {cents})) - 12)"))
 
     return calendar.select(
@@ -70,10 +70,14 @@ def executive_summary(spark: SparkSession, source: ShopSource) -> DataFrame:
 
 def category_revenue_share(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Each category's rank and percentage of revenue, with the running percentage down the ranking."""
+    return share_by_category(measures.sold_products(open_shop(spark, source), "category"))
+
+
+def share_by_category(products: DataFrame) -> DataFrame:
+    """``category_revenue_share`` from the rows of ``measures.sold_products``."""
     ranking = Window.orderBy(F.desc("cents"), "category")
     return (
-        measures.sold_products(open_shop(spark, source), "category")
-        .groupBy("category")
+        products.groupBy("category")
         .agg(*named(cents="zeroifnull(sum(revenue_cents))"))
         .select(
             "category",
@@ -93,9 +97,13 @@ def rating_bucket_share(spark: SparkSession, source: ShopSource) -> DataFrame:
     ``ratio_to_lower`` divides revenue per product by that of the nearest lower band that has products.
     Products without ratings form the band 'unrated', which takes part in ``share_of_all`` only.
     """
+    return share_by_rating(measures.sold_products_with_ratings(open_shop(spark, source)))
+
+
+def share_by_rating(products: DataFrame) -> DataFrame:
+    """``rating_bucket_share`` from the rows of ``measures.sold_products_with_ratings``."""
     return (
-        measures.sold_products_with_ratings(open_shop(spark, source))
-        .groupBy(rating_bucket("avg_rating").alias("band"))
+        products.groupBy(rating_bucket("avg_rating").alias("band"))
         .agg(*named(product_count="count(*)", cents="zeroifnull(sum(revenue_cents))"))
         .withColumn("rated_cents", F.expr("IF(band IS NULL, NULL, cents)"))
         .withColumn("per_product", ratio("rated_cents", "product_count"))
@@ -172,5 +180,5 @@ def revenue_by_state(spark: SparkSession, source: ShopSource) -> DataFrame:
     )
 
 
-def _state(column: str):
+def _state(column: str) -> Column:
     return F.expr(f"nullif(upper(trim({column})), '')")

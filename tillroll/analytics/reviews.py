@@ -11,7 +11,7 @@ from tillroll.functions.money import ratio
 from tillroll.functions.ratings import NEGATIVE_UP_TO, POSITIVE_FROM
 from tillroll.functions.text import words
 from tillroll.operators.combine import stack
-from tillroll.schema import REVIEWS, SENTIMENT_WORDS
+from tillroll.schema import LINES, REVIEWS, SENTIMENT_WORDS
 from tillroll.sources.shop import ShopSource, open_shop
 
 
@@ -35,6 +35,36 @@ def ratings_by_category(spark: SparkSession, source: ShopSource) -> DataFrame:
     )
 
 
+def review_coverage(spark: SparkSession, source: ShopSource) -> DataFrame:
+    """Per category, how many of the products that customers purchased they went on to review.
+
+    A customer and a product count once however often they met. Low coverage shows where asking for reviews
+    has the most to gain.
+    """
+    shop = open_shop(spark, source)
+    pair = ["customer_id", "product_id"]
+    bought = shop.stored(LINES).join(shop.completed_orders("customer_id"), "order_id").selectExpr(*pair, "true AS buys")
+    return (
+        stack([bought, shop.stored(REVIEWS).selectExpr(*pair, "false AS buys")])
+        .where("customer_id IS NOT NULL")
+        .groupBy(pair)
+        .agg(*named(purchased="any(buys)", reviewed="any(NOT buys)"))
+        .where("purchased")
+        .groupBy("product_id")
+        .agg(*named(buyers="count(*)", writers="count_if(reviewed)"))
+        .join(shop.products("category"), "product_id")
+        .groupBy("category")
+        .agg(
+            *named(
+                purchases="sum(buyers)",
+                reviewed_purchases="sum(writers)",
+                coverage="sum(writers) / sum(buyers)",
+                unreviewed_products="count_if(writers = 0)",
+            )
+        )
+    )
+
+
 def rating_sales_correlation(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Pearson correlations of mean rating with units, revenue and price, overall and per category.
 
@@ -65,7 +95,9 @@ def _correlation_with_rating(measure: str) -> str:
     # Merging partial variances leaves rounding noise, so a constant is recognised by its range.
     rating = f"IF({measure} IS NULL, NULL, avg_rating)"
     both_vary = f"min({rating}) < max({rating}) AND min({measure}) < max({measure})"
-    return f"IF({both_vary}, corr(avg_rating, {measure}), NULL)"
+    # Spark's own corr raises an error for a constant.
+    pair = f"avg_rating, {measure}"
+    return f"IF({both_vary}, try_divide(regr_sxy({pair}), sqrt(regr_sxx({pair}) * regr_syy({pair}))), NULL)"
 
 
 def review_sentiment(spark: SparkSession, source: ShopSource) -> DataFrame:

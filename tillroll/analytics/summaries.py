@@ -106,7 +106,7 @@ def _summarise_months(shop: Shop, order_weight: str) -> DataFrame:
                 total_orders="count(*)",
                 unique_customers="count(DISTINCT customer_id)",
                 total_revenue=amount("sum(lines_cents)"),
-                avg_order_value=ratio("sum(total_cents * weight)", "100 * sum(weight)"),
+                avg_order_value=ratio("sum(CAST(total_cents AS DECIMAL(18)) * weight)", "100 * sum(weight)"),
             )
         )
         .withColumn("month", year_month("month"))

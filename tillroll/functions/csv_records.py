@@ -23,13 +23,16 @@ def matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'\A(?:{pattern})\z'"
 
 
+def is_well_quoted(record: str) -> str:
+    return matches(record, f"{FIELD}(?:,{FIELD})*+")
+
+
 def split_record(record: str) -> str:
     """The record's fields, still in their quotes, as an array; null if its quoting is invalid."""
     unquoted = matches(record, r'[^"\r\n]*+')
-    well_quoted = matches(record, f"{FIELD}(?:,{FIELD})*+")
     return (
         f"CASE WHEN {unquoted} THEN split({record}, ',') "
-        f"WHEN {well_quoted} THEN regexp_extract_all(concat({record}, ','), r'({FIELD}),', 1) END"
+        f"WHEN {is_well_quoted(record)} THEN regexp_extract_all(concat({record}, ','), r'({FIELD}),', 1) END"
     )
 
 

@@ -53,6 +53,10 @@ judged_{table.name} AS MATERIALIZED (
 )"""
 
 
+_ALL_VERDICTS = " UNION ALL ".join(
+    f"SELECT delivery, '{name}' AS table_name, verdict, line_id FROM judged_{name}" for name in _TABLE_NAMES
+)
+
 VERDICTS_SQL = f"""WITH
 split AS (
     SELECT line_id, delivery, table_name, string_split(header_line, ',') AS header,
@@ -65,9 +69,7 @@ records AS MATERIALIZED (
         THEN [if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field) FOR field IN raw] END AS fields
     FROM split
 ),{",".join(map(_judged, SHOP_TABLES))},
-verdicts AS (
-    {" UNION ALL ".join(f"SELECT delivery, '{t}' AS table_name, verdict, line_id FROM judged_{t}" for t in _TABLE_NAMES)}
-)"""
+verdicts AS ({_ALL_VERDICTS})"""
 
 CSV_LOAD_PRODUCTS_SQL = f"{VERDICTS_SQL} SELECT * FROM judged_products"
 CSV_LOAD_CUSTOMERS_SQL = f"{VERDICTS_SQL} SELECT * FROM judged_customers"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
 from tillroll.ingest.structure import csv_file_structure
-from tillroll.ingest.target import LOAD_REPORT, QUALITY_REPORT, QUARANTINE, LoadedShops, LoadTarget
+from tillroll.ingest.target import LOAD_REPORT, QUALITY_REPORT, QUARANTINE, LoadTarget
 from tillroll.ingest.verdicts import ORIGIN, JudgedLines, judge
 from tillroll.operators.combine import stack
 from tillroll.quality.audit import audit
@@ -19,8 +18,7 @@ from tillroll.schema import CUSTOMERS, LINES, ORDERS, PRODUCTS, REVIEWS, SHOP_TA
 from tillroll.session import side_by_side
 from tillroll.sources.deliveries import Deliveries, DeliverySource, open_deliveries
 from tillroll.sources.scratch import materialize, output_folder
-
-log = logging.getLogger(__name__)
+from tillroll.sources.shop import Shop
 
 
 def csv_load_products(spark: SparkSession, source: DeliverySource, output: str | None = None) -> DataFrame:
@@ -72,21 +70,21 @@ def store_lines(target: LoadTarget, deliveries: Deliveries, judged: Mapping[Tabl
     """Write the accepted lines to their tables and the rejected ones to the quarantine."""
 
     def store_accepted(table: Table) -> None:
-        target.replace(table, judged[table].accepted(), deliveries.names())
+        target.replace(table, deliveries.names(), judged[table].accepted())
 
     def store_rejected() -> None:
         rejected = stack(
             lines.rejected().selectExpr(*ORIGIN, "verdict", f"'{table.name}' AS table_name")
             for table, lines in judged.items()
         )
-        target.replace(QUARANTINE, rejected, deliveries.expected_tables(list(judged)).drop("position"))
+        target.replace(QUARANTINE, deliveries.expected_tables(list(judged)), rejected)
 
     side_by_side(target.spark, [store_rejected, *(partial(store_accepted, table) for table in judged)])
 
 
-def store_audit(target: LoadTarget, shops: LoadedShops, replaced: DataFrame) -> None:
-    """Audit the stored tables of ``shops``, in place of earlier reports on the ``replaced`` deliveries."""
-    target.replace(QUALITY_REPORT, audit(shops).withColumn("generated_at", F.current_timestamp()), replaced)
+def store_audit(target: LoadTarget, deliveries: Deliveries, shops: Shop) -> None:
+    """Audit the stored tables of ``shops``, in place of all earlier reports on the deliveries."""
+    target.replace(QUALITY_REPORT, deliveries.names(), audit(shops).withColumn("generated_at", F.current_timestamp()))
 
 
 def csv_full_reload(spark: SparkSession, source: DeliverySource, output: str | None = None) -> DataFrame:
@@ -95,7 +93,7 @@ def csv_full_reload(spark: SparkSession, source: DeliverySource, output: str | N
     A table has 'failed' if it has no file, a header lacks a required column or any line is bad. The tables
     before it are 'loaded' (or 'empty'), those after it are 'skipped' and stay empty, and other deliveries
     are not affected. The table ``load_report`` keeps each table's errors and warnings, and deliveries
-    without a failure get their rows in ``data_quality_report``.
+    without a failure are audited into ``delivery_quality_report``.
     """
     deliveries = open_deliveries(spark, source)
     target = LoadTarget(spark, output_folder(spark, output))
@@ -107,25 +105,27 @@ def csv_full_reload(spark: SparkSession, source: DeliverySource, output: str | N
 
     def load(table: Table) -> None:
         passed = outcomes.where(f"table_name = '{table.name}' AND outcome = 'loaded'")
-        target.replace(table, judged[table].parsed.join(passed, "delivery", "left_semi"), names)
-        log.info("stored %s in %s", table.name, target.folder)
-
-    side_by_side(spark, [partial(load, table) for table in SHOP_TABLES])
+        target.replace(table, names, judged[table].parsed.join(passed, "delivery", "left_semi"))
 
     def report_load() -> None:
-        rows = stack(target.read(table).selectExpr("delivery", f"'{table.name}' AS table_name") for table in SHOP_TABLES)
-        counts = rows.groupBy(rows.columns).agg(*named(rows_loaded="count(*)"))
-        target.replace(LOAD_REPORT, outcomes.join(counts, rows.columns, "left").fillna({"rows_loaded": 0}), names)
+        report = outcomes.join(_stored_counts(target), ["delivery", "table_name"], "left")
+        target.replace(LOAD_REPORT, names, report.fillna({"rows_loaded": 0}))
 
     def report_quality() -> None:
         unbroken = outcomes.where(f"table_name = '{SHOP_TABLES[-1].name}' AND outcome IN ('loaded', 'empty')")
-        store_audit(target, LoadedShops(target, unbroken.select("delivery")), names)
+        store_audit(target, deliveries, target.shops(unbroken.select("delivery")))
 
+    side_by_side(spark, [partial(load, table) for table in SHOP_TABLES])
     side_by_side(spark, [report_load, report_quality])
     report = target.read(LOAD_REPORT).join(deliveries.files, "delivery", "left_semi")
     return report.select("delivery", "table_name", "line_count", "bad_lines", "outcome", "rows_loaded")
 
 
+def _stored_counts(target: LoadTarget) -> DataFrame:
+    rows = stack(target.read(table).selectExpr("delivery", f"'{table.name}' AS table_name") for table in SHOP_TABLES)
+    return rows.groupBy(rows.columns).agg(*named(rows_loaded="count(*)"))
+
+
 def _verdict_counts(judged: Mapping[Table, JudgedLines]) -> DataFrame:
     verdicts = stack(
         lines.with_verdict().selectExpr("delivery", f"'{table.name}' AS table_name", "verdict", "line_id")

@@ -17,6 +17,7 @@ def csv_file_structure(spark: SparkSession, source: DeliverySource) -> DataFrame
     or 'ok'. The order of a header's columns does not matter, and files for other tables are ignored.
     """
     deliveries = open_deliveries(spark, source)
+    file = ["delivery", "table_name", "file_id"]
     sizes = deliveries.lines.groupBy("file_id").agg(*named(lines="count(*)"))
     finding = (
         "CASE WHEN file_id IS NULL THEN 'no_file' WHEN missing_columns <> '' THEN 'missing_columns' "
@@ -25,7 +26,7 @@ def csv_file_structure(spark: SparkSession, source: DeliverySource) -> DataFrame
     return (
         expected_files(deliveries)
         .join(sizes, "file_id", "left")
-        .select("delivery", "table_name", "file_id", "missing_columns", *named(line_count="zeroifnull(lines)", finding=finding))
+        .select(*file, "missing_columns", *named(line_count="zeroifnull(lines)", finding=finding))
         .withColumn("blocks_load", F.expr("finding IN ('no_file', 'missing_columns')"))
     )
 

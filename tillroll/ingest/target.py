@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.schema import Table
 from tillroll.sources.shop import Shop
-from tillroll.sources.store import StoredTable
+from tillroll.sources.store import PartitionedTable
 
 QUARANTINE = Table(
     "quarantine",
@@ -35,7 +35,7 @@ LOAD_REPORT = Table(
 )
 
 QUALITY_REPORT = Table(
-    "data_quality_report",
+    "delivery_quality_report",
     {
         "section": "string",
         "check_name": "string",
@@ -49,7 +49,10 @@ QUALITY_REPORT = Table(
 
 
 class LoadTarget:
-    """The five shop tables, the quarantine and the reports below one folder."""
+    """The five shop tables, the quarantine and the reports below one folder.
+
+    Loading one delivery neither reads nor rewrites the rows of another.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -57,37 +60,31 @@ class LoadTarget:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows with their ``delivery``; none if it has never been written."""
-        # A folder name cannot be empty, so Spark reads an unnamed delivery back as null.
-        return self._stored(table).read().fillna({"delivery": ""})
+        return self._stored(table).read()
 
-    def replace(self, table: Table, rows: DataFrame, replaced: DataFrame) -> None:
-        """Put ``rows`` in the place of the stored rows that match a row of ``replaced``, in one step."""
-        rows = rows.select(*table.columns, "delivery")
-        if self._stored(table).exists():
-            rows = rows.unionByName(self.read(table).join(replaced, replaced.columns, "left_anti"))
-        self._stored(table).replace(rows, partition_by=["delivery"])
+    def replace(self, table: Table, deliveries: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of what the deliveries held. The quarantine is also kept per ``table_name``."""
+        self._stored(table).replace(deliveries, rows.select(*table.columns, "delivery"))
 
     def empty(self, table: Table, deliveries: DataFrame) -> None:
-        if self._stored(table).exists():
-            self.replace(table, self.read(table).limit(0), deliveries)
+        self._stored(table).empty(deliveries)
 
     def shop(self, delivery: str) -> Shop:
-        """One delivery's tables, for use with any query."""
-        return Shop(self.spark, lambda table: self.read(table).where(F.col("delivery") == delivery).drop("delivery"))
+        """One delivery's tables, for use with any query. Amounts are taken to the nearest cent."""
 
-    def _stored(self, table: Table) -> StoredTable:
-        return StoredTable(self.spark, self.folder, table.name, f"{table.ddl}, delivery string")
+        def load(table: Table) -> DataFrame:
+            return self.read(table).where(F.col("delivery") == delivery).drop("delivery")
 
+        return Shop(self.spark, load, repeats=False)
 
-class LoadedShops(Shop):
-    """The tables of several deliveries at once, for the headline analytics and the audit."""
+    def shops(self, deliveries: DataFrame) -> Shop:
+        """The tables of several deliveries at once, for the headline analytics and the audit."""
 
-    scope = ("delivery",)
-    validated = True
+        def load(table: Table) -> DataFrame:
+            return self.read(table).join(deliveries, "delivery", "left_semi")
 
-    def __init__(self, target: LoadTarget, deliveries: DataFrame):
-        super().__init__(target.spark, lambda table: target.read(table).join(deliveries, "delivery", "left_semi"))
-        self._deliveries = deliveries
+        return Shop(self.spark, load, repeats=False, whole_cents=False, roster=deliveries)
 
-    def roster(self) -> DataFrame:
-        return self._deliveries
+    def _stored(self, table: Table) -> PartitionedTable:
+        keys = ["delivery", "table_name"] if table is QUARANTINE else ["delivery"]
+        return PartitionedTable(self.spark, self.folder, table.name, keys, f"{table.ddl}, delivery string")

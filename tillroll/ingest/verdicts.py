@@ -8,6 +8,8 @@ The verdict is the first of these that applies:
 - 'orphan': it names a parent that has no accepted line in the same delivery.
 - 'duplicate': an earlier line of the delivery passes all these tests with the same id or unique value.
 - 'ok'.
+
+The first three are found in the one scan that parses the text. The others take shuffles, but of keys only.
 """
 
 from __future__ import annotations
@@ -23,91 +25,83 @@ from tillroll.functions.csv_records import field_text, split_record, typed_value
 from tillroll.functions.money import with_hundredths
 from tillroll.operators.combine import join_summary
 from tillroll.quality.rules import row_fault
-from tillroll.schema import SHOP_TABLES, Table, parents_of
+from tillroll.schema import SHOP_TABLES, Table, generations, parents_of
 from tillroll.session import side_by_side
 from tillroll.sources.deliveries import Deliveries
 from tillroll.sources.scratch import materialize
 
 ORIGIN = ("line_id", "delivery", "file_id", "file_name", "line")
 
-# Up to this many file ids are named in the scan's filter, which lets it skip the other files' row groups.
-MAX_LISTED_FILES = 1000
-
 
 @dataclass(frozen=True)
 class JudgedLines:
-    """One table's lines. ``parsed`` has their origin, their typed values and any ``fault`` but duplication."""
+    """One table's lines.
+
+    ``parsed`` has their origin, their typed values and any ``fault`` of their own. ``conflicts`` lists the
+    orphans and duplicates among the rest. As long as those are few, no parsed line is ever shuffled.
+    """
 
-    table: Table
     parsed: DataFrame
+    conflicts: DataFrame
 
     def with_verdict(self) -> DataFrame:
-        """Only values that occur twice are joined back, so this rarely shuffles more than the keys."""
-        lines = self.parsed
-        unique = (self.table.id, *self.table.also_unique)
-        for column in unique:
-            contested = (
-                self._sound()
-                .groupBy("delivery", column)
-                .agg(F.expr(f"IF(count(*) > 1, min(line_id), NULL) AS first_with_{column}"))
-                .where(f"first_with_{column} IS NOT NULL")
-            )
-            lines = join_summary(lines, contested, ["delivery", column], "left")
-        repeated = " OR ".join(f"line_id > first_with_{column}" for column in unique)
-        verdict = f"coalesce(fault, IF({repeated}, 'duplicate', 'ok')) AS verdict"
-        return lines.selectExpr(*ORIGIN, *self.table.columns, verdict)
+        verdict = F.expr("coalesce(fault, conflict, 'ok')")
+        return self.parsed.join(self.conflicts, "line_id", "left").withColumn("verdict", verdict)
 
     def accepted(self) -> DataFrame:
-        return self.with_verdict().where("verdict = 'ok'")
+        return self.parsed.where("fault IS NULL").join(self.conflicts, "line_id", "left_anti")
 
     def rejected(self) -> DataFrame:
         return self.with_verdict().where("verdict <> 'ok'")
 
-    def accepted_ids(self) -> DataFrame:
-        if self.table.also_unique:
-            return self.accepted().select("delivery", self.table.id)
-        # Of the sound lines with one id the first is always accepted.
-        return self._sound().select("delivery", self.table.id).distinct()
 
-    def _sound(self) -> DataFrame:
-        return self.parsed.where("fault IS NULL")
+def judge(deliveries: Deliveries, tables: Sequence[Table] = SHOP_TABLES) -> dict[Table, JudgedLines]:
+    """Judge the lines of ``tables``, after those of their parents, of which only the keys are kept."""
+    spark = deliveries.files.sparkSession
+    needed = [table for generation in generations(tables) for table in generation]
 
+    def parse(table: Table) -> DataFrame:
+        kept = [*ORIGIN, *table.columns] if table in tables else _keys(table)
+        lines = with_hundredths(_typed_lines(deliveries.of_table(table), table), whole=False)
+        return materialize(lines.selectExpr(*kept, f"IF(malformed, 'malformed', {row_fault(table)}) AS fault"))
 
-def judge(deliveries: Deliveries, tables: Sequence[Table] = SHOP_TABLES) -> dict[Table, JudgedLines]:
-    """Judge the lines of ``tables``, after those of their parents. Every record is parsed once."""
-    waiting = set(tables)
-    for table in reversed(SHOP_TABLES):
-        if table in waiting:
-            waiting.update(parents_of(table))
+    parsed = dict(zip(needed, side_by_side(spark, [partial(parse, table) for table in needed])))
     judged: dict[Table, JudgedLines] = {}
-    while waiting:
-        ready = [table for table in waiting if waiting.isdisjoint(parents_of(table))]
-        steps = [partial(_judge_table, deliveries, table, judged) for table in ready]
-        judged.update(zip(ready, side_by_side(deliveries.files.sparkSession, steps)))
-        waiting.difference_update(ready)
+
+    def compare(table: Table) -> JudgedLines:
+        return JudgedLines(parsed[table], materialize(_conflicts(table, parsed[table], judged)))
+
+    for generation in generations(tables):
+        judged.update(zip(generation, side_by_side(spark, [partial(compare, table) for table in generation])))
     return {table: judged[table] for table in tables}
 
 
-def _judge_table(deliveries: Deliveries, table: Table, parents: Mapping[Table, JudgedLines]) -> JudgedLines:
-    lines = with_hundredths(_typed_lines(deliveries, table), whole=False).selectExpr(
-        *ORIGIN, *table.columns, f"IF(malformed, 'malformed', {row_fault(table)}) AS fault"
-    )
+def _keys(table: Table) -> list[str]:
+    return ["line_id", "delivery", *table.unique, *(parent.id for parent in parents_of(table))]
+
+
+def _conflicts(table: Table, parsed: DataFrame, parents: Mapping[Table, JudgedLines]) -> DataFrame:
+    """The ``line_id`` and ``conflict`` of every line that is sound in itself but an orphan or a duplicate."""
+    # Sound lines have all their keys. Saying so gives both uses of them the same scan, so they share its shuffles.
+    complete = " AND ".join(f"{key} IS NOT NULL" for key in _keys(table))
+    sound = parsed.where(f"fault IS NULL AND {complete}").selectExpr(*_keys(table), "false AS orphan")
     for parent in parents_of(table):
-        known = parents[parent].accepted_ids().selectExpr("*", "true AS known")
-        lines = join_summary(lines, known, ["delivery", parent.id], "left").selectExpr(
-            *ORIGIN, *table.columns, "coalesce(fault, IF(known, NULL, 'orphan')) AS fault"
-        )
-    return JudgedLines(table, materialize(lines))
+        known = parents[parent].accepted().selectExpr("delivery", parent.id, "true AS known")
+        sound = sound.join(known, ["delivery", parent.id], "left")
+        sound = sound.selectExpr(*_keys(table), "orphan OR known IS NULL AS orphan")
+
+    lines = sound
+    for column in table.unique:
+        first = F.expr(f"IF(count(*) > 1, min(line_id) FILTER (WHERE NOT orphan), NULL) AS first_with_{column}")
+        contested = sound.groupBy("delivery", column).agg(first).where(f"first_with_{column} IS NOT NULL")
+        lines = join_summary(lines, contested, ["delivery", column], "left")
+    repeated = " OR ".join(f"line_id > first_with_{column}" for column in table.unique)
+    return lines.where(f"orphan OR {repeated}").selectExpr("line_id", "IF(orphan, 'orphan', 'duplicate') AS conflict")
 
 
 def _typed_lines(deliveries: Deliveries, table: Table) -> DataFrame:
-    """The table's records with one typed column per field, found by name in their own file's header."""
-    files = deliveries.files.where(f"table_name = '{table.name}'")
-    lines = deliveries.lines
-    file_ids = [row.file_id for row in files.select("file_id").take(MAX_LISTED_FILES + 1)]
-    if len(file_ids) <= MAX_LISTED_FILES:
-        lines = lines.where(F.col("file_id").isin(file_ids))
-    layouts = files.selectExpr("*", "split(header_line, ',') AS header").selectExpr(
+    """The records with one typed column per field, found by name in their own file's header."""
+    layouts = deliveries.files.selectExpr("*", "split(header_line, ',') AS header").selectExpr(
         "file_id",
         "delivery",
         "file_name",
@@ -115,11 +109,12 @@ def _typed_lines(deliveries: Deliveries, table: Table) -> DataFrame:
         *(f"nullif(int(array_position(header, '{name}')), 0) AS {name}_at" for name in table.columns),
     )
     same = (*ORIGIN, "malformed")
+    fields = [f"IF(malformed, NULL, element_at(fields, {name}_at)) AS {name}" for name in table.columns]
     return (
-        lines.join(layouts, "file_id")
+        deliveries.lines.join(layouts, "file_id")
         .selectExpr("*", f"{split_record('line')} AS fields")
         .selectExpr("*", "(array_size(fields) = width) IS NOT TRUE AS malformed")
-        .selectExpr(*same, *(f"IF(malformed, NULL, element_at(fields, {name}_at)) AS {name}" for name in table.columns))
+        .selectExpr(*same, *fields)
         .selectExpr(*same, *(f"{field_text(name)} AS {name}" for name in table.columns))
         .selectExpr(*same, *(f"{typed_value(name, kind)} AS {name}" for name, kind in table.types.items()))
     )

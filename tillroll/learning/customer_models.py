@@ -97,7 +97,7 @@ def _snapshots(shop: Shop, horizon_days: int) -> DataFrame:
     The cutoff lies one horizon before the newest purchase, so the snapshot at 0 is the one to predict. The
     others are for learning: the latest whose outcome was known at the cutoff, and one of the same season.
     """
-    dated = measures.purchases(shop).where("order_date IS NOT NULL").join(shop.customers(), "customer_id")
+    dated = measures.dated_purchases(shop).join(shop.customers(), "customer_id")
     cutoff = dated.agg(F.date_sub(F.max("order_date"), horizon_days)).scalar()
     days_back = sorted({0, horizon_days, max(horizon_days, YEAR_DAYS)})
     return (

@@ -1,7 +1,9 @@
-"""Forecasting the units that each product will sell."""
+"""Forecasting the units that each product will sell, and the stock to order for that."""
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,44 @@ def demand_forecast(spark: SparkSession, source: ShopSource, months: int = 3) ->
     Most products sell too rarely to show a season of their own. So the shop's whole demand is forecast from
     its recent level and learned seasonal factors, and is divided by the products' recent shares.
     """
-    demand = _monthly_demand(open_shop(spark, source))
-    last_known = demand.agg(F.add_months(F.max("month"), -months)).scalar()
+    return _forecast(open_shop(spark, source), months, held_out=months)
+
+
+def replenishment_plan(
+    spark: SparkSession, source: ShopSource, months: int = 3, service_level: float = 0.98
+) -> DataFrame:
+    """The products whose stock will not last the coming ``months``, with the units to order and their cost.
+
+    The forecast is that of ``demand_forecast``, learned from all months. Safety stock is added so that the
+    stock suffices with the probability ``service_level`` if demand scatters like a Poisson count. Unknown
+    and negative stock counts as none.
+    """
+    shop = open_shop(spark, source)
+    needed = f"ceil(forecast_units + {NormalDist().inv_cdf(service_level)!r}D * sqrt(forecast_units))"
+    return (
+        _forecast(shop, months, held_out=0)
+        .groupBy("product_id")
+        .agg(*named(forecast_units="sum(forecast_units)"))
+        .join(shop.products("supplier", "stock_quantity", "cost_cents"), "product_id")
+        .withColumn("order_units", F.expr(f"{needed} - greatest(stock_quantity, 0)"))
+        .where("order_units > 0")
+        .select(
+            "product_id",
+            "supplier",
+            "stock_quantity",
+            "forecast_units",
+            "order_units",
+            amount("order_units * cost_cents").alias("order_cost"),
+        )
+    )
+
+
+def _forecast(shop: Shop, months: int, held_out: int) -> DataFrame:
+    """Forecast the ``months`` that follow the history, which ends ``held_out`` months before the data does."""
+    if months < 1:
+        raise ValueError(f"months must be at least 1, not {months}")
+    demand = _monthly_demand(shop)
+    last_known = demand.agg(F.add_months(F.max("month"), -held_out)).scalar()
     demand = demand.withColumn("origin", last_known).withColumn("age", months_apart("month", "origin"))
     products = (
         demand.groupBy("product_id", "origin")

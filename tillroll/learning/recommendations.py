@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
 from tillroll.operators.combine import join_summary
-from tillroll.operators.ranking import log_block, running_count, top_rows
+from tillroll.operators.ranking import log_block, running_sums, top_rows
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop, ShopSource, open_shop
 
@@ -47,7 +47,9 @@ def product_recommendations(
     from_peers = picks.selectExpr("customer_id", "posexplode(picks) AS (place, pick)").selectExpr(
         "customer_id", "place + 1 AS rec_rank", "pick.product_id", "pick.score"
     )
-    wanting = picks.selectExpr("customer_id", "owned_count", "picks.product_id AS picked").where(f"size(picked) < {count:d}")
+    wanting = picks.where(F.size("picks") < count).selectExpr(
+        "customer_id", "owned_count", "picks.product_id AS picked"
+    )
     return from_peers.unionByName(_best_sellers_for(wanting, owned, popularity, count))
 
 
@@ -96,17 +98,18 @@ def _best_sellers_for(wanting: DataFrame, owned: DataFrame, popularity: DataFram
     """Fill up short lists. Whoever owns n products finds enough new ones among the n + ``count`` best sellers."""
     # Very many products have equally few buyers, so ties are ordered by a hash that spreads them over tasks.
     block = log_block("-buyers") * TIE_BLOCKS + F.expr(f"pmod(hash(product_id), {TIE_BLOCKS})")
-    chart = running_count(popularity, [F.desc("buyers"), "product_id"], block).select("product_id", "before")
+    ranked = running_sums(popularity, [F.desc("buyers"), "product_id"], block, products="1")
+    chart = ranked.selectExpr("product_id", "products_before AS chart_place")
     last = f"owned_count + {count:d} - 1"
     candidates = (
         wanting.selectExpr("*", f"explode(sequence(0L, {last}, {PAGE})) AS page")
-        .selectExpr("customer_id", "picked", f"explode(sequence(page, least(page + {PAGE - 1}, {last}))) AS before")
-        .join(chart, "before")
+        .selectExpr("*", f"explode(sequence(page, least(page + {PAGE - 1}, {last}))) AS chart_place")
+        .join(chart, "chart_place")
         .where("NOT array_contains(picked, product_id)")
         .join(owned, ["customer_id", "product_id"], "left_anti")
     )
     return (
-        top_rows(candidates, ["before"], count, "place", ["customer_id"])
+        top_rows(candidates, ["chart_place"], count, "place", ["customer_id"])
         .selectExpr("customer_id", "int(size(picked) + place) AS rec_rank", "product_id", "0D AS score")
         .where(f"rec_rank <= {count:d}")
     )

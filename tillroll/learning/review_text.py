@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
@@ -47,7 +47,9 @@ def review_sentiment_model(spark: SparkSession, source: ShopSource, held_out_day
     return scored.selectExpr("review_id", "label = 1 AS is_positive", "positive_probability")
 
 
-def review_complaint_topics(spark: SparkSession, source: ShopSource, top: int = 10, min_complaints: int = 2) -> DataFrame:
+def review_complaint_topics(
+    spark: SparkSession, source: ShopSource, top: int = 10, min_complaints: int = 2
+) -> DataFrame:
     """Per category, the two-word phrases that mark its complaints, which are the reviews with 1 or 2 stars.
 
     Phrases are neighbouring words of a clause once filler words are gone, such as 'zipper broken'. They are
@@ -95,7 +97,7 @@ def review_complaint_topics(spark: SparkSession, source: ShopSource, top: int =
     )
 
 
-def _phrases(text: str):
+def _phrases(text: str) -> Column:
     """The distinct pairs of neighbouring content words within the clauses of a text."""
     fillers = sorted({*StopWordsRemover.loadDefaultStopWords("english"), *LINKING_WORDS} - NEGATIONS)
     listed = ", ".join(f"'{word}'" for word in fillers if word.isalpha())

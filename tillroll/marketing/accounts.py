@@ -10,7 +10,7 @@ from tillroll.functions.columns import named
 from tillroll.functions.money import amount
 from tillroll.operators.combine import join_summary, stack
 from tillroll.operators.components import component_roots
-from tillroll.operators.ranking import quantile_block, running_count
+from tillroll.operators.ranking import quantile_block, running_sums
 from tillroll.sources.shop import Shop, ShopSource, open_shop
 
 
@@ -69,9 +69,9 @@ def unique_email_key(spark: SparkSession, source: ShopSource) -> DataFrame:
         "lower(substring_index(email, '@', -1)) AS domain",
     )
     block = quantile_block(shop.customers(), "customer_id")
-    keyed = running_count(parts, ["customer_id"], block, within=["base", "domain"]).selectExpr(
+    keyed = running_sums(parts, ["customer_id"], block, ["base", "domain"], namesakes="1").selectExpr(
         "customer_id",
-        "before AS suffix_no",
-        "concat(base, IF(before = 0, '', string(before)), '@', domain) AS email_key",
+        "namesakes_before AS suffix_no",
+        "concat(base, IF(namesakes_before = 0, '', string(namesakes_before)), '@', domain) AS email_key",
     )
     return stack([keyed, customers.where(~addressable).select("customer_id")])

@@ -103,3 +103,25 @@ SELECT customer_id,
         THEN row_number() OVER (PARTITION BY base, domain ORDER BY customer_id) - 1 END AS suffix_no,
     base || if(suffix_no = 0, '', suffix_no::VARCHAR) || '@' || domain AS email_key
 FROM parts"""
+
+LOYALTY_TIERS_SQL = f"""{SHOP_SQL},
+tiers(tier, lowest, next) AS (VALUES ('silver', 5000, 20000), ('gold', 20000, 50000), ('platinum', 50000, NULL)),
+spending AS (
+    SELECT customer_id, email, order_date, sum(total_amount) OVER (PARTITION BY customer_id) AS spent,
+        sum(total_amount) OVER (PARTITION BY customer_id ORDER BY order_date) AS so_far
+    FROM purchases JOIN customers USING (customer_id) WHERE order_date IS NOT NULL
+)
+SELECT customer_id, email, tier, spent::DOUBLE AS lifetime_spend, min(order_date) AS tier_since,
+    (next - spent)::DOUBLE AS to_next_tier
+FROM spending JOIN tiers ON spent >= lowest AND (spent < next OR next IS NULL) WHERE so_far >= lowest GROUP BY ALL"""
+
+REACTIVATION_TARGETS_SQL = f"""{SHOP_SQL}
+SELECT customer_id, email, cohort AS cohort_month,
+    100 * sum((count(order_id) > 0)::INT) OVER members / count(*) OVER members AS cohort_purchase_rate,
+    if(count(order_id) = 0, 'never_bought', 'lapsed') AS reason,
+    (SELECT max(order_date) FROM purchases) - max(order_date) AS days_idle,
+    coalesce(sum(total_amount), 0)::DOUBLE AS lifetime_spend
+FROM customers LEFT JOIN purchases USING (customer_id) WHERE cohort IS NOT NULL GROUP BY customer_id, email, cohort
+WINDOW members AS (PARTITION BY cohort)
+QUALIFY cohort_purchase_rate < 70 AND count(*) FILTER (order_date > (SELECT max(order_date) - 180 FROM purchases)) = 0
+"""

@@ -39,7 +39,9 @@ def product_selection_weight(spark: SparkSession, source: ShopSource) -> DataFra
     Weights grow with the category's pull and the price percentile, and each column adds up to 1. Products
     without a price or outside the usual categories get none.
     """
-    appeal = {name: f"category_weight * ({base}D + {gain}D * price_percentile)" for name, (base, gain) in PRICE_APPEAL.items()}
+    appeal = {
+        name: f"category_weight * ({base}D + {gain}D * price_percentile)" for name, (base, gain) in PRICE_APPEAL.items()
+    }
     products = (
         _with_price_percentile(open_shop(spark, source), "category")
         .withColumn("category_weight", look_up("category", CATEGORY_WEIGHTS))
@@ -75,7 +77,7 @@ def rating_probabilities(spark: SparkSession, source: ShopSource) -> DataFrame:
 def _with_price_percentile(shop: Shop, *columns: str) -> DataFrame:
     products = shop.products("price_cents", *columns)
     percentiles = value_ranks(products, "price_cents").selectExpr(
-        "price_cents", "(2 * before + ties + 1) / (2 * total) AS price_percentile"
+        "price_cents", "(2 * rows_before + ties + 1) / (2 * rows_total) AS price_percentile"
     )
     return join_summary(products, percentiles, ["price_cents"], "left").select(
         "product_id", *columns, "price_percentile"

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import named
+
 LOG_BLOCK_RESOLUTION = 1024
 MAX_QUANTILE_BLOCKS = 1024
 
@@ -25,10 +27,10 @@ def top_rows(
     return leaders.withColumn(rank, F.col(rank).cast("bigint"))
 
 
-def running_count(
-    frame: DataFrame, order: Sequence[Column | str], block: Column, weight: str = "1", within: Sequence[str] = ()
+def running_sums(
+    frame: DataFrame, order: Sequence[Column | str], block: Column, within: Sequence[str] = (), **weights: str
 ) -> DataFrame:
-    """Add ``before``, the weight of a group's earlier rows, and ``total``, the weight of all its rows.
+    """For each weight add ``<name>_before``, its sum over a group's earlier rows, and ``<name>_total``.
 
     ``block`` cuts the order into consecutive ranges: it must never fall from one row to the next, and
     neither it nor ``within`` may be null. Each range is sorted by a task of its own, and only one subtotal
@@ -37,30 +39,33 @@ def running_count(
     keys = [*within, "_block"]
     blocked = frame.withColumn("_block", block)
     group = Window.partitionBy(*within)
-    offsets = (
-        blocked.groupBy(keys)
-        .agg(F.expr(f"sum({weight}) AS _weight"))
-        .select(
-            *keys,
-            (F.sum("_weight").over(group.orderBy("_block")) - F.col("_weight")).alias("_offset"),
-            F.sum("_weight").over(group).alias("total"),
-        )
+    earlier_blocks = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    subtotals = blocked.groupBy(keys).agg(*named(**{name: f"sum({weight})" for name, weight in weights.items()}))
+    offsets = subtotals.select(
+        *keys,
+        *(F.zeroifnull(F.sum(name).over(earlier_blocks)).alias(f"{name}_before") for name in weights),
+        *(F.sum(name).over(group).alias(f"{name}_total") for name in weights),
+    )
+    return blocked.join(offsets, keys).withColumns(
+        {
+            f"{name}_before": F.col(f"{name}_before") + F.zeroifnull(F.expr(f"sum({weight})").over(earlier_rows))
+            for name, weight in weights.items()
+        }
     )
-    so_far = Window.partitionBy(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = F.expr(f"sum({weight})").over(so_far) + F.expr(f"_offset - {weight}")
-    return blocked.join(offsets, keys).withColumn("before", before).drop("_block", "_offset")
 
 
 def value_ranks(frame: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
-    """Per distinct non-null integer ``value``: the rows that have it (``ties``), a lower one (``before``)
-    and any (``total``)."""
+    """Per distinct non-null integer ``value``: its ``ties``, the ``rows_before`` it and the ``rows_total``."""
     counts = frame.where(f"{value} IS NOT NULL").groupBy(*within, value).agg(F.expr("count(*) AS ties"))
-    return running_count(counts, [value], log_block(value), "ties", within)
+    return running_sums(counts, [value], log_block(value), within, rows="ties")
 
 
 def log_block(value: str) -> Column:
-    """Blocks for distinct amounts and counts. Each spans a thousandth of its values' size, so all 64-bit
-    integers together make fewer than 100,000 blocks."""
+    """Blocks for distinct amounts and counts.
+
+    Each spans a thousandth of its values' size, so all 64-bit integers together make fewer than 100,000.
+    """
     return F.expr(f"CAST(signum({value}) * log1p(abs(double({value}))) * {LOG_BLOCK_RESOLUTION} AS INT)")
 
 

@@ -17,8 +17,11 @@ HEADER_ROW = 0
 
 @dataclass(frozen=True)
 class Section:
-    """A named result. With ``order`` it must be short, and its rows are numbered 1, 2, 3 in that order.
-    Without, it can have any length; its rows keep their order and their numbers merely rise."""
+    """A named result.
+
+    With ``order`` it must be short, and its rows are numbered 1, 2, 3 in that order. Without, it can have
+    any length; its rows keep their order and their numbers merely rise.
+    """
 
     name: str
     result: DataFrame
@@ -26,18 +29,15 @@ class Section:
     hidden: Sequence[str] = ()
 
 
-def section_rows(sections: Sequence[Section], reports: DataFrame) -> DataFrame:
-    """The sections' rows as arrays of display ``cells``, with each section's column names in row 0.
+def section_rows(number: int, section: Section, reports: DataFrame) -> DataFrame:
+    """A section's rows as arrays of display ``cells``, with its column names in row 0.
 
     ``reports`` has one row per report to make. Its columns, if any, say which report a row belongs to.
     """
-    parts = []
-    for number, section in enumerate(sections):
-        place = {"section_no": F.lit(number), "section": F.lit(section.name)}
-        names = [name for name in section.result.columns if name not in (*reports.columns, *section.hidden)]
-        header = {"row_no": F.lit(HEADER_ROW).cast("bigint"), "cells": F.lit(names).cast("array<string>")}
-        parts.append(stack([reports.withColumns(header), _body(section, reports.columns)]).withColumns(place))
-    return stack(parts)
+    names = [name for name in section.result.columns if name not in (*reports.columns, *section.hidden)]
+    header = {"row_no": F.lit(HEADER_ROW).cast("bigint"), "cells": F.lit(names).cast("array<string>")}
+    rows = stack([reports.withColumns(header), _body(section, reports.columns)])
+    return rows.withColumns({"section_no": F.lit(number), "section": F.lit(section.name)})
 
 
 def report_cells(rows: DataFrame) -> DataFrame:

@@ -149,3 +149,9 @@ SELECT delivery, category,
     row_number() OVER (PARTITION BY delivery ORDER BY total_revenue DESC, category) AS revenue_rank,
     * EXCLUDE (delivery, category)
 FROM categories"""
+
+DEDUPLICATED_SNAPSHOT_SQL = _UNION.join(
+    f"SELECT '{table.name}' AS table_name, count(DISTINCT {table.id}) AS rows_stored, "
+    f"count(*) - count(DISTINCT {table.id}) AS repeats_dropped FROM shop_{table.name}"
+    for table in SHOP_TABLES
+)

@@ -6,30 +6,32 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.analytics.headline import product_performance_by_category
 from tillroll.ingest.loads import store_audit, store_lines
-from tillroll.ingest.target import LoadedShops, LoadTarget
+from tillroll.ingest.target import LoadTarget
 from tillroll.ingest.verdicts import judge
-from tillroll.plans.reports import write_insights
+from tillroll.plans.reports import INSIGHTS_REPORT, insights_sections, write_short_report
 from tillroll.session import side_by_side
 from tillroll.sources.deliveries import DeliverySource, open_deliveries
-from tillroll.sources.scratch import output_folder
+from tillroll.sources.scratch import materialize, output_folder
 
 
 def csv_to_insights(spark: SparkSession, source: DeliverySource, output: str | None = None) -> DataFrame:
     """Load the deliveries, audit and report on each, and return every shop's categories ranked by revenue.
 
-    Below ``output`` this leaves the five typed tables, the quarantine, the data quality report and one
-    insights report per delivery.
+    Below ``output`` this leaves the five typed tables, the ``quarantine``, the ``delivery_quality_report``
+    and, in ``insights_report``, one text file per delivery.
     """
     deliveries = open_deliveries(spark, source)
     target = LoadTarget(spark, output_folder(spark, output))
-    store_lines(target, deliveries, judge(deliveries))
+    judged, names = side_by_side(spark, [partial(judge, deliveries), partial(materialize, deliveries.names())])
+    store_lines(target, deliveries, judged)
+    shops = target.shops(names)
 
-    shops = LoadedShops(target, deliveries.names())
-    side_by_side(
-        spark, [partial(store_audit, target, shops, deliveries.names()), partial(write_insights, shops, target.folder)]
-    )
+    def report() -> DataFrame:
+        sections = insights_sections(shops)
+        write_short_report(shops, list(sections.values()), target.folder, INSIGHTS_REPORT)
+        return sections["product_performance_by_category"].result
+
+    _, categories = side_by_side(spark, [partial(store_audit, target, deliveries, shops), report])
     rank = "bigint(row_number() OVER (PARTITION BY delivery ORDER BY total_revenue DESC, category)) AS revenue_rank"
-    categories = product_performance_by_category(spark, shops)
     return categories.selectExpr("delivery", "category", rank, "* EXCEPT (delivery, category)")

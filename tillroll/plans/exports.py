@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +36,10 @@ def csv_export(spark: SparkSession, source: ShopSource, output: str | None = Non
     return _column_profile(spark, folder)
 
 
-def export_tables(shop: Shop, folder: str) -> None:
-    side_by_side(shop.spark, [partial(write_csv_table, shop.whole_rows(table), folder, table) for table in SHOP_TABLES])
+def export_tables(shop: Shop, folder: str) -> list[str]:
+    """Write the five tables as CSV below ``folder``, and return the folders of their files."""
+    writes = [partial(write_csv_table, shop.whole_rows(table), folder, table) for table in SHOP_TABLES]
+    return side_by_side(shop.spark, writes)
 
 
 def _column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +101,8 @@ def dataset_acceptance_checks(
         return _count_checks(shop, {**EXPECTED_ROWS, **expected_rows})
 
     def concentration() -> DataFrame:
-        return expectations.revenue_concentration(spark, shop).selectExpr("'top_customer_share'", "revenue_share", "passed")
+        top_fifth = expectations.revenue_concentration(spark, shop)
+        return top_fifth.selectExpr("'top_customer_share'", "revenue_share", "passed")
 
     def premium() -> DataFrame:
         electronics = expectations.order_value_by_category_presence(spark, shop).where("category = 'Electronics'")
@@ -111,7 +114,7 @@ def dataset_acceptance_checks(
         levels = expectations.discount_distribution(spark, shop)
         return levels.selectExpr("'discount_deviation'", "max(abs(deviation))", "every(passed)")
 
-    def run(check) -> DataFrame:
+    def run(check: Callable[[], DataFrame]) -> DataFrame:
         return materialize(check().toDF("check_name", "observed", "passed"))
 
     results = side_by_side(spark, [partial(run, check) for check in (counts, concentration, premium, discounts)])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
@@ -18,6 +18,24 @@ from tillroll.sources.shop import ShopSource, open_shop
 from tillroll.sources.store import StoredTable
 
 
+def deduplicated_snapshot(spark: SparkSession, source: ShopSource, output: str | None = None) -> DataFrame:
+    """Store the five tables with every repeated row once, and count the rows kept and dropped.
+
+    Queries on raw exports each pay a shuffle to drop repeats. Opened with ``open_snapshot``, these tables
+    need none, and a series of queries sees the same rows while the exports keep growing.
+    """
+    shop = open_shop(spark, source)
+    folder = output_folder(spark, output)
+
+    def store(table: Table) -> DataFrame:
+        kept = StoredTable(spark, folder, table.name).replace(shop.whole_rows(table))
+        rows_read = shop.stored(table).selectExpr("count(*)").scalar()
+        counts = kept.selectExpr(f"'{table.name}' AS table_name", "count(*) AS rows_stored")
+        return counts.withColumn("repeats_dropped", rows_read - F.col("rows_stored"))
+
+    return stack(side_by_side(spark, [partial(store, table) for table in SHOP_TABLES]))
+
+
 def order_total_rollup(spark: SparkSession, source: ShopSource, output: str | None = None) -> DataFrame:
     """Recompute every order's total from its lines, store the corrected ``orders``, and show what differed."""
     shop = open_shop(spark, source)
@@ -55,7 +73,7 @@ def cascading_purge(
     kept: dict[Table, DataFrame] = {}
     blockers = {CUSTOMERS: ORDERS, PRODUCTS: LINES}
 
-    def is_old(table: Table):
+    def is_old(table: Table) -> Column:
         return (F.col(table.date_column) < F.lit(cutoff).cast("date")).eqNullSafe(True)
 
     def old(table: Table) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.analytics.measures import dated_purchases
 from tillroll.functions.columns import named
 from tillroll.functions.dates import month_start, year_month
 from tillroll.functions.money import amount
@@ -39,8 +40,8 @@ def orders_upsert(spark: SparkSession, source: ShopSource, output: str | None =
     shop = open_shop(spark, source)
     table = stored_orders(spark, output_folder(spark, output))
     if not table.exists():
-        untouched = "CAST(NULL AS timestamp_ntz) AS last_changed_at", "bigint(NULL) AS last_change_id", "false AS deleted"
-        table.replace(shop.whole_rows(ORDERS).selectExpr("*", *untouched))
+        untouched = named(last_changed_at="CAST(NULL AS timestamp_ntz)", last_change_id="bigint(NULL)", deleted="false")
+        table.replace(shop.whole_rows(ORDERS).select("*", *untouched))
     merge_changes(table, shop.stored(ORDER_CHANGES))
     return table.read().where("NOT deleted").select(*ORDERS.columns, "last_change_id")
 
@@ -75,7 +76,7 @@ def monthly_revenue_refresh(spark: SparkSession, source: ShopSource, output: str
     def build_once() -> None:
         if not table.exists():
             original = named(cents_before="cents", orders_before="order_count", touched="false")
-            table.replace(_monthly_figures(_dated_purchases(shop)).select("*", *original))
+            table.replace(_monthly_figures(dated_purchases(shop)).select("*", *original))
 
     def find_winners() -> DataFrame:
         columns = ["customer_id", "order_date", "total_cents", "completed"]
@@ -87,7 +88,9 @@ def monthly_revenue_refresh(spark: SparkSession, source: ShopSource, output: str
         table.read()
         .where("orders_before > 0 OR order_count > 0")
         .select(
-            *named(year_month=year_month("month"), revenue_before=amount("cents_before"), total_revenue=amount("cents")),
+            year_month("month").alias("year_month"),
+            amount("cents_before").alias("revenue_before"),
+            amount("cents").alias("total_revenue"),
             "order_count",
             "unique_customers",
             "touched",
@@ -116,7 +119,7 @@ def _refreshed_months(shop: Shop, winners: DataFrame, stored: DataFrame) -> Data
     )
     # Changes mostly concern recent orders; the lower bound lets the scan skip everything older.
     unchanged = (
-        _dated_purchases(shop)
+        dated_purchases(shop)
         .where(F.col("order_date") >= months.agg(F.min("month")).scalar())
         .join(months, month_start("order_date") == F.col("month"), "left_semi")
         .join(winners, "order_id", "left_anti")
@@ -125,11 +128,11 @@ def _refreshed_months(shop: Shop, winners: DataFrame, stored: DataFrame) -> Data
     return months.join(figures, "month", "left").fillna(0).select(stored.columns)
 
 
-def _dated_purchases(shop: Shop) -> DataFrame:
-    return shop.completed_orders("customer_id", "order_date", "total_cents").where("order_date IS NOT NULL")
-
-
 def _monthly_figures(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy(month_start("order_date").alias("month")).agg(
-        *named(cents="zeroifnull(sum(total_cents))", order_count="count(*)", unique_customers="count(DISTINCT customer_id)")
+        *named(
+            cents="zeroifnull(sum(total_cents))",
+            order_count="count(*)",
+            unique_customers="count(DISTINCT customer_id)",
+        )
     )

@@ -1,8 +1,7 @@
-"""Text reports: the five headline analytics, or a file of the user's own SQL."""
+"""Text reports: the five headline analytics, the business review, or a file of the user's own SQL."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -11,7 +10,8 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.analytics import headline
+from tillroll.analytics import customers, headline, measures, revenue
+from tillroll.operators.combine import stack
 from tillroll.operators.text_tables import Section, report_cells, report_text, section_rows
 from tillroll.plans.publishing import SUMMARIES
 from tillroll.schema import SHOP_TABLES
@@ -19,15 +19,13 @@ from tillroll.session import side_by_side
 from tillroll.sources import files
 from tillroll.sources.scratch import materialize, output_folder
 from tillroll.sources.shop import Shop, ShopSource, open_shop
-from tillroll.sources.store import write_version
+from tillroll.sources.sql_scripts import named_statements
+from tillroll.sources.store import partition_name, write_version
 
 INSIGHTS_REPORT = "insights_report"
+BUSINESS_REVIEW = "business_review"
 CUSTOM_REPORT = "custom_report"
-EXAMPLE_QUERIES = "example_queries.sql"
-
-QUERY_NAME = re.compile(r"--\s*Query:(.*)")
-# Comments and quoted text are matched whole, so that a semicolon inside them ends no statement.
-SQL_PIECE = re.compile(r"""--[^\n]*|/\*.*?\*/|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|.""", re.DOTALL)
+EXAMPLE_QUERIES = resources.files(__package__) / "example_queries.sql"
 
 
 def insights_report(spark: SparkSession, source: ShopSource, output: str | None = None) -> DataFrame:
@@ -35,29 +33,66 @@ def insights_report(spark: SparkSession, source: ShopSource, output: str | None
 
     The report replaces the earlier one in ``insights_report`` below ``output``.
     """
-    return report_cells(write_insights(open_shop(spark, source), output_folder(spark, output)))
+    shop = open_shop(spark, source)
+    sections = list(insights_sections(shop).values())
+    return report_cells(write_short_report(shop, sections, output_folder(spark, output), INSIGHTS_REPORT))
 
 
-def write_insights(shop: Shop, folder: str) -> DataFrame:
-    """Write one report file per shop in the tables, and return the rows of all their sections."""
+def insights_sections(shop: Shop) -> dict[str, Section]:
+    """The five sections by name. Two of them rest on the same figures per product, which are computed once."""
+    spark = shop.spark
+    leaders, products = side_by_side(
+        spark, [partial(headline.high_value_customers, spark, shop), partial(_product_figures, shop)]
+    )
     by_revenue = F.desc_nulls_last("total_revenue")
-    orderings = {
-        headline.high_value_customers: [by_revenue, "customer_id"],
-        headline.product_performance_by_category: [by_revenue, "category"],
-        headline.monthly_revenue_trends: ["year_month"],
-        headline.customer_cohorts: ["cohort_month"],
-        headline.rating_impact_on_sales: ["rating_bucket"],
-    }
-
-    def section(query) -> Section:
-        return Section(query.__name__, materialize(query(shop.spark, shop)), orderings[query], hidden=["customer_id"])
-
-    sections = side_by_side(shop.spark, [partial(section, query) for query in orderings])
-    rows = materialize(section_rows(sections, shop.roster()))
-    # A report has a row per top customer, category, month and rating band, so one task writes it.
+    sections = [
+        Section("high_value_customers", leaders, [by_revenue, "customer_id"], hidden=["customer_id"]),
+        Section("product_performance_by_category", headline.by_category(shop, products), [by_revenue, "category"]),
+        Section("monthly_revenue_trends", headline.monthly_revenue_trends(spark, shop), ["year_month"]),
+        Section("customer_cohorts", headline.customer_cohorts(spark, shop), ["cohort_month"]),
+        Section("rating_impact_on_sales", headline.by_rating(shop, products), ["rating_bucket"]),
+    ]
+    return {section.name: section for section in sections}
+
+
+def business_review_report(spark: SparkSession, source: ShopSource, output: str | None = None) -> DataFrame:
+    """Write the figures for a management review as one text report, and return the report's cells.
+
+    It shows the headline figures, the customers and cohorts that need attention, how revenue splits over
+    categories and ratings, and the seasons. It replaces the earlier one in ``business_review`` below ``output``.
+    """
+    shop = open_shop(spark, source)
+    products = _product_figures(shop)
+    sections = [
+        Section("executive_summary", revenue.executive_summary(spark, shop), ["total_revenue"]),
+        Section("new_top_customers", customers.new_top_customers(spark, shop), ["revenue_rank"]),
+        Section("cohort_outliers", customers.cohort_outliers(spark, shop), ["cohort_month"]),
+        Section("category_revenue_share", revenue.share_by_category(products), ["revenue_rank"]),
+        Section("rating_bucket_share", revenue.share_by_rating(products), ["rating_bucket"]),
+        Section("seasonal_index", revenue.seasonal_index(spark, shop), ["calendar_month"]),
+    ]
+    return report_cells(write_short_report(shop, sections, output_folder(spark, output), BUSINESS_REVIEW))
+
+
+def _product_figures(shop: Shop) -> DataFrame:
+    return materialize(measures.sold_products_with_ratings(shop, "category"))
+
+
+def write_short_report(shop: Shop, sections: Sequence[Section], folder: str, name: str) -> DataFrame:
+    """Write one text file per shop in the tables, and return the rows of all their sections.
+
+    The sections have a row per top customer, category, month or rating band, so one task writes a file.
+    """
+    rows = _run_sections(shop, sections)
     text = report_text(rows, shop.scope)
-    text = text.repartition(*shop.scope) if shop.scope else text.repartition(1)
-    _write_text(text.sortWithinPartitions(shop.key("section_no", "row_no")), folder, INSIGHTS_REPORT, shop.scope)
+    if shop.scope:
+        text = text.withColumn("part", partition_name(shop.scope)).repartition("part")
+        folders = ["part"]
+    else:
+        text = text.repartition(1)
+        folders = []
+    in_order = text.sortWithinPartitions(*folders, "section_no", "row_no").select(*folders, "text")
+    write_version(shop.spark, in_order.write.format("text").partitionBy(*folders), files.child(folder, name))
     return rows
 
 
@@ -68,36 +103,27 @@ def custom_query_report(
 
     Statements end with a semicolon and are named by a '-- Query: name' comment. They can use the five
     tables, without repeated rows, and the three summaries as ``v_<name>``. Without ``sql_file`` a set of
-    examples is run. Results are never cut: a long report comes as several files, in the order of their names.
+    examples is run. The report replaces the earlier one in ``custom_report`` below ``output``. Results are
+    never cut: a long report comes as several files, in the order of their names.
     """
     shop = open_shop(spark, source)
-    script = files.read_text(spark, sql_file) if sql_file else resources.read_text(__package__, EXAMPLE_QUERIES)
+    script = files.read_text(spark, sql_file) if sql_file else EXAMPLE_QUERIES.read_text(encoding="utf-8")
     statements = named_statements(script)
     if not statements:
         raise ValueError(f"no SQL statements in {sql_file}")
     views = {table.name: shop.whole_rows(table) for table in SHOP_TABLES}
     views |= {f"v_{name}": summary(spark, shop) for name, summary in SUMMARIES.items()}
     with _temporary_views(spark, views):
-        sections = [Section(name, spark.sql(statement)) for name, statement in statements]
-        rows = materialize(section_rows(sections, shop.roster()))
-    _write_text(report_text(rows).orderBy("section_no", "row_no"), output_folder(spark, output), CUSTOM_REPORT)
+        rows = _run_sections(shop, [Section(name, spark.sql(statement)) for name, statement in statements])
+    text = report_text(rows).orderBy("section_no", "row_no").select("text")
+    write_version(spark, text.write.format("text"), files.child(output_folder(spark, output), CUSTOM_REPORT))
     return report_cells(rows)
 
 
-def named_statements(script: str) -> list[tuple[str, str]]:
-    """A script's statements with their names; one without a name is called query_<its number>."""
-    statements = []
-    name, text = None, ""
-    for piece in [*SQL_PIECE.findall(script), ";"]:
-        if label := QUERY_NAME.match(piece):
-            name = label[1].strip()
-        elif piece == ";":
-            if text.strip():
-                statements.append((name or f"query_{len(statements) + 1}", text.strip()))
-            name, text = None, ""
-        elif text.strip() or not piece.startswith(("--", "/*")):
-            text += piece
-    return statements
+def _run_sections(shop: Shop, sections: Sequence[Section]) -> DataFrame:
+    """Run every section's query once; the layout and the text are both made from the stored rows."""
+    rows = [section_rows(number, section, shop.roster()) for number, section in enumerate(sections)]
+    return stack(side_by_side(shop.spark, [partial(materialize, part) for part in rows]))
 
 
 @contextmanager
@@ -114,8 +140,3 @@ def _temporary_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> Ite
             spark.catalog.dropTempView(name)
         for name, frame in earlier.items():
             frame.createOrReplaceTempView(name)
-
-
-def _write_text(text: DataFrame, folder: str, name: str, scope: Sequence[str] = ()) -> None:
-    writer = text.select(*scope, "text").write.format("text").partitionBy(*scope)
-    write_version(text.sparkSession, writer, files.child(folder, name))

@@ -152,7 +152,7 @@ def _shares(table: str, level: str, plan: str) -> str:
     return f"""{SHOP_SQL},
 shares AS (
     SELECT {level}, coalesce(counted, 0) AS found, expected,
-        (SELECT greatest(count({level}), 1) FROM {table}) AS used, found / used AS observed_share,
+        coalesce(sum(counted) OVER (), 1)::BIGINT AS used, found / used AS observed_share,
         observed_share - expected::DOUBLE AS deviation
     FROM (SELECT {level}, count(*) AS counted FROM {table} WHERE {level} IS NOT NULL GROUP BY ALL)
     FULL JOIN (VALUES {plan}) planned({level}, expected) USING ({level})
@@ -180,3 +180,29 @@ facts(attribute, value, total_amount) AS (
 SELECT attribute, value, count(*) AS order_count, coalesce(sum(total_amount), 0)::DOUBLE AS amount,
     count(*) / (SELECT count(*) FROM orders) AS observed_share, target::DOUBLE AS target_share
 FROM facts LEFT JOIN targets USING (attribute, value) GROUP BY attribute, value, target"""
+
+DQ_DUPLICATE_REVIEWS_SQL = f"""{SHOP_SQL}
+SELECT review_id,
+    min(review_id) OVER (PARTITION BY product_id, customer_id, rating, review_date, review_text) AS original_review_id,
+    product_id, customer_id
+FROM reviews WHERE product_id IS NOT NULL AND customer_id IS NOT NULL QUALIFY review_id > original_review_id"""
+
+DQ_LABEL_VARIANTS_SQL = f"""{SHOP_SQL},
+listed(column_name, label) AS (
+    SELECT 'category', unnest(['Electronics', 'Clothing', 'Home & Garden', 'Sports', 'Books'])
+    UNION ALL SELECT 'status', unnest(['Completed', 'Processing', 'Cancelled', 'Returned'])
+    UNION ALL SELECT 'payment_method', unnest(['Credit Card', 'PayPal', 'Debit'])
+),
+used(table_name, column_name, value, row_count) AS (
+    SELECT 'products', 'category', category, count(*) FROM products GROUP BY category
+    UNION ALL SELECT 'orders', 'status', status, count(*) FROM orders GROUP BY status
+    UNION ALL SELECT 'orders', 'payment_method', payment_method, count(*) FROM orders GROUP BY payment_method
+),
+compared AS (
+    SELECT *, levenshtein(
+        regexp_replace(lower(value), '[^a-z]', '', 'g'), regexp_replace(lower(label), '[^a-z]', '', 'g')
+    ) AS edits
+    FROM used JOIN listed USING (column_name)
+)
+SELECT table_name, column_name, value, row_count, first(label ORDER BY edits, label) FILTER (edits <= 2) AS suggestion
+FROM compared GROUP BY table_name, column_name, value, row_count HAVING bool_and(value <> label)"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import look_up, named
 from tillroll.functions.money import amount, exactly, ratio
 from tillroll.operators.combine import stack
-from tillroll.operators.ranking import log_block, running_count
+from tillroll.operators.ranking import log_block, running_sums
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import ShopSource, open_shop
 
@@ -39,8 +39,8 @@ def revenue_concentration(
         .groupBy(F.zeroifnull("brought").alias("cents"))
         .agg(*named(customers="count(known)", level_cents="sum(brought)"))
     )
-    places_left = f"floor({exactly(top_share)} * total) - before"
-    figures = running_count(levels, [F.desc("cents")], log_block("-cents"), "customers").selectExpr(
+    places_left = f"floor({exactly(top_share)} * places_total) - places_before"
+    figures = running_sums(levels, [F.desc("cents")], log_block("-cents"), places="customers").selectExpr(
         "zeroifnull(sum(customers)) AS customer_count",
         f"zeroifnull(sum(cents * greatest(0, least(customers, bigint({places_left}))))) AS top_cents",
         "zeroifnull(sum(level_cents)) AS all_cents",
@@ -66,9 +66,8 @@ def order_value_by_category_presence(spark: SparkSession, source: ShopSource) ->
     products = shop.products("category").where("category IS NOT NULL")
     orders = shop.orders("total_cents").where("order_id IS NOT NULL")
     figures = named(orders="count(*)", priced="count(total_cents)", cents="zeroifnull(sum(total_cents))")
-    containing = (
-        shop.lines_of(orders, products).select("category", *orders.columns).distinct().groupBy("category").agg(*figures)
-    )
+    contents = shop.lines_of(orders, products).select("category", *orders.columns).distinct()
+    containing = contents.groupBy("category").agg(*figures)
     # Cross-multiplying compares the two means exactly, and gives 0 >= 0 where either has no values.
     as_high = "CAST(cents AS DECIMAL(20)) * other_priced >= CAST(other_cents AS DECIMAL(20)) * priced"
     return (

@@ -1,4 +1,4 @@
-"""Reviews set against what their writers bought. Orders of every status count, and null ids match nothing."""
+"""Whether reviews can be trusted. Orders of every status count as bought, and null ids match nothing."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from tillroll.functions.columns import named
 from tillroll.functions.dates import days_apart
 from tillroll.operators.combine import join_summary, stack
 from tillroll.schema import REVIEWS
+from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop, ShopSource, open_shop
 
 
@@ -40,6 +41,29 @@ def dq_review_purchase_check(spark: SparkSession, source: ShopSource) -> DataFra
     )
 
 
+def dq_duplicate_reviews(spark: SparkSession, source: ShopSource) -> DataFrame:
+    """The reviews that repeat an earlier one under a new id, and so count twice in every rating.
+
+    Two reviews are the same if product, writer, rating, date and text all are. The one with the smallest
+    id is the original. Only a digest of each text is shuffled.
+    """
+    content = F.to_json(F.struct("product_id", "customer_id", "rating", "review_date", "review_text"))
+    reviews = (
+        open_shop(spark, source)
+        .stored(REVIEWS)
+        .where("product_id IS NOT NULL AND customer_id IS NOT NULL")
+        .select("review_id", "product_id", "customer_id", F.unhex(F.sha2(content, 256)).alias("digest"))
+        .transform(materialize)
+    )
+    originals = (
+        reviews.groupBy("digest")
+        .agg(*named(original_review_id="min(review_id)", newest="max(review_id)"))
+        .where("newest > original_review_id")
+    )
+    copies = join_summary(reviews, originals, ["digest"]).where("review_id > original_review_id")
+    return copies.select("review_id", "original_review_id", "product_id", "customer_id").distinct()
+
+
 def purchases_after_reviews(shop: Shop) -> DataFrame:
     """Per customer, product and review day: the ``reviews`` written, and the lines ordered on later days.
 

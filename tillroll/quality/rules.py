@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from tillroll.schema import CUSTOMERS, LINES, ORDERS, PRODUCTS, REVIEWS, Table
 
-# The shop's allowed values, its first day of business and the bounds on a product's margin in per cent.
+# The shop's categories, allowed values, first day of business and bounds on a product's margin in per cent.
+CATEGORIES = ("Electronics", "Clothing", "Home & Garden", "Sports", "Books")
 STATUSES = ("Completed", "Processing", "Cancelled", "Returned")
 PAYMENT_METHODS = ("Credit Card", "PayPal", "Debit")
 FIRST_DAY = "2023-01-01"
@@ -35,7 +36,7 @@ ROW_RULES: dict[Table, dict[str, str]] = {
         "margin_range": MARGIN_IN_RANGE,
     },
     CUSTOMERS: {
-        "email_format": "instr(email, '@') > 0 AND locate('.', email, instr(email, '@')) > 0",
+        "email_format": "email LIKE '%@%.%'",
     },
     ORDERS: {
         "status_allowed": f"status IN {STATUSES}",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 
@@ -26,6 +26,10 @@ class Table:
     def id(self) -> str:
         return self.columns[0]
 
+    @property
+    def unique(self) -> list[str]:
+        return [self.id, *self.also_unique]
+
     @property
     def required(self) -> list[str]:
         return [column for column in self.types if column not in self.optional]
@@ -171,3 +175,16 @@ SENTIMENT_WORDS = Table("sentiment_words", {"word": "string", "score": "int"})
 
 def parents_of(table: Table) -> list[Table]:
     return [key.parent for key in FOREIGN_KEYS if key.child is table]
+
+
+def generations(tables: Iterable[Table]) -> list[list[Table]]:
+    """The tables and all their ancestors, in groups whose parents are all in earlier groups."""
+    waiting = set(tables)
+    for table in reversed(SHOP_TABLES):
+        if table in waiting:
+            waiting.update(parents_of(table))
+    groups = []
+    while waiting:
+        groups.append([table for table in SHOP_TABLES if table in waiting and waiting.isdisjoint(parents_of(table))])
+        waiting.difference_update(groups[-1])
+    return groups

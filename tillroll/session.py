@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+MAX_ACTIONS_AT_ONCE = 8
+
 # Many plans let an aggregate reuse the partitioning of the join below it. Spark splits a hot key of
 # such a join only if it may add a shuffle for it, which it then does for skewed data alone.
 SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
@@ -21,6 +23,9 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share many stages. One class loader and a larger cache let them share the compiled code too.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 
@@ -40,7 +45,6 @@ def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run a few independent Spark actions at once, so that one's last tasks leave no executor idle."""
-    actions = list(actions)
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

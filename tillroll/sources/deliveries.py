@@ -12,10 +12,16 @@ from tillroll.schema import CSV_FILES, CSV_LINES, SHOP_TABLES, Table
 from tillroll.session import SKEW_SETTINGS, set_if_unset
 from tillroll.sources.shop import read_export
 
+# Up to this many file ids are named in a scan's filter, which lets it skip the other files' row groups.
+MAX_LISTED_FILES = 1000
+
 
 @dataclass(frozen=True)
 class Deliveries:
-    """``files`` has the columns of ``schema.CSV_FILES``, and ``lines`` those of ``schema.CSV_LINES``."""
+    """``files`` has the columns of ``schema.CSV_FILES``, and ``lines`` those of ``schema.CSV_LINES``.
+
+    A line whose file is not among ``files`` belongs to no delivery and is ignored.
+    """
 
     files: DataFrame
     lines: DataFrame
@@ -24,13 +30,20 @@ class Deliveries:
         return self.files.select("delivery").distinct()
 
     def expected_tables(self, tables: Sequence[Table] = SHOP_TABLES) -> DataFrame:
-        """One row per delivery and table, whether it was sent or not, with the table's ``position``."""
-        names = F.lit([table.name for table in tables])
-        return self.names().select("delivery", F.posexplode(names).alias("position", "table_name"))
+        """One row per delivery and table, whether it was sent or not."""
+        return self.names().withColumn("table_name", F.explode(F.lit([table.name for table in tables])))
+
+    def of_table(self, table: Table) -> Deliveries:
+        """What was sent for one table."""
+        files = self.files.where(f"table_name = '{table.name}'")
+        file_ids = [row.file_id for row in files.select("file_id").take(MAX_LISTED_FILES + 1)]
+        if len(file_ids) > MAX_LISTED_FILES:
+            return Deliveries(files, self.lines)
+        return Deliveries(files, self.lines.where(F.col("file_id").isin(file_ids)))
 
 
 DeliverySource = Deliveries | str
-"""Deliveries, or the folder that holds them."""
+"""Deliveries, or the folder that holds them as the Parquet tables ``csv_files`` and ``csv_lines``."""
 
 
 def open_deliveries(spark: SparkSession, source: DeliverySource) -> Deliveries:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,8 @@ def child(folder: str, *names: str) -> str:
 
 
 def escape_glob(path: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    """The path as a pattern that matches only itself. Spark's readers take every path for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -23,19 +25,34 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, path = _resolve(spark, location)
+    if not system.exists(path):
+        raise FileNotFoundError(location)
+    return system.getContentSummary(path).getLength()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a short UTF-8 file, such as an SQL script."""
-    found = spark.read.text(escape_glob(str(location)), wholetext=True).first()
+    found = spark.read.text(escape_glob(location), wholetext=True).first()
     return found.value if found else ""
 
 
-def make_temporary(spark: SparkSession, folder: str) -> None:
-    """Create a folder that did not exist, to be removed when the application ends."""
-    system, path = _resolve(spark, folder)
-    if system.exists(path):
-        raise FileExistsError(folder)
-    system.mkdirs(path)
-    system.deleteOnExit(path)
+class TemporaryFolder:
+    """A new folder with a random name. It is removed when the application ends, or earlier by ``remove``."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.location = child(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self._system, self._path = _resolve(spark, self.location)
+        if self._system.exists(self._path):
+            raise FileExistsError(self.location)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
 
 
 def _resolve(spark: SparkSession, location: str):

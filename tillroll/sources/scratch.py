@@ -3,35 +3,47 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources import files
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder that every executor can reach and that lasts as long as the application."""
-    folder = files.child(_shared_root(spark), f"tillroll-{label}-{uuid.uuid4().hex}")
-    files.make_temporary(spark, folder)
-    return folder
-
-
 def output_folder(spark: SparkSession, output: str | None) -> str:
-    """Where a job writes: the caller's folder, or a scratch folder for a trial run."""
-    return str(output) if output else scratch_folder(spark, "output")
+    """Where a job writes: the caller's folder, or for a trial run one that lasts as long as the application."""
+    return str(output) if output else _scratch_folder(spark, "output").location
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``frame`` once and return it as a table in shared storage, read by ``spark`` if given.
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once and return it as a table in shared storage.
 
     The rows outlive lost executors, the lineage starts afresh, later steps read only the columns they
     need, and the planner knows the true size when it decides whether to broadcast.
     """
-    spark = spark or frame.sparkSession
-    path = files.child(scratch_folder(spark, "step"), "rows")
+    spark = frame.sparkSession
+    return _write_and_read(spark, frame, _scratch_folder(spark, "step"))
+
+
+@contextmanager
+def materialized_briefly(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for jobs that never end: ``spark`` can read the rows until the block is left."""
+    folder = _scratch_folder(spark, "step")
+    try:
+        yield _write_and_read(spark, frame, folder)
+    finally:
+        folder.remove()
+
+
+def _write_and_read(spark: SparkSession, frame: DataFrame, folder: files.TemporaryFolder) -> DataFrame:
+    path = files.child(folder.location, "rows")
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(files.escape_glob(path))
+
+
+def _scratch_folder(spark: SparkSession, label: str) -> files.TemporaryFolder:
+    return files.TemporaryFolder(spark, _shared_root(spark), f"tillroll-{label}")
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -10,25 +10,35 @@ from tillroll.functions.money import with_hundredths
 from tillroll.schema import CUSTOMERS, LINES, ORDERS, PRODUCTS, REVIEWS, SHOP_TABLES, Table
 from tillroll.session import SKEW_SETTINGS, set_if_unset
 from tillroll.sources import files
+from tillroll.sources.store import current_folder
 
 
 class Shop:
-    """The tables of a shop, each opened when it is first used.
+    """The tables of a shop, each opened by ``load`` when it is first used.
 
     Besides their stored columns, tables offer the exact twins of ``functions.money.HUNDREDTHS``, and
     orders offer the flags ``completed`` and ``returned``.
-    """
-
-    scope: tuple[str, ...] = ()
-    """The columns that tell shops apart where the tables hold several."""
 
-    validated = False
-    """Whether the rows come from the CSV loader: none repeats, but amounts may hold fractions of a cent."""
+    Without ``repeats`` every id is known to occur once, and queries skip the shuffles that drop copies.
+    Without ``whole_cents`` amounts keep their fractions of a cent. If the tables hold several shops,
+    ``roster`` has one row for each, and its columns, the ``scope``, tell their rows apart.
+    """
 
-    def __init__(self, spark: SparkSession, load: Callable[[Table], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        load: Callable[[Table], DataFrame],
+        repeats: bool = True,
+        whole_cents: bool = True,
+        roster: DataFrame | None = None,
+    ):
         set_if_unset(spark, SKEW_SETTINGS)
         self.spark = spark
+        self.scope = [] if roster is None else roster.columns
         self._load = load
+        self._repeats = repeats
+        self._whole_cents = whole_cents
+        self._roster = roster
         self._opened: dict[Table, DataFrame] = {}
 
     @staticmethod
@@ -42,15 +52,15 @@ class Shop:
 
     def roster(self) -> DataFrame:
         """One row per shop with its ``scope`` columns, also where all its tables are empty."""
-        return self.spark.sql("SELECT 1").select()
+        return self.spark.sql("SELECT 1").select() if self._roster is None else self._roster
 
     def stored(self, table: Table) -> DataFrame:
-        """Every stored row, repeats included."""
+        """Every stored row, repeats included. Files that arrive after the first call are not seen."""
         if table not in self._opened:
-            frame = with_hundredths(self._load(table), whole=not self.validated)
+            frame = with_hundredths(self._load(table), whole=self._whole_cents)
             if "status" in table.types:
                 frame = frame.selectExpr("*", "status = 'Completed' AS completed", "status = 'Returned' AS returned")
-            self._opened[table] = frame
+            self._opened.setdefault(table, frame)
         return self._opened[table]
 
     def rows(self, table: Table, *columns: str) -> DataFrame:
@@ -60,7 +70,7 @@ class Shop:
         collapse before the shuffle, and later filters still reach the scan.
         """
         frame = self.stored(table).selectExpr(*dict.fromkeys(self.key(table.id, *columns)))
-        return frame.distinct() if table.repeats and not self.validated else frame
+        return frame.distinct() if table.repeats and self._repeats else frame
 
     def whole_rows(self, table: Table) -> DataFrame:
         return self.rows(table, *table.columns)
@@ -95,7 +105,7 @@ class Shop:
             lines = lines.join(products, self.key("product_id"))
             identity += products.columns
         lines = lines.join(orders, self.key("order_id"))
-        return lines if self.validated else lines.dropDuplicates(identity)
+        return lines.dropDuplicates(identity) if self._repeats else lines
 
 
 ShopSource = Shop | str
@@ -108,10 +118,21 @@ def export_name(table: Table) -> str:
 
 
 def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.ddl).parquet(files.child(folder, export_name(table)))
+    return spark.read.schema(table.ddl).parquet(files.child(files.escape_glob(folder), export_name(table)))
 
 
 def open_shop(spark: SparkSession, source: ShopSource) -> Shop:
+    """The shop itself, or the one whose raw exports are in the given folder."""
     if isinstance(source, Shop):
         return source
     return Shop(spark, lambda table: read_export(spark, source, table))
+
+
+def open_snapshot(spark: SparkSession, folder: str) -> Shop:
+    """The five tables that ``deduplicated_snapshot`` or ``cascading_purge`` stored below ``folder``."""
+
+    def load(table: Table) -> DataFrame:
+        stored = current_folder(spark, files.child(folder, table.name))
+        return spark.read.schema(table.ddl).parquet(files.escape_glob(stored))
+
+    return Shop(spark, load, repeats=False)

@@ -8,14 +8,17 @@ An output has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.sources import files
 
+log = logging.getLogger(__name__)
+
 DIGITS = 8
 VERSION_GLOB = "v" + "[0-9]" * DIGITS + "*"
 
@@ -29,6 +32,7 @@ def write_version(spark: SparkSession, writer: DataFrameWriter, location: str, a
     number = int(begun[-1][1 : DIGITS + 1]) + 1 if begun else 1
     folder = files.child(location, f"v{number:0{DIGITS}d}" + (f"-{addition}" if addition else ""))
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
+    log.info("wrote %s", folder)
     return folder
 
 
@@ -40,15 +44,43 @@ def current_folders(spark: SparkSession, location: str) -> list[str]:
 
 
 def current_folder(spark: SparkSession, location: str) -> str:
-    """The folder that holds the current version of an export or a report."""
+    """The folder that holds the current version of an export, a report or a table that is replaced whole."""
     folders = current_folders(spark, location)
     if not folders:
         raise FileNotFoundError(f"nothing has been stored at {location}")
     return folders[0]
 
 
+def superseded_folders(spark: SparkSession, location: str) -> list[str]:
+    """The versions that no reader needs any more, which the owner of the output is free to delete."""
+    needed = {files.child(location, path.split("/")[0]) for path in _newest_partitions(spark, location)}
+    needed = needed or set(current_folders(spark, location))
+    begun = [files.child(location, name) for name in files.matching(spark, location, VERSION_GLOB)]
+    # An unfinished version after the newest needed one may be a write that is still running.
+    return [folder for folder in begun if folder not in needed and folder < max(needed, default="")]
+
+
+def partition_name(keys: Sequence[str]) -> Column:
+    """The column ``part``: a folder name, safe on any file system, for the values of some text columns."""
+    return F.concat_ws(",", *map(F.url_encode, keys)).alias("part")
+
+
+def _newest_partitions(spark: SparkSession, location: str) -> list[str]:
+    """Each partition's folder in the newest finished version that has it, relative to ``location``."""
+    finished = set(current_folders(spark, location))
+    newest = {}
+    for path in files.matching(spark, location, f"{VERSION_GLOB}/part=*"):
+        version, partition = path.split("/")
+        if files.child(location, version) in finished:
+            newest[partition] = path
+    return sorted(newest.values())
+
+
 class StoredTable:
-    """A Parquet table that is replaced as a whole or grows by numbered batches."""
+    """A Parquet table that is replaced as a whole or grows by numbered batches.
+
+    With a ``schema``, a table that was never written reads as empty.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None):
         self.spark = spark
@@ -58,9 +90,9 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self._folders())
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content, and return them as stored."""
-        return self._load([self._write(rows, partition_by=partition_by)])
+        return self._load([self._write(rows)])
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch of rows, unless a batch with this number is in the table already."""
@@ -73,18 +105,14 @@ class StoredTable:
     def _folders(self) -> list[str]:
         return current_folders(self.spark, self.location)
 
-    def _write(self, rows: DataFrame, addition: str = "", partition_by: Sequence[str] = ()) -> str:
+    def _write(self, rows: DataFrame, addition: str = "") -> str:
         self.schema = self.schema or rows.schema
-        writer = rows.write.format("parquet").partitionBy(*partition_by)
-        return write_version(self.spark, writer, self.location, addition)
+        return write_version(self.spark, rows.write.format("parquet"), self.location, addition)
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
-        if folders:
-            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-            return reader.parquet(*map(files.escape_glob, folders))
-        if self.schema:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        raise FileNotFoundError(f"nothing has been stored at {self.location}")
+        if not folders and not self.schema:
+            raise FileNotFoundError(f"nothing has been stored at {self.location}")
+        return _read_parquet(self.spark, folders, self.schema)
 
 
 class KeyedTable(StoredTable):
@@ -117,7 +145,7 @@ class KeyedTable(StoredTable):
     def read(self) -> DataFrame:
         folders = self._folders()
         base = self._load(folders[:1])
-        if len(folders) == 1:
+        if len(folders) <= 1:
             return base
         patches = self._load(folders[1:])
         unchanged = base.join(patches, self.key, "left_anti").select(base.columns)
@@ -126,3 +154,36 @@ class KeyedTable(StoredTable):
             newest = F.max_by(F.struct(*base.columns), "_metadata.file_path").alias("row")
             patches = patches.groupBy(self.key).agg(newest).select("row.*")
         return unchanged.unionByName(patches)
+
+
+class PartitionedTable:
+    """A table with a folder for each value of some text columns. A write replaces only the folders it names."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, keys: Sequence[str], schema: str):
+        self.spark = spark
+        self.location = files.child(folder, name)
+        self.keys = list(keys)
+        self.schema = schema
+
+    def exists(self) -> bool:
+        return bool(current_folders(self.spark, self.location))
+
+    def replace(self, partitions: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the ``partitions``, in one step. Those that get no rows become empty."""
+        # Spark writes no folder without a row, so each partition gets a blank one, which readers skip.
+        blanks = partitions.select(partition_name(self.keys))
+        content = rows.select("*", partition_name(self.keys)).unionByName(blanks, allowMissingColumns=True)
+        write_version(self.spark, content.write.format("parquet").partitionBy("part"), self.location, "parts")
+
+    def empty(self, partitions: DataFrame) -> None:
+        if self.exists():
+            self.replace(partitions, _read_parquet(self.spark, [], self.schema))
+
+    def read(self) -> DataFrame:
+        folders = [files.child(self.location, path) for path in _newest_partitions(self.spark, self.location)]
+        return _read_parquet(self.spark, folders, self.schema).where(f"{self.keys[0]} IS NOT NULL")
+
+
+def _read_parquet(spark: SparkSession, folders: Sequence[str], schema: StructType | str | None) -> DataFrame:
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*map(files.escape_glob, folders)) if folders else spark.createDataFrame([], schema).limit(0)

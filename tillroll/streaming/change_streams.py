@@ -23,6 +23,7 @@ def stream_order_state(
     insert and completed by its first change to 'Completed'.
     """
     job = StreamJob(spark, source, output, batch_bytes)
+    change = "struct(change_type = 'delete' AS deleted, status, total_amount, changed_at)"
     histories = (
         job.read(ORDER_CHANGES)
         .select("change_id", "change_type", "changed_at", "order_id", "status", "total_amount")
@@ -30,7 +31,7 @@ def stream_order_state(
         .groupBy("order_id")
         .agg(
             *named(
-                now=f"max_by(struct(change_type = 'delete' AS deleted, status, total_amount, changed_at), {CHANGE_ORDER})",
+                now=f"max_by({change}, {CHANGE_ORDER})",
                 change_count="count(*)",
                 placed_at="min(IF(change_type = 'insert', changed_at, NULL))",
                 completed_at="min(IF(change_type <> 'delete' AND status = 'Completed', changed_at, NULL))",

@@ -14,7 +14,7 @@ from tillroll.operators.combine import join_summary, stack
 from tillroll.quality.rules import row_fault
 from tillroll.schema import LINES, ORDERS
 from tillroll.session import side_by_side
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialized_briefly
 from tillroll.sources.shop import Shop, open_shop
 from tillroll.sources.store import KeyedTable, StoredTable
 from tillroll.streaming.runner import BATCH_BYTES, StreamJob
@@ -109,12 +109,15 @@ def stream_line_validation(
     def record(batch: DataFrame, batch_id: int) -> None:
         # A stream's own session does not adapt its plans. Read back by the job's session, the batch gets
         # its hot product split in the joins.
-        judged = materialize(_with_verdict(materialize(batch, spark), open_shop(spark, source)))
-        writes = [
-            partial(valid.append, judged.where("verdict = 'ok'").drop("verdict"), batch_id),
-            partial(quarantine.append, judged.where("verdict <> 'ok'"), batch_id),
-        ]
-        side_by_side(spark, writes)
+        with (
+            materialized_briefly(spark, batch) as lines,
+            materialized_briefly(spark, _with_verdict(lines, open_shop(spark, source))) as judged,
+        ):
+            writes = [
+                partial(valid.append, judged.where("verdict = 'ok'").drop("verdict"), batch_id),
+                partial(quarantine.append, judged.where("verdict <> 'ok'"), batch_id),
+            ]
+            side_by_side(spark, writes)
 
     arrivals = job.read(LINES).selectExpr(*LINES.columns, f"{row_fault(LINES)} AS fault").dropDuplicates([LINES.id])
     job.for_each_batch("line_validation", arrivals, record)
