@@ -143,7 +143,9 @@ def add_rows(folder: Path | str, **tables: Sequence[Mapping]) -> None:
         schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in TABLES[name].types.items()])
         export = Path(folder) / export_name(TABLES[name])
         export.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(list(rows), schema), export / f"{uuid.uuid4().hex}.parquet")
+        # Spark ignores names that start with an underscore, so a running stream never sees half a file.
+        pq.write_table(pa.Table.from_pylist(list(rows), schema), export / "_unfinished")
+        (export / "_unfinished").rename(export / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_shop(folder: Path, **tables: Sequence[Mapping]) -> str:

@@ -43,6 +43,10 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
         assert_same_rows(result.collect(), expected.fetchall())
 
 
+def columns_of(result: DataFrame, *columns: str) -> list[tuple]:
+    return [tuple(row) for row in result.select(*columns).collect()]
+
+
 def assert_same_rows(actual, expected) -> None:
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):

@@ -102,8 +102,12 @@ def _parse_pairs(example: Mapping, text: str) -> dict:
         raise argparse.ArgumentTypeError(f"expected KEY=VALUE pairs joined by commas: {error}") from error
 
 
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
 def _run_job(job: Job, arguments: argparse.Namespace) -> int:
-    spark = build_session()
+    spark = _session()
     options = {name: getattr(arguments, name) for name in _options(job)}
     log.info("running %s on %s", job.__name__, arguments.source)
     result = job(spark, _open_source(spark, job, arguments), **options)
@@ -150,7 +154,7 @@ def _list_jobs(_: argparse.Namespace) -> int:
 
 
 def _list_versions(arguments: argparse.Namespace) -> int:
-    spark = build_session()
+    spark = _session()
     for name in files.matching(spark, arguments.output, "*"):
         location = files.child(arguments.output, name)
         superseded = superseded_folders(spark, location)

@@ -12,6 +12,12 @@ def full_name() -> Column:
     return F.expr("concat(first_name, ' ', last_name)")
 
 
+def without_case(text: Column | str) -> Column:
+    """The text in a form that all its upper and lower case spellings share, also for letters such as ß."""
+    # With nothing between them, Spark would drop the inner of the two conversions.
+    return F.upper(F.trim(F.lower(text)))
+
+
 def words(text: Column | str) -> Column:
     """The longest runs of Unicode letters in a text, in order and in their own case."""
     return F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)

@@ -33,12 +33,15 @@ FILE_PATH = rf"([^/]*)/(({TABLE_NAMES})(?:[_.-][^/]*)?(?:(?:/v[0-9]+)?/part-[^/]
 # What spreadsheets put around column names: a byte order mark, quotes and a carriage return.
 HEADER_DRESSING = r'[\x{FEFF}"\r]'
 
+# Lines are split at line feeds alone, so that a carriage return inside a field stays. The last one goes.
+WITHOUT_ENDING = r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"
+
 
 def read_csv_folders(spark: SparkSession, *folders: str, max_record_lines: int = MAX_RECORD_LINES) -> Deliveries:
     """The UTF-8 CSV files in and below the folders, ready for any load job.
 
     A file such as ``north/orders.csv`` or ``north/orders_2.csv`` belongs to the table that its name starts
-    with, and to the delivery that is named like its folder. Other files are ignored.
+    with, and to the delivery that is named like its folder. Other files and blank lines are ignored.
     """
     lines = materialize(_numbered_lines(spark, folders))
     headers = materialize(
@@ -53,13 +56,12 @@ def read_csv_folders(spark: SparkSession, *folders: str, max_record_lines: int =
             ),
         )
     )
-    records = _records(lines.where("line_no > 1"), max_record_lines).join(headers, "path")
-    return Deliveries(
-        headers.drop("path"),
-        records.where(r"text NOT IN ('', '\r')").selectExpr(
-            f"file_id * {LINES_PER_FILE} + line_no AS line_id", "file_id", r"regexp_replace(text, r'\r\z', '') AS line"
-        ),
+    records = (
+        _records(lines.where("line_no > 1"), max_record_lines)
+        .join(headers, "path")
+        .selectExpr(f"file_id * {LINES_PER_FILE} + line_no AS line_id", "file_id", f"{WITHOUT_ENDING} AS line")
     )
+    return Deliveries(headers.drop("path"), records.where("line <> ''"))
 
 
 def _path_part(group: int) -> str:
@@ -99,7 +101,7 @@ def _records(lines: DataFrame, max_record_lines: int) -> DataFrame:
         .groupBy(span)
         .agg(*named(line_no="min(line_no)", pieces="sort_array(collect_list((line_no, text)))"))
         .withColumn("text", F.array_join("pieces.text", "\n"))
-        .selectExpr("path", f"inline(IF({is_well_quoted('text')}, array((line_no, text)), pieces))")
+        .selectExpr("path", f"inline(IF({is_well_quoted(WITHOUT_ENDING)}, array((line_no, text)), pieces))")
     )
     spanning = materialize(stack([joined, pieces.where("NOT short")]).select(joined.columns))
     return lines.where("span IS NULL").select(joined.columns).unionByName(spanning)

@@ -12,6 +12,7 @@ from tillroll.analytics import measures
 from tillroll.functions.columns import named
 from tillroll.functions.money import amount
 from tillroll.learning.features import cached, feature_vector, with_probability
+from tillroll.schema import ORDERS
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop, ShopSource, open_shop
 
@@ -97,11 +98,12 @@ def _snapshots(shop: Shop, horizon_days: int) -> DataFrame:
     The cutoff lies one horizon before the newest purchase, so the snapshot at 0 is the one to predict. The
     others are for learning: the latest whose outcome was known at the cutoff, and one of the same season.
     """
-    dated = measures.dated_purchases(shop).join(shop.customers(), "customer_id")
-    cutoff = dated.agg(F.date_sub(F.max("order_date"), horizon_days)).scalar()
+    known_buyers = measures.buyers(shop, shop.stored(ORDERS).where("completed"))
+    cutoff = known_buyers.agg(F.date_sub(F.max("last_purchase_date"), horizon_days)).scalar()
     days_back = sorted({0, horizon_days, max(horizon_days, YEAR_DAYS)})
     return (
-        dated.select("*", F.explode(F.lit(days_back)).alias("days_back"))
+        measures.dated_purchases(shop)
+        .select("*", F.explode(F.lit(days_back)).alias("days_back"))
         .withColumn("age", F.datediff(cutoff, "order_date") - F.col("days_back"))
         .where(F.col("age") >= -horizon_days)
         .groupBy("customer_id", "days_back")
@@ -118,5 +120,6 @@ def _snapshots(shop: Shop, horizon_days: int) -> DataFrame:
             )
         )
         .where("orders > 0")
+        .join(shop.customers(), "customer_id")
         .transform(materialize)
     )

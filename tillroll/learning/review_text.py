@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
 from tillroll.functions.ratings import NEGATIVE_UP_TO, POSITIVE_FROM
-from tillroll.functions.text import with_word_pairs, words
+from tillroll.functions.text import with_word_pairs, without_case, words
 from tillroll.learning.features import with_probability
 from tillroll.operators.ranking import top_rows
 from tillroll.sources.scratch import materialize
@@ -36,8 +36,7 @@ def review_sentiment_model(spark: SparkSession, source: ShopSource, held_out_day
         .reviews("rating", "review_date", "review_text")
         .where("rating BETWEEN 1 AND 5 AND review_date IS NOT NULL AND review_text IS NOT NULL")
     )
-    # Going through upper case also folds letters such as ß, whose capital is written differently.
-    terms = reviews.withColumn("tokens", words(F.lower(F.upper("review_text")))).select(
+    terms = reviews.withColumn("tokens", words(without_case("review_text"))).select(
         "*", *named(terms=F.array_distinct(with_word_pairs("tokens")), label=f"double(rating >= {POSITIVE_FROM})")
     )
     hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS).transform(terms)

@@ -18,7 +18,12 @@ FROM v_monthly_sales_summary
 ORDER BY month;
 
 -- Query: reviews_by_product_line
-SELECT category, subcategory, count(review_id) AS reviews, avg(rating) AS mean_rating
-FROM products LEFT JOIN reviews USING (product_id)
+WITH ratings AS (
+    SELECT product_id, count(*) AS written, count(rating) AS rated, sum(rating) AS stars
+    FROM reviews
+    GROUP BY product_id
+)
+SELECT category, subcategory, coalesce(sum(written), 0) AS reviews, try_divide(sum(stars), sum(rated)) AS mean_rating
+FROM products LEFT JOIN ratings USING (product_id)
 GROUP BY category, subcategory
 ORDER BY reviews DESC, category, subcategory;

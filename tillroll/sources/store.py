@@ -96,7 +96,10 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch of rows, unless a batch with this number is in the table already."""
-        if not any(folder.endswith(f"-batch{batch_id}") for folder in self._folders()):
+        if any(folder.endswith(f"-batch{batch_id}") for folder in self._folders()):
+            # A stream saves its state only as the batch is computed, so a replayed one must be computed too.
+            rows.write.format("noop").mode("append").save()
+        else:
             self._write(rows, f"batch{batch_id}")
 
     def read(self) -> DataFrame:

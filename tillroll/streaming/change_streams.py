@@ -11,6 +11,7 @@ from tillroll.functions.money import amount
 from tillroll.plans.order_changes import CHANGE_ORDER
 from tillroll.schema import ORDER_CHANGES
 from tillroll.sources.store import StoredTable
+from tillroll.streaming.repeats import first_arrivals
 from tillroll.streaming.runner import BATCH_BYTES, StreamJob
 
 
@@ -27,7 +28,7 @@ def stream_order_state(
     histories = (
         job.read(ORDER_CHANGES)
         .select("change_id", "change_type", "changed_at", "order_id", "status", "total_amount")
-        .dropDuplicates(["change_id"])
+        .transform(first_arrivals, "change_id")
         .groupBy("order_id")
         .agg(
             *named(
@@ -80,7 +81,7 @@ def stream_hourly_orders(
                 completes="status = 'Completed'",
             ),
         )
-        .dropDuplicates(["change_id"])
+        .transform(first_arrivals, "change_id")
         .groupBy("window_start")
         .agg(
             *named(
@@ -93,7 +94,7 @@ def stream_hourly_orders(
         )
     )
     table = job.keep_current("hourly_orders", "window_start", hours)
-    latecomers = job.read(ORDER_CHANGES).where(late).select(ORDER_CHANGES.columns).dropDuplicates(["change_id"])
+    latecomers = first_arrivals(job.read(ORDER_CHANGES).where(late).select(ORDER_CHANGES.columns), "change_id")
     job.for_each_batch("late_changes", latecomers, StoredTable(spark, job.folder, "late_changes").append)
     job.run(follow)
     return table.read()

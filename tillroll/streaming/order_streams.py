@@ -17,6 +17,7 @@ from tillroll.session import side_by_side
 from tillroll.sources.scratch import materialized_briefly
 from tillroll.sources.shop import Shop, open_shop
 from tillroll.sources.store import KeyedTable, StoredTable
+from tillroll.streaming.repeats import first_arrivals
 from tillroll.streaming.runner import BATCH_BYTES, StreamJob
 
 
@@ -35,7 +36,7 @@ def stream_monthly_revenue(
             F.expr("stack(2, true, order_id, total_cents, false, customer_id, 0L) AS (is_order, id, cents)"),
         )
         .where("id IS NOT NULL")
-        .dropDuplicates(["month", "is_order", "id"])
+        .transform(first_arrivals, "month", "is_order", "id")
     )
     months = sightings.groupBy("month").agg(
         *named(
@@ -70,7 +71,7 @@ def stream_order_reconciliation(
         WHEN NOT (max(total_cents) <=> zeroifnull(sum(line_cents))) THEN 'mismatch' END"""
     balances = (
         stack([headers, lines.where("order_id IS NOT NULL")])
-        .dropDuplicates(["is_header", "id"])
+        .transform(first_arrivals, "is_header", "id")
         .groupBy("order_id")
         .agg(
             *named(
@@ -119,8 +120,8 @@ def stream_line_validation(
             ]
             side_by_side(spark, writes)
 
-    arrivals = job.read(LINES).selectExpr(*LINES.columns, f"{row_fault(LINES)} AS fault").dropDuplicates([LINES.id])
-    job.for_each_batch("line_validation", arrivals, record)
+    arrivals = job.read(LINES).selectExpr(*LINES.columns, f"{row_fault(LINES)} AS fault")
+    job.for_each_batch("line_validation", first_arrivals(arrivals, LINES.id), record)
     job.run(follow)
     stored = stack([valid.read().selectExpr("*", "'ok' AS verdict"), quarantine.read()])
     return stored.select("order_item_id", "order_id", "product_id", "line_total", "verdict")

@@ -9,6 +9,7 @@ from tillroll.functions.ratings import rating_bucket
 from tillroll.schema import REVIEWS
 from tillroll.sources.shop import open_shop
 from tillroll.sources.store import KeyedTable
+from tillroll.streaming.repeats import first_arrivals
 from tillroll.streaming.runner import BATCH_BYTES, StreamJob
 
 
@@ -25,7 +26,7 @@ def stream_product_ratings(
         job.read(REVIEWS)
         .select("review_id", "product_id", "rating", "review_date")
         .where("rating IS NOT NULL AND product_id IS NOT NULL")
-        .dropDuplicates(["review_id"])
+        .transform(first_arrivals, "review_id")
         .groupBy("product_id")
         .agg(
             *named(

@@ -16,8 +16,12 @@ from tillroll.sources.scratch import output_folder
 from tillroll.sources.shop import export_name
 from tillroll.sources.store import KeyedTable
 
-# A backlog is worked off in batches of this much input, which also bounds what a hot id sends to one task.
-BATCH_BYTES = 32 * 2**30
+# A backlog is worked off in batches of this much input, which bounds the work that a stop can undo.
+BATCH_BYTES = 256 * 2**30
+
+# A stream keeps for good the number of state partitions it began with. Unless the session sets
+# spark.sql.shuffle.partitions, that is one per core, or one per this much input if that makes more.
+BYTES_PER_STATE_PARTITION = 4 * 2**30
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,11 +41,13 @@ class StreamJob:
         self.folder = output_folder(spark, output)
         self._source = source
         self._batch_bytes = batch_bytes
+        self._input_bytes = 0
         self._writers: list[DataStreamWriter] = []
 
     def read(self, table: Table) -> DataFrame:
+        self._input_bytes += files.size_in_bytes(self.spark, files.child(self._source, export_name(table)))
         # A stream wants a folder or a pattern. As a pattern, the export's name can also match a single file.
-        path = files.child(files.escape_glob(str(self._source)), f"{{{export_name(table)}}}")
+        path = files.child(files.escape_glob(self._source), f"{{{export_name(table)}}}")
         reader = self.spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", self._batch_bytes)
         return with_hundredths(reader.option("maxFileAge", "36500d").parquet(path))
 
@@ -59,9 +65,10 @@ class StreamJob:
 
     def run(self, follow: bool) -> None:
         """Run until the streams have caught up, or for good with ``follow``. If one fails, all stop."""
+        partitions = max(self.spark.sparkContext.defaultParallelism, self._input_bytes // BYTES_PER_STATE_PARTITION)
         with ExitStack() as running:
             queries = []
-            with _state_settings(self.spark):
+            with _state_settings(self.spark, partitions):
                 for writer in self._writers:
                     queries.append((writer if follow else writer.trigger(availableNow=True)).start())
                     running.callback(queries[-1].stop)
@@ -70,9 +77,9 @@ class StreamJob:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, partitions: int) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need not outlast that moment."""
-    applied = set_if_unset(spark, STATE_SETTINGS)
+    applied = set_if_unset(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)})
     try:
         yield
     finally:
