@@ -22,6 +22,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "3",
         # No result may depend on the time zone, so the tests run in one with daylight saving time.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import record
-from tillroll.functions.csv_records import field_text, split_record, typed_value
+from tillroll.functions.csv_records import split_record, typed_value
 from tillroll.functions.draws import weighted_choice
 from tillroll.functions.money import rounded_amount, rounded_ratio, with_hundredths
 from tillroll.functions.text import display, with_word_pairs, words
@@ -53,9 +53,8 @@ def test_records_split_into_the_fields_they_were_written_from(spark):
     random = Random(1)
     rows = [["".join(random.choices('a,"\\\r\n é😀', k=random.randrange(5))) for _ in range(3)] for _ in range(500)]
     rows.append(["1", 'a "long" text,\n' * 20_000, ""])
-    fields = F.expr(f"transform({split_record('line')}, field -> {field_text('field')})")
     lines = [record(dict(enumerate(row))) for row in rows]
-    assert evaluate(spark, lines, "line string", fields) == [[field or None for field in row] for row in rows]
+    assert evaluate(spark, lines, "line string", F.expr(split_record("line"))) == rows
 
 
 def test_invalid_quoting_is_not_repaired(spark):
@@ -67,8 +66,9 @@ def test_invalid_quoting_is_not_repaired(spark):
 @pytest.mark.parametrize(
     ("kind", "accepted", "refused"),
     [
+        ("string", {" 007 ": " 007 "}, [""]),
         ("int", {"007": 7, "-2147483648": -(2**31)}, ["2147483648", "+1", " 1", "1\n", "1.0", "1e3", "٣", "-"]),
-        ("bigint", {"9223372036854775807": 2**63 - 1}, ["9223372036854775808", "1L"]),
+        ("bigint", {"9223372036854775807": 2**63 - 1}, ["9223372036854775808", "1L", ""]),
         ("double", {"-1.50": -1.5, "3": 3.0}, ["1.", ".5", "1,5", "$1", "1e3", "NaN", "1d", "9" * 400]),
         ("date", {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-2-3", "2024-01-01T00", "0000-01-01"]),
     ],

@@ -6,6 +6,8 @@ what is wrong with a line needs neither, so fields are matched by pattern instea
 
 from __future__ import annotations
 
+import sys
+
 # The quantifiers are possessive, so that matching needs no stack however long a field is.
 QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"|[^",\r\n]*+)'
@@ -28,24 +30,22 @@ def is_well_quoted(record: str) -> str:
 
 
 def split_record(record: str) -> str:
-    """The record's fields, still in their quotes, as an array; null if its quoting is invalid."""
-    unquoted = matches(record, r'[^"\r\n]*+')
+    """The texts of the record's fields as an array; null if its quoting is invalid."""
+    no_quotes = " AND ".join(f"NOT contains({record}, '{sign}')" for sign in ('"', r"\r", r"\n"))
+    fields = f"regexp_extract_all(concat({record}, ','), r'({FIELD}),', 1)"
+    text = """IF(startswith(field, '"'), replace(substring(field, 2, length(field) - 2), '""', '"'), field)"""
     return (
-        f"CASE WHEN {unquoted} THEN split({record}, ',') "
-        f"WHEN {is_well_quoted(record)} THEN regexp_extract_all(concat({record}, ','), r'({FIELD}),', 1) END"
+        f"CASE WHEN {no_quotes} THEN split({record}, ',') "
+        f"WHEN {is_well_quoted(record)} THEN transform({fields}, field -> {text}) END"
     )
 
 
-def field_text(field: str) -> str:
-    """The text that a field stands for; null if it is empty."""
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {field} LIKE '"%' THEN {inner} ELSE {field} END"""
-
-
 def typed_value(text: str, kind: str) -> str:
-    """The text as a value of the SQL type; null if it is not written as one or does not fit."""
+    """The text as a value of the SQL type; null if it is empty, not written as one or does not fit."""
     if kind == "string":
-        return text
+        return f"nullif({text}, '')"
     value = f"try_cast({text} AS {kind})"
-    fits = f" AND abs({value}) < double('Infinity')" if kind == "double" else ""
-    return f"CASE WHEN {matches(text, LITERALS[kind])}{fits} THEN {value} END"
+    valid = matches(text, LITERALS[kind])
+    if kind == "double":
+        valid += f" AND (octet_length({text}) <= {sys.float_info.max_10_exp} OR abs({value}) < double('Infinity'))"
+    return f"CASE WHEN {valid} THEN {value} END"

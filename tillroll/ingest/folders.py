@@ -45,7 +45,7 @@ def read_csv_folders(spark: SparkSession, *folders: str, max_record_lines: int =
     """
     lines = materialize(_numbered_lines(spark, folders))
     headers = materialize(
-        lines.where("line_no = 1").select(
+        lines.where(f"line_no = 1 AND path RLIKE r'{FILE_PATH}'").select(
             "path",
             *named(
                 file_id=F.row_number().over(Window.orderBy("path")).cast("bigint"),
@@ -72,16 +72,12 @@ def _path_part(group: int) -> str:
 def _numbered_lines(spark: SparkSession, folders: tuple[str, ...]) -> DataFrame:
     """Every line with its number in its file. The lines from an open quote to its end share a ``span``."""
     reader = spark.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    lines = (
-        reader.text([files.escape_glob(folder) for folder in folders])
-        .where(F.col("_metadata.file_path").rlike(FILE_PATH))
-        .selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS position",
-            "value AS text",
-            """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS unpaired""",
-        )
+    lines = reader.text([files.escape_glob(folder) for folder in folders]).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS position",
+        "value AS text",
+        """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS unpaired""",
     )
     return running_sums(lines, ["position"], F.col("split"), ["path"], lines="1", quotes="unpaired").selectExpr(
         "path",

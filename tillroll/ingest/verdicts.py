@@ -21,7 +21,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.csv_records import field_text, split_record, typed_value
+from tillroll.functions.columns import named
+from tillroll.functions.csv_records import split_record, typed_value
 from tillroll.functions.money import with_hundredths
 from tillroll.operators.combine import join_summary
 from tillroll.quality.rules import row_fault
@@ -106,15 +107,12 @@ def _typed_lines(deliveries: Deliveries, table: Table) -> DataFrame:
         "delivery",
         "file_name",
         "size(header) AS width",
-        *(f"nullif(int(array_position(header, '{name}')), 0) AS {name}_at" for name in table.columns),
+        *(f"int(array_position(header, '{name}')) - 1 AS {name}_at" for name in table.columns),
     )
-    same = (*ORIGIN, "malformed")
-    fields = [f"IF(malformed, NULL, element_at(fields, {name}_at)) AS {name}" for name in table.columns]
+    values = {name: typed_value(f"get(fields, {name}_at)", kind) for name, kind in table.types.items()}
     return (
         deliveries.lines.join(layouts, "file_id")
-        .selectExpr("*", f"{split_record('line')} AS fields")
-        .selectExpr("*", "(array_size(fields) = width) IS NOT TRUE AS malformed")
-        .selectExpr(*same, *fields)
-        .selectExpr(*same, *(f"{field_text(name)} AS {name}" for name in table.columns))
-        .selectExpr(*same, *(f"{typed_value(name, kind)} AS {name}" for name, kind in table.types.items()))
+        .withColumn("fields", F.expr(split_record("line")))
+        .withColumn("fields", F.expr("IF(array_size(fields) = width, fields, NULL)"))
+        .select(*ORIGIN, *named(malformed="fields IS NULL", **values))
     )

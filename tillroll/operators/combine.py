@@ -21,7 +21,9 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
     is already partitioned by the key does not, so its key is restated as an equal expression, which gives
     it a shuffle of its own. If the summary is small enough to be broadcast, this costs nothing.
     """
-    return rows.join(summary.withColumns({key: F.greatest(key, key) for key in on}), list(on), how)
+    twins = {key: f"_summary_{key}" for key in on}
+    same_key = " AND ".join(f"{key} = greatest({twin}, {twin})" for key, twin in twins.items())
+    return rows.join(summary.withColumnsRenamed(twins), F.expr(same_key), how).drop(*twins.values())
 
 
 def conflicting_keys(frame: DataFrame, key: str) -> DataFrame:

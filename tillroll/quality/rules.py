@@ -22,11 +22,16 @@ MARGIN_IN_RANGE = f"""IF(price = 0, true, coalesce(
     100 * try_divide(price - cost, price) BETWEEN {MIN_MARGIN} AND {MAX_MARGIN}))"""
 
 # By how much a line's total exceeds quantity * unit_price * (1 - discount), in hundredths of a cent.
-LINE_EXCESS = """coalesce(
+ROUGH_LINE_EXCESS = "10000 * (line_total - quantity * unit_price * (1 - discount))"
+LINE_EXCESS = f"""coalesce(
     double(try_subtract(100 * line_cents, try_multiply(try_multiply(unit_cents, quantity), 100 - discount_pct))),
-    10000 * (line_total - quantity * unit_price * (1 - discount)))"""
+    {ROUGH_LINE_EXCESS})"""
 LINE_EXCESS_PER_CENT = 100
 
+# Nearly every line is so far inside its cent that doubles can tell, which spares the loader slow decimals.
+LINE_TOTAL_IN_RANGE = f"""(abs(quantity * unit_price) < 1e9 AND abs({ROUGH_LINE_EXCESS}) < {LINE_EXCESS_PER_CENT - 1})
+    OR abs({LINE_EXCESS}) < {LINE_EXCESS_PER_CENT}"""
+
 ROW_RULES: dict[Table, dict[str, str]] = {
     PRODUCTS: {
         "price_positive": "price > 0",
@@ -49,7 +54,7 @@ ROW_RULES: dict[Table, dict[str, str]] = {
         "unit_price_positive": "unit_price > 0",
         "discount_range": "discount BETWEEN 0 AND 1",
         "line_total_non_negative": "line_total >= 0",
-        "line_total_formula": f"abs({LINE_EXCESS}) < {LINE_EXCESS_PER_CENT}",
+        "line_total_formula": LINE_TOTAL_IN_RANGE,
     },
     REVIEWS: {
         "rating_range": "rating BETWEEN 1 AND 5",
