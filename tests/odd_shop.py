@@ -106,7 +106,8 @@ def odd_tables(seed: int, hot_share: float = 0.0) -> dict[str, list[dict]]:
     def some_review(review_id: int) -> dict:
         product_id = link(product_ids)
         rating = random.choice([1 + product_id % 5] * 8 + [0, 3, 4, 10])
-        values = {"customer_id": link(customer_ids), "review_text": random.choice(TEXTS), "review_date": day()}
+        text = random.choice(TEXTS + ["The lid is cracked"] * 5 * (rating <= 2))
+        values = {"customer_id": link(customer_ids), "review_text": text, "review_date": day()}
         return review(review_id, product_id, rating, **values)
 
     def some_change(change_id: int) -> dict:

@@ -46,12 +46,17 @@ def test_csv_files_are_loaded_and_then_queried(spark, tmp_path, capsys):
     assert capsys.readouterr().out.count("|loaded ") == 5
     assert main(["monthly_revenue_trends", loaded, "--delivery", "north", "--save", results]) == 0
     assert columns_of(StoredTable(spark, results, "monthly_revenue_trends").read(), "total_revenue") == [(10.0,)]
-    with pytest.raises(FileNotFoundError, match="nroth"):
+    with pytest.raises(SystemExit, match="nroth"):
         main(["monthly_revenue_trends", loaded, "--delivery", "nroth"])
-    with pytest.raises(ValueError, match="--delivery"):
+    with pytest.raises(SystemExit, match="--delivery"):
         main(["monthly_revenue_trends", loaded])
 
 
+def test_a_folder_without_csv_files_is_not_taken_for_an_empty_delivery(tmp_path):
+    with pytest.raises(SystemExit, match="no CSV files"):
+        main(["csv_file_structure", str(tmp_path)])
+
+
 def test_a_gate_that_fails_says_so_in_the_exit_code(build_shop):
     assert main(["csv_file_structure", build_shop(**deliveries(csv_file("north", "orders", [])))]) == GATE_FAILED
 

@@ -14,7 +14,7 @@ from tests.building import record
 from tillroll.functions.csv_records import split_record, typed_value
 from tillroll.functions.draws import weighted_choice
 from tillroll.functions.money import rounded_amount, rounded_ratio, with_hundredths
-from tillroll.functions.text import display, with_word_pairs, words
+from tillroll.functions.text import display, terms, without_case, words
 
 
 def evaluate(spark, values, schema: str, expression) -> list:
@@ -84,11 +84,17 @@ def test_reports_show_two_decimals_without_exponent_or_negative_zero(spark):
     assert [row[0] for row in shown.collect()] == ["1000000000000.00", "0.00", "-2.50", "-"]
 
 
-def test_words_are_runs_of_letters_and_pairs_are_neighbours(spark):
+def test_words_are_runs_of_letters(spark):
     tokens = evaluate(spark, ["Don't 4café😀ok", ""], "text string", words("text"))
     assert tokens == [["Don", "t", "café", "ok"], []]
-    assert evaluate(spark, [["not", "bad"], []], "tokens array<string>", with_word_pairs("tokens")) == [
-        ["not", "bad", "not bad"],
+
+
+def test_a_negation_joins_the_next_word_but_does_not_cross_a_full_stop(spark):
+    texts = ["Isn't good, NOT  good", "a knot tied", "No. Good", " "]
+    assert evaluate(spark, texts, "text string", terms(without_case("text"))) == [
+        ["NOT GOOD"],
+        ["A", "KNOT", "TIED"],
+        ["NO", "GOOD"],
         [],
     ]
 

@@ -16,13 +16,16 @@ from tests.building import clean_tables, customer, line, order, product, review
 from tests.comparing import assert_matches_sql, assert_same_rows, columns_of, sql_rows
 from tillroll.learning import customer_models, demand, duckdb_sql, recommendations, review_text
 
+# Accuracy is judged from this many rows on; spend, demand and hits scatter more and need ten times as many.
+ENOUGH_ROWS = 1000
+
 
 @pytest.fixture(scope="module")
 def tiny_shop(build_shop) -> str:
     return build_shop(**clean_tables())
 
 
-@pytest.fixture(params=["large_shop", "odd_shop", "tiny_shop", "empty_shop"])
+@pytest.fixture(params=["large_shop", "small_shop", "odd_shop", "tiny_shop", "empty_shop"])
 def shop(request) -> str:
     return request.getfixturevalue(request.param)
 
@@ -32,7 +35,7 @@ def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-def test_clusters_are_tight_and_settled(spark, shop, large_shop):
+def test_clusters_are_tight_and_settled(spark, shop):
     result = customer_models.customer_clusters(spark, shop)
     assert_matches_sql(result.drop("cluster"), shop, duckdb_sql.BUYER_MEASURES_SQL)
     buyers = result.toPandas()
@@ -45,49 +48,49 @@ def test_clusters_are_tight_and_settled(spark, shop, large_shop):
     own = ((points.values - means.loc[buyers.cluster].values) ** 2).sum(axis=1)
     nearest = ((points.values[:, None] - means.values) ** 2).sum(axis=2).min(axis=1)
     assert (own <= nearest + 1e-12).mean() >= 0.98
-    if shop == large_shop:
+    if len(buyers) >= ENOUGH_ROWS:
         assert len(means) == 5
         assert own.sum() <= 0.35 * (points.values**2).sum()
 
 
-def test_churn_is_ranked_and_calibrated(spark, shop, large_shop):
+def test_churn_is_ranked_and_calibrated(spark, shop):
     result = customer_models.churn_prediction(spark, shop)
     assert_matches_sql(result.drop("churn_probability"), shop, duckdb_sql.CHURNED_CUSTOMERS_SQL)
     buyers = result.toPandas()
     assert buyers.churn_probability.between(0, 1).all()
-    if shop == large_shop:
+    if len(buyers) >= ENOUGH_ROWS:
         assert area_under_roc(buyers.churned, buyers.churn_probability) >= 0.73
         assert abs(buyers.churn_probability.mean() - buyers.churned.mean()) <= 0.15
 
 
-def test_the_best_predicted_fifth_brings_most_of_the_spend(spark, shop, large_shop):
+def test_the_best_predicted_fifth_brings_most_of_the_spend(spark, shop):
     result = customer_models.customer_value_prediction(spark, shop)
     assert_matches_sql(result.drop("predicted_spend"), shop, duckdb_sql.SPEND_AROUND_CUTOFF_SQL)
     buyers = result.toPandas().sort_values(["predicted_spend", "customer_id"], ascending=[False, True])
     assert buyers.predicted_spend.between(0, math.inf, inclusive="left").all()
-    if shop == large_shop:
+    if len(buyers) >= 10 * ENOUGH_ROWS:
         assert buyers.actual_spend[: len(buyers) // 5].sum() >= 0.55 * buyers.actual_spend.sum()
         assert 0.5 <= buyers.predicted_spend.sum() / buyers.actual_spend.sum() <= 2
 
 
-def test_the_forecast_beats_repeating_the_last_month(spark, shop, large_shop):
+def test_the_forecast_beats_repeating_the_last_month(spark, shop):
     result = demand.demand_forecast(spark, shop)
     known = sql_rows(shop, duckdb_sql.HELD_OUT_DEMAND_SQL)
     rows = result.collect()
     assert_same_rows([row[:3] for row in rows], [row[:3] for row in known])
     assert all(0 <= row.forecast_units < math.inf for row in rows)
-    if shop == large_shop:
+    if len(rows) >= 10 * ENOUGH_ROWS:
         assert sum(row.forecast_units for row in rows) == pytest.approx(sum(row[2] for row in known), rel=0.25)
         error = sum(abs(row.forecast_units - row.actual_units) for row in rows)
         assert error < sum(abs(last_known - actual) for *_, actual, last_known in known)
 
 
-def test_the_text_tells_satisfied_from_unsatisfied_reviews(spark, shop, large_shop):
+def test_the_text_tells_satisfied_from_unsatisfied_reviews(spark, shop):
     result = review_text.review_sentiment_model(spark, shop)
     assert_matches_sql(result.drop("positive_probability"), shop, duckdb_sql.HELD_OUT_REVIEWS_SQL)
     reviews = result.toPandas()
     assert reviews.positive_probability.between(0, 1).all()
-    if shop == large_shop:
+    if len(reviews) >= ENOUGH_ROWS:
         assert area_under_roc(reviews.is_positive, reviews.positive_probability) >= 0.82
 
 
@@ -105,7 +108,7 @@ def assert_valid_recommendations(rows: list, owned: dict[int, set], count: int)
         assert all(math.isfinite(row.score) for row in picks)
 
 
-def test_recommendations_are_new_and_hit_more_often_than_best_sellers(spark, shop, large_shop):
+def test_recommendations_are_new_and_hit_more_often_than_best_sellers(spark, shop):
     owned, later = defaultdict(set), set()
     for customer_id, product_id, held_out in sql_rows(shop, duckdb_sql.PRODUCTS_BOUGHT_AROUND_CUTOFF_SQL):
         if held_out:
@@ -114,7 +117,7 @@ def test_recommendations_are_new_and_hit_more_often_than_best_sellers(spark, sho
             owned[customer_id].add(product_id)
     rows = recommendations.product_recommendations(spark, shop).collect()
     assert_valid_recommendations(rows, owned, 10)
-    if shop == large_shop:
+    if len(owned) >= 10 * ENOUGH_ROWS:
         buyers = Counter(product_id for products in owned.values() for product_id in products)
         chart = sorted(buyers, key=lambda product_id: (-buyers[product_id], product_id))
         best_sellers = {
@@ -191,14 +194,14 @@ def test_the_plan_orders_for_the_coming_peak(spark, build_shop):
     assert_same_rows(plan.collect(), [(1, 50, 400.0, 350 + safety_stock, 7.0 * (350 + safety_stock))])
 
 
-def test_complaint_topics_are_what_low_ratings_say_and_others_do_not(spark, build_shop):
+def test_complaint_topics_are_the_things_that_low_ratings_find_fault_with(spark, build_shop):
     # These review texts are made up for the test.
     texts = [
-        *[(1, 1, "The zipper is really BROKEN. Fast delivery")] * 4,
-        *[(1, 5, "Fast delivery, lovely colour")] * 6,
-        *[(2, 2, "Pages were missing")] * 3,
-        (2, 4, "Fine story"),
-        (2, 1, "Boring plot"),
+        *[(1, 1, "The zipper is really BROKEN. The colour is lovely")] * 5,
+        *[(1, 2, "The zipper isn't smooth, the zipper is broken")] * 4,
+        (1, 1, "Broken!"),
+        (2, 2, "The spine was broken"),
+        *[(1, 5, "The colour is really lovely. The zipper is smooth, as the spine was")] * 40,
     ]
     shop = build_shop(
         products=[product(1, category="Clothing"), product(2, category="Books")],
@@ -206,8 +209,12 @@ def test_complaint_topics_are_what_low_ratings_say_and_others_do_not(spark, buil
     )
     topics = review_text.review_complaint_topics(spark, shop)
     assert_same_rows(
-        columns_of(topics, "category", "topic", "complaint_count", "complaint_share", "example_review_id"),
-        [("Clothing", "zipper broken", 4, 1.0, 0), ("Books", "pages missing", 3, 0.75, 10)],
+        columns_of(topics, "category", "topic", "faults", "complaint_count", "complaint_share", "example_review_id"),
+        [
+            ("Clothing", "zipper", "broken, not smooth", 9, 0.9, 0),
+            ("Clothing", "product", "broken", 1, 0.1, 9),
+            ("Books", "spine", "broken", 1, 1.0, 10),
+        ],
     )
 
 

@@ -37,8 +37,9 @@ def final_plan(result: DataFrame) -> str:
     return plan.getvalue().split("== Initial Plan ==")[0]
 
 
-def shuffle_keys(plan: str) -> list[list[str]]:
-    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*)", plan)]
+def shuffle_keys(plan: str) -> list[set[str]]:
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)", plan.replace("_summary_", ""))
+    return [set(re.findall(r"(\w+)#", keys)) for keys in shuffles]
 
 
 def lopsided_lines(spark) -> DataFrame:
@@ -66,7 +67,7 @@ def test_scans_read_only_the_columns_and_orders_that_count(spark, small_shop):
 
 def test_dropping_repeated_lines_takes_no_shuffle_of_its_own(spark, small_shop):
     keys = shuffle_keys(final_plan(headline.product_performance_by_category(spark, small_shop)))
-    assert keys.count(["order_id"]) == 2
+    assert keys.count({"order_id"}) == 2
     assert not any("order_item_id" in key for key in keys)
 
 

@@ -171,7 +171,7 @@ def customer_profiles(
     """
     shop = open_shop(spark, source)
     favourites = (
-        measures.category_spend(shop, shop.completed_orders("customer_id"))
+        measures.category_spend(shop, shop.lines_of(shop.completed_orders("customer_id")))
         .where("category IS NOT NULL")
         .groupBy("customer_id")
         .agg(*named(favorite_category="min_by(category, struct(-zeroifnull(spend_cents), category))"))

@@ -43,7 +43,7 @@ def high_value_customers(spark: SparkSession, source: ShopSource, top: int = 20)
     purchases = shop.stored(ORDERS).where("completed").select(*customer, "order_id")
     their_orders = materialize(purchases.join(leaders, customer).distinct())
     favourites = (
-        measures.category_spend(shop, their_orders.select(purchases.columns))
+        measures.category_spend(shop, shop.lines_of(their_orders.select(purchases.columns), few_orders=True))
         .groupBy(customer)
         .agg(*named(favorite_category="min_by(category, struct(spend_cents IS NULL, -spend_cents, category))"))
     )

@@ -118,11 +118,10 @@ def customer_spend(shop: Shop) -> DataFrame:
     )
 
 
-def category_spend(shop: Shop, orders: DataFrame) -> DataFrame:
-    """The value of the lines of ``orders`` per customer and category, for known products."""
+def category_spend(shop: Shop, lines: DataFrame) -> DataFrame:
+    """The value of ``lines``, which name their customer, per customer and category of known products."""
     return (
-        shop.lines_of(orders)
-        .join(shop.products("category"), shop.key("product_id"))
+        lines.join(shop.products("category"), shop.key("product_id"))
         .groupBy(shop.key("customer_id", "category"))
         .agg(*named(spend_cents="sum(line_cents)"))
     )

@@ -34,26 +34,25 @@ def executive_summary(spark: SparkSession, source: ShopSource) -> DataFrame:
         .limit(20)
         .selectExpr("zeroifnull(sum(revenue_cents))")
     )
-    calendar = (
+    last_year = ", ".join(f"sum(IF(age = {age}, cents, 0))" for age in reversed(range(12)))
+    figures = (
         shop.completed_orders("order_date", "total_cents")
         .groupBy(month_start("order_date").alias("month"))
         .agg(*named(cents="zeroifnull(sum(total_cents))"))
+        .withColumn("age", F.expr("months_between(max(month) OVER (), month)"))
         .agg(
             *named(
                 all_cents="zeroifnull(sum(cents))",
                 newest="max(month)",
-                by_month="map_from_entries(collect_list(struct(month, cents)) FILTER (WHERE month IS NOT NULL))",
+                year=f"IF(count(month) > 0, array({last_year}), NULL)",
             )
         )
     )
-    last_year = "transform(sequence(-11, 0), back -> coalesce(try_element_at(by_month, add_months(newest, back)), 0))"
 
     def month_with(cents: str) -> Column:
         return year_month(F.expr(f"add_months(newest, int(array_position(year, {cents})) - 12)"))
 
-    return calendar.select(
-        "all_cents", "newest", *named(top_cents=top20.scalar(), year=f"IF(newest IS NULL, NULL, {last_year})")
-    ).select(
+    return figures.withColumn("top_cents", top20.scalar()).select(
         *named(
             total_revenue=amount("all_cents"),
             top20_revenue=amount("top_cents"),

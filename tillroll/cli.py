@@ -11,12 +11,10 @@ from functools import partial
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.ingest.folders import read_csv_folders
 from tillroll.ingest.target import LoadTarget
 from tillroll.jobs import GATES, JOBS, TOPICS, Job
-from tillroll.operators.combine import stack
 from tillroll.schema import CSV_FILES, ORDERS, SHOP_TABLES
 from tillroll.session import build_session
 from tillroll.sources import files
@@ -127,20 +125,33 @@ def _fails_gate(job: Job, result: DataFrame) -> bool:
 
 def _open_source(spark: SparkSession, job: Job, arguments: argparse.Namespace) -> ShopSource | DeliverySource:
     """What the job is to read, going by what lies in the source folder."""
-    folder = arguments.source
-    if _source_type(job) == DeliverySource and not files.matching(spark, folder, export_name(CSV_FILES)):
-        return read_csv_folders(spark, folder)
-    if _source_type(job) != ShopSource:
+    if _source_type(job) == DeliverySource:
+        return _find_deliveries(spark, arguments.source)
+    if _source_type(job) == ShopSource:
+        return _find_shop(spark, arguments.source, arguments.delivery)
+    return arguments.source
+
+
+def _find_deliveries(spark: SparkSession, folder: str) -> DeliverySource:
+    if files.matching(spark, folder, export_name(CSV_FILES)):
+        return folder
+    deliveries = read_csv_folders(spark, folder)
+    if deliveries.files.isEmpty():
+        raise SystemExit(f"{folder} holds no CSV files of shop tables")
+    return deliveries
+
+
+def _find_shop(spark: SparkSession, folder: str, delivery: str | None) -> ShopSource:
+    if delivery is not None:
+        shop = LoadTarget(spark, folder).shop(delivery)
+        if all(shop.stored(table).isEmpty() for table in SHOP_TABLES):
+            raise SystemExit(f"no rows of the delivery {delivery!r} are loaded in {folder}")
+        return shop
+    if files.matching(spark, folder, "*.parquet"):
         return folder
-    if arguments.delivery is not None:
-        target = LoadTarget(spark, folder)
-        loaded = stack(target.read(table).select("delivery") for table in SHOP_TABLES)
-        if loaded.where(F.col("delivery") == arguments.delivery).isEmpty():
-            raise FileNotFoundError(f"no rows of the delivery {arguments.delivery!r} are loaded in {folder}")
-        return target.shop(arguments.delivery)
     if files.matching(spark, folder, f"{ORDERS.name}/*/part=*"):
-        raise ValueError(f"{folder} holds loaded deliveries; choose one with --delivery")
-    return folder if files.matching(spark, folder, "*.parquet") else open_snapshot(spark, folder)
+        raise SystemExit(f"{folder} holds loaded deliveries; choose one with --delivery")
+    return open_snapshot(spark, folder)
 
 
 def _list_jobs(_: argparse.Namespace) -> int:

@@ -1,4 +1,4 @@
-"""Text expressions: names, words and the display form of values."""
+"""Text expressions: names, the words and clauses of reviews, and the display form of values."""
 
 from __future__ import annotations
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType
 
+# English negations and determiners in upper case, and the signs that end a clause.
+NEGATION = r"(?<!\p{L})(?:NO|NOT|NEVER|CANNOT|\p{L}++['’]T)\s+"
+DETERMINER = r"(?<!\p{L})(?:THE|ITS)\s+"
+CLAUSE_END = r"[.,;:!?()\n]+"
+
 
 def full_name() -> Column:
     """A customer's first and last name; null if either is."""
@@ -13,7 +18,7 @@ def full_name() -> Column:
 
 
 def without_case(text: Column | str) -> Column:
-    """The text in a form that all its upper and lower case spellings share, also for letters such as ß."""
+    """The text in an upper case that all its spellings share, also for letters such as ß."""
     # With nothing between them, Spark would drop the inner of the two conversions.
     return F.upper(F.trim(F.lower(text)))
 
@@ -23,10 +28,19 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
 
 
-def with_word_pairs(tokens: str) -> Column:
-    """An array column of words, followed by every two neighbouring words joined with a space."""
-    pairs = f"zip_with({tokens}, slice({tokens}, 2, size({tokens})), (a, b) -> concat(a, ' ', b))"
-    return F.expr(f"concat({tokens}, array_compact({pairs}))")
+def terms(text: Column | str) -> Column:
+    """The distinct words of a text ``without_case``. A negated word is a term of its own, such as 'NOT STURDY'."""
+    marked = F.regexp_replace(text, NEGATION, "NOT ")
+    return F.array_distinct(F.regexp_extract_all(marked, F.lit(r"(?:NOT )?\p{L}+"), 0))
+
+
+def clauses(text: Column | str) -> Column:
+    return F.split(text, CLAUSE_END)
+
+
+def subject(clause: Column | str) -> Column:
+    """The thing that a clause ``without_case`` speaks of: the word after its first determiner, or null."""
+    return F.get(F.regexp_extract_all(clause, F.lit(rf"{DETERMINER}(\p{{L}}+)"), 1), 0)
 
 
 def display(value: Column, kind: DataType) -> Column:

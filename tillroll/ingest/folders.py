@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
 from tillroll.functions.csv_records import is_well_quoted
-from tillroll.operators.combine import join_summary, stack
 from tillroll.operators.ranking import running_sums
 from tillroll.schema import SHOP_TABLES
-from tillroll.sources import files
 from tillroll.sources.deliveries import Deliveries
+from tillroll.sources.files import escape_glob
 from tillroll.sources.scratch import materialize
 
 # A line's id is its file's id times this, plus its line number in the file.
@@ -28,7 +27,7 @@ MAX_RECORD_LINES = 100_000
 # The delivery's folder, then the file's name, which starts with its table's. A table that Spark wrote is a
 # folder of part files instead, possibly below a version folder.
 TABLE_NAMES = "|".join(table.name for table in SHOP_TABLES)
-FILE_PATH = rf"([^/]*)/(({TABLE_NAMES})(?:[_.-][^/]*)?(?:(?:/v[0-9]+)?/part-[^/]*)?)$"
+FILE_PATH = rf"/([^/]*)/(({TABLE_NAMES})(?:[_.-][^/]*)?(?:(?:/v[0-9]+)?/part-[^/]*)?)$"
 
 # What spreadsheets put around column names: a byte order mark, quotes and a carriage return.
 HEADER_DRESSING = r'[\x{FEFF}"\r]'
@@ -43,61 +42,75 @@ def read_csv_folders(spark: SparkSession, *folders: str, max_record_lines: int =
     A file such as ``north/orders.csv`` or ``north/orders_2.csv`` belongs to the table that its name starts
     with, and to the delivery that is named like its folder. Other files and blank lines are ignored.
     """
-    lines = materialize(_numbered_lines(spark, folders))
-    headers = materialize(
-        lines.where(f"line_no = 1 AND path RLIKE r'{FILE_PATH}'").select(
-            "path",
-            *named(
-                file_id=F.row_number().over(Window.orderBy("path")).cast("bigint"),
-                delivery=_path_part(1),
-                table_name=_path_part(3),
-                file_name=_path_part(2),
-                header_line=F.regexp_replace("text", HEADER_DRESSING, ""),
-            ),
-        )
-    )
-    records = (
-        _records(lines.where("line_no > 1"), max_record_lines)
-        .join(headers, "path")
-        .selectExpr(f"file_id * {LINES_PER_FILE} + line_no AS line_id", "file_id", f"{WITHOUT_ENDING} AS line")
+    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    paths = [escape_glob(folder) for folder in folders]
+    files = materialize(_described_files(reader.load(paths, format="binaryFile")))
+    lines = _numbered_lines(reader.text(paths), files)
+    is_header = F.col("line_id") % LINES_PER_FILE == 1
+    header_line = F.regexp_replace("text", HEADER_DRESSING, "")
+    headers = lines.where(is_header).select("file_id", header_line.alias("header_line"))
+    records = _records(lines.where(~is_header), max_record_lines)
+    return Deliveries(
+        materialize(files.drop("path").join(headers, "file_id")),
+        records.selectExpr("line_id", "file_id", f"{WITHOUT_ENDING} AS line").where("line <> ''"),
     )
-    return Deliveries(headers.drop("path"), records.where("line <> ''"))
 
 
-def _path_part(group: int) -> str:
-    # Paths come as URIs, in which a plus sign is not a space.
-    return f"url_decode(replace(regexp_extract(path, r'{FILE_PATH}', {group}), '+', '%2B'))"
+def _described_files(listing: DataFrame) -> DataFrame:
+    """The files that belong to a table, numbered in the order of their paths."""
 
+    def path_part(group: int) -> str:
+        # Paths come as URIs, in which a plus sign is not a space.
+        return f"url_decode(replace(regexp_extract(path, r'{FILE_PATH}', {group}), '+', '%2B'))"
 
-def _numbered_lines(spark: SparkSession, folders: tuple[str, ...]) -> DataFrame:
-    """Every line with its number in its file. The lines from an open quote to its end share a ``span``."""
-    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    lines = reader.text([files.escape_glob(folder) for folder in folders]).selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS position",
-        "value AS text",
-        """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS unpaired""",
+    file_id = F.row_number().over(Window.orderBy("path")).cast("bigint")
+    return (
+        listing.selectExpr("_metadata.file_path AS path")
+        .where(F.col("path").rlike(FILE_PATH))
+        .select("path", *named(file_id=file_id, delivery=path_part(1), table_name=path_part(3), file_name=path_part(2)))
     )
-    return running_sums(lines, ["position"], F.col("split"), ["path"], lines="1", quotes="unpaired").selectExpr(
-        "path",
-        "lines_before + 1 AS line_no",
-        "text",
-        "IF(unpaired = 1 OR quotes_before % 2 = 1, quotes_before DIV 2, NULL) AS span",
+
+
+def _numbered_lines(text: DataFrame, files: DataFrame) -> DataFrame:
+    """Every line with its ``line_id``. Tasks number their own lines, and each split is then moved into place."""
+    lines = materialize(
+        text.selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS position",
+            "value AS text",
+            """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 = 1 AS unpaired_quote""",
+        )
+        .join(files.select("path", "file_id"), "path")
+        .drop("path")
+    )
+    lines_so_far = "sum(lines) OVER (PARTITION BY file_id ORDER BY split)"
+    shifts = materialize(
+        lines.groupBy("file_id", "split")
+        .agg(*named(lines="count(*)", last_position="max(position)"))
+        .selectExpr("file_id", "split", f"file_id * {LINES_PER_FILE} + {lines_so_far} - last_position AS shift")
     )
+    return lines.join(shifts, ["file_id", "split"]).withColumn("line_id", F.expr("position + shift"))
 
 
 def _records(lines: DataFrame, max_record_lines: int) -> DataFrame:
-    """Join the lines of each span. If they make no record they stay apart, so a stray quote swallows nothing."""
-    span = ["path", "span"]
-    pieces = lines.where("span IS NOT NULL")
-    pieces = join_summary(pieces, pieces.groupBy(span).agg(*named(short=f"count(*) <= {max_record_lines:d}")), span)
-    joined = (
-        pieces.where("short")
-        .groupBy(span)
-        .agg(*named(line_no="min(line_no)", pieces="sort_array(collect_list((line_no, text)))"))
+    """Join the lines from each unpaired quote to the next.
+
+    If together they make no record they stay apart, so a stray quote swallows nothing.
+    """
+    marks = running_sums(lines.where("unpaired_quote"), ["line_id"], F.col("split"), ["file_id"], marks="1")
+    spanned = materialize(
+        marks.groupBy("file_id", F.expr("marks_before DIV 2"))
+        .agg(*named(opening="min(line_id)", closing="max(line_id)"))
+        .where(f"closing - opening < {max_record_lines:d}")
+        .selectExpr("opening", "explode(sequence(opening, closing)) AS line_id")
+    )
+    record = "array((opening AS line_id, text))"
+    joined = materialize(
+        lines.join(spanned, "line_id")
+        .groupBy("file_id", "opening")
+        .agg(*named(pieces="sort_array(collect_list((line_id, text)))"))
         .withColumn("text", F.array_join("pieces.text", "\n"))
-        .selectExpr("path", f"inline(IF({is_well_quoted(WITHOUT_ENDING)}, array((line_no, text)), pieces))")
+        .selectExpr("file_id", f"inline(IF({is_well_quoted(WITHOUT_ENDING)}, {record}, pieces))")
     )
-    spanning = materialize(stack([joined, pieces.where("NOT short")]).select(joined.columns))
-    return lines.where("span IS NULL").select(joined.columns).unionByName(spanning)
+    return lines.join(spanned, "line_id", "left_anti").select(joined.columns).unionByName(joined)

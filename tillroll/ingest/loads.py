@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -20,6 +21,11 @@ from tillroll.sources.deliveries import Deliveries, DeliverySource, open_deliver
 from tillroll.sources.scratch import materialize, output_folder
 from tillroll.sources.shop import Shop
 
+log = logging.getLogger(__name__)
+
+# The log names this many failed tables; the load report has all of them.
+LOGGED_FAILURES = 20
+
 
 def csv_load_products(spark: SparkSession, source: DeliverySource, output: str | None = None) -> DataFrame:
     """Store the valid product lines, set the rest aside, and return every line typed and with its verdict."""
@@ -102,6 +108,8 @@ def csv_full_reload(spark: SparkSession, source: DeliverySource, output: str | N
 
     judged = judge(deliveries)
     outcomes = materialize(_outcomes(deliveries, judged))
+    for failure in outcomes.where("outcome = 'failed'").take(LOGGED_FAILURES):
+        log.warning("%s of %s not loaded: %s", failure.table_name, failure.delivery, "; ".join(failure.errors))
 
     def load(table: Table) -> None:
         passed = outcomes.where(f"table_name = '{table.name}' AND outcome = 'loaded'")

@@ -1,7 +1,8 @@
 """Recommending products from what a customer's peers bought.
 
-Peers are the customers with the same favourite product line. Working through such groups keeps the job
-linear in the purchases: no customer is compared with every product, or with every other customer.
+Peers are the customers with the same favourite product line, and they share one chart of products. Whoever
+owns n products finds their k best new ones among its first n + k places. That makes the result exact and the
+job linear in the purchases: no customer is compared with every product, or with every other customer.
 """
 
 from __future__ import annotations
@@ -10,15 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
-from tillroll.operators.combine import join_summary
-from tillroll.operators.ranking import log_block, running_sums, top_rows
+from tillroll.operators.combine import join_summary, stack
+from tillroll.operators.ranking import running_sums, top_rows
+from tillroll.schema import LINES
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop, ShopSource, open_shop
 
 # How much a product's popularity in the whole shop counts next to its popularity among the peers.
 SHOP_WEIGHT = 0.5
-SHORTLIST_PER_PICK = 6
+
+# Scores count as equal within one step of their logarithm, and equal ones are spread over this many blocks.
+SCORE_STEP = 0.01
 TIE_BLOCKS = 256
+
 PAGE = 1000
 
 
@@ -27,30 +32,24 @@ def product_recommendations(
 ) -> DataFrame:
     """For every buyer, ``count`` products that others bought and they did not, best first.
 
-    A product's score is the share of the peers who bought it plus half its share of all buyers. A customer
-    who already has most of their peers' favourites gets the shop's best sellers after those, with score 0.
-    The last ``held_out_days`` are ignored so that hits can be counted on them; pass 0 to use everything.
+    A product's score is the share of the peers who bought it plus half its share of all buyers, to within
+    one per cent. The last ``held_out_days`` are ignored so that hits can be counted on them; pass 0 to use
+    everything.
     """
     owned = _owned_products(open_shop(spark, source), held_out_days)
     customers = materialize(
         owned.groupBy("customer_id", "product_line")
         .agg(*named(products="count(*)"))
         .groupBy("customer_id")
-        .agg(*named(peer_group="max_by(product_line, (products, product_line))", owned_count="sum(products)"))
+        .agg(*named(peer_group="max_by(product_line, (products, product_line))", depth=F.sum("products") + count))
     )
-    owned = owned.drop("product_line")
-    popularity = owned.groupBy("product_id").agg(*named(buyers="count(*)"))
-    peer_owned = owned.join(customers.select("customer_id", "peer_group"), "customer_id")
-    shortlists = _shortlists(peer_owned, customers, popularity, SHORTLIST_PER_PICK * count)
-
-    picks = materialize(_picks(customers, peer_owned, shortlists, count))
-    from_peers = picks.selectExpr("customer_id", "posexplode(picks) AS (place, pick)").selectExpr(
-        "customer_id", "place + 1 AS rec_rank", "pick.product_id", "pick.score"
-    )
-    wanting = picks.where(F.size("picks") < count).selectExpr(
-        "customer_id", "owned_count", "picks.product_id AS picked"
+    candidates = (
+        _places(customers)
+        .join(materialize(_peer_charts(owned, customers)), ["peer_group", "place"])
+        .join(owned, ["customer_id", "product_id"], "left_anti")
     )
-    return from_peers.unionByName(_best_sellers_for(wanting, owned, popularity, count))
+    best = top_rows(candidates, ["place"], count, "rec_rank", ["customer_id"])
+    return best.selectExpr("customer_id", "int(rec_rank) AS rec_rank", "product_id", "score")
 
 
 def _owned_products(shop: Shop, held_out_days: int) -> DataFrame:
@@ -60,7 +59,9 @@ def _owned_products(shop: Shop, held_out_days: int) -> DataFrame:
     )
     orders = shop.completed_orders("customer_id", "order_date").where("order_date IS NOT NULL")
     bought = materialize(
-        shop.lines_of(orders.join(shop.customers(), "customer_id"), products)
+        shop.stored(LINES)
+        .join(orders.join(shop.customers(), "customer_id"), "order_id")
+        .join(products, "product_id")
         .groupBy("customer_id", "product_id", "product_line")
         .agg(*named(first_day="min(order_date)", last_day="max(order_date)"))
     )
@@ -68,48 +69,36 @@ def _owned_products(shop: Shop, held_out_days: int) -> DataFrame:
     return bought.where(f"first_day <= date_from_unix_date({cutoff})").drop("first_day", "last_day")
 
 
-def _shortlists(peer_owned: DataFrame, customers: DataFrame, popularity: DataFrame, length: int) -> DataFrame:
-    """The best-scoring products of each peer group."""
-    sizes = customers.groupBy("peer_group").agg(*named(peers="count(*)"))
-    peer_counts = peer_owned.groupBy("peer_group", "product_id").agg(*named(peer_buyers="count(*)"))
-    scored = (
-        join_summary(peer_counts.join(popularity, "product_id"), sizes, ["peer_group"])
-        .withColumn("everyone", customers.selectExpr("count(*)").scalar())
-        .selectExpr("peer_group", "product_id", f"peer_buyers / peers + {SHOP_WEIGHT}D * buyers / everyone AS score")
+def _peer_charts(owned: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each peer group's products by ``place``, as deep as any of its members needs.
+
+    A product that no peer bought can only get there if it is that high in the chart of the whole shop.
+    """
+    groups = customers.groupBy("peer_group").agg(*named(peers="count(*)", depth="max(depth)"))
+    share_of_buyers = F.count("*") / max(customers.count(), 1)
+    popularity = owned.groupBy("product_id").agg(*named(score=SHOP_WEIGHT * share_of_buyers))
+    entries = [
+        owned.join(customers, "customer_id").selectExpr("peer_group", "product_id", "1 AS bought"),
+        _places(groups).join(_chart(popularity), "place").selectExpr("peer_group", "product_id", "0 AS bought"),
+    ]
+    counts = stack(entries).groupBy("peer_group", "product_id").agg(*named(peer_buyers="sum(bought)"))
+    scored = materialize(
+        join_summary(join_summary(counts, popularity, ["product_id"]), groups, ["peer_group"]).selectExpr(
+            "peer_group", "depth", "product_id", "peer_buyers / peers + score AS score"
+        )
     )
-    return materialize(top_rows(scored, [F.desc("score"), "product_id"], length, "place", ["peer_group"]))
+    return _chart(scored, "peer_group").where("place < depth").select("peer_group", "place", "product_id", "score")
 
 
-def _picks(customers: DataFrame, peer_owned: DataFrame, shortlists: DataFrame, count: int) -> DataFrame:
-    """The head of each customer's shortlist without what they own. No array is longer than a shortlist."""
-    offers = shortlists.groupBy("peer_group").agg(*named(offers="sort_array(collect_list((place, product_id, score)))"))
-    taken = (
-        peer_owned.join(shortlists, ["peer_group", "product_id"], "left_semi")
-        .groupBy("customer_id")
-        .agg(*named(taken="collect_list(product_id)"))
-    )
-    fresh = "filter(offers, offer -> array_contains(taken, offer.product_id) IS NOT TRUE)"
-    return join_summary(customers.join(taken, "customer_id", "left"), offers, ["peer_group"]).selectExpr(
-        "customer_id", "owned_count", f"slice({fresh}, 1, {count:d}) AS picks"
-    )
+def _chart(products: DataFrame, *within: str) -> DataFrame:
+    """Number the products from 0 by ``score``. Very many sell equally little, so ties go by a hash of the id."""
+    graded = products.withColumn("grade", F.round(F.log("score") / SCORE_STEP))
+    block = F.expr(f"bigint(-grade) * {TIE_BLOCKS} + pmod(hash(product_id), {TIE_BLOCKS})")
+    ranked = running_sums(graded, ["product_id"], block, within, products="1")
+    return ranked.withColumns({"place": F.col("products_before"), "score": F.exp(F.col("grade") * SCORE_STEP)})
 
 
-def _best_sellers_for(wanting: DataFrame, owned: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """Fill up short lists. Whoever owns n products finds enough new ones among the n + ``count`` best sellers."""
-    # Very many products have equally few buyers, so ties are ordered by a hash that spreads them over tasks.
-    block = log_block("-buyers") * TIE_BLOCKS + F.expr(f"pmod(hash(product_id), {TIE_BLOCKS})")
-    ranked = running_sums(popularity, [F.desc("buyers"), "product_id"], block, products="1")
-    chart = ranked.selectExpr("product_id", "products_before AS chart_place")
-    last = f"owned_count + {count:d} - 1"
-    candidates = (
-        wanting.selectExpr("*", f"explode(sequence(0L, {last}, {PAGE})) AS page")
-        .selectExpr("*", f"explode(sequence(page, least(page + {PAGE - 1}, {last}))) AS chart_place")
-        .join(chart, "chart_place")
-        .where("NOT array_contains(picked, product_id)")
-        .join(owned, ["customer_id", "product_id"], "left_anti")
-    )
-    return (
-        top_rows(candidates, ["chart_place"], count, "place", ["customer_id"])
-        .selectExpr("customer_id", "int(size(picked) + place) AS rec_rank", "product_id", "0D AS score")
-        .where(f"rec_rank <= {count:d}")
-    )
+def _places(rows: DataFrame) -> DataFrame:
+    """Each row once per ``place`` below its ``depth``, made page by page so that no array grows with it."""
+    pages = rows.selectExpr("*", f"explode(sequence(0L, depth - 1, {PAGE})) AS page")
+    return pages.selectExpr(*rows.columns, f"explode(sequence(page, least(page + {PAGE}, depth) - 1)) AS place")

@@ -1,106 +1,122 @@
-"""Learning from the wording of reviews. Texts are read whole and without regard to case."""
+"""Learning from the wording of English reviews. Texts are read whole and without regard to case.
+
+Both jobs rest on a naive Bayes model, which is one aggregate with a weight per term. It stays a table and is
+joined to the texts, so the vocabulary can have any size.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
 from tillroll.functions.ratings import NEGATIVE_UP_TO, POSITIVE_FROM
-from tillroll.functions.text import with_word_pairs, without_case, words
-from tillroll.learning.features import with_probability
+from tillroll.functions.text import clauses, subject, terms, without_case
+from tillroll.operators.combine import join_summary
 from tillroll.operators.ranking import top_rows
 from tillroll.sources.scratch import materialize
-from tillroll.sources.shop import ShopSource, open_shop
+from tillroll.sources.shop import Shop, ShopSource, open_shop
+
+# Every term counts as if it had also been seen in this many average reviews, which keeps rare ones modest.
+PRIOR_REVIEWS = 5
+
+FAULTS_SHOWN = 3
 
-HASHED_TERMS = 2**18
-# Phrases skip English stop words and the words that only link a thing to a quality, but keep negations.
-LINKING_WORDS = (
-    "seem seems seemed look looks looked feel feels felt stay stays stayed turn turns turned get gets got "
-    "really quite rather pretty honestly totally extremely somewhat"
-).split()
-NEGATIONS = {"no", "nor", "not"}
-CLAUSE_END = r"[.,;:!?()\n]+"
+# The topic of a complaint that names no subject, such as 'broken within a week'.
+WHOLE_PRODUCT = "PRODUCT"
 
 
 def review_sentiment_model(spark: SparkSession, source: ShopSource, held_out_days: int = 365) -> DataFrame:
     """For each review of the last ``held_out_days``, the probability from its text alone that it has 4 or 5 stars.
 
-    Naive Bayes learns it from the older reviews. Word pairs are features too, which lets it tell 'not
-    flimsy' from 'flimsy', and terms are hashed, so the model does not grow with the vocabulary.
+    The model learns from the older reviews only. A text without any term that it knows gets their base rate.
     """
+    dated = _written_reviews(open_shop(spark, source), "review_date").where("review_date IS NOT NULL")
     reviews = materialize(
-        open_shop(spark, source)
-        .reviews("rating", "review_date", "review_text")
-        .where("rating BETWEEN 1 AND 5 AND review_date IS NOT NULL AND review_text IS NOT NULL")
+        dated.select("review_id", "review_date", *named(is_positive=f"rating >= {POSITIVE_FROM}", terms=terms("text")))
     )
-    terms = reviews.withColumn("tokens", words(without_case("review_text"))).select(
-        "*", *named(terms=F.array_distinct(with_word_pairs("tokens")), label=f"double(rating >= {POSITIVE_FROM})")
-    )
-    hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS).transform(terms)
     cutoff = reviews.selectExpr(f"zeroifnull(unix_date(max(review_date))) - {held_out_days:d}").first()[0]
     known = F.expr(f"review_date <= date_from_unix_date({cutoff})")
-    scored = with_probability(NaiveBayes(), hashed.where(known), hashed.where(~known), "positive_probability")
-    return scored.selectExpr("review_id", "label = 1 AS is_positive", "positive_probability")
+    base_log_odds, weights = _term_weights(reviews.where(known), "is_positive")
+    return (
+        join_summary(reviews.where(~known).withColumn("term", F.explode_outer("terms")), weights, ["term"], "left")
+        .groupBy("review_id", "is_positive")
+        .agg(*named(positive_probability=1 / (1 + F.exp(-base_log_odds - F.zeroifnull(F.sum("weight"))))))
+    )
 
 
 def review_complaint_topics(
-    spark: SparkSession, source: ShopSource, top: int = 10, min_complaints: int = 2
+    spark: SparkSession, source: ShopSource, top: int = 10, min_odds_ratio: float = 3.0
 ) -> DataFrame:
-    """Per category, the two-word phrases that mark its complaints, which are the reviews with 1 or 2 stars.
+    """Per category, the things that reviews with 1 or 2 stars most often find fault with, and in which words.
 
-    Phrases are neighbouring words of a clause once filler words are gone, such as 'zipper broken'. They are
-    ranked by how surely complaints use them more than the category's other reviews do (the z-score of the
-    log odds ratio). Each comes with its share of the complaints, their mean rating and an example to read.
+    Fault words are learned from the ratings: each raises the odds of a low rating ``min_odds_ratio`` times or
+    more. A clause with such a word is a complaint about its subject, like the zipper in 'the zipper is not
+    smooth'. Each topic has its share of the category's low-rated reviews, their mean rating and an example.
     """
     shop = open_shop(spark, source)
-    reviews = (
-        shop.reviews("product_id", "rating", "review_text")
-        .where("rating BETWEEN 1 AND 5 AND review_text IS NOT NULL")
-        .join(shop.products("category").where("category IS NOT NULL"), "product_id")
-        .withColumn("complaint", F.col("rating") <= NEGATIVE_UP_TO)
+    reviews = materialize(_written_reviews(shop, "product_id")).withColumn("low", F.col("rating") <= NEGATIVE_UP_TO)
+    _, weights = _term_weights(reviews.withColumn("terms", terms("text")), "low")
+    stop_words = [word.upper() for word in StopWordsRemover.loadDefaultStopWords("english")]
+    fault_words = weights.where((F.col("weight") >= math.log(min_odds_ratio)) & ~F.col("term").isin(stop_words))
+
+    low_rated = reviews.where("low").join(shop.products("category").dropna(), "product_id")
+    statements = (
+        low_rated.withColumn("clause", F.explode(clauses("text")))
+        .select("category", "review_id", "rating", *named(topic=subject("clause"), term=F.explode(terms("clause"))))
+        .fillna({"topic": WHOLE_PRODUCT})
+        .where("topic <> term")
     )
-    # Every review also mentions the empty phrase, which thereby counts the category's reviews in the same pass.
-    counts = materialize(
-        reviews.select("*", F.explode(F.array_append(_phrases("review_text"), "")).alias("topic"))
+    complaints = materialize(join_summary(statements, fault_words, ["term"], "left_semi").distinct())
+    topics = (
+        complaints.drop("term")
+        .distinct()
         .groupBy("category", "topic")
-        .agg(
-            *named(
-                complaint_count="count_if(complaint)",
-                other_count="count_if(NOT complaint)",
-                avg_rating="avg(rating) FILTER (WHERE complaint)",
-                example_review_id="min(review_id) FILTER (WHERE complaint)",
-            )
-        )
+        .agg(*named(complaint_count="count(*)", avg_rating="avg(rating)", example_review_id="min(review_id)"))
     )
-    totals = counts.where("topic = ''").selectExpr("category", "complaint_count AS complaints", "other_count AS others")
-    cells = ["complaint_count", "complaints - complaint_count", "other_count", "others - other_count"]
-    a, b, c, d = (f"({cell} + 0.5D)" for cell in cells)
-    scored = (
-        counts.where(f"topic <> '' AND complaint_count >= {min_complaints:d}")
-        .join(totals, "category")
-        .selectExpr("*", f"ln({a} * {d} / ({b} * {c})) / sqrt(1 / {a} + 1 / {b} + 1 / {c} + 1 / {d}) AS z_score")
-        .where("z_score > 0")
+    return (
+        top_rows(topics, [F.desc("complaint_count"), "topic"], top, "topic_rank", ["category"])
+        .join(_commonest_faults(complaints), ["category", "topic"])
+        .join(low_rated.groupBy("category").agg(*named(low_rated="count(*)")), "category")
+        .selectExpr(
+            "category",
+            "topic_rank",
+            "lower(topic) AS topic",
+            "lower(faults) AS faults",
+            "complaint_count",
+            "complaint_count / low_rated AS complaint_share",
+            "avg_rating",
+            "example_review_id",
+        )
     )
-    return top_rows(scored, [F.desc("z_score"), "topic"], top, "topic_rank", ["category"]).selectExpr(
-        "category",
-        "topic_rank",
-        "topic",
-        "complaint_count",
-        "complaint_count / complaints AS complaint_share",
-        "avg_rating",
-        "z_score",
-        "example_review_id",
+
+
+def _written_reviews(shop: Shop, column: str) -> DataFrame:
+    """The reviews that have a valid rating and a ``text``, which is given without case."""
+    return (
+        shop.reviews(column, "rating", "review_text")
+        .where("rating BETWEEN 1 AND 5 AND review_text IS NOT NULL")
+        .select("review_id", column, "rating", without_case("review_text").alias("text"))
     )
 
 
-def _phrases(text: str) -> Column:
-    """The distinct pairs of neighbouring content words within the clauses of a text."""
-    fillers = sorted({*StopWordsRemover.loadDefaultStopWords("english"), *LINKING_WORDS} - NEGATIONS)
-    listed = ", ".join(f"'{word}'" for word in fillers if word.isalpha())
-    content = rf"filter(regexp_extract_all(clause, r'\p{{L}}+', 0), word -> word NOT IN ({listed}))"
-    clauses = f"transform(split(lower({text}), r'{CLAUSE_END}'), clause -> {content})"
-    pairs = "zip_with(kept, slice(kept, 2, size(kept)), (a, b) -> concat(a, ' ', b))"
-    return F.expr(f"array_distinct(array_compact(flatten(transform({clauses}, kept -> {pairs}))))")
+def _term_weights(reviews: DataFrame, label: str) -> tuple[float, DataFrame]:
+    """The log odds of ``label`` among the reviews, and for each ``term`` the ``weight`` that it adds to them."""
+    rows, labelled = reviews.selectExpr("count(*)", f"count_if({label})").first()
+    rate = (labelled + 1) / (rows + 2)
+    base_log_odds = math.log(rate / (1 - rate))
+    odds = (F.count_if(label) + PRIOR_REVIEWS * rate) / (F.count_if(~F.col(label)) + PRIOR_REVIEWS * (1 - rate))
+    # Decimals add up to the same sum in any order, so equal texts get exactly equal scores.
+    weight = (F.log(odds) - base_log_odds).cast("decimal(8, 6)")
+    occurrences = reviews.select(label, F.explode("terms").alias("term"))
+    return base_log_odds, materialize(occurrences.groupBy("term").agg(weight.alias("weight")))
+
+
+def _commonest_faults(complaints: DataFrame) -> DataFrame:
+    topic = ["category", "topic"]
+    uses = complaints.groupBy(*topic, "term").agg(*named(uses="count(*)"))
+    leaders = top_rows(uses, [F.desc("uses"), "term"], FAULTS_SHOWN, "place", topic)
+    return leaders.groupBy(topic).agg(*named(faults="array_join(sort_array(collect_list((place, term))).term, ', ')"))

@@ -39,15 +39,12 @@ def deduplicated_snapshot(spark: SparkSession, source: ShopSource, output: str |
 def order_total_rollup(spark: SparkSession, source: ShopSource, output: str | None = None) -> DataFrame:
     """Recompute every order's total from its lines, store the corrected ``orders``, and show what differed."""
     shop = open_shop(spark, source)
-    lines = shop.lines("order_id", "line_cents").where("order_id IS NOT NULL")
-    totals = materialize(lines.groupBy("order_id").agg(*named(line_count="count(*)", cents="sum(line_cents)")))
-
-    def with_totals(orders: DataFrame) -> DataFrame:
-        return orders.join(totals, "order_id", "left").fillna({"line_count": 0, "cents": 0})
-
-    corrected = with_totals(shop.whole_rows(ORDERS)).withColumn("total_amount", amount("cents"))
-    StoredTable(spark, output_folder(spark, output), ORDERS.name).replace(corrected.select(ORDERS.columns))
-    return with_totals(shop.orders("total_amount", "total_cents")).select(
+    sums = named(line_count="count(*)", cents="sum(line_cents)")
+    totals = materialize(shop.lines_of(shop.orders()).groupBy("order_id").agg(*sums))
+    orders = shop.stored(ORDERS).join(totals, "order_id", "left").fillna({"line_count": 0, "cents": 0})
+    corrected = orders.withColumn("total_amount", amount("cents")).select(ORDERS.columns)
+    StoredTable(spark, output_folder(spark, output), ORDERS.name).replace(shop.without_repeats(ORDERS, corrected))
+    compared = orders.select(
         "order_id",
         "line_count",
         *named(
@@ -57,6 +54,7 @@ def order_total_rollup(spark: SparkSession, source: ShopSource, output: str | No
             matches="total_cents <=> cents",
         ),
     )
+    return shop.without_repeats(ORDERS, compared)
 
 
 def cascading_purge(
@@ -82,7 +80,8 @@ def cascading_purge(
     def keep(table: Table, rows: DataFrame, *deleted: DataFrame) -> None:
         for ids in deleted:
             rows = rows.join(ids, ids.columns, "left_anti")
-        kept[table] = StoredTable(spark, folder, table.name).replace(rows.select(table.columns))
+        remaining = shop.without_repeats(table, rows.select(table.columns))
+        kept[table] = StoredTable(spark, folder, table.name).replace(remaining)
 
     def unblocked(table: Table) -> DataFrame:
         in_use = kept[blockers[table]].select(table.id).distinct()
@@ -91,17 +90,17 @@ def cascading_purge(
     side_by_side(
         spark,
         [
-            partial(keep, ORDERS, shop.whole_rows(ORDERS).where(~is_old(ORDERS))),
-            partial(keep, LINES, shop.whole_rows(LINES), old(ORDERS)),
+            partial(keep, ORDERS, shop.stored(ORDERS).where(~is_old(ORDERS))),
+            partial(keep, LINES, shop.stored(LINES), old(ORDERS)),
         ],
     )
     customers, products = side_by_side(spark, [partial(unblocked, CUSTOMERS), partial(unblocked, PRODUCTS)])
     side_by_side(
         spark,
         [
-            partial(keep, CUSTOMERS, shop.whole_rows(CUSTOMERS), customers),
-            partial(keep, PRODUCTS, shop.whole_rows(PRODUCTS), products),
-            partial(keep, REVIEWS, shop.whole_rows(REVIEWS), customers, products),
+            partial(keep, CUSTOMERS, shop.stored(CUSTOMERS), customers),
+            partial(keep, PRODUCTS, shop.stored(PRODUCTS), products),
+            partial(keep, REVIEWS, shop.stored(REVIEWS), customers, products),
         ],
     )
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from functools import partial
 from importlib import resources
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,20 +101,19 @@ def custom_query_report(
 ) -> DataFrame:
     """Run a file of SQL statements against the shop, write all results as a text report, and return its cells.
 
-    Statements end with a semicolon and are named by a '-- Query: name' comment. They can use the five
-    tables, without repeated rows, and the three summaries as ``v_<name>``. Without ``sql_file`` a set of
-    examples is run. The report replaces the earlier one in ``custom_report`` below ``output``. Results are
-    never cut: a long report comes as several files, in the order of their names.
+    Statements are Spark SQL queries that end with a semicolon and are named by a '-- Query: name' comment.
+    They can use the five tables, without repeated rows, and the three summaries as ``v_<name>``. Without
+    ``sql_file`` a set of examples is run. The report replaces the earlier one in ``custom_report`` below
+    ``output``. Results are never cut: a long report comes as several files, in the order of their names.
     """
     shop = open_shop(spark, source)
     script = files.read_text(spark, sql_file) if sql_file else EXAMPLE_QUERIES.read_text(encoding="utf-8")
     statements = named_statements(script)
     if not statements:
         raise ValueError(f"no SQL statements in {sql_file}")
-    views = {table.name: shop.whole_rows(table) for table in SHOP_TABLES}
-    views |= {f"v_{name}": summary(spark, shop) for name, summary in SUMMARIES.items()}
-    with _temporary_views(spark, views):
-        rows = _run_sections(shop, [Section(name, spark.sql(statement)) for name, statement in statements])
+    tables = {table.name: shop.whole_rows(table) for table in SHOP_TABLES}
+    tables |= {f"v_{name}": summary(spark, shop) for name, summary in SUMMARIES.items()}
+    rows = _run_sections(shop, [Section(name, _plan_statement(spark, name, sql, tables)) for name, sql in statements])
     text = report_text(rows).orderBy("section_no", "row_no").select("text")
     write_version(spark, text.write.format("text"), files.child(output_folder(spark, output), CUSTOM_REPORT))
     return report_cells(rows)
@@ -126,17 +125,14 @@ def _run_sections(shop: Shop, sections: Sequence[Section]) -> DataFrame:
     return stack(side_by_side(shop.spark, [partial(materialize, part) for part in rows]))
 
 
-@contextmanager
-def _temporary_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> Iterator[None]:
-    """Lend names to frames, and give them back afterwards to the session's own views of those names."""
-    taken = {row.viewName for row in spark.sql(f"SHOW VIEWS LIKE '{'|'.join(views)}'").collect() if row.isTemporary}
-    earlier = {name: spark.table(name) for name in taken}
+def _plan_statement(spark: SparkSession, name: str, statement: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The statement as a subquery that sees ``tables``. So it can only read, and no view of the session changes."""
+    used = {table: frame for table, frame in tables.items() if table in statement.lower()}
+    definitions = ", ".join(f"{table} AS (SELECT * FROM {{{table}}})" for table in used)
+    query = f"SELECT * FROM (\n{statement}\n)"
     try:
-        for name, frame in views.items():
-            frame.createOrReplaceTempView(name)
-        yield
-    finally:
-        for name in views:
-            spark.catalog.dropTempView(name)
-        for name, frame in earlier.items():
-            frame.createOrReplaceTempView(name)
+        if not used:
+            return spark.sql(query)
+        return spark.sql(f"WITH {definitions} " + query.replace("{", "{{").replace("}", "}}"), **used)
+    except AnalysisException as error:
+        raise ValueError(f"the statement {name!r} is not a valid query: {error}") from error

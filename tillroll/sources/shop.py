@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.money import with_hundredths
+from tillroll.operators.combine import join_summary
 from tillroll.schema import CUSTOMERS, LINES, ORDERS, PRODUCTS, REVIEWS, SHOP_TABLES, Table
 from tillroll.session import SKEW_SETTINGS, set_if_unset
 from tillroll.sources import files
@@ -69,8 +70,11 @@ class Shop:
         Rows with one id are equal throughout, so only the columns asked for need to be compared. Copies
         collapse before the shuffle, and later filters still reach the scan.
         """
-        frame = self.stored(table).selectExpr(*dict.fromkeys(self.key(table.id, *columns)))
-        return frame.distinct() if table.repeats and self._repeats else frame
+        return self.without_repeats(table, self.stored(table).selectExpr(*dict.fromkeys(self.key(table.id, *columns))))
+
+    def without_repeats(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Drop the copies among rows that stem from ``table``. After a join by one of their columns, that is free."""
+        return rows.distinct() if table.repeats and self._repeats else rows
 
     def whole_rows(self, table: Table) -> DataFrame:
         return self.rows(table, *table.columns)
@@ -93,19 +97,22 @@ class Shop:
     def completed_orders(self, *columns: str) -> DataFrame:
         return self.orders("completed", *columns).where("completed").drop("completed")
 
-    def lines_of(self, orders: DataFrame, products: DataFrame | None = None) -> DataFrame:
+    def lines_of(self, orders: DataFrame, products: DataFrame | None = None, few_orders: bool = False) -> DataFrame:
         """Each line of the given orders once, with its order's columns; optionally of some products only.
 
         Repeats are dropped after the join, which has already brought an order's lines together, so the
         largest table is shuffled once for both. If one order is hot, Spark splits it and shuffles again.
+        A broadcast would not save that shuffle, so Spark may choose one only for ``few_orders``.
         """
         lines = self.stored(LINES)
         identity = [LINES.id, *orders.columns]
         if products is not None:
             lines = lines.join(products, self.key("product_id"))
             identity += products.columns
-        lines = lines.join(orders, self.key("order_id"))
-        return lines.dropDuplicates(identity) if self._repeats else lines
+        if not self._repeats:
+            return lines.join(orders, self.key("order_id"))
+        headers = orders if few_orders else orders.hint("merge")
+        return join_summary(lines, headers, self.key("order_id")).dropDuplicates(identity)
 
 
 ShopSource = Shop | str
