@@ -26,10 +26,9 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
+        "spark.log.level": "OFF",
     }
-    session = build_session("local[8]", settings)
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    return build_session("local[8]", settings)
 
 
 @pytest.fixture

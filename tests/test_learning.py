@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from functools import partial
 from itertools import islice
 from random import Random
 
@@ -15,28 +16,53 @@ import pytest
 from tests.building import clean_tables, customer, line, order, product, review
 from tests.comparing import assert_matches_sql, assert_same_rows, columns_of, sql_rows
 from tillroll.learning import customer_models, demand, duckdb_sql, recommendations, review_text
+from tillroll.session import side_by_side
 
 # Accuracy is judged from this many rows on; spend, demand and hits scatter more and need ten times as many.
 ENOUGH_ROWS = 1000
 
+SHOPS = ["large_shop", "small_shop", "odd_shop", "hot_shop", "uniform_shop", "tiny_shop", "empty_shop"]
+
+MODELS = [
+    customer_models.customer_clusters,
+    customer_models.churn_prediction,
+    customer_models.customer_value_prediction,
+    demand.demand_forecast,
+    recommendations.product_recommendations,
+    review_text.review_sentiment_model,
+]
+
 
 @pytest.fixture(scope="module")
 def tiny_shop(build_shop) -> str:
     return build_shop(**clean_tables())
 
 
-@pytest.fixture(params=["large_shop", "small_shop", "odd_shop", "tiny_shop", "empty_shop"])
+@pytest.fixture(scope="module")
+def uniform_shop(build_shop) -> str:
+    """Customers whose past is exactly alike, so that no feature varies, though their later purchases do."""
+    buyers_on = {date(2023, 1, 1): 200, date(2024, 3, 1): 100, date(2025, 1, 1): 10}
+    orders = [order(1000 * count + n, n, order_date=day) for day, count in buyers_on.items() for n in range(count)]
+    return build_shop(customers=map(customer, range(200)), orders=orders)
+
+
+@pytest.fixture(scope="module", params=SHOPS)
 def shop(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def results(spark, shop) -> dict:
+    return dict(zip(MODELS, side_by_side(spark, [partial(job, spark, shop) for job in MODELS])))
+
+
 def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-def test_clusters_are_tight_and_settled(spark, shop):
-    result = customer_models.customer_clusters(spark, shop)
+def test_clusters_are_tight_and_settled(results, shop):
+    result = results[customer_models.customer_clusters]
     assert_matches_sql(result.drop("cluster"), shop, duckdb_sql.BUYER_MEASURES_SQL)
     buyers = result.toPandas()
     assert set(buyers.cluster) <= set(range(5))
@@ -53,8 +79,8 @@ def test_clusters_are_tight_and_settled(spark, shop):
         assert own.sum() <= 0.35 * (points.values**2).sum()
 
 
-def test_churn_is_ranked_and_calibrated(spark, shop):
-    result = customer_models.churn_prediction(spark, shop)
+def test_churn_is_ranked_and_calibrated(results, shop):
+    result = results[customer_models.churn_prediction]
     assert_matches_sql(result.drop("churn_probability"), shop, duckdb_sql.CHURNED_CUSTOMERS_SQL)
     buyers = result.toPandas()
     assert buyers.churn_probability.between(0, 1).all()
@@ -63,8 +89,8 @@ def test_churn_is_ranked_and_calibrated(spark, shop):
         assert abs(buyers.churn_probability.mean() - buyers.churned.mean()) <= 0.15
 
 
-def test_the_best_predicted_fifth_brings_most_of_the_spend(spark, shop):
-    result = customer_models.customer_value_prediction(spark, shop)
+def test_the_best_predicted_fifth_brings_most_of_the_spend(results, shop):
+    result = results[customer_models.customer_value_prediction]
     assert_matches_sql(result.drop("predicted_spend"), shop, duckdb_sql.SPEND_AROUND_CUTOFF_SQL)
     buyers = result.toPandas().sort_values(["predicted_spend", "customer_id"], ascending=[False, True])
     assert buyers.predicted_spend.between(0, math.inf, inclusive="left").all()
@@ -73,8 +99,8 @@ def test_the_best_predicted_fifth_brings_most_of_the_spend(spark, shop):
         assert 0.5 <= buyers.predicted_spend.sum() / buyers.actual_spend.sum() <= 2
 
 
-def test_the_forecast_beats_repeating_the_last_month(spark, shop):
-    result = demand.demand_forecast(spark, shop)
+def test_the_forecast_beats_repeating_the_last_month(results, shop):
+    result = results[demand.demand_forecast]
     known = sql_rows(shop, duckdb_sql.HELD_OUT_DEMAND_SQL)
     rows = result.collect()
     assert_same_rows([row[:3] for row in rows], [row[:3] for row in known])
@@ -85,8 +111,8 @@ def test_the_forecast_beats_repeating_the_last_month(spark, shop):
         assert error < sum(abs(last_known - actual) for *_, actual, last_known in known)
 
 
-def test_the_text_tells_satisfied_from_unsatisfied_reviews(spark, shop):
-    result = review_text.review_sentiment_model(spark, shop)
+def test_the_text_tells_satisfied_from_unsatisfied_reviews(results, shop):
+    result = results[review_text.review_sentiment_model]
     assert_matches_sql(result.drop("positive_probability"), shop, duckdb_sql.HELD_OUT_REVIEWS_SQL)
     reviews = result.toPandas()
     assert reviews.positive_probability.between(0, 1).all()
@@ -108,14 +134,14 @@ def assert_valid_recommendations(rows: list, owned: dict[int, set], count: int)
         assert all(math.isfinite(row.score) for row in picks)
 
 
-def test_recommendations_are_new_and_hit_more_often_than_best_sellers(spark, shop):
+def test_recommendations_are_new_and_hit_more_often_than_best_sellers(results, shop):
     owned, later = defaultdict(set), set()
     for customer_id, product_id, held_out in sql_rows(shop, duckdb_sql.PRODUCTS_BOUGHT_AROUND_CUTOFF_SQL):
         if held_out:
             later.add((customer_id, product_id))
         else:
             owned[customer_id].add(product_id)
-    rows = recommendations.product_recommendations(spark, shop).collect()
+    rows = results[recommendations.product_recommendations].collect()
     assert_valid_recommendations(rows, owned, 10)
     if len(owned) >= 10 * ENOUGH_ROWS:
         buyers = Counter(product_id for products in owned.values() for product_id in products)
@@ -166,7 +192,8 @@ def history(future_seed: int) -> dict:
     ],
 )
 def test_held_out_rows_do_not_inform_a_model(spark, build_shop, job, outcome):
-    one, other = (sorted(job(spark, build_shop(**history(seed))).drop(outcome).collect()) for seed in (1, 2))
+    runs = side_by_side(spark, [partial(job, spark, build_shop(**history(seed))) for seed in (1, 2)])
+    one, other = (sorted(run.drop(outcome).collect()) for run in runs)
     assert len({row[-1] for row in one}) > 1
     assert [row[:-1] for row in one] == [row[:-1] for row in other]
     assert [row[-1] for row in one] == pytest.approx([row[-1] for row in other], rel=1e-9)

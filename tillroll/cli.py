@@ -101,7 +101,10 @@ def _parse_pairs(example: Mapping, text: str) -> dict:
 
 
 def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+    """The running session or a new one. Unless ``spark.log.level`` is set, Spark logs only its errors."""
+    spark = SparkSession.getActiveSession() or build_session()
+    spark.sparkContext.setLogLevel(spark.conf.get("spark.log.level", "ERROR"))
+    return spark
 
 
 def _run_job(job: Job, arguments: argparse.Namespace) -> int:

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analytics import measures
 from tillroll.functions.columns import named
 from tillroll.functions.money import amount
-from tillroll.learning.features import cached, feature_vector, with_probability
+from tillroll.learning.features import feature_vector, with_prediction
 from tillroll.schema import ORDERS
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop, ShopSource, open_shop
@@ -55,12 +53,10 @@ def churn_prediction(spark: SparkSession, source: ShopSource, horizon_days: int
 
     A logistic regression learns it from how earlier habits played out, all before those days began.
     """
-    snapshots = _snapshots(open_shop(spark, source), horizon_days).select(
-        "*", feature_vector(HABIT_FEATURES), *named(label="double(next_orders = 0)")
+    snapshots = _snapshots(open_shop(spark, source), horizon_days)
+    return _predict_from_habits(snapshots, "binomial", "int(next_orders = 0)").selectExpr(
+        "customer_id", "next_orders = 0 AS churned", "prediction AS churn_probability"
     )
-    classifier = LogisticRegression(regParam=0.001, maxIter=15)
-    scored = with_probability(classifier, snapshots.where("days_back > 0"), snapshots.where("days_back = 0"), "chance")
-    return scored.selectExpr("customer_id", "next_orders = 0 AS churned", "chance AS churn_probability")
 
 
 def customer_value_prediction(spark: SparkSession, source: ShopSource, horizon_days: int = 180) -> DataFrame:
@@ -69,29 +65,25 @@ def customer_value_prediction(spark: SparkSession, source: ShopSource, horizon_d
     The prediction is an expected number of orders, from a Poisson regression on earlier habits, times the
     buyer's usual order value. Nothing from the predicted days informs it.
     """
-    snapshots = _snapshots(open_shop(spark, source), horizon_days).select("*", feature_vector(HABIT_FEATURES))
-    buyers = snapshots.where("days_back = 0")
-    repeat_buyers, shop_mean = snapshots.selectExpr(
-        "count_if(days_back > 0 AND next_orders > 0)",
-        "zeroifnull(sum(cents) FILTER (WHERE days_back = 0) / sum(orders) FILTER (WHERE days_back = 0))",
-    ).first()
-    if repeat_buyers > 5 * len(HABIT_FEATURES):
-        regression = GeneralizedLinearRegression(family="poisson", labelCol="next_orders", regParam=0.001, tol=0.001)
-        with cached(snapshots.where("days_back > 0").select("features", "next_orders")) as training:
-            buyers = regression.fit(training).transform(buyers)
-    else:
-        buyers = buyers.selectExpr("*", f"orders * {horizon_days:d} / (known_days + {horizon_days:d}) AS prediction")
-    order_value = f"greatest(0, (cents + {PRIOR_ORDERS} * {shop_mean!r}D) / (orders + {PRIOR_ORDERS}))"
-    return buyers.select(
+    snapshots = _snapshots(open_shop(spark, source), horizon_days)
+    shop_mean = snapshots.where("days_back = 0").selectExpr("sum(cents) / sum(orders)").scalar()
+    order_value = (F.col("cents") + PRIOR_ORDERS * shop_mean) / (F.col("orders") + PRIOR_ORDERS)
+    return _predict_from_habits(snapshots, "poisson", "next_orders").select(
         "customer_id",
         *named(
             past_spend=amount("cents"),
             actual_spend=amount("next_cents"),
-            predicted_spend=amount(f"prediction * {order_value}"),
+            predicted_spend=amount(F.col("prediction") * F.greatest(order_value, F.lit(0))),
         ),
     )
 
 
+def _predict_from_habits(snapshots: DataFrame, family: str, label: str) -> DataFrame:
+    """The snapshots at the cutoff with a ``prediction`` of ``label``, learned from the earlier snapshots."""
+    labelled = snapshots.select("*", feature_vector(HABIT_FEATURES), *named(label=label))
+    return with_prediction(family, labelled.where("days_back > 0"), labelled.where("days_back = 0"))
+
+
 def _snapshots(shop: Shop, horizon_days: int) -> DataFrame:
     """Each buyer's history as it stood ``days_back`` before the cutoff, and what they bought next.
 

@@ -1,15 +1,17 @@
-"""Turning columns into model inputs, and guarding models against too little to learn from."""
+"""Turning columns into model inputs, and fitting a regression on them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 
-from pyspark.ml import Estimator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A regression needs this many rows with a zero label, and as many with another, to learn more than noise.
+MIN_ROWS_PER_OUTCOME = 35
+
 
 def feature_vector(expressions: Iterable[str]) -> Column:
     """The SQL expressions as the column ``features``. Its stated size saves MLlib a job to find that out."""
@@ -18,21 +20,17 @@ def feature_vector(expressions: Iterable[str]) -> Column:
     return vector.alias("features", metadata={"ml_attr": {"num_attrs": len(values)}})
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame at hand while a model iterates over it. Lost partitions are simply computed again."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
-
+def with_prediction(family: str, training: DataFrame, cases: DataFrame) -> DataFrame:
+    """Learn the expected ``label`` from ``features``, and give each case its ``prediction``.
 
-def with_probability(classifier: Estimator, training: DataFrame, cases: DataFrame, name: str) -> DataFrame:
-    """Learn the 0 or 1 in ``label`` from ``features``, and give each case its probability of a 1.
-
-    If the training rows do not show both outcomes, every case gets their smoothed base rate.
+    The family is 'binomial' for a label of 0 or 1 and 'poisson' for a count. Either takes only a handful of
+    passes over the rows. With too little to learn from, every case gets the smoothed mean label.
     """
-    rows, positives = training.selectExpr("count(*)", "count_if(label = 1)").first()
-    if positives in (0, rows):
-        return cases.withColumn(name, F.lit((positives + 1) / (rows + 2)))
-    return classifier.fit(training).transform(cases).withColumn(name, vector_to_array(F.col("probability"))[1])
+    rows, zeros, total = training.selectExpr("count(*)", "count_if(label = 0)", "zeroifnull(sum(label))").first()
+    if min(zeros, rows - zeros) < MIN_ROWS_PER_OUTCOME:
+        return cases.withColumn("prediction", F.lit((total + 1) / (rows + 2)))
+    examples = training.select("features", "label").persist()
+    try:
+        return GeneralizedLinearRegression(family=family, regParam=0.001, tol=0.001).fit(examples).transform(cases)
+    finally:
+        examples.unpersist()

@@ -18,7 +18,8 @@ def top_rows(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Every task keeps only its own leaders before the shuffle, so the size of a group does not matter.
+    For a ``count`` up to 1,000, every task keeps only its own leaders before the shuffle, so the size of a
+    group does not matter.
     """
     if not within:
         frame = frame.orderBy(*order).limit(count)

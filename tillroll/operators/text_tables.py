@@ -30,25 +30,24 @@ class Section:
 
 
 def section_rows(number: int, section: Section, reports: DataFrame) -> DataFrame:
-    """A section's rows as arrays of display ``cells``, with its column names in row 0.
+    """A section's rows as arrays of display ``cells`` with their column ``names``, which are also row 0.
 
     ``reports`` has one row per report to make. Its columns, if any, say which report a row belongs to.
     """
-    names = [name for name in section.result.columns if name not in (*reports.columns, *section.hidden)]
-    header = {"row_no": F.lit(HEADER_ROW).cast("bigint"), "cells": F.lit(names).cast("array<string>")}
-    rows = stack([reports.withColumns(header), _body(section, reports.columns)])
-    return rows.withColumns({"section_no": F.lit(number), "section": F.lit(section.name)})
+    shown = [name for name in section.result.columns if name not in (*reports.columns, *section.hidden)]
+    names = F.lit(shown).cast("array<string>")
+    headers = reports.withColumns({"row_no": F.lit(HEADER_ROW).cast("bigint"), "cells": names})
+    rows = stack([headers, _body(section, reports.columns)])
+    return rows.withColumns({"section_no": F.lit(number), "section": F.lit(section.name), "names": names})
 
 
 def report_cells(rows: DataFrame) -> DataFrame:
     """One row per cell of a single report; a section without rows has one cell that says so."""
-    headers = rows.where(f"row_no = {HEADER_ROW}").selectExpr("section_no", "section", "cells AS names")
-    body = rows.where(f"row_no > {HEADER_ROW}").drop("section")
-    filled = body.join(headers, "section_no").selectExpr(
+    filled = rows.where(f"row_no > {HEADER_ROW}").selectExpr(
         "section", "row_no", "inline(arrays_zip(names, cells)) AS (column_name, value)"
     )
-    empty = headers.join(body.select("section_no").distinct(), "section_no", "left_anti")
-    return filled.union(empty.selectExpr("section", f"{HEADER_ROW}L", "''", f"'{NO_ROWS}'"))
+    empty = rows.groupBy("section_no", "section").agg(F.max("row_no").alias("row_no")).where(f"row_no = {HEADER_ROW}")
+    return filled.union(empty.selectExpr("section", "row_no", "''", f"'{NO_ROWS}'"))
 
 
 def report_text(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

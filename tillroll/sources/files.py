@@ -25,6 +25,11 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, path = _resolve(spark, folder)
+    system.mkdirs(path)
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files below a folder."""
     system, path = _resolve(spark, location)

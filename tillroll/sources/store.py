@@ -9,7 +9,7 @@ An output has one writer at a time.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +23,20 @@ DIGITS = 8
 VERSION_GLOB = "v" + "[0-9]" * DIGITS + "*"
 
 
-def write_version(spark: SparkSession, writer: DataFrameWriter, location: str, addition: str = "") -> str:
+def write_version(
+    spark: SparkSession, writer: DataFrameWriter, location: str, addition: str = "", subfolders: Iterable[str] = ()
+) -> str:
     """Save as the next version and return its folder.
 
-    A version replaces all earlier ones unless it is named as an ``addition`` to them.
+    A version replaces all earlier ones unless it is named as an ``addition`` to them. It has the
+    ``subfolders`` even if no row is written to them.
     """
     begun = files.matching(spark, location, VERSION_GLOB)
     number = int(begun[-1][1 : DIGITS + 1]) + 1 if begun else 1
     folder = files.child(location, f"v{number:0{DIGITS}d}" + (f"-{addition}" if addition else ""))
+    for name in subfolders:
+        files.make_folder(spark, files.child(folder, name))
+        writer = writer.mode("append")
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
     log.info("wrote %s", folder)
     return folder
@@ -62,7 +68,9 @@ def superseded_folders(spark: SparkSession, location: str) -> list[str]:
 
 def partition_name(keys: Sequence[str]) -> Column:
     """The column ``part``: a folder name, safe on any file system, for the values of some text columns."""
-    return F.concat_ws(",", *map(F.url_encode, keys)).alias("part")
+    # Spark would escape a per cent sign or an asterisk once more, and has a name of its own for empty text.
+    encoded = F.translate(F.concat_ws(",", *map(F.url_encode, keys)), "%*", "~!")
+    return F.when(encoded == "", "~").otherwise(encoded).alias("part")
 
 
 def _newest_partitions(spark: SparkSession, location: str) -> list[str]:
@@ -172,11 +180,14 @@ class PartitionedTable:
         return bool(current_folders(self.spark, self.location))
 
     def replace(self, partitions: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the ``partitions``, in one step. Those that get no rows become empty."""
-        # Spark writes no folder without a row, so each partition gets a blank one, which readers skip.
-        blanks = partitions.select(partition_name(self.keys))
-        content = rows.select("*", partition_name(self.keys)).unionByName(blanks, allowMissingColumns=True)
-        write_version(self.spark, content.write.format("parquet").partitionBy("part"), self.location, "parts")
+        """Make ``rows`` the content of the ``partitions``, in one step.
+
+        ``partitions`` has one row of keys per folder. A folder that gets no rows becomes empty.
+        """
+        part = partition_name(self.keys)
+        subfolders = [f"part={row.part}" for row in partitions.select(part).collect()]
+        writer = rows.select("*", part).write.format("parquet").partitionBy("part")
+        write_version(self.spark, writer, self.location, "parts", subfolders)
 
     def empty(self, partitions: DataFrame) -> None:
         if self.exists():
@@ -184,7 +195,7 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         folders = [files.child(self.location, path) for path in _newest_partitions(self.spark, self.location)]
-        return _read_parquet(self.spark, folders, self.schema).where(f"{self.keys[0]} IS NOT NULL")
+        return _read_parquet(self.spark, folders, self.schema)
 
 
 def _read_parquet(spark: SparkSession, folders: Sequence[str], schema: StructType | str | None) -> DataFrame:
