@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -22,6 +23,11 @@ def test_every_job_is_listed_with_what_it_does(capsys):
     assert all(summary.endswith(".") for _, summary in listed)
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_options_take_the_types_of_the_jobs_parameters():
     parse = build_parser().parse_args
     assert parse(["cascading_purge", "in", "--output", "out", "--cutoff", "2025-02-03"]).cutoff == date(2025, 2, 3)

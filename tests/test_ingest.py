@@ -13,6 +13,7 @@ import pytest
 from tests.building import clean_tables, csv_file, customer, deliveries, line, order, product, record, review
 from tests.comparing import assert_same_rows, columns_of
 from tillroll.analytics.headline import monthly_revenue_trends
+from tillroll.analytics.summaries import product_sales_summary
 from tillroll.ingest import loads
 from tillroll.ingest.folders import LINES_PER_FILE, read_csv_folders
 from tillroll.ingest.target import LOAD_REPORT, QUALITY_REPORT, QUARANTINE, LoadTarget
@@ -124,6 +125,12 @@ def test_every_delivery_gets_its_own_audit_and_report(spark, build_shop, tmp_pat
     assert audits.where("status <> 'PASS'").collect() == []
 
 
+def test_a_query_about_one_shop_refuses_several(spark, tmp_path):
+    shops = LoadTarget(spark, str(tmp_path)).shops(spark.createDataFrame([("north",), ("east",)], "delivery string"))
+    with pytest.raises(ValueError, match="one at a time"):
+        product_sales_summary(spark, shops)
+
+
 def write_file(path: Path, lines: list[str], ending: str = "\n") -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes("".join(text + ending for text in lines).encode())

@@ -79,7 +79,7 @@ def test_a_purge_makes_no_new_orphans_and_a_second_one_deletes_nothing(spark, od
     housekeeping.cascading_purge(spark, odd_shop, str(tmp_path))
     purged = open_snapshot(spark, str(tmp_path))
     assert set(dq_orphan_rows(spark, purged).collect()) < set(dq_orphan_rows(spark, odd_shop).collect())
-    again = housekeeping.cascading_purge(spark, purged, str(tmp_path))
+    again = housekeeping.cascading_purge(spark, purged)
     assert columns_of(again, "rows_deleted") == [(0,)] * 5
 
 

@@ -13,7 +13,7 @@ from tests.comparing import assert_same_rows
 from tillroll.operators.baskets import Baskets
 from tillroll.operators.combine import conflicting_keys, join_summary
 from tillroll.operators.components import component_roots
-from tillroll.operators.ranking import quantile_block, running_sums, top_rows, value_ranks
+from tillroll.operators.ranking import running_sums, top_rows, value_ranks, with_quantile_block
 
 
 def test_top_rows_numbers_the_leaders_of_every_group(spark):
@@ -38,7 +38,7 @@ def test_running_sums_carry_over_from_block_to_block(spark):
     ids = [*range(300), *range(2**62, 2**62 + 100)]
     rows = [(random.choice("aab"), row_id, random.randrange(-5, 9)) for row_id in ids]
     frame = spark.createDataFrame(random.sample(rows, len(rows)), "key string, id bigint, weight bigint")
-    summed = running_sums(frame, ["id"], quantile_block(frame, "id"), ["key"], load="weight")
+    summed = running_sums(with_quantile_block(frame, "id"), ["id"], F.col("block"), ["key"], load="weight")
 
     def load(key: str, below: float) -> int:
         return sum(weight for other, row_id, weight in rows if other == key and row_id < below)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.comparing import assert_same_rows
-from tillroll.sources.scratch import materialize, materialized_briefly
+from tillroll.sources.scratch import CHECKPOINT_SETTING, materialize, materialized_briefly
 from tillroll.sources.store import KeyedTable, PartitionedTable, StoredTable, superseded_folders
 
 SCHEMA = "key string, value int"
@@ -78,9 +78,23 @@ def test_only_the_named_partitions_are_replaced(spark, frame, tmp_path):
     assert superseded == ["v00000002-parts", "v00000003-parts"]
 
 
-def test_steps_are_stored_in_the_folder_that_the_session_names(spark, frame):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(urlparse(file).path.startswith(shared) for file in materialize(frame(a=1)).inputFiles())
+def name_checkpoint_folder(spark, monkeypatch, folder: str | None) -> None:
+    """A running session does not let this setting be changed, so its answer is replaced."""
+    get = spark.conf.get
+    monkeypatch.setattr(spark.conf, "get", lambda key, *rest: folder if key == CHECKPOINT_SETTING else get(key, *rest))
+
+
+def test_steps_are_stored_in_the_folder_that_the_session_names(spark, frame, tmp_path, monkeypatch):
+    name_checkpoint_folder(spark, monkeypatch, str(tmp_path))
+    assert {Path(urlparse(file).path).parents[2] for file in materialize(frame(a=1)).inputFiles()} == {tmp_path}
+
+
+def test_a_cluster_without_a_shared_folder_is_refused(spark, frame, monkeypatch):
+    name_checkpoint_folder(spark, monkeypatch, None)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        materialize(frame(a=1))
 
 
 def test_a_brief_step_removes_its_own_folder_and_no_other(spark, frame):

@@ -82,7 +82,7 @@ def test_late_changes_are_kept_apart(spark, build_shop, tmp_path):
 
 def test_a_following_stream_takes_in_files_until_it_is_stopped(spark, build_shop, tmp_path):
     source = build_shop()
-    table = KeyedTable(spark, str(tmp_path), "monthly_revenue", "year_month", "year_month string, order_count bigint")
+    table = KeyedTable(spark, str(tmp_path), "monthly_totals", "year_month", "year_month string, order_count bigint")
     with ThreadPoolExecutor() as pool:
         running = pool.submit(order_streams.stream_monthly_revenue, spark, source, str(tmp_path), follow=True)
         try:

@@ -17,7 +17,7 @@ from tillroll.functions.ratings import rating_bucket
 from tillroll.functions.text import full_name
 from tillroll.schema import ORDERS
 from tillroll.sources.scratch import materialize
-from tillroll.sources.shop import Shop, ShopSource, open_shop
+from tillroll.sources.shop import Shop, ShopSource, open_shops
 
 
 def high_value_customers(spark: SparkSession, source: ShopSource, top: int = 20) -> DataFrame:
@@ -26,7 +26,7 @@ def high_value_customers(spark: SparkSession, source: ShopSource, top: int = 20)
     Ties go to the smaller id. Tenure is the days from first to last purchase. The favourite category is
     the one they spent most on, ties in alphabetical order, and 'N/A' if it is unknown.
     """
-    shop = open_shop(spark, source)
+    shop = open_shops(spark, source)
     customer = shop.key("customer_id")
     leaders = measures.top_buyers(shop, top, "first_name", "last_name").select(
         *customer,
@@ -61,7 +61,7 @@ def product_performance_by_category(spark: SparkSession, source: ShopSource) ->
 
     Only products that were purchased count, with all their reviews, each review weighing the same.
     """
-    shop = open_shop(spark, source)
+    shop = open_shops(spark, source)
     categories = by_category(shop, measures.sold_products_with_ratings(shop, "category"))
     return categories.orderBy(*shop.scope, F.desc_nulls_last("total_revenue"), "category")
 
@@ -87,7 +87,7 @@ def monthly_revenue_trends(spark: SparkSession, source: ShopSource, months: int
 
     Months without purchases get no row, and growth, in per cent, is measured against the row before.
     """
-    shop = open_shop(spark, source)
+    shop = open_shops(spark, source)
     return (
         _recent_purchases(shop, months)
         .groupBy(*shop.scope, month_start("order_date").alias("month"))
@@ -120,7 +120,7 @@ def customer_cohorts(spark: SparkSession, source: ShopSource) -> DataFrame:
 
     Means are taken over all members, buyers or not. Customers without a date form a cohort of their own.
     """
-    shop = open_shop(spark, source)
+    shop = open_shops(spark, source)
     return (
         shop.customers("registration_date")
         .join(measures.customer_spend(shop), shop.key("customer_id"), "left")
@@ -141,7 +141,7 @@ def customer_cohorts(spark: SparkSession, source: ShopSource) -> DataFrame:
 
 def rating_impact_on_sales(spark: SparkSession, source: ShopSource) -> DataFrame:
     """Sold products grouped by their mean rating, to show whether better-rated ones sell more."""
-    shop = open_shop(spark, source)
+    shop = open_shops(spark, source)
     return by_rating(shop, measures.sold_products_with_ratings(shop)).orderBy(shop.key("rating_bucket"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.ingest.folders import read_csv_folders
 from tillroll.ingest.target import LoadTarget
-from tillroll.jobs import GATES, JOBS, TOPICS, Job
+from tillroll.jobs import GATES, JOBS, TOPICS, Job, summary
 from tillroll.schema import CSV_FILES, ORDERS, SHOP_TABLES
 from tillroll.session import build_session
 from tillroll.sources import files
@@ -159,11 +159,10 @@ def _find_shop(spark: SparkSession, folder: str, delivery: str | None) -> ShopSo
 
 def _list_jobs(_: argparse.Namespace) -> int:
     width = max(map(len, JOBS))
+    lines = []
     for topic, jobs in TOPICS.items():
-        print(f"{topic}:")
-        for job in jobs:
-            summary = job.__doc__.splitlines()[0].replace("``", "`")
-            print(f"  {job.__name__:{width}}  {summary}")
+        lines += [f"{topic}:", *(f"  {job.__name__:{width}}  {summary(job)}" for job in jobs)]
+    print("\n".join(lines))
     return 0
 
 

@@ -11,10 +11,11 @@ from tillroll.sources.deliveries import Deliveries, DeliverySource, open_deliver
 
 
 def csv_file_structure(spark: SparkSession, source: DeliverySource) -> DataFrame:
-    """One row per file, and per table that a delivery has no file for, with what is amiss.
+    """Check deliveries before loading for absent files, missing required columns and empty files.
 
-    The finding is 'no_file' or 'missing_columns', which block the load, 'empty', which is only a warning,
-    or 'ok'. The order of a header's columns does not matter, and files for other tables are ignored.
+    There is a row per file, and per table that a delivery has no file for. The finding is 'no_file' or
+    'missing_columns', which block the load, 'empty', which is only a warning, or 'ok'. The order of a
+    header's columns does not matter, and files for other tables are ignored.
     """
     deliveries = open_deliveries(spark, source)
     file = ["delivery", "table_name", "file_id"]

@@ -159,3 +159,8 @@ GATES: dict[Job, str] = {
     loads.csv_full_reload: "outcome = 'failed'",
     exports.dataset_acceptance_checks: "NOT passed",
 }
+
+
+def summary(job: Job) -> str:
+    """What a job does, in one line."""
+    return job.__doc__.splitlines()[0].replace("``", "`")

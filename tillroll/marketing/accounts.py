@@ -10,7 +10,7 @@ from tillroll.functions.columns import named
 from tillroll.functions.money import amount
 from tillroll.operators.combine import join_summary, stack
 from tillroll.operators.components import component_roots
-from tillroll.operators.ranking import quantile_block, running_sums
+from tillroll.operators.ranking import running_sums, with_quantile_block
 from tillroll.sources.shop import Shop, ShopSource, open_shop
 
 
@@ -60,16 +60,15 @@ def unique_email_key(spark: SparkSession, source: ShopSource) -> DataFrame:
     Namesakes are numbered by id, so new customers never change an existing address. Customers without
     both names and an email domain get nulls. A name held by very many is numbered by many tasks at once.
     """
-    shop = open_shop(spark, source)
-    customers = shop.customers("first_name", "last_name", "email")
+    customers = open_shop(spark, source).customers("first_name", "last_name", "email")
     addressable = F.expr("first_name IS NOT NULL AND last_name IS NOT NULL AND contains(email, '@') IS TRUE")
     parts = customers.where(addressable).selectExpr(
         "customer_id",
         "lower(concat(first_name, '.', last_name)) AS base",
         "lower(substring_index(email, '@', -1)) AS domain",
     )
-    block = quantile_block(shop.customers(), "customer_id")
-    keyed = running_sums(parts, ["customer_id"], block, ["base", "domain"], namesakes="1").selectExpr(
+    blocked = with_quantile_block(parts, "customer_id")
+    keyed = running_sums(blocked, ["customer_id"], F.expr("int(block)"), ["base", "domain"], namesakes="1").selectExpr(
         "customer_id",
         "namesakes_before AS suffix_no",
         "concat(base, IF(namesakes_before = 0, '', string(namesakes_before)), '@', domain) AS email_key",

@@ -1,9 +1,11 @@
-"""Ranks and running counts that never sort a whole table, or a whole hot group, in one task."""
+"""Ranks and running sums that never sort a whole table, or a whole hot group, in one task."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,16 +72,9 @@ def log_block(value: str) -> Column:
     return F.expr(f"CAST(signum({value}) * log1p(abs(double({value}))) * {LOG_BLOCK_RESOLUTION} AS INT)")
 
 
-def quantile_block(frame: DataFrame, value: str) -> Column:
-    """Blocks for ids, however they are spread: about one equally filled block per shuffle partition."""
+def with_quantile_block(frame: DataFrame, value: str) -> DataFrame:
+    """Add a ``block`` for ids, however they are spread: about one equally filled block per shuffle partition."""
     blocks = min(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_QUANTILE_BLOCKS)
-    shares = [step / blocks for step in range(blocks)]
-    limits = sorted(set(frame.approxQuantile(value, shares, 0.25 / blocks)))
-
-    def search(low: int, high: int) -> str:
-        if low == high:
-            return str(low)
-        middle = (low + high) // 2
-        return f"IF(double({value}) < {limits[middle]!r}D, {search(low, middle)}, {search(middle + 1, high)})"
-
-    return F.expr(search(0, len(limits)))
+    limits = frame.approxQuantile(value, [step / blocks for step in range(blocks)], 0.25 / blocks) or [0.0]
+    splits = [-math.inf, *sorted(set(limits)), math.inf]
+    return Bucketizer(splits=splits, inputCol=value, outputCol="block").transform(frame)

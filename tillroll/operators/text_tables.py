@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import display
 from tillroll.operators.combine import join_summary, stack
 
+# What a report says in place of a table without rows.
 NO_ROWS = "No rows returned."
 HEADER_ROW = 0
 

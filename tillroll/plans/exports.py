@@ -27,8 +27,8 @@ EXPECTED_ROWS = {"products": 200, "customers": 1000, "orders": 3000, "order_item
 def csv_export(spark: SparkSession, source: ShopSource, output: str | None = None) -> DataFrame:
     """Export the five tables as CSV with headers, and profile every column of the files as read back.
 
-    Repeated rows are written once, and the export replaces the earlier one below ``output``. The profile
-    has each column's rows, empty values, distinct other values and, for text, total length.
+    Repeated rows are written once, and each export replaces the earlier one in ``<table>_csv`` below ``output``.
+    The profile has each column's rows, empty values, distinct other values and, for text, total length.
     """
     folder = output_folder(spark, output)
     export_tables(open_shop(spark, source), folder)

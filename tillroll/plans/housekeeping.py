@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -14,9 +15,12 @@ from tillroll.operators.combine import stack
 from tillroll.schema import CUSTOMERS, LINES, ORDERS, PRODUCTS, REVIEWS, SHOP_TABLES, Table
 from tillroll.session import side_by_side
 from tillroll.sources.scratch import materialize, output_folder
-from tillroll.sources.shop import ShopSource, open_shop
+from tillroll.sources.shop import Shop, ShopSource, open_shop
 from tillroll.sources.store import StoredTable
 
+# The parents that cannot be deleted while a row of the other table names them.
+BLOCKED_BY = {CUSTOMERS: ORDERS, PRODUCTS: LINES}
+
 
 def deduplicated_snapshot(spark: SparkSession, source: ShopSource, output: str | None = None) -> DataFrame:
     """Store the five tables with every repeated row once, and count the rows kept and dropped.
@@ -25,15 +29,14 @@ def deduplicated_snapshot(spark: SparkSession, source: ShopSource, output: str |
     need none, and a series of queries sees the same rows while the exports keep growing.
     """
     shop = open_shop(spark, source)
-    folder = output_folder(spark, output)
+    kept = _store_tables(shop, output_folder(spark, output), {table: shop.stored(table) for table in SHOP_TABLES})
 
-    def store(table: Table) -> DataFrame:
-        kept = StoredTable(spark, folder, table.name).replace(shop.whole_rows(table))
+    def tally(table: Table) -> DataFrame:
         rows_read = shop.stored(table).selectExpr("count(*)").scalar()
-        counts = kept.selectExpr(f"'{table.name}' AS table_name", "count(*) AS rows_stored")
+        counts = kept[table].selectExpr(f"'{table.name}' AS table_name", "count(*) AS rows_stored")
         return counts.withColumn("repeats_dropped", rows_read - F.col("rows_stored"))
 
-    return stack(side_by_side(spark, [partial(store, table) for table in SHOP_TABLES]))
+    return stack(map(tally, SHOP_TABLES))
 
 
 def order_total_rollup(spark: SparkSession, source: ShopSource, output: str | None = None) -> DataFrame:
@@ -42,8 +45,7 @@ def order_total_rollup(spark: SparkSession, source: ShopSource, output: str | No
     sums = named(line_count="count(*)", cents="sum(line_cents)")
     totals = materialize(shop.lines_of(shop.orders()).groupBy("order_id").agg(*sums))
     orders = shop.stored(ORDERS).join(totals, "order_id", "left").fillna({"line_count": 0, "cents": 0})
-    corrected = orders.withColumn("total_amount", amount("cents")).select(ORDERS.columns)
-    StoredTable(spark, output_folder(spark, output), ORDERS.name).replace(shop.without_repeats(ORDERS, corrected))
+    _store_tables(shop, output_folder(spark, output), {ORDERS: orders.withColumn("total_amount", amount("cents"))})
     compared = orders.select(
         "order_id",
         "line_count",
@@ -64,54 +66,61 @@ def cascading_purge(
 
     Old orders go with their lines. Old customers and products go with their reviews, unless a remaining
     order or line still names them; those are blocked and stay. A null date is never old, and a null or
-    unknown link deletes nothing.
+    unknown link deletes nothing. With an ``output`` other than the source, a rerun gives the same tables.
     """
     shop = open_shop(spark, source)
     folder = output_folder(spark, output)
-    kept: dict[Table, DataFrame] = {}
-    blockers = {CUSTOMERS: ORDERS, PRODUCTS: LINES}
-
-    def is_old(table: Table) -> Column:
-        return (F.col(table.date_column) < F.lit(cutoff).cast("date")).eqNullSafe(True)
-
-    def old(table: Table) -> DataFrame:
-        return shop.rows(table, table.date_column).where(is_old(table)).select(table.id)
-
-    def keep(table: Table, rows: DataFrame, *deleted: DataFrame) -> None:
-        for ids in deleted:
-            rows = rows.join(ids, ids.columns, "left_anti")
-        remaining = shop.without_repeats(table, rows.select(table.columns))
-        kept[table] = StoredTable(spark, folder, table.name).replace(remaining)
-
-    def unblocked(table: Table) -> DataFrame:
-        in_use = kept[blockers[table]].select(table.id).distinct()
-        return materialize(old(table).join(in_use, table.id, "left_anti"))
-
-    side_by_side(
-        spark,
-        [
-            partial(keep, ORDERS, shop.stored(ORDERS).where(~is_old(ORDERS))),
-            partial(keep, LINES, shop.stored(LINES), old(ORDERS)),
-        ],
-    )
+    remaining = {
+        ORDERS: shop.stored(ORDERS).where(~_is_old(ORDERS, cutoff)),
+        LINES: _without(shop.stored(LINES), _old_ids(shop, ORDERS, cutoff)),
+    }
+    kept = _store_tables(shop, folder, remaining)
+
+    def unblocked(parent: Table) -> DataFrame:
+        in_use = kept[BLOCKED_BY[parent]].select(parent.id).distinct()
+        return materialize(_without(_old_ids(shop, parent, cutoff), in_use))
+
     customers, products = side_by_side(spark, [partial(unblocked, CUSTOMERS), partial(unblocked, PRODUCTS)])
-    side_by_side(
-        spark,
-        [
-            partial(keep, CUSTOMERS, shop.stored(CUSTOMERS), customers),
-            partial(keep, PRODUCTS, shop.stored(PRODUCTS), products),
-            partial(keep, REVIEWS, shop.stored(REVIEWS), customers, products),
-        ],
-    )
+    remaining = {
+        CUSTOMERS: _without(shop.stored(CUSTOMERS), customers),
+        PRODUCTS: _without(shop.stored(PRODUCTS), products),
+        REVIEWS: _without(_without(shop.stored(REVIEWS), customers), products),
+    }
+    kept |= _store_tables(shop, folder, remaining)
+    return _purge_counts(shop, kept, cutoff)
+
+
+def _store_tables(shop: Shop, folder: str, rows: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+    """Replace some of the shop's tables below ``folder``, without repeats, and return them as stored."""
+
+    def store(table: Table) -> DataFrame:
+        content = shop.without_repeats(table, rows[table].select(table.columns))
+        return StoredTable(shop.spark, folder, table.name).replace(content)
+
+    return dict(zip(rows, side_by_side(shop.spark, [partial(store, table) for table in rows])))
+
+
+def _is_old(table: Table, cutoff: date) -> Column:
+    return (F.col(table.date_column) < F.lit(cutoff).cast("date")).eqNullSafe(True)
+
+
+def _old_ids(shop: Shop, table: Table, cutoff: date) -> DataFrame:
+    return shop.rows(table, table.date_column).where(_is_old(table, cutoff)).select(table.id)
+
+
+def _without(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    return rows.join(ids, ids.columns, "left_anti")
 
-    def tally(table: Table) -> DataFrame:
-        blocked = is_old(table) if table in blockers else F.lit(False)
-        before = shop.rows(table).agg(*named(before="count(*)"))
-        after = kept[table].agg(*named(after="count(*)", blocked=F.count_if(blocked)))
-        return stack([before, after]).withColumn("table_name", F.lit(table.name))
 
+def _purge_counts(shop: Shop, kept: Mapping[Table, DataFrame], cutoff: date) -> DataFrame:
+    counts = []
+    for table, rows in kept.items():
+        name = F.lit(table.name)
+        blocked = _is_old(table, cutoff) if table in BLOCKED_BY else F.lit(False)
+        counts.append(shop.rows(table).agg(*named(table_name=name, before="count(*)")))
+        counts.append(rows.agg(*named(table_name=name, after="count(*)", blocked=F.count_if(blocked))))
     return (
-        stack(map(tally, SHOP_TABLES))
+        stack(counts)
         .groupBy("table_name")
         .agg(
             *named(

@@ -32,7 +32,7 @@ def winning_changes(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def orders_upsert(spark: SparkSession, source: ShopSource, output: str | None = None) -> DataFrame:
-    """Merge the change feed into the table ``orders`` below ``output``, and return the orders it then holds.
+    """Merge the change feed into the table ``merged_orders`` below ``output``, and return its orders.
 
     The first run fills the table from the shop's orders. A change replaces or adds the whole order, and
     ``last_change_id`` tells which did. The feed can be applied twice, or in any batches in any order.
@@ -49,7 +49,7 @@ def orders_upsert(spark: SparkSession, source: ShopSource, output: str | None =
 def stored_orders(spark: SparkSession, folder: str) -> KeyedTable:
     """The merged orders. A deleted one stays as a marker, so that a late, older change cannot revive it."""
     schema = f"{ORDERS.ddl}, last_changed_at timestamp_ntz, last_change_id bigint, deleted boolean"
-    return KeyedTable(spark, folder, ORDERS.name, ORDERS.id, schema)
+    return KeyedTable(spark, folder, "merged_orders", ORDERS.id, schema)
 
 
 def merge_changes(table: KeyedTable, changes: DataFrame) -> None:

@@ -13,7 +13,7 @@ from tillroll.operators.combine import conflicting_keys, join_summary, stack
 from tillroll.operators.ranking import top_rows
 from tillroll.quality.rules import LINE_EXCESS, LINE_EXCESS_PER_CENT, MARGIN_IN_RANGE, ROW_RULES
 from tillroll.schema import CUSTOMERS, FOREIGN_KEYS, LINES, ORDERS, PRODUCTS, SHOP_TABLES, Table
-from tillroll.sources.shop import Shop, ShopSource, open_shop
+from tillroll.sources.shop import Shop, ShopSource, open_shop, open_shops
 
 QUOTED_IDS = 5
 LINE_TOTAL_ALLOWANCE = 0.01
@@ -27,7 +27,7 @@ UNUSED_RECORDS = {
 
 
 def dq_null_required(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """The nulls in every required column, counting rows as stored, repeats included. One scan per table."""
+    """The nulls in every required column, counting rows as stored, repeats included."""
     shop = open_shop(spark, source)
 
     def count_nulls(table: Table) -> DataFrame:
@@ -77,7 +77,10 @@ def dq_unique_email(spark: SparkSession, source: ShopSource) -> DataFrame:
 
 
 def dq_check_constraints(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """How many rows break each single-table rule. One scan per table, and only offenders are shuffled."""
+    """How many rows break each single-table rule.
+
+    Each table is scanned once, and only the offenders are shuffled to drop their repeats.
+    """
     shop = open_shop(spark, source)
 
     def count_offenders(table: Table, rules: Mapping[str, str]) -> DataFrame:
@@ -123,7 +126,7 @@ def dq_business_rule_violations(
     These are orders placed before their customer registered (days too early), products whose margin is
     out of bounds (the margin), and lines whose total is off by more than ``allowance`` (the difference).
     """
-    shop = open_shop(spark, source)
+    shop = open_shops(spark, source)
     per_unit = 100 * LINE_EXCESS_PER_CENT
     orders = shop.stored(ORDERS).join(shop.customers("registration_date"), shop.key("customer_id"))
 

@@ -20,17 +20,21 @@ DIALECT = {
 }
 
 
+def export_location(folder: str, table: Table) -> str:
+    return files.child(folder, f"{table.name}_csv")
+
+
 def write_csv_table(rows: DataFrame, folder: str, table: Table) -> str:
     """Replace the table's export below ``folder``, and return the folder of the new files."""
     fields = [_without_exponent(name) if kind == "double" else name for name, kind in table.types.items()]
     writer = rows.selectExpr(*fields).write.format("csv").options(**DIALECT)
-    return write_version(rows.sparkSession, writer, files.child(folder, table.name))
+    return write_version(rows.sparkSession, writer, export_location(folder, table))
 
 
 def read_csv_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The table's current export below ``folder``. A wrong header or a broken record fails the read."""
     reader = spark.read.schema(table.ddl).options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(files.escape_glob(current_folder(spark, files.child(folder, table.name))))
+    return reader.csv(files.escape_glob(current_folder(spark, export_location(folder, table))))
 
 
 def _without_exponent(column: str) -> str:

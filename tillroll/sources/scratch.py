@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources import files
 
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job writes: the caller's folder, or for a trial run one that lasts as long as the application."""
@@ -48,10 +50,10 @@ def _scratch_folder(spark: SparkSession, label: str) -> files.TemporaryFolder:
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
     if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
     return context.getCheckpointDir()

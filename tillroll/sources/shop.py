@@ -128,13 +128,21 @@ def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(files.child(files.escape_glob(folder), export_name(table)))
 
 
-def open_shop(spark: SparkSession, source: ShopSource) -> Shop:
-    """The shop itself, or the one whose raw exports are in the given folder."""
+def open_shops(spark: SparkSession, source: ShopSource) -> Shop:
+    """The source itself, or the raw exports in that folder, for a query that keeps the shops in it apart."""
     if isinstance(source, Shop):
         return source
     return Shop(spark, lambda table: read_export(spark, source, table))
 
 
+def open_shop(spark: SparkSession, source: ShopSource) -> Shop:
+    """The source itself, or the raw exports in that folder, for a query about a single shop."""
+    shop = open_shops(spark, source)
+    if shop.scope:
+        raise ValueError("this query would mix the shops in the source; give it one at a time")
+    return shop
+
+
 def open_snapshot(spark: SparkSession, folder: str) -> Shop:
     """The five tables that ``deduplicated_snapshot`` or ``cascading_purge`` stored below ``folder``."""
 

@@ -12,7 +12,7 @@ from tillroll.functions.dates import month_start, year_month
 from tillroll.functions.money import amount, ratio
 from tillroll.operators.combine import join_summary, stack
 from tillroll.quality.rules import row_fault
-from tillroll.schema import LINES, ORDERS
+from tillroll.schema import LINES, ORDERS, PRODUCTS
 from tillroll.session import side_by_side
 from tillroll.sources.scratch import materialized_briefly
 from tillroll.sources.shop import Shop, open_shop
@@ -24,7 +24,7 @@ from tillroll.streaming.runner import BATCH_BYTES, StreamJob
 def stream_monthly_revenue(
     spark: SparkSession, source: str, output: str | None = None, batch_bytes: int = BATCH_BYTES, follow: bool = False
 ) -> DataFrame:
-    """Keep the table ``monthly_revenue`` current: revenue, purchases and the exact number of buyers per month."""
+    """Keep the table ``monthly_totals`` current: revenue, purchases and the exact number of buyers per month."""
     job = StreamJob(spark, source, output, batch_bytes)
     # A purchase says two things about its month: this order was placed, and this customer bought. Passing
     # each on only the first time drops resent orders and turns the distinct count into a plain count.
@@ -47,7 +47,7 @@ def stream_monthly_revenue(
             avg_order_value=ratio("zeroifnull(sum(cents))", "100 * count_if(is_order)"),
         )
     )
-    table = job.keep_current("monthly_revenue", "year_month", months.drop("month"))
+    table = job.keep_current("monthly_totals", "year_month", months.drop("month"))
     job.run(follow)
     return table.read()
 
@@ -128,8 +128,12 @@ def stream_line_validation(
 
 
 def _with_verdict(lines: DataFrame, shop: Shop) -> DataFrame:
-    for parents, verdict in ((shop.orders(), "unknown_order"), (shop.products(), "unknown_product")):
-        lines = join_summary(lines, parents.selectExpr("*", "true AS known"), parents.columns, "left").selectExpr(
-            *LINES.columns, f"coalesce(fault, IF(known, NULL, '{verdict}')) AS fault"
-        )
-    return lines.selectExpr(*LINES.columns, "coalesce(fault, 'ok') AS verdict")
+    """Only the ids that the batch names are looked up, so a small batch shuffles no table of the shop."""
+    checked = lines
+    for parent in (ORDERS, PRODUCTS):
+        found = join_summary(shop.stored(parent), lines.select(parent.id).distinct(), [parent.id], "left_semi")
+        known = found.selectExpr(parent.id, f"true AS in_{parent.name}").distinct()
+        checked = join_summary(checked, known, [parent.id], "left")
+    verdict = """CASE WHEN fault IS NOT NULL THEN fault WHEN in_orders IS NULL THEN 'unknown_order'
+        WHEN in_products IS NULL THEN 'unknown_product' ELSE 'ok' END"""
+    return checked.selectExpr(*LINES.columns, f"{verdict} AS verdict")
