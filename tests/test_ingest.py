@@ -14,7 +14,7 @@ from tests.building import clean_tables, csv_file, customer, deliveries, line, o
 from tests.comparing import assert_same_rows, columns_of
 from tillroll.analytics.headline import monthly_revenue_trends
 from tillroll.analytics.summaries import product_sales_summary
-from tillroll.ingest import loads
+from tillroll.ingest import loads, reload
 from tillroll.ingest.folders import LINES_PER_FILE, read_csv_folders
 from tillroll.ingest.target import LOAD_REPORT, QUALITY_REPORT, QUARANTINE, LoadTarget
 from tillroll.plans.end_to_end import csv_to_insights
@@ -85,18 +85,18 @@ def test_a_load_leaves_other_deliveries_and_tables_as_they_are(spark, build_shop
 
 def test_a_full_reload_stops_at_the_first_bad_table_and_recovers_from_a_stop(spark, build_shop, tmp_path, monkeypatch):
     target = LoadTarget(spark, str(tmp_path))
-    loads.csv_full_reload(spark, build_shop(**deliveries(*delivery("north"), *delivery("east"))), target.folder)
+    reload.csv_full_reload(spark, build_shop(**deliveries(*delivery("north"), *delivery("east"))), target.folder)
     source = build_shop(**deliveries(*delivery("north", orders=[order(1), order(2, 99)]), *delivery("west")))
 
     def stop(*_) -> None:
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(loads, "judge", stop)
-        loads.csv_full_reload(spark, source, target.folder)
+        patch.setattr(reload, "judge", stop)
+        reload.csv_full_reload(spark, source, target.folder)
     assert stored_counts(target, "north") == [0] * 5
 
-    outcomes = loads.csv_full_reload(spark, source, target.folder)
+    outcomes = reload.csv_full_reload(spark, source, target.folder)
     assert {row.delivery for row in outcomes.collect()} == {"north", "west"}
     assert stored_counts(target, "north") == [1, 1, 0, 0, 0]
     assert stored_counts(target, "east") == stored_counts(target, "west") == [1] * 5
@@ -126,7 +126,7 @@ def test_every_delivery_gets_its_own_audit_and_report(spark, build_shop, tmp_pat
 
 
 def test_a_query_about_one_shop_refuses_several(spark, tmp_path):
-    shops = LoadTarget(spark, str(tmp_path)).shops(spark.createDataFrame([("north",), ("east",)], "delivery string"))
+    shops = LoadTarget(spark, str(tmp_path)).shops(["north", "east"])
     with pytest.raises(ValueError, match="one at a time"):
         product_sales_summary(spark, shops)
 

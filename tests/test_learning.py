@@ -16,7 +16,7 @@ import pytest
 from tests.building import clean_tables, customer, line, order, product, review
 from tests.comparing import assert_matches_sql, assert_same_rows, columns_of, sql_rows
 from tillroll.learning import customer_models, demand, duckdb_sql, recommendations, review_text
-from tillroll.session import side_by_side
+from tillroll.session import for_each, side_by_side
 
 # Accuracy is judged from this many rows on; spend, demand and hits scatter more and need ten times as many.
 ENOUGH_ROWS = 1000
@@ -53,7 +53,7 @@ def shop(request) -> str:
 
 @pytest.fixture(scope="module")
 def results(spark, shop) -> dict:
-    return dict(zip(MODELS, side_by_side(spark, [partial(job, spark, shop) for job in MODELS])))
+    return for_each(spark, MODELS, lambda job: job(spark, shop))
 
 
 def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:

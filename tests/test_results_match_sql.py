@@ -10,7 +10,7 @@ from tests.comparing import assert_matches_sql
 from tillroll.analytics import assortment, customers, headline, products, revenue, reviews, summaries, trends
 from tillroll.analytics import duckdb_sql as analytics_sql
 from tillroll.ingest import duckdb_sql as ingest_sql
-from tillroll.ingest import loads, structure
+from tillroll.ingest import loads, reload, structure
 from tillroll.marketing import accounts, bundles, campaigns, lifecycle, pricing
 from tillroll.marketing import duckdb_sql as marketing_sql
 from tillroll.plans import duckdb_sql as plans_sql
@@ -22,7 +22,7 @@ from tillroll.streaming import duckdb_sql as streaming_sql
 
 STATEMENTS = {
     structure.csv_file_structure: ingest_sql.CSV_FILE_STRUCTURE_SQL,
-    loads.csv_full_reload: ingest_sql.CSV_FULL_RELOAD_SQL,
+    reload.csv_full_reload: ingest_sql.CSV_FULL_RELOAD_SQL,
     loads.csv_load_with_quarantine: ingest_sql.CSV_LOAD_WITH_QUARANTINE_SQL,
     loads.csv_load_products: ingest_sql.CSV_LOAD_PRODUCTS_SQL,
     loads.csv_load_customers: ingest_sql.CSV_LOAD_CUSTOMERS_SQL,

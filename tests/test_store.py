@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -65,15 +66,17 @@ def test_the_newest_row_of_a_key_wins_before_and_after_patches_are_folded_in(spa
 
 def test_only_the_named_partitions_are_replaced(spark, frame, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "table", ["key"], SCHEMA)
-    first = {"a": 1, "b": 1, "": 1, "é/%=*": 1}
-    table.replace(frame(**first), frame(**first))
-    table.replace(frame(a=0, b=0), frame(a=2))
+    others = dict.fromkeys(["", "~", string.punctuation, " é\n😀"], 1)
+    first = {"a": 1, "b": 1, **others}
+    table.replace([[key] for key in first], frame(**first))
+    table.replace([["a"], ["b"]], frame(a=2))
     with pytest.raises(SparkRuntimeException, match="executor lost"):
-        table.replace(frame(a=0), failing(spark))
-    assert_same_rows(table.read().collect(), [("a", 2), ("", 1), ("é/%=*", 1)])
+        table.replace([["a"]], failing(spark))
+    assert_same_rows(table.read().collect(), [("a", 2), *others.items()])
+    assert_same_rows(table.read([key] for key in others).collect(), others.items())
 
-    table.empty(frame(a=0, b=0))
-    assert_same_rows(table.read().collect(), [("", 1), ("é/%=*", 1)])
+    table.empty([["a"], ["b"]])
+    assert_same_rows(table.read().collect(), others.items())
     superseded = [Path(folder).name for folder in superseded_folders(spark, table.location)]
     assert superseded == ["v00000002-parts", "v00000003-parts"]
 

@@ -2,30 +2,22 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import named
-from tillroll.ingest.structure import csv_file_structure
-from tillroll.ingest.target import LOAD_REPORT, QUALITY_REPORT, QUARANTINE, LoadTarget
-from tillroll.ingest.verdicts import ORIGIN, JudgedLines, judge
+from tillroll.ingest.target import QUALITY_REPORT, QUARANTINE, LoadTarget
+from tillroll.ingest.verdicts import JudgedLines, judge, verdict_counts
 from tillroll.operators.combine import stack
 from tillroll.quality.audit import audit
-from tillroll.schema import CUSTOMERS, LINES, ORDERS, PRODUCTS, REVIEWS, SHOP_TABLES, Table
+from tillroll.schema import CUSTOMERS, LINES, ORDERS, PRODUCTS, REVIEWS, Table
 from tillroll.session import side_by_side
 from tillroll.sources.deliveries import Deliveries, DeliverySource, open_deliveries
-from tillroll.sources.scratch import materialize, output_folder
+from tillroll.sources.scratch import output_folder
 from tillroll.sources.shop import Shop
 
-log = logging.getLogger(__name__)
-
-# The log names this many failed tables; the load report has all of them.
-LOGGED_FAILURES = 20
-
 
 def csv_load_products(spark: SparkSession, source: DeliverySource, output: str | None = None) -> DataFrame:
     """Store the valid product lines, set the rest aside, and return every line typed and with its verdict."""
@@ -69,112 +61,23 @@ def csv_load_with_quarantine(spark: SparkSession, source: DeliverySource, output
     judged = judge(deliveries)
     store_lines(LoadTarget(spark, output_folder(spark, output)), deliveries, judged)
     share = "line_count / sum(line_count) OVER (PARTITION BY delivery, table_name) AS share"
-    return _verdict_counts(judged).selectExpr("*", share)
+    return verdict_counts(judged).selectExpr("*", share)
 
 
 def store_lines(target: LoadTarget, deliveries: Deliveries, judged: Mapping[Table, JudgedLines]) -> None:
     """Write the accepted lines to their tables and the rejected ones to the quarantine."""
+    names = deliveries.names
 
     def store_accepted(table: Table) -> None:
-        target.replace(table, deliveries.names(), judged[table].accepted())
+        target.replace(table, names, judged[table].accepted())
 
     def store_rejected() -> None:
-        rejected = stack(
-            lines.rejected().selectExpr(*ORIGIN, "verdict", f"'{table.name}' AS table_name")
-            for table, lines in judged.items()
-        )
-        target.replace(QUARANTINE, deliveries.expected_tables(list(judged)), rejected)
+        rejected = stack(lines.rejected() for lines in judged.values())
+        target.replace(QUARANTINE, names, rejected, sent_for=judged)
 
     side_by_side(target.spark, [store_rejected, *(partial(store_accepted, table) for table in judged)])
 
 
-def store_audit(target: LoadTarget, deliveries: Deliveries, shops: Shop) -> None:
+def store_audit(target: LoadTarget, deliveries: Sequence[str], shops: Shop) -> None:
     """Audit the stored tables of ``shops``, in place of all earlier reports on the deliveries."""
-    target.replace(QUALITY_REPORT, deliveries.names(), audit(shops).withColumn("generated_at", F.current_timestamp()))
-
-
-def csv_full_reload(spark: SparkSession, source: DeliverySource, output: str | None = None) -> DataFrame:
-    """Replace each shop's five tables from its delivery, every table whole or not at all.
-
-    A table has 'failed' if it has no file, a header lacks a required column or any line is bad. The tables
-    before it are 'loaded' (or 'empty'), those after it are 'skipped' and stay empty, and other deliveries
-    are not affected. The table ``load_report`` keeps each table's errors and warnings, and deliveries
-    without a failure are audited into ``delivery_quality_report``.
-    """
-    deliveries = open_deliveries(spark, source)
-    target = LoadTarget(spark, output_folder(spark, output))
-    names = deliveries.names()
-    side_by_side(spark, [partial(target.empty, table, names) for table in SHOP_TABLES])
-
-    judged = judge(deliveries)
-    outcomes = materialize(_outcomes(deliveries, judged))
-    for failure in outcomes.where("outcome = 'failed'").take(LOGGED_FAILURES):
-        log.warning("%s of %s not loaded: %s", failure.table_name, failure.delivery, "; ".join(failure.errors))
-
-    def load(table: Table) -> None:
-        passed = outcomes.where(f"table_name = '{table.name}' AND outcome = 'loaded'")
-        target.replace(table, names, judged[table].parsed.join(passed, "delivery", "left_semi"))
-
-    def report_load() -> None:
-        report = outcomes.join(_stored_counts(target), ["delivery", "table_name"], "left")
-        target.replace(LOAD_REPORT, names, report.fillna({"rows_loaded": 0}))
-
-    def report_quality() -> None:
-        unbroken = outcomes.where(f"table_name = '{SHOP_TABLES[-1].name}' AND outcome IN ('loaded', 'empty')")
-        store_audit(target, deliveries, target.shops(unbroken.select("delivery")))
-
-    side_by_side(spark, [partial(load, table) for table in SHOP_TABLES])
-    side_by_side(spark, [report_load, report_quality])
-    report = target.read(LOAD_REPORT).join(deliveries.files, "delivery", "left_semi")
-    return report.select("delivery", "table_name", "line_count", "bad_lines", "outcome", "rows_loaded")
-
-
-def _stored_counts(target: LoadTarget) -> DataFrame:
-    rows = stack(target.read(table).selectExpr("delivery", f"'{table.name}' AS table_name") for table in SHOP_TABLES)
-    return rows.groupBy(rows.columns).agg(*named(rows_loaded="count(*)"))
-
-
-def _verdict_counts(judged: Mapping[Table, JudgedLines]) -> DataFrame:
-    verdicts = stack(
-        lines.with_verdict().selectExpr("delivery", f"'{table.name}' AS table_name", "verdict", "line_id")
-        for table, lines in judged.items()
-    )
-    return verdicts.groupBy("delivery", "table_name", "verdict").agg(
-        *named(line_count="count(*)", first_line_id="min(line_id)")
-    )
-
-
-def _outcomes(deliveries: Deliveries, judged: Mapping[Table, JudgedLines]) -> DataFrame:
-    """Per delivery and table: its lines, what is wrong with them, and whether it is to be loaded."""
-    file_findings = csv_file_structure(deliveries.files.sparkSession, deliveries).selectExpr(
-        "delivery",
-        "table_name",
-        "CASE finding WHEN 'no_file' THEN 'no file was sent' "
-        "WHEN 'missing_columns' THEN concat('a header lacks ', missing_columns) END AS error",
-        "IF(finding = 'empty', 'a file has no lines', NULL) AS warning",
-    )
-    line_findings = _verdict_counts(judged).selectExpr(
-        "delivery",
-        "table_name",
-        "line_count AS lines",
-        "IF(verdict = 'ok', NULL, concat(verdict, ': ', line_count, ' lines, first ', first_line_id)) AS error",
-    )
-    earlier = "PARTITION BY delivery ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    outcome = (
-        f"CASE WHEN max(size(errors)) OVER ({earlier}) > 0 THEN 'skipped' WHEN size(errors) > 0 THEN 'failed' "
-        "WHEN line_count = 0 THEN 'empty' ELSE 'loaded' END"
-    )
-    return (
-        stack([file_findings, line_findings])
-        .groupBy("delivery", "table_name")
-        .agg(
-            *named(
-                line_count="zeroifnull(sum(lines))",
-                bad_lines="zeroifnull(sum(lines) FILTER (WHERE error IS NOT NULL))",
-                errors="sort_array(collect_set(error))",
-                warnings="collect_set(warning)",
-            )
-        )
-        .withColumn("position", F.array_position(F.lit([table.name for table in SHOP_TABLES]), F.col("table_name")))
-        .withColumn("outcome", F.expr(outcome))
-    )
+    target.replace(QUALITY_REPORT, deliveries, audit(shops).withColumn("generated_at", F.current_timestamp()))

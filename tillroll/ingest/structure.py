@@ -25,19 +25,21 @@ def csv_file_structure(spark: SparkSession, source: DeliverySource) -> DataFrame
         "WHEN lines IS NULL THEN 'empty' ELSE 'ok' END"
     )
     return (
-        expected_files(deliveries)
+        _expected_files(deliveries)
         .join(sizes, "file_id", "left")
         .select(*file, "missing_columns", *named(line_count="zeroifnull(lines)", finding=finding))
         .withColumn("blocks_load", F.expr("finding IN ('no_file', 'missing_columns')"))
     )
 
 
-def expected_files(deliveries: Deliveries) -> DataFrame:
+def _expected_files(deliveries: Deliveries) -> DataFrame:
     """Each delivery's tables with their files, if any, and the required columns that a file lacks."""
     required = look_up("table_name", {table.name: F.lit(",".join(sorted(table.required))) for table in SHOP_TABLES})
     absent = F.array_except(F.split(required, ","), F.split("header_line", ","))
     return (
-        deliveries.expected_tables()
+        deliveries.files.select("delivery")
+        .distinct()
+        .withColumn("table_name", F.explode(F.lit([table.name for table in SHOP_TABLES])))
         .join(deliveries.files, ["delivery", "table_name"], "left")
         .withColumn("missing_columns", F.array_join(absent, ","))
     )

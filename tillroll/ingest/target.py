@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.schema import Table
+from tillroll.schema import SHOP_TABLES, Table
 from tillroll.sources.shop import Shop
-from tillroll.sources.store import PartitionedTable
+from tillroll.sources.store import PartitionedTable, Partitions
 
 QUARANTINE = Table(
     "quarantine",
@@ -58,33 +61,38 @@ class LoadTarget:
         self.spark = spark
         self.folder = folder
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows with their ``delivery``; none if it has never been written."""
-        return self._stored(table).read()
+    def read(self, table: Table, deliveries: Sequence[str] | None = None) -> DataFrame:
+        """The rows of some or all deliveries, with the column ``delivery``; none if nothing has been written."""
+        return self._stored(table).read(None if deliveries is None else _partitions(table, deliveries))
+
+    def replace(
+        self, table: Table, deliveries: Sequence[str], rows: DataFrame, sent_for: Iterable[Table] = SHOP_TABLES
+    ) -> None:
+        """Put ``rows`` in the place of what the deliveries held.
 
-    def replace(self, table: Table, deliveries: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of what the deliveries held. The quarantine is also kept per ``table_name``."""
-        self._stored(table).replace(deliveries, rows.select(*table.columns, "delivery"))
+        The quarantine keeps the lines of any table that is not among ``sent_for``.
+        """
+        self._stored(table).replace(_partitions(table, deliveries, sent_for), rows.select(*table.columns, "delivery"))
 
-    def empty(self, table: Table, deliveries: DataFrame) -> None:
-        self._stored(table).empty(deliveries)
+    def empty(self, table: Table, deliveries: Sequence[str]) -> None:
+        self._stored(table).empty(_partitions(table, deliveries))
 
     def shop(self, delivery: str) -> Shop:
         """One delivery's tables, for use with any query. Amounts are taken to the nearest cent."""
+        return Shop(self.spark, lambda table: self.read(table, [delivery]).drop("delivery"), repeats=False)
 
-        def load(table: Table) -> DataFrame:
-            return self.read(table).where(F.col("delivery") == delivery).drop("delivery")
-
-        return Shop(self.spark, load, repeats=False)
-
-    def shops(self, deliveries: DataFrame) -> Shop:
+    def shops(self, deliveries: Sequence[str]) -> Shop:
         """The tables of several deliveries at once, for the headline analytics and the audit."""
-
-        def load(table: Table) -> DataFrame:
-            return self.read(table).join(deliveries, "delivery", "left_semi")
-
-        return Shop(self.spark, load, repeats=False, whole_cents=False, roster=deliveries)
+        roster = self.spark.createDataFrame(pa.table({"delivery": pa.array(deliveries, pa.string())}))
+        load = partial(self.read, deliveries=deliveries)
+        return Shop(self.spark, load, repeats=False, whole_cents=False, roster=roster)
 
     def _stored(self, table: Table) -> PartitionedTable:
         keys = ["delivery", "table_name"] if table is QUARANTINE else ["delivery"]
         return PartitionedTable(self.spark, self.folder, table.name, keys, f"{table.ddl}, delivery string")
+
+
+def _partitions(table: Table, deliveries: Sequence[str], sent_for: Iterable[Table] = SHOP_TABLES) -> Partitions:
+    if table is QUARANTINE:
+        return [(delivery, other.name) for other in sent_for for delivery in deliveries]
+    return [(delivery,) for delivery in deliveries]

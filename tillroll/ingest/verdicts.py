@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,36 +23,34 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import named
 from tillroll.functions.csv_records import split_record, typed_value
 from tillroll.functions.money import with_hundredths
-from tillroll.operators.combine import join_summary
+from tillroll.operators.combine import join_summary, stack
 from tillroll.quality.rules import row_fault
 from tillroll.schema import SHOP_TABLES, Table, generations, parents_of
-from tillroll.session import side_by_side
+from tillroll.session import for_each
 from tillroll.sources.deliveries import Deliveries
 from tillroll.sources.scratch import materialize
 
-ORIGIN = ("line_id", "delivery", "file_id", "file_name", "line")
-
 
 @dataclass(frozen=True)
 class JudgedLines:
-    """One table's lines.
+    """One table's lines: ``parsed`` has their typed values, and ``rejections`` the verdicts other than 'ok'.
 
-    ``parsed`` has their origin, their typed values and any ``fault`` of their own. ``conflicts`` lists the
-    orphans and duplicates among the rest. As long as those are few, no parsed line is ever shuffled.
+    As long as the rejections are few enough to broadcast, no line's text or values are ever shuffled.
     """
 
+    sent: Deliveries
     parsed: DataFrame
-    conflicts: DataFrame
+    rejections: DataFrame
 
     def with_verdict(self) -> DataFrame:
-        verdict = F.expr("coalesce(fault, conflict, 'ok')")
-        return self.parsed.join(self.conflicts, "line_id", "left").withColumn("verdict", verdict)
+        return self.parsed.join(self.rejections, "line_id", "left").fillna({"verdict": "ok"})
 
     def accepted(self) -> DataFrame:
-        return self.parsed.where("fault IS NULL").join(self.conflicts, "line_id", "left_anti")
+        return self.parsed.join(self.rejections, "line_id", "left_anti")
 
     def rejected(self) -> DataFrame:
-        return self.with_verdict().where("verdict <> 'ok'")
+        """The rejected lines as they were sent, with their file and their verdict."""
+        return self.sent.lines.join(self.rejections, "line_id").join(self.sent.files, "file_id")
 
 
 def judge(deliveries: Deliveries, tables: Sequence[Table] = SHOP_TABLES) -> dict[Table, JudgedLines]:
@@ -61,28 +58,41 @@ def judge(deliveries: Deliveries, tables: Sequence[Table] = SHOP_TABLES) -> dict
     spark = deliveries.files.sparkSession
     needed = [table for generation in generations(tables) for table in generation]
 
-    def parse(table: Table) -> DataFrame:
-        kept = [*ORIGIN, *table.columns] if table in tables else _keys(table)
-        lines = with_hundredths(_typed_lines(deliveries.of_table(table), table), whole=False)
-        return materialize(lines.selectExpr(*kept, f"IF(malformed, 'malformed', {row_fault(table)}) AS fault"))
+    def parse(table: Table) -> tuple[Deliveries, DataFrame]:
+        sent = deliveries.of_table(table)
+        kept = ["line_id", "delivery", *table.columns] if table in tables else _keys(table)
+        lines = with_hundredths(_typed_lines(sent, table), whole=False)
+        return sent, materialize(lines.selectExpr(*kept, f"IF(malformed, 'malformed', {row_fault(table)}) AS fault"))
 
-    parsed = dict(zip(needed, side_by_side(spark, [partial(parse, table) for table in needed])))
+    parses = for_each(spark, needed, parse)
     judged: dict[Table, JudgedLines] = {}
 
     def compare(table: Table) -> JudgedLines:
-        return JudgedLines(parsed[table], materialize(_conflicts(table, parsed[table], judged)))
+        sent, parsed = parses[table]
+        return JudgedLines(sent, parsed, materialize(_rejections(table, parsed, judged)))
 
     for generation in generations(tables):
-        judged.update(zip(generation, side_by_side(spark, [partial(compare, table) for table in generation])))
+        judged |= for_each(spark, generation, compare)
     return {table: judged[table] for table in tables}
 
 
+def verdict_counts(judged: Mapping[Table, JudgedLines]) -> DataFrame:
+    """The number of lines, and the first of them, per delivery, table and verdict."""
+    verdicts = stack(
+        lines.with_verdict().selectExpr("delivery", f"'{table.name}' AS table_name", "verdict", "line_id")
+        for table, lines in judged.items()
+    )
+    return verdicts.groupBy("delivery", "table_name", "verdict").agg(
+        *named(line_count="count(*)", first_line_id="min(line_id)")
+    )
+
+
 def _keys(table: Table) -> list[str]:
     return ["line_id", "delivery", *table.unique, *(parent.id for parent in parents_of(table))]
 
 
-def _conflicts(table: Table, parsed: DataFrame, parents: Mapping[Table, JudgedLines]) -> DataFrame:
-    """The ``line_id`` and ``conflict`` of every line that is sound in itself but an orphan or a duplicate."""
+def _rejections(table: Table, parsed: DataFrame, parents: Mapping[Table, JudgedLines]) -> DataFrame:
+    """The ``line_id`` and ``verdict`` of every line that has a fault of its own or is an orphan or a duplicate."""
     # Sound lines have all their keys. Saying so gives both uses of them the same scan, so they share its shuffles.
     complete = " AND ".join(f"{key} IS NOT NULL" for key in _keys(table))
     sound = parsed.where(f"fault IS NULL AND {complete}").selectExpr(*_keys(table), "false AS orphan")
@@ -97,7 +107,8 @@ def _conflicts(table: Table, parsed: DataFrame, parents: Mapping[Table, JudgedLi
         contested = sound.groupBy("delivery", column).agg(first).where(f"first_with_{column} IS NOT NULL")
         lines = join_summary(lines, contested, ["delivery", column], "left")
     repeated = " OR ".join(f"line_id > first_with_{column}" for column in table.unique)
-    return lines.where(f"orphan OR {repeated}").selectExpr("line_id", "IF(orphan, 'orphan', 'duplicate') AS conflict")
+    conflicts = lines.where(f"orphan OR {repeated}").selectExpr("line_id", "IF(orphan, 'orphan', 'duplicate')")
+    return parsed.where("fault IS NOT NULL").selectExpr("line_id", "fault AS verdict").union(conflicts)
 
 
 def _typed_lines(deliveries: Deliveries, table: Table) -> DataFrame:
@@ -114,5 +125,5 @@ def _typed_lines(deliveries: Deliveries, table: Table) -> DataFrame:
         deliveries.lines.join(layouts, "file_id")
         .withColumn("fields", F.expr(split_record("line")))
         .withColumn("fields", F.expr("IF(array_size(fields) = width, fields, NULL)"))
-        .select(*ORIGIN, *named(malformed="fields IS NULL", **values))
+        .select("line_id", "delivery", *named(malformed="fields IS NULL", **values))
     )

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillroll.analytics import assortment, customers, estimates, headline, products, revenue, reviews, summaries, trends
-from tillroll.ingest import loads, structure
+from tillroll.ingest import loads, reload, structure
 from tillroll.learning import customer_models, demand, recommendations, review_text
 from tillroll.marketing import accounts, bundles, campaigns, lifecycle, pricing
 from tillroll.plans import end_to_end, exports, housekeeping, order_changes, publishing, reports
@@ -19,7 +19,7 @@ Job = Callable[..., DataFrame]
 TOPICS: dict[str, list[Job]] = {
     "Loading CSV deliveries": [
         structure.csv_file_structure,
-        loads.csv_full_reload,
+        reload.csv_full_reload,
         loads.csv_load_with_quarantine,
         loads.csv_load_products,
         loads.csv_load_customers,
@@ -156,7 +156,7 @@ JOBS: dict[str, Job] = {job.__name__: job for jobs in TOPICS.values() for job in
 # The jobs that act as gates, each with the condition that marks a failure among its returned rows.
 GATES: dict[Job, str] = {
     structure.csv_file_structure: "blocks_load",
-    loads.csv_full_reload: "outcome = 'failed'",
+    reload.csv_full_reload: "outcome = 'failed'",
     exports.dataset_acceptance_checks: "NOT passed",
 }
 

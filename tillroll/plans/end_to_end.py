@@ -12,7 +12,7 @@ from tillroll.ingest.verdicts import judge
 from tillroll.plans.reports import INSIGHTS_REPORT, insights_sections, write_short_report
 from tillroll.session import side_by_side
 from tillroll.sources.deliveries import DeliverySource, open_deliveries
-from tillroll.sources.scratch import materialize, output_folder
+from tillroll.sources.scratch import output_folder
 
 
 def csv_to_insights(spark: SparkSession, source: DeliverySource, output: str | None = None) -> DataFrame:
@@ -23,15 +23,14 @@ def csv_to_insights(spark: SparkSession, source: DeliverySource, output: str | N
     """
     deliveries = open_deliveries(spark, source)
     target = LoadTarget(spark, output_folder(spark, output))
-    judged, names = side_by_side(spark, [partial(judge, deliveries), partial(materialize, deliveries.names())])
-    store_lines(target, deliveries, judged)
-    shops = target.shops(names)
+    store_lines(target, deliveries, judge(deliveries))
+    shops = target.shops(deliveries.names)
 
     def report() -> DataFrame:
         sections = insights_sections(shops)
         write_short_report(shops, list(sections.values()), target.folder, INSIGHTS_REPORT)
         return sections["product_performance_by_category"].result
 
-    _, categories = side_by_side(spark, [partial(store_audit, target, deliveries, shops), report])
+    _, categories = side_by_side(spark, [partial(store_audit, target, deliveries.names, shops), report])
     rank = "bigint(row_number() OVER (PARTITION BY delivery ORDER BY total_revenue DESC, category)) AS revenue_rank"
     return categories.selectExpr("delivery", "category", rank, "* EXCEPT (delivery, category)")

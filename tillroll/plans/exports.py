@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
 from tillroll.operators.combine import stack
 from tillroll.quality import audit, expectations
 from tillroll.schema import SHOP_TABLES
-from tillroll.session import side_by_side
+from tillroll.session import for_each
 from tillroll.sources.csv_tables import read_csv_table, write_csv_table
 from tillroll.sources.scratch import materialize, output_folder
 from tillroll.sources.shop import Shop, ShopSource, open_shop
@@ -37,27 +38,18 @@ def csv_export(spark: SparkSession, source: ShopSource, output: str | None = Non
 
 def export_tables(shop: Shop, folder: str) -> list[str]:
     """Write the five tables as CSV below ``folder``, and return the folders of their files."""
-    writes = [partial(write_csv_table, shop.whole_rows(table), folder, table) for table in SHOP_TABLES]
-    return side_by_side(shop.spark, writes)
+    written = for_each(shop.spark, SHOP_TABLES, lambda table: write_csv_table(shop.whole_rows(table), folder, table))
+    return list(written.values())
 
 
 def _column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    columns = ", ".join(
-        f"({table_no}, {column_no}, '{table.name}', '{name}', {kind == 'string'})"
-        for table_no, table in enumerate(SHOP_TABLES)
-        for column_no, (name, kind) in enumerate(table.types.items())
-    )
-    cells = stack(
-        read_csv_table(spark, folder, table).selectExpr(
-            f"{table_no} AS table_no",
-            f"posexplode(array({', '.join(f'string({name})' for name in table.columns)})) AS (column_no, value)",
-        )
-        for table_no, table in enumerate(SHOP_TABLES)
-    )
+    """Profile all columns in one scan and one shuffle, by counting how often each value stands in each."""
+    column = ["table_no", "column_no"]
     figures = (
-        cells.groupBy(cells.columns)
+        stack(_cells(read_csv_table(spark, folder, table), number) for number, table in enumerate(SHOP_TABLES))
+        .groupBy(*column, "value")
         .agg(*named(times="count(*)"))
-        .groupBy("table_no", "column_no")
+        .groupBy(column)
         .agg(
             *named(
                 row_count="sum(times)",
@@ -68,18 +60,28 @@ def _column_profile(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     return (
-        spark.sql(f"SELECT * FROM VALUES {columns} AS known(table_no, column_no, table_name, column_name, is_text)")
-        .join(figures, ["table_no", "column_no"], "left")
+        _column_list(spark)
+        .join(figures, column, "left")
         .fillna(0)
-        .selectExpr(
-            "table_name",
-            "column_name",
-            "row_count",
-            "empty_count",
-            "distinct_count",
-            "IF(is_text, characters, NULL) AS text_length",
-        )
+        .withColumn("text_length", F.expr("IF(is_text, characters, NULL)"))
+        .select("table_name", "column_name", "row_count", "empty_count", "distinct_count", "text_length")
+    )
+
+
+def _cells(rows: DataFrame, table_no: int) -> DataFrame:
+    # Adding zero makes a negative zero the same text as the zero it equals.
+    texts = [f"string({name} + 0)" if kind == "double" else f"string({name})" for name, kind in rows.dtypes]
+    return rows.selectExpr(f"{table_no} AS table_no", f"posexplode(array({', '.join(texts)})) AS (column_no, value)")
+
+
+def _column_list(spark: SparkSession) -> DataFrame:
+    """Every column of the five tables, so that those of an empty table are reported too."""
+    columns = ", ".join(
+        f"({table_no}, {column_no}, '{table.name}', '{name}', {kind == 'string'})"
+        for table_no, table in enumerate(SHOP_TABLES)
+        for column_no, (name, kind) in enumerate(table.types.items())
     )
+    return spark.sql(f"SELECT * FROM VALUES {columns} AS known(table_no, column_no, table_name, column_name, is_text)")
 
 
 def dataset_acceptance_checks(
@@ -95,29 +97,13 @@ def dataset_acceptance_checks(
     """
     shop = open_shop(spark, source)
     folder = output_folder(spark, output)
-
-    def counts() -> DataFrame:
-        return _count_checks(shop, {**EXPECTED_ROWS, **expected_rows})
-
-    def concentration() -> DataFrame:
-        top_fifth = expectations.revenue_concentration(spark, shop)
-        return top_fifth.selectExpr("'top_customer_share'", "revenue_share", "passed")
-
-    def premium() -> DataFrame:
-        electronics = expectations.order_value_by_category_presence(spark, shop).where("category = 'Electronics'")
-        return electronics.selectExpr(
-            "'electronics_premium'", "max(avg_with - avg_without)", "every(at_least_as_high) IS NOT FALSE"
-        )
-
-    def discounts() -> DataFrame:
-        levels = expectations.discount_distribution(spark, shop)
-        return levels.selectExpr("'discount_deviation'", "max(abs(deviation))", "every(passed)")
-
-    def run(check: Callable[[], DataFrame]) -> DataFrame:
-        return materialize(check().toDF("check_name", "observed", "passed"))
-
-    results = side_by_side(spark, [partial(run, check) for check in (counts, concentration, premium, discounts)])
-    checks = StoredTable(spark, folder, "acceptance_checks").replace(stack(results))
+    counts = partial(_count_checks, expected_rows={**EXPECTED_ROWS, **expected_rows})
+    results = for_each(
+        spark,
+        [counts, _concentration_check, _electronics_check, _discount_check],
+        lambda check: materialize(check(shop).toDF("check_name", "observed", "passed")),
+    )
+    checks = StoredTable(spark, folder, "acceptance_checks").replace(stack(results.values()))
     failed = sorted(row.check_name for row in checks.where("NOT passed").collect())
     if failed:
         log.warning("the data set is not released; failed checks: %s", ", ".join(failed))
@@ -144,3 +130,20 @@ def _count_checks(shop: Shop, expected_rows: Mapping[str, int]) -> DataFrame:
         .selectExpr(f"inline(array({checks})) AS (name, counted, expected)")
         .selectExpr("name", "double(counted)", "counted = expected")
     )
+
+
+def _concentration_check(shop: Shop) -> DataFrame:
+    top_fifth = expectations.revenue_concentration(shop.spark, shop)
+    return top_fifth.selectExpr("'top_customer_share'", "revenue_share", "passed")
+
+
+def _electronics_check(shop: Shop) -> DataFrame:
+    """Orders with Electronics are worth at least as much as others. Without the category, that holds too."""
+    electronics = expectations.order_value_by_category_presence(shop.spark, shop).where("category = 'Electronics'")
+    passed = "every(at_least_as_high) IS NOT FALSE"
+    return electronics.selectExpr("'electronics_premium'", "max(avg_with - avg_without)", passed)
+
+
+def _discount_check(shop: Shop) -> DataFrame:
+    levels = expectations.discount_distribution(shop.spark, shop)
+    return levels.selectExpr("'discount_deviation'", "max(abs(deviation))", "every(passed)")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from tillroll.functions.columns import named
 from tillroll.functions.money import amount
 from tillroll.operators.combine import stack
 from tillroll.schema import CUSTOMERS, LINES, ORDERS, PRODUCTS, REVIEWS, SHOP_TABLES, Table
-from tillroll.session import side_by_side
+from tillroll.session import for_each
 from tillroll.sources.scratch import materialize, output_folder
 from tillroll.sources.shop import Shop, ShopSource, open_shop
 from tillroll.sources.store import StoredTable
@@ -80,11 +79,11 @@ def cascading_purge(
         in_use = kept[BLOCKED_BY[parent]].select(parent.id).distinct()
         return materialize(_without(_old_ids(shop, parent, cutoff), in_use))
 
-    customers, products = side_by_side(spark, [partial(unblocked, CUSTOMERS), partial(unblocked, PRODUCTS)])
+    deleted = for_each(spark, BLOCKED_BY, unblocked)
     remaining = {
-        CUSTOMERS: _without(shop.stored(CUSTOMERS), customers),
-        PRODUCTS: _without(shop.stored(PRODUCTS), products),
-        REVIEWS: _without(_without(shop.stored(REVIEWS), customers), products),
+        CUSTOMERS: _without(shop.stored(CUSTOMERS), deleted[CUSTOMERS]),
+        PRODUCTS: _without(shop.stored(PRODUCTS), deleted[PRODUCTS]),
+        REVIEWS: _without(_without(shop.stored(REVIEWS), deleted[CUSTOMERS]), deleted[PRODUCTS]),
     }
     kept |= _store_tables(shop, folder, remaining)
     return _purge_counts(shop, kept, cutoff)
@@ -97,7 +96,7 @@ def _store_tables(shop: Shop, folder: str, rows: Mapping[Table, DataFrame]) -> d
         content = shop.without_repeats(table, rows[table].select(table.columns))
         return StoredTable(shop.spark, folder, table.name).replace(content)
 
-    return dict(zip(rows, side_by_side(shop.spark, [partial(store, table) for table in rows])))
+    return for_each(shop.spark, rows, store)
 
 
 def _is_old(table: Table, cutoff: date) -> Column:

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analytics import summaries
 from tillroll.operators.combine import stack
-from tillroll.session import side_by_side
+from tillroll.session import for_each
 from tillroll.sources.scratch import output_folder
 from tillroll.sources.shop import ShopSource, open_shop
 from tillroll.sources.store import StoredTable, current_folder
@@ -49,7 +47,7 @@ def summary_views_publish(
             f"zeroifnull(sum(bigint(rint(100 * {revenue})))) / 100 AS revenue_total",
         )
 
-    return stack(side_by_side(spark, [partial(publish, name) for name in SUMMARIES]))
+    return stack(for_each(spark, SUMMARIES, publish).values())
 
 
 def _quoted(identifier: str) -> str:

@@ -11,7 +11,7 @@ from tillroll.functions.columns import named
 from tillroll.functions.money import exactly
 from tillroll.operators.combine import conflicting_keys, join_summary, stack
 from tillroll.operators.ranking import top_rows
-from tillroll.quality.rules import LINE_EXCESS, LINE_EXCESS_PER_CENT, MARGIN_IN_RANGE, ROW_RULES
+from tillroll.quality.rules import LINE_EXCESS, LINE_EXCESS_PER_CENT, MARGIN_IN_RANGE, ROW_RULES, line_excess_is
 from tillroll.schema import CUSTOMERS, FOREIGN_KEYS, LINES, ORDERS, PRODUCTS, SHOP_TABLES, Table
 from tillroll.sources.shop import Shop, ShopSource, open_shop, open_shops
 
@@ -155,7 +155,7 @@ def dq_business_rule_violations(
                 "line_total_calculation",
                 shop.stored(LINES),
                 LINES.id,
-                broken=f"abs({LINE_EXCESS}) > {per_unit} * {exactly(allowance)}",
+                broken="NOT " + line_excess_is("<=", f"{per_unit} * {exactly(allowance)}"),
                 observed=f"{LINE_EXCESS} / {per_unit}",
             ),
         ]

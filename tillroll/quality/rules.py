@@ -28,9 +28,13 @@ LINE_EXCESS = f"""coalesce(
     {ROUGH_LINE_EXCESS})"""
 LINE_EXCESS_PER_CENT = 100
 
-# Nearly every line is so far inside its cent that doubles can tell, which spares the loader slow decimals.
-LINE_TOTAL_IN_RANGE = f"""(abs(quantity * unit_price) < 1e9 AND abs({ROUGH_LINE_EXCESS}) < {LINE_EXCESS_PER_CENT - 1})
-    OR abs({LINE_EXCESS}) < {LINE_EXCESS_PER_CENT}"""
+
+def line_excess_is(comparison: str, limit: int | str) -> str:
+    """SQL for whether the size of a line's excess is below ('<') or at most ('<=') the limit."""
+    # Nearly every line is so far inside the limit that doubles can tell, which spares it the exact arithmetic.
+    clearly_inside = f"abs(quantity * unit_price) < 1e9 AND abs({ROUGH_LINE_EXCESS}) < {limit} - 1"
+    return f"({clearly_inside} OR abs({LINE_EXCESS}) {comparison} {limit})"
+
 
 ROW_RULES: dict[Table, dict[str, str]] = {
     PRODUCTS: {
@@ -54,7 +58,7 @@ ROW_RULES: dict[Table, dict[str, str]] = {
         "unit_price_positive": "unit_price > 0",
         "discount_range": "discount BETWEEN 0 AND 1",
         "line_total_non_negative": "line_total >= 0",
-        "line_total_formula": LINE_TOTAL_IN_RANGE,
+        "line_total_formula": line_excess_is("<", LINE_EXCESS_PER_CENT),
     },
     REVIEWS: {
         "rating_range": "rating BETWEEN 1 AND 5",

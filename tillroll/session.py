@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_ACTIONS_AT_ONCE = 8
@@ -48,3 +50,8 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor(max_workers=MAX_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def for_each(spark: SparkSession, items: Collection[Item], action: Callable[[Item], Result]) -> dict[Item, Result]:
+    """Run one Spark action for each of a few items, such as tables, ``side_by_side``."""
+    return dict(zip(items, side_by_side(spark, [partial(action, item) for item in items])))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.schema import CSV_FILES, CSV_LINES, SHOP_TABLES, Table
+from tillroll.schema import CSV_FILES, CSV_LINES, Table
 from tillroll.session import SKEW_SETTINGS, set_if_unset
 from tillroll.sources.shop import read_export
 
@@ -26,12 +26,10 @@ class Deliveries:
     files: DataFrame
     lines: DataFrame
 
-    def names(self) -> DataFrame:
-        return self.files.select("delivery").distinct()
-
-    def expected_tables(self, tables: Sequence[Table] = SHOP_TABLES) -> DataFrame:
-        """One row per delivery and table, whether it was sent or not."""
-        return self.names().withColumn("table_name", F.explode(F.lit([table.name for table in tables])))
+    @cached_property
+    def names(self) -> list[str]:
+        """The names of the sending shops. Each becomes a folder of the tables that it is loaded into."""
+        return sorted(row.delivery for row in self.files.select("delivery").distinct().collect())
 
     def of_table(self, table: Table) -> Deliveries:
         """What was sent for one table."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
+from urllib.parse import quote_plus
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ log = logging.getLogger(__name__)
 DIGITS = 8
 VERSION_GLOB = "v" + "[0-9]" * DIGITS + "*"
 
+Partitions = Iterable[Sequence[str]]
+"""For each partition, the values of the table's keys."""
+
 
 def write_version(
     spark: SparkSession, writer: DataFrameWriter, location: str, addition: str = "", subfolders: Iterable[str] = ()
@@ -73,6 +77,12 @@ def partition_name(keys: Sequence[str]) -> Column:
     return F.when(encoded == "", "~").otherwise(encoded).alias("part")
 
 
+def partition_folder(values: Sequence[str]) -> str:
+    """The folder into which ``partition_name`` sends the rows with these values."""
+    encoded = ",".join(quote_plus(value, safe="*").replace("~", "%7E") for value in values)
+    return "part=" + (encoded.translate(str.maketrans("%*", "~!")) or "~")
+
+
 def _newest_partitions(spark: SparkSession, location: str) -> list[str]:
     """Each partition's folder in the newest finished version that has it, relative to ``location``."""
     finished = set(current_folders(spark, location))
@@ -179,23 +189,21 @@ class PartitionedTable:
     def exists(self) -> bool:
         return bool(current_folders(self.spark, self.location))
 
-    def replace(self, partitions: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the ``partitions``, in one step.
+    def replace(self, partitions: Partitions, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the ``partitions``, in one step. Those that get no rows become empty."""
+        writer = rows.select("*", partition_name(self.keys)).write.format("parquet").partitionBy("part")
+        write_version(self.spark, writer, self.location, "parts", map(partition_folder, partitions))
 
-        ``partitions`` has one row of keys per folder. A folder that gets no rows becomes empty.
-        """
-        part = partition_name(self.keys)
-        subfolders = [f"part={row.part}" for row in partitions.select(part).collect()]
-        writer = rows.select("*", part).write.format("parquet").partitionBy("part")
-        write_version(self.spark, writer, self.location, "parts", subfolders)
-
-    def empty(self, partitions: DataFrame) -> None:
+    def empty(self, partitions: Partitions) -> None:
         if self.exists():
             self.replace(partitions, _read_parquet(self.spark, [], self.schema))
 
-    def read(self) -> DataFrame:
-        folders = [files.child(self.location, path) for path in _newest_partitions(self.spark, self.location)]
-        return _read_parquet(self.spark, folders, self.schema)
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        paths = _newest_partitions(self.spark, self.location)
+        if partitions is not None:
+            wanted = set(map(partition_folder, partitions))
+            paths = [path for path in paths if path.split("/")[1] in wanted]
+        return _read_parquet(self.spark, [files.child(self.location, path) for path in paths], self.schema)
 
 
 def _read_parquet(spark: SparkSession, folders: Sequence[str], schema: StructType | str | None) -> DataFrame:
