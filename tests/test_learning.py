@@ -166,6 +166,14 @@ def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark, build_sh
     assert_valid_recommendations(rows, owned, 3)
 
 
+def assert_same_estimates(one: list, other: list) -> None:
+    """The same rows, whose last value is an estimate that is not just a constant."""
+    one, other = sorted(one), sorted(other)
+    assert len({row[-1] for row in one}) > 1
+    assert [row[:-1] for row in one] == [row[:-1] for row in other]
+    assert [row[-1] for row in one] == pytest.approx([row[-1] for row in other], rel=1e-9)
+
+
 def history(future_seed: int) -> dict:
     """Two years that are always the same, and a last month that differs from seed to seed."""
     tables = {"products": map(product, range(30)), "customers": map(customer, range(80))}
@@ -193,10 +201,27 @@ def history(future_seed: int) -> dict:
 )
 def test_held_out_rows_do_not_inform_a_model(spark, build_shop, job, outcome):
     runs = side_by_side(spark, [partial(job, spark, build_shop(**history(seed))) for seed in (1, 2)])
-    one, other = (sorted(run.drop(outcome).collect()) for run in runs)
-    assert len({row[-1] for row in one}) > 1
-    assert [row[:-1] for row in one] == [row[:-1] for row in other]
-    assert [row[-1] for row in one] == pytest.approx([row[-1] for row in other], rel=1e-9)
+    assert_same_estimates(*(run.drop(outcome).collect() for run in runs))
+
+
+@pytest.mark.parametrize(
+    ("job", "later_day"),
+    [
+        (customer_models.churn_prediction, date(2025, 6, 29)),
+        (customer_models.customer_value_prediction, date(2025, 6, 29)),
+        (demand.demand_forecast, date(2025, 3, 1)),
+    ],
+)
+def test_looking_ahead_predicts_what_a_later_run_is_judged_on(spark, build_shop, job, later_day):
+    def shop_with(*last_days: date) -> str:
+        tables = history(1)
+        orders = [*tables["orders"][:700], *(order(700 + n, 0, order_date=day) for n, day in enumerate(last_days))]
+        return build_shop(**tables | {"orders": orders})
+
+    ahead = job(spark, shop_with(date(2024, 12, 31)), look_ahead=True)
+    judged = job(spark, shop_with(date(2024, 12, 31), later_day))
+    assert len(ahead.columns) == len(judged.columns) - 1
+    assert_same_estimates(ahead.collect(), judged.select(ahead.columns).collect())
 
 
 def test_case_does_not_change_a_reviews_probability(spark, build_shop):

@@ -72,7 +72,8 @@ def store_lines(target: LoadTarget, deliveries: Deliveries, judged: Mapping[Tabl
         target.replace(table, names, judged[table].accepted())
 
     def store_rejected() -> None:
-        rejected = stack(lines.rejected() for lines in judged.values())
+        # Every split has a few rejected lines, which would otherwise make a tiny file each.
+        rejected = stack(lines.rejected() for lines in judged.values()).hint("rebalance", "delivery", "table_name")
         target.replace(QUARANTINE, names, rejected, sent_for=judged)
 
     side_by_side(target.spark, [store_rejected, *(partial(store_accepted, table) for table in judged)])

@@ -69,7 +69,7 @@ def judge(deliveries: Deliveries, tables: Sequence[Table] = SHOP_TABLES) -> dict
 
     def compare(table: Table) -> JudgedLines:
         sent, parsed = parses[table]
-        return JudgedLines(sent, parsed, materialize(_rejections(table, parsed, judged)))
+        return JudgedLines(sent, parsed, materialize(_rejections(table, parsed, judged).hint("rebalance")))
 
     for generation in generations(tables):
         judged |= for_each(spark, generation, compare)

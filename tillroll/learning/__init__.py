@@ -1,5 +1,6 @@
 """Models learned from the shop's history.
 
 The predictive jobs hold out the newest stretch of time, learn only from what came before it, and return
-their estimates next to what really happened, so every run also shows how good the model is.
+their estimates next to what really happened, so every run also shows how good the model is. To predict the
+real future, give them ``look_ahead``, or hold out no days.
 """

@@ -48,27 +48,34 @@ def customer_clusters(spark: SparkSession, source: ShopSource, clusters: int = 5
     return model.transform(points).drop("features")
 
 
-def churn_prediction(spark: SparkSession, source: ShopSource, horizon_days: int = 180) -> DataFrame:
-    """Each buyer's probability of purchasing nothing in the last ``horizon_days``, and whether they did not.
+def churn_prediction(
+    spark: SparkSession, source: ShopSource, horizon_days: int = 180, look_ahead: bool = False
+) -> DataFrame:
+    """Each buyer's probability of purchasing nothing for ``horizon_days``, to tell whom to win back.
 
-    A logistic regression learns it from how earlier habits played out, all before those days began.
+    A logistic regression learns it from how earlier habits played out. The predicted days are the last in
+    the data, and ``churned`` says what happened; with ``look_ahead`` they are those to come, and it is left out.
     """
-    snapshots = _snapshots(open_shop(spark, source), horizon_days)
-    return _predict_from_habits(snapshots, "binomial", "int(next_orders = 0)").selectExpr(
+    snapshots = _snapshots(open_shop(spark, source), horizon_days, look_ahead)
+    buyers = _predict_from_habits(snapshots, "binomial", "int(next_orders = 0)").selectExpr(
         "customer_id", "next_orders = 0 AS churned", "prediction AS churn_probability"
     )
+    return buyers.drop("churned") if look_ahead else buyers
 
 
-def customer_value_prediction(spark: SparkSession, source: ShopSource, horizon_days: int = 180) -> DataFrame:
-    """Each buyer's predicted spend over the last ``horizon_days``, next to their earlier and actual spend.
+def customer_value_prediction(
+    spark: SparkSession, source: ShopSource, horizon_days: int = 180, look_ahead: bool = False
+) -> DataFrame:
+    """Each buyer's predicted spend over ``horizon_days``, as a forward-looking lifetime value.
 
     The prediction is an expected number of orders, from a Poisson regression on earlier habits, times the
-    buyer's usual order value. Nothing from the predicted days informs it.
+    buyer's usual order value. The predicted days are the last in the data, and ``actual_spend`` says what
+    happened; with ``look_ahead`` they are those to come, and it is left out.
     """
-    snapshots = _snapshots(open_shop(spark, source), horizon_days)
+    snapshots = _snapshots(open_shop(spark, source), horizon_days, look_ahead)
     shop_mean = snapshots.where("days_back = 0").selectExpr("sum(cents) / sum(orders)").scalar()
     order_value = (F.col("cents") + PRIOR_ORDERS * shop_mean) / (F.col("orders") + PRIOR_ORDERS)
-    return _predict_from_habits(snapshots, "poisson", "next_orders").select(
+    buyers = _predict_from_habits(snapshots, "poisson", "next_orders").select(
         "customer_id",
         *named(
             past_spend=amount("cents"),
@@ -76,6 +83,7 @@ def customer_value_prediction(spark: SparkSession, source: ShopSource, horizon_d
             predicted_spend=amount(F.col("prediction") * F.greatest(order_value, F.lit(0))),
         ),
     )
+    return buyers.drop("actual_spend") if look_ahead else buyers
 
 
 def _predict_from_habits(snapshots: DataFrame, family: str, label: str) -> DataFrame:
@@ -84,14 +92,14 @@ def _predict_from_habits(snapshots: DataFrame, family: str, label: str) -> DataF
     return with_prediction(family, labelled.where("days_back > 0"), labelled.where("days_back = 0"))
 
 
-def _snapshots(shop: Shop, horizon_days: int) -> DataFrame:
+def _snapshots(shop: Shop, horizon_days: int, look_ahead: bool) -> DataFrame:
     """Each buyer's history as it stood ``days_back`` before the cutoff, and what they bought next.
 
-    The cutoff lies one horizon before the newest purchase, so the snapshot at 0 is the one to predict. The
+    The cutoff is the last day before the predicted ones, so the snapshot at 0 is the one to predict. The
     others are for learning: the latest whose outcome was known at the cutoff, and one of the same season.
     """
     known_buyers = measures.buyers(shop, shop.stored(ORDERS).where("completed"))
-    cutoff = known_buyers.agg(F.date_sub(F.max("last_purchase_date"), horizon_days)).scalar()
+    cutoff = known_buyers.agg(F.date_sub(F.max("last_purchase_date"), 0 if look_ahead else horizon_days)).scalar()
     days_back = sorted({0, horizon_days, max(horizon_days, YEAR_DAYS)})
     return (
         measures.dated_purchases(shop)

@@ -19,13 +19,16 @@ SHARE_MEMORY = 0.85
 LEVEL_MEMORY = 0.5
 
 
-def demand_forecast(spark: SparkSession, source: ShopSource, months: int = 3) -> DataFrame:
-    """Forecast each product's units in the last ``months`` months from the months before, next to the actuals.
+def demand_forecast(spark: SparkSession, source: ShopSource, months: int = 3, look_ahead: bool = False) -> DataFrame:
+    """Forecast each product's monthly units for ``months`` months, seasonal peak included, for stock planning.
 
     Most products sell too rarely to show a season of their own. So the shop's whole demand is forecast from
-    its recent level and learned seasonal factors, and is divided by the products' recent shares.
+    its recent level and learned seasonal factors, and is divided by the products' recent shares. The forecast
+    months are the last in the data, and ``actual_units`` says what happened; with ``look_ahead`` they are
+    those to come, and it is left out.
     """
-    return _forecast(open_shop(spark, source), months, held_out=months)
+    forecast = _forecast(open_shop(spark, source), months, held_out=0 if look_ahead else months)
+    return forecast.drop("actual_units") if look_ahead else forecast
 
 
 def replenishment_plan(
@@ -33,14 +36,14 @@ def replenishment_plan(
 ) -> DataFrame:
     """The products whose stock will not last the coming ``months``, with the units to order and their cost.
 
-    The forecast is that of ``demand_forecast``, learned from all months. Safety stock is added so that the
-    stock suffices with the probability ``service_level`` if demand scatters like a Poisson count. Unknown
-    and negative stock counts as none.
+    The forecast takes the newest month for a whole one, so run this when a month has closed. Safety stock is
+    added so that the stock suffices with the probability ``service_level`` if demand scatters like a Poisson
+    count. Unknown and negative stock counts as none.
     """
     shop = open_shop(spark, source)
     needed = f"ceil(forecast_units + {NormalDist().inv_cdf(service_level)!r}D * sqrt(forecast_units))"
     return (
-        _forecast(shop, months, held_out=0)
+        demand_forecast(spark, shop, months, look_ahead=True)
         .groupBy("product_id")
         .agg(*named(forecast_units="sum(forecast_units)"))
         .join(shop.products("supplier", "stock_quantity", "cost_cents"), "product_id")

@@ -111,7 +111,8 @@ def _term_weights(reviews: DataFrame, label: str) -> tuple[float, DataFrame]:
     odds = (F.count_if(label) + PRIOR_REVIEWS * rate) / (F.count_if(~F.col(label)) + PRIOR_REVIEWS * (1 - rate))
     # Decimals add up to the same sum in any order, so equal texts get exactly equal scores.
     weight = (F.log(odds) - base_log_odds).cast("decimal(8, 6)")
-    occurrences = reviews.select(label, F.explode("terms").alias("term"))
+    # Before a plain explode Spark would test for empty arrays, and split every text again to do so.
+    occurrences = reviews.select(label, F.explode_outer("terms").alias("term")).where("term IS NOT NULL")
     return base_log_odds, materialize(occurrences.groupBy("term").agg(weight.alias("weight")))
 
 
