@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll import Shop, open_snapshot
 from tillroll.analytics import headline, measures, revenue
-from tillroll.operators.combine import join_summary
+from tillroll.operators.combine import MAX_BROADCAST_ROWS, broadcast_if_small, join_summary
 from tillroll.operators.ranking import top_rows
 from tillroll.plans.housekeeping import deduplicated_snapshot
 
@@ -91,6 +91,14 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark):
     assert "SortMergeJoin(skew=true)" in final_plan(joined.agg(F.max("order_item_id"), F.sum("count")))
 
 
+@pytest.mark.parametrize(("rows", "join"), [(10, "BroadcastHashJoin"), (MAX_BROADCAST_ROWS + 1, "SortMergeJoin")])
+def test_exploded_rows_are_never_the_side_that_is_broadcast(spark, configure, rows, join):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    exploded = spark.range(1).selectExpr("explode(sequence(id, 1000)) AS id")
+    plan = final_plan(exploded.join(broadcast_if_small(spark.range(rows)), "id"))
+    assert join in plan and "BuildLeft" not in plan
+
+
 def test_leaders_are_picked_before_their_group_is_shuffled(spark):
     plan = final_plan(top_rows(lopsided_lines(spark), ["order_item_id"], 3, "place", ["product_id"]))
     assert re.search(r"Exchange hashpartitioning\(product_id.*\n.*WindowGroupLimit.*Partial", plan)

@@ -140,7 +140,11 @@ def customer_cohorts(spark: SparkSession, source: ShopSource) -> DataFrame:
 
 
 def rating_impact_on_sales(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """Sold products grouped by their mean rating, to show whether better-rated ones sell more."""
+    """Sold products grouped by their mean rating, to show whether better-rated ones sell more.
+
+    A band includes its lower limit, so a mean of exactly 4 is in '4-5'. Unrated and unsold products are in no
+    band.
+    """
     shop = open_shops(spark, source)
     return by_rating(shop, measures.sold_products_with_ratings(shop)).orderBy(shop.key("rating_bucket"))
 

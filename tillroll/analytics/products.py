@@ -14,7 +14,10 @@ from tillroll.sources.shop import ShopSource, open_shop
 
 
 def best_sellers_by_category(spark: SparkSession, source: ShopSource, top: int = 10) -> DataFrame:
-    """Each category's best-selling products with their share of the whole category's revenue."""
+    """Each category's best-selling products with their share of the whole category's revenue.
+
+    They are the products to keep in stock before a promotion. Ties go to the smaller id.
+    """
     sold = materialize(
         measures.sold_products(open_shop(spark, source), "category", "name").selectExpr(
             "product_id", "category", "name", "zeroifnull(revenue_cents) AS cents", "zeroifnull(units) AS units_sold"
@@ -143,7 +146,10 @@ def discount_effectiveness(spark: SparkSession, source: ShopSource) -> DataFrame
 
 
 def low_rated_products(spark: SparkSession, source: ShopSource, below: float = 3.0) -> DataFrame:
-    """Products with a low mean rating, with the revenue, returns and stock at stake."""
+    """Products with a low mean rating, with the revenue, returns and stock at stake.
+
+    They are the candidates for a quality review. One rating is enough, and unsold products are listed too.
+    """
     shop = open_shop(spark, source)
     flagged = measures.product_ratings(shop).where(f"rating_sum < {exactly(below)} * rating_count")
     return (

@@ -68,7 +68,11 @@ def executive_summary(spark: SparkSession, source: ShopSource) -> DataFrame:
 
 
 def category_revenue_share(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """Each category's rank and percentage of revenue, with the running percentage down the ranking."""
+    """Each category's rank and percentage of revenue, with the running percentage down the ranking.
+
+    It shows how much the shop depends on its leading categories. Shares are null unless total revenue is
+    positive.
+    """
     return share_by_category(measures.sold_products(open_shop(spark, source), "category"))
 
 
@@ -134,7 +138,10 @@ def month_seasonality_weight(spark: SparkSession, source: ShopSource) -> DataFra
 
 
 def seasonal_index(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """Each calendar month's mean revenue relative to the mean of all months that had purchases."""
+    """Each calendar month's mean revenue relative to the mean of all months that had purchases.
+
+    An index above 1 marks a busy season, for planning stock and campaigns. Growth is not taken out.
+    """
     overall_mean = "sum(cents) OVER () / sum(period_count) OVER ()"
     return (
         measures.monthly_revenue(open_shop(spark, source))

@@ -15,14 +15,22 @@ from tillroll.sources.shop import Shop, ShopSource, open_shop
 
 
 def product_sales_summary(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """Orders, units, revenue and mean price and discount for every product, over orders of all statuses."""
+    """Orders, units, revenue and mean price and discount for every product, over orders of all statuses.
+
+    This is what was ordered, whether or not it was paid. The means are per line, not per unit, and a product
+    without lines keeps its row with null sums.
+    """
     shop = open_shop(spark, source)
     lines = shop.lines("order_id", "product_id", "quantity", "unit_cents", "discount_pct", "line_cents")
     return _summarise_products(shop, lines)
 
 
 def product_sales_summary_completed(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """Orders, units, revenue and mean price and discount for every product, over purchases only."""
+    """Orders, units, revenue and mean price and discount for every product, over purchases only.
+
+    This is what was really sold. It has the columns of ``product_sales_summary``, so that the two can be
+    compared.
+    """
     shop = open_shop(spark, source)
     return _summarise_products(shop, shop.lines_of(shop.completed_orders()))
 
@@ -49,7 +57,10 @@ def top_selling_products(spark: SparkSession, source: ShopSource, top: int = 10)
 
 
 def customer_order_summary(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """For every customer, the number and dates of all their orders, and the value of their purchases."""
+    """For every customer, the number and dates of all their orders, and the value of their purchases.
+
+    Customers who never ordered keep their row, so that the table can serve as the base of any customer list.
+    """
     shop = open_shop(spark, source)
     activity = (
         shop.orders("customer_id", "order_date", "completed", "total_cents")
@@ -115,7 +126,11 @@ def _summarise_months(shop: Shop, order_weight: str) -> DataFrame:
 
 
 def product_review_summary(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """Every product's number of reviews and mean rating."""
+    """Every product's number of reviews and mean rating.
+
+    A review without a rating counts as a review but not towards the mean. Unreviewed products keep their row,
+    which shows where reviews are lacking.
+    """
     shop = open_shop(spark, source)
     return (
         shop.products("name")

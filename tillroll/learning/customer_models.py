@@ -33,7 +33,11 @@ PRIOR_ORDERS = 3
 
 
 def customer_clusters(spark: SparkSession, source: ShopSource, clusters: int = 5, seed: int = 1) -> DataFrame:
-    """Group buyers by k-means on the standardised logarithms of their recency, frequency and revenue."""
+    """Group buyers by k-means on the standardised logarithms of their recency, frequency and revenue.
+
+    Unlike the fixed quartiles of ``customer_segments``, the groups follow the data, as audiences for campaigns.
+    Their numbers mean nothing.
+    """
     buyers = measures.recency_frequency_revenue(open_shop(spark, source))
     buyers = buyers.withColumn("revenue", amount("revenue_cents")).drop("revenue_cents")
     axes = ["log1p(recency_days)", "log1p(order_count)", "log1p(greatest(revenue, 0))"]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
-from tillroll.operators.combine import join_summary, stack
+from tillroll.operators.combine import broadcast_if_small, join_summary, stack
 from tillroll.operators.ranking import running_sums, top_rows
 from tillroll.schema import LINES
 from tillroll.sources.scratch import materialize
@@ -43,9 +43,10 @@ def product_recommendations(
         .groupBy("customer_id")
         .agg(*named(peer_group="max_by(product_line, (products, product_line))", depth=F.sum("products") + count))
     )
+    charts = materialize(_peer_charts(owned, customers))
     candidates = (
         _places(customers)
-        .join(materialize(_peer_charts(owned, customers)), ["peer_group", "place"])
+        .join(broadcast_if_small(charts), ["peer_group", "place"])
         .join(owned, ["customer_id", "product_id"], "left_anti")
     )
     best = top_rows(candidates, ["place"], count, "rec_rank", ["customer_id"])
@@ -77,9 +78,10 @@ def _peer_charts(owned: DataFrame, customers: DataFrame) -> DataFrame:
     groups = customers.groupBy("peer_group").agg(*named(peers="count(*)", depth="max(depth)"))
     share_of_buyers = F.count("*") / max(customers.count(), 1)
     popularity = owned.groupBy("product_id").agg(*named(score=SHOP_WEIGHT * share_of_buyers))
+    best_sellers = _places(groups).join(_chart(popularity).hint("merge"), "place")
     entries = [
         owned.join(customers, "customer_id").selectExpr("peer_group", "product_id", "1 AS bought"),
-        _places(groups).join(_chart(popularity), "place").selectExpr("peer_group", "product_id", "0 AS bought"),
+        best_sellers.selectExpr("peer_group", "product_id", "0 AS bought"),
     ]
     counts = stack(entries).groupBy("peer_group", "product_id").agg(*named(peer_buyers="sum(bought)"))
     scored = materialize(

@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.baskets import Baskets
+from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop, ShopSource, open_shop
 
 
 def product_bundles(spark: SparkSession, source: ShopSource, min_orders: int = 5) -> DataFrame:
-    """The pairs of products that share at least ``min_orders`` baskets, with confidence and lift."""
+    """The pairs of products that share at least ``min_orders`` baskets, with confidence and lift.
+
+    They are the candidates for bundle offers. Confidence is the share of one product's baskets that also hold
+    the other, and a lift above 1 means that the two meet more often than by chance.
+    """
     shop = open_shop(spark, source)
     baskets = _baskets(shop, min_orders)
     products = baskets.frequent_items().join(shop.products("category").toDF("item", "category"), "item")
     return (
-        baskets.frequent_pairs()
+        materialize(baskets.frequent_pairs())
         .toDF("product_a", "product_b", "pair_orders")
         .join(products.toDF("product_a", "orders_a", "category_a"), "product_a")
         .join(products.toDF("product_b", "orders_b", "category_b"), "product_b")

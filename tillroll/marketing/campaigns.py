@@ -25,7 +25,11 @@ CAMPAIGN_END_DAYS = 45
 def cross_sell_targets(
     spark: SparkSession, source: ShopSource, bought: str = "Electronics", never_bought: str = "Home & Garden"
 ) -> DataFrame:
-    """The customers who purchased one category but never another, with what they spent on the first."""
+    """The customers who purchased one category but never another, with what they spent on the first.
+
+    They are the audience for a campaign on the second category. Only a purchase of it excludes a customer; a
+    cancelled or returned order does not.
+    """
     shop = open_shop(spark, source)
     category = F.col("category")
     products = (

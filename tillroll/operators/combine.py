@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null there."""
@@ -26,6 +28,14 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
     return rows.join(summary.withColumnsRenamed(twins), F.expr(same_key), how).drop(*twins.values())
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows to be broadcast if it has few of them, and to be merge-joined if not.
+
+    This is for joins with exploded rows. Spark takes those to be as few as before, and might broadcast them.
+    """
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored.hint("merge")
+
+
 def conflicting_keys(frame: DataFrame, key: str) -> DataFrame:
     """The keys that stand on rows with different values. Exact copies are no conflict."""
     # Hashing skips nulls, so the null flags keep a value from passing for its neighbour's.

@@ -39,7 +39,11 @@ def deduplicated_snapshot(spark: SparkSession, source: ShopSource, output: str |
 
 
 def order_total_rollup(spark: SparkSession, source: ShopSource, output: str | None = None) -> DataFrame:
-    """Recompute every order's total from its lines, store the corrected ``orders``, and show what differed."""
+    """Recompute every order's total from its lines, store the corrected ``orders``, and show what differed.
+
+    It reconciles revenue by order with revenue by line. An order without lines gets 0, and a gap of one cent is
+    a mismatch.
+    """
     shop = open_shop(spark, source)
     sums = named(line_count="count(*)", cents="sum(line_cents)")
     totals = materialize(shop.lines_of(shop.orders()).groupBy("order_id").agg(*sums))

@@ -27,7 +27,10 @@ UNUSED_RECORDS = {
 
 
 def dq_null_required(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """The nulls in every required column, counting rows as stored, repeats included."""
+    """The nulls in every required column, counting rows as stored, repeats included.
+
+    It shows what a loader would refuse. Every column but phone is required, and empty text counts as a value.
+    """
     shop = open_shop(spark, source)
 
     def count_nulls(table: Table) -> DataFrame:
@@ -41,7 +44,10 @@ def dq_null_required(spark: SparkSession, source: ShopSource) -> DataFrame:
 
 
 def dq_duplicate_keys(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """Every id that is stored more than once; ``in_sample`` marks each table's five smallest, for quoting."""
+    """Every id that is stored more than once; ``in_sample`` marks each table's five smallest, for quoting.
+
+    The analytics count such rows once, but any other reader of the exports would count them twice.
+    """
     shop = open_shop(spark, source)
     ids = stack(
         shop.stored(table).selectExpr(f"{number} AS table_no", f"{table.id} AS row_id")
@@ -58,7 +64,11 @@ def dq_duplicate_keys(spark: SparkSession, source: ShopSource) -> DataFrame:
 
 
 def dq_unique_email(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """The email addresses that several customers hold, compared exactly."""
+    """The email addresses that several customers hold, compared exactly.
+
+    An email must identify one account. For matches regardless of case and spaces, see
+    ``linked_customer_accounts``.
+    """
     return (
         open_shop(spark, source)
         .customers("email", "registration_date")
@@ -94,7 +104,10 @@ def dq_check_constraints(spark: SparkSession, source: ShopSource) -> DataFrame:
 
 
 def dq_orphan_rows(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """Every order, line and review that names no customer, order or product, or one that does not exist."""
+    """Every order, line and review that names no customer, order or product, or one that does not exist.
+
+    Such rows drop out of every join unnoticed. A parent counts as present whatever faults it has itself.
+    """
     shop = open_shop(spark, source)
     orphans = []
     for key in FOREIGN_KEYS:
@@ -108,7 +121,10 @@ def dq_orphan_rows(spark: SparkSession, source: ShopSource) -> DataFrame:
 
 
 def dq_unused_records(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """Products that no line names, orders without lines, and customers without orders of any status."""
+    """Products that no line names, orders without lines, and customers without orders of any status.
+
+    They break no rule, but many of them suggest that part of an export is missing.
+    """
     shop = open_shop(spark, source)
     return stack(
         shop.rows(table, table.date_column)

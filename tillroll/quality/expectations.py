@@ -91,7 +91,11 @@ def order_value_by_category_presence(spark: SparkSession, source: ShopSource) ->
 
 
 def discount_distribution(spark: SparkSession, source: ShopSource, tolerance: float = 0.05) -> DataFrame:
-    """Each discount level's share of the order lines, and whether it is within ``tolerance`` of the plan."""
+    """Each discount level's share of the order lines, and whether it is within ``tolerance`` of the plan.
+
+    A shift points to a faulty export or an unplanned promotion. Levels outside the plan are listed but not
+    judged.
+    """
     expected = {round(100 * level): share for level, share in DISCOUNT_SHARES.items()}
     used = "greatest(total, 1)"
     return _distribution(open_shop(spark, source).lines("discount_pct"), "discount_pct", expected).selectExpr(
@@ -105,7 +109,10 @@ def discount_distribution(spark: SparkSession, source: ShopSource, tolerance: fl
 
 
 def rating_distribution(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """Each star rating's share of the reviews, against its target."""
+    """Each star rating's share of the reviews, against its target.
+
+    Ratings outside 1 to 5 are listed without a target, so that they stand out.
+    """
     return _distribution(open_shop(spark, source).reviews("rating"), "rating", RATING_SHARES).selectExpr(
         "rating", "found AS review_count", "observed_share", "double(expected) AS target_share", "deviation"
     )
@@ -126,7 +133,10 @@ def _distribution(rows: DataFrame, level: str, expected: Mapping[int, float]) ->
 
 
 def order_status_mix(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """How orders and their value split over statuses and payment methods, against the target shares."""
+    """How orders and their value split over statuses and payment methods, against the target shares.
+
+    Other spellings and null get rows of their own without a target, so that they stand out.
+    """
     targets = {"status": STATUS_SHARES, "payment_method": PAYMENT_SHARES}
     target = look_up("attribute", {attribute: look_up("value", shares) for attribute, shares in targets.items()})
     return (

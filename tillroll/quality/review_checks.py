@@ -14,7 +14,11 @@ from tillroll.sources.shop import Shop, ShopSource, open_shop
 
 
 def dq_review_date_after_order(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """The reviews whose writer ordered the product after writing, with the number of such lines."""
+    """The reviews whose writer ordered the product after writing, with the number of such lines.
+
+    A repeat purchase is listed too. To find reviews written before any purchase, use
+    ``dq_review_purchase_check``.
+    """
     shop = open_shop(spark, source)
     review = ["product_id", "customer_id", "review_date"]
     return join_summary(shop.reviews(*review), purchases_after_reviews(shop), review).select(
