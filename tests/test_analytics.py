@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
-from tests.building import customer, line, order, product, review
+from tests.building import change, customer, line, order, product, review
 from tests.comparing import assert_same_rows, columns_of
 from tillroll import Shop
 from tillroll.analytics import assortment, customers, headline, products, revenue, reviews, summaries, trends
+from tillroll.analytics.fulfilment import fulfilment_on_time
 from tillroll.schema import ORDERS
 
 
@@ -146,6 +147,22 @@ def test_a_month_is_judged_by_the_reviews_before_it(spark, build_shop):
     )
 
 
+def test_fulfilment_counts_the_orders_that_were_due_and_not_withdrawn(spark, build_shop):
+    def at(hour: int) -> datetime:
+        return datetime(2026, 1, 4, hour)
+
+    shop = build_shop(
+        order_changes=[
+            *(change(n, "insert", n, at(1), status="Processing") for n in (1, 2, 3, 4)),
+            change(5, "update", 1, at(3)),
+            change(6, "update", 2, at(4)),
+            change(7, "update", 3, at(2), status="Cancelled"),
+            change(8, "insert", 5, at(3)),
+        ]
+    )
+    assert_same_rows(fulfilment_on_time(spark, shop, hours=2).collect(), [(date(2025, 12, 29), 3, 1, 1, 1 / 3, False)])
+
+
 def test_queries_run_on_the_callers_own_frames(spark):
     orders = spark.createDataFrame([order(n, 1, 0.1) for n in range(3)], ORDERS.ddl)
     months = headline.monthly_revenue_trends(spark, Shop.from_frames(spark, orders=orders))

@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 
 from tests.building import clean_tables, customer, line, order, product, review
 from tests.comparing import assert_same_rows, columns_of
-from tillroll.quality import audit, checks, expectations, labels, review_checks
+from tillroll.quality import audit, checks, completeness, expectations, labels, review_checks
 from tillroll.sources.store import StoredTable
 
 
@@ -83,3 +83,13 @@ def test_a_misspelt_label_gets_a_suggestion_and_a_foreign_one_none(spark, build_
         columns_of(labels.dq_label_variants(spark, shop), "value", "row_count", "suggestion"),
         [(" COMPLETED", 1, "Completed"), ("Canceled", 2, "Cancelled"), ("Lost", 1, None)],
     )
+
+
+def test_a_lost_day_and_a_tripled_day_stand_out(spark, build_shop):
+    counts = [30, 32, 28, 0, 31, 45, 30, 95]
+    days = [date(2024, 6, 1 + day) for day, count in enumerate(counts) for _ in range(count)]
+    shop = build_shop(orders=[order(n, order_date=day) for n, day in enumerate(days)])
+    assert_same_rows(
+        completeness.dq_volume_anomalies(spark, shop, days=3).collect(),
+        [(date(2024, 6, 4), 0, 30.0, "drop"), (date(2024, 6, 8), 95, 31.0, "spike")],
+    )

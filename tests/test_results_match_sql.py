@@ -7,7 +7,17 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from tests.comparing import assert_matches_sql
-from tillroll.analytics import assortment, customers, headline, products, revenue, reviews, summaries, trends
+from tillroll.analytics import (
+    assortment,
+    customers,
+    fulfilment,
+    headline,
+    products,
+    revenue,
+    reviews,
+    summaries,
+    trends,
+)
 from tillroll.analytics import duckdb_sql as analytics_sql
 from tillroll.ingest import duckdb_sql as ingest_sql
 from tillroll.ingest import loads, reload, structure
@@ -15,7 +25,7 @@ from tillroll.marketing import accounts, bundles, campaigns, lifecycle, pricing
 from tillroll.marketing import duckdb_sql as marketing_sql
 from tillroll.plans import duckdb_sql as plans_sql
 from tillroll.plans import end_to_end, exports, housekeeping, order_changes, publishing, reports
-from tillroll.quality import audit, checks, expectations, labels, review_checks
+from tillroll.quality import audit, checks, completeness, expectations, labels, review_checks
 from tillroll.quality import duckdb_sql as quality_sql
 from tillroll.streaming import change_streams, order_streams, review_streams
 from tillroll.streaming import duckdb_sql as streaming_sql
@@ -61,6 +71,7 @@ STATEMENTS = {
     trends.category_mix_trend: analytics_sql.CATEGORY_MIX_TREND_SQL,
     trends.top_rated_revenue_trend: analytics_sql.TOP_RATED_REVENUE_TREND_SQL,
     trends.new_vs_returning_revenue: analytics_sql.NEW_VS_RETURNING_REVENUE_SQL,
+    fulfilment.fulfilment_on_time: analytics_sql.FULFILMENT_ON_TIME_SQL,
     customers.new_top_customers: analytics_sql.NEW_TOP_CUSTOMERS_SQL,
     customers.cohort_outliers: analytics_sql.COHORT_OUTLIERS_SQL,
     customers.customer_acquisition: analytics_sql.CUSTOMER_ACQUISITION_SQL,
@@ -87,6 +98,8 @@ STATEMENTS = {
     checks.dq_unused_records: quality_sql.DQ_UNUSED_RECORDS_SQL,
     checks.dq_business_rule_violations: quality_sql.DQ_BUSINESS_RULE_VIOLATIONS_SQL,
     labels.dq_label_variants: quality_sql.DQ_LABEL_VARIANTS_SQL,
+    completeness.dq_change_feed: quality_sql.DQ_CHANGE_FEED_SQL,
+    completeness.dq_volume_anomalies: quality_sql.DQ_VOLUME_ANOMALIES_SQL,
     review_checks.dq_review_date_after_order: quality_sql.DQ_REVIEW_DATE_AFTER_ORDER_SQL,
     review_checks.dq_review_purchase_check: quality_sql.DQ_REVIEW_PURCHASE_CHECK_SQL,
     review_checks.dq_duplicate_reviews: quality_sql.DQ_DUPLICATE_REVIEWS_SQL,

@@ -434,3 +434,18 @@ SELECT supplier, product_count, earned::DOUBLE AS revenue, {share("profit", "cos
     {share("returned", "returned + kept")} AS return_rate, {share("stars", "rated")} AS avg_rating,
     negative::BIGINT AS negative_reviews
 FROM suppliers"""
+
+FULFILMENT_ON_TIME_SQL = """
+WITH histories AS (
+    SELECT min(changed_at) FILTER (change_type = 'insert') AS placed,
+        min(changed_at) FILTER (status = 'Completed' AND change_type <> 'delete') - placed AS took,
+        last(if(change_type = 'delete', 'Cancelled', status) ORDER BY changed_at, change_id) AS final_status
+    FROM order_changes GROUP BY order_id
+)
+SELECT date_trunc('week', placed)::DATE AS week_start, count(*) AS due_orders,
+    count(*) FILTER (took <= INTERVAL 3 DAYS) AS on_time_orders, count(*) - count(took) AS still_open,
+    on_time_orders / due_orders AS on_time_rate, 50 * on_time_orders >= 49 * due_orders AS goal_met
+FROM histories
+WHERE (SELECT max(changed_at) FROM order_changes) - placed >= INTERVAL 3 DAYS
+    AND (took IS NOT NULL OR final_status IS DISTINCT FROM 'Cancelled')
+GROUP BY week_start"""

@@ -25,6 +25,11 @@ def days_apart(earlier: Column | str, later: Column | str) -> Column:
     return F.datediff(later, earlier).cast("bigint")
 
 
+def week_start(moment: str) -> Column:
+    """The Monday of the week of a timestamp without time zone."""
+    return F.expr(f"date_sub(date({moment}), weekday({moment}))")
+
+
 def hour_start(moment: str) -> Column:
     """The start of the clock hour of a timestamp without time zone."""
     return F.expr(f"make_timestamp_ntz(year({moment}), month({moment}), day({moment}), hour({moment}), 0, 0)")

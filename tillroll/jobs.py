@@ -6,12 +6,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillroll.analytics import assortment, customers, estimates, headline, products, revenue, reviews, summaries, trends
+from tillroll.analytics import (
+    assortment,
+    customers,
+    estimates,
+    fulfilment,
+    headline,
+    products,
+    revenue,
+    reviews,
+    summaries,
+    trends,
+)
 from tillroll.ingest import loads, reload, structure
 from tillroll.learning import customer_models, demand, recommendations, review_text
 from tillroll.marketing import accounts, bundles, campaigns, lifecycle, pricing
 from tillroll.plans import end_to_end, exports, housekeeping, order_changes, publishing, reports
-from tillroll.quality import audit, checks, expectations, labels, review_checks
+from tillroll.quality import audit, checks, completeness, expectations, labels, review_checks
 from tillroll.streaming import change_streams, order_streams, review_streams
 
 Job = Callable[..., DataFrame]
@@ -70,6 +81,7 @@ TOPICS: dict[str, list[Job]] = {
         trends.category_mix_trend,
         trends.top_rated_revenue_trend,
         trends.new_vs_returning_revenue,
+        fulfilment.fulfilment_on_time,
     ],
     "Customers": [
         customers.new_top_customers,
@@ -107,6 +119,8 @@ TOPICS: dict[str, list[Job]] = {
         checks.dq_unused_records,
         checks.dq_business_rule_violations,
         labels.dq_label_variants,
+        completeness.dq_change_feed,
+        completeness.dq_volume_anomalies,
         review_checks.dq_review_date_after_order,
         review_checks.dq_review_purchase_check,
         review_checks.dq_duplicate_reviews,

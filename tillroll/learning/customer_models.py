@@ -28,8 +28,9 @@ HABIT_FEATURES = (
     "log1p(idle_days * orders / (known_days - idle_days + 30))",
 )
 
-# A buyer's own mean order value is blended with this many orders of the shop's mean value.
-PRIOR_ORDERS = 3
+# Order values scatter far more within a buyer than between buyers, so a buyer's own mean is blended with
+# this many orders of the shop's mean value.
+PRIOR_ORDERS = 30
 
 
 def customer_clusters(spark: SparkSession, source: ShopSource, clusters: int = 5, seed: int = 1) -> DataFrame:

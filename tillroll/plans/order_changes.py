@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.analytics.fulfilment import CHANGE_ORDER
 from tillroll.analytics.measures import dated_purchases
 from tillroll.functions.columns import named
 from tillroll.functions.dates import month_start, year_month
@@ -22,8 +23,6 @@ from tillroll.sources.scratch import materialize, output_folder
 from tillroll.sources.shop import Shop, ShopSource, open_shop
 from tillroll.sources.store import KeyedTable
 
-CHANGE_ORDER = "struct(changed_at, change_id)"
-
 
 def winning_changes(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per order, the given columns of its winning change and whether that is a deletion."""

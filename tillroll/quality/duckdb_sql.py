@@ -206,3 +206,30 @@ compared AS (
 )
 SELECT table_name, column_name, value, row_count, first(label ORDER BY edits, label) FILTER (edits <= 2) AS suggestion
 FROM compared GROUP BY table_name, column_name, value, row_count HAVING bool_and(value <> label)"""
+
+DQ_VOLUME_ANOMALIES_SQL = f"""{SHOP_SQL},
+calendar AS (
+    SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS order_date FROM orders
+),
+days AS (
+    SELECT order_date, count(order_id) AS order_count,
+        median(count(order_id)) OVER (ORDER BY order_date ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) AS usual_count
+    FROM calendar LEFT JOIN orders USING (order_date) GROUP BY order_date
+    QUALIFY row_number() OVER (ORDER BY order_date) > 14
+)
+SELECT *, if(order_count < usual_count, 'drop', 'spike') AS finding FROM days
+WHERE order_count NOT BETWEEN usual_count / 2 AND usual_count * 2
+    AND (order_count - usual_count) ^ 2 > 16 * (usual_count + 1)"""
+
+DQ_CHANGE_FEED_SQL = """
+WITH births AS (
+    SELECT order_id, change_id FROM order_changes WHERE change_type = 'insert'
+    UNION SELECT order_id, NULL FROM shop_orders
+),
+deletions AS (SELECT * FROM order_changes WHERE change_type = 'delete')
+SELECT 'never_inserted' AS finding, order_id FROM order_changes ANTI JOIN births USING (order_id)
+UNION
+SELECT 'inserted_twice', order_id FROM births ANTI JOIN deletions USING (order_id) GROUP BY ALL HAVING count(*) > 1
+UNION
+SELECT 'revived', order_id FROM deletions d JOIN order_changes c USING (order_id)
+WHERE c.change_type <> 'delete' AND (c.changed_at, c.change_id) > (d.changed_at, d.change_id)"""

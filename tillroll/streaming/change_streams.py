@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.analytics.fulfilment import order_histories
 from tillroll.functions.columns import named
 from tillroll.functions.dates import hour_start
 from tillroll.functions.money import amount
-from tillroll.plans.order_changes import CHANGE_ORDER
 from tillroll.schema import ORDER_CHANGES
 from tillroll.sources.store import StoredTable
 from tillroll.streaming.repeats import first_arrivals
@@ -24,22 +24,9 @@ def stream_order_state(
     insert and completed by its first change to 'Completed'.
     """
     job = StreamJob(spark, source, output, batch_bytes)
-    change = "struct(change_type = 'delete' AS deleted, status, total_amount, changed_at)"
-    histories = (
-        job.read(ORDER_CHANGES)
-        .select("change_id", "change_type", "changed_at", "order_id", "status", "total_amount")
-        .transform(first_arrivals, "change_id")
-        .groupBy("order_id")
-        .agg(
-            *named(
-                now=f"max_by({change}, {CHANGE_ORDER})",
-                change_count="count(*)",
-                placed_at="min(IF(change_type = 'insert', changed_at, NULL))",
-                completed_at="min(IF(change_type <> 'delete' AND status = 'Completed', changed_at, NULL))",
-            )
-        )
-    )
-    states = histories.selectExpr(
+    columns = ["change_id", "change_type", "changed_at", "order_id", "status", "total_amount"]
+    changes = first_arrivals(job.read(ORDER_CHANGES).select(columns), "change_id")
+    states = order_histories(changes).selectExpr(
         "order_id",
         "IF(now.deleted, NULL, now.status) AS status",
         "IF(now.deleted, NULL, now.total_amount) AS total_amount",
