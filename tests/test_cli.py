@@ -10,7 +10,7 @@ import pytest
 from tests.building import clean_tables, csv_file, deliveries, order, record
 from tests.comparing import columns_of
 from tillroll.cli import GATE_FAILED, build_parser, main
-from tillroll.jobs import JOBS
+from tillroll.jobs import JOBS, summary
 from tillroll.sources.store import StoredTable
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -20,7 +20,15 @@ def test_every_job_is_listed_with_what_it_does(capsys):
     assert main(["list"]) == 0
     listed = [text.split(maxsplit=1) for text in capsys.readouterr().out.splitlines() if text.startswith(" ")]
     assert [name for name, _ in listed] == list(JOBS)
-    assert all(summary.endswith(".") for _, summary in listed)
+    assert all(text.endswith(".") for _, text in listed)
+
+
+def test_every_job_explains_itself(capsys):
+    parser = build_parser()
+    for name, job in JOBS.items():
+        with pytest.raises(SystemExit, match="0"):
+            parser.parse_args([name, "--help"])
+        assert summary(job) in capsys.readouterr().out
 
 
 def test_the_readme_names_every_job():

@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
+from tillroll.operators import baskets as basket_module
 from tillroll.operators.baskets import Baskets
 from tillroll.operators.combine import conflicting_keys, join_summary
 from tillroll.operators.components import component_roots
 from tillroll.operators.ranking import running_sums, top_rows, value_ranks, with_quantile_block
+from tillroll.sources.scratch import materialize
 
 
 def test_top_rows_numbers_the_leaders_of_every_group(spark):
@@ -93,3 +95,19 @@ def test_a_giant_basket_counts_without_being_expanded_into_pairs(spark):
     members = items.selectExpr("-1L AS basket", "item").union(items.selectExpr("item DIV 2", "item"))
     pairs = Baskets(members, min_support=2).frequent_pairs()
     assert_same_rows(pairs.groupBy(F.expr("high - low"), "baskets").count().collect(), [(1, 2, 100_000)])
+
+
+def test_sets_never_grow_from_one_partner_of_a_best_seller_to_another(spark, monkeypatch):
+    items = spark.range(-1000, 1001).toDF("item")
+    giant, own, best_seller = ("9999L AS basket", "item"), ("item", "item"), ("item", "0L")
+    members = items.selectExpr(*giant).union(items.selectExpr(*own)).union(items.selectExpr(*best_seller))
+    steps = []
+
+    def record_step(frame):
+        steps.append(materialize(frame))
+        return steps[-1]
+
+    monkeypatch.setattr(basket_module, "materialize", record_step)
+    sets = Baskets(members, min_support=2).frequent_sets()
+    assert_same_rows(sets.collect(), [(sorted([0, item]), 2) for item in range(-1000, 1001) if item])
+    assert max(step.count() for step in steps) <= members.count()

@@ -46,7 +46,7 @@ def read_csv_folders(spark: SparkSession, *folders: str, max_record_lines: int =
     paths = [escape_glob(folder) for folder in folders]
     files = materialize(_described_files(reader.load(paths, format="binaryFile")))
     lines = _numbered_lines(reader.text(paths), files)
-    is_header = F.col("line_id") % LINES_PER_FILE == 1
+    is_header = F.col("line_id") == F.col("file_id") * LINES_PER_FILE + 1
     header_line = F.regexp_replace("text", HEADER_DRESSING, "")
     headers = lines.where(is_header).select("file_id", header_line.alias("header_line"))
     records = _records(lines.where(~is_header), max_record_lines)

@@ -45,21 +45,19 @@ class Baskets:
 
         A set grows only within the baskets that hold it, and only by frequent partners of its last item.
         """
-        occurrences = self._pair_occurrences().selectExpr("basket", "array(low, high) AS items")
-        level, holders = self._keep_frequent(occurrences)
-        levels = [level]
-        steps = materialize(holders).selectExpr("basket", "items[0] AS last", "items[1] AS next")
-        holders = steps.selectExpr("basket", "array(last, next) AS items")
-        while not level.isEmpty():
-            grown = holders.withColumn("last", F.element_at("items", -1)).join(steps, ["basket", "last"])
-            level, holders = self._keep_frequent(grown.selectExpr("basket", "array_append(items, next) AS items"))
-            levels.append(level)
-        return stack(levels)
+        occurrences = materialize(self._pair_occurrences())
+        pairs = materialize(self._frequent(occurrences, "low", "high"))
+        directed = materialize(_towards_hubs(pairs))
+        steps = materialize(occurrences.join(directed, ["low", "high"]).select("basket", "last", "next"))
 
-    def _keep_frequent(self, occurrences: DataFrame) -> tuple[DataFrame, DataFrame]:
-        occurrences = materialize(occurrences)
-        frequent = materialize(self._frequent(occurrences, "items"))
-        return frequent, occurrences.join(frequent, "items", "left_semi")
+        levels = [pairs.selectExpr("array(low, high) AS items", "baskets")]
+        holders = steps.selectExpr("basket", "array(last, next) AS items")
+        while not levels[-1].isEmpty():
+            extensions = holders.withColumn("last", F.element_at("items", -1)).join(steps, ["basket", "last"])
+            grown = materialize(extensions.selectExpr("basket", "array_append(items, next) AS items"))
+            levels.append(materialize(self._frequent(grown, "items")))
+            holders = grown.join(levels[-1], "items", "left_semi")
+        return stack(levels).withColumn("items", F.sort_array("items"))
 
     def _frequent(self, occurrences: DataFrame, *keys: str) -> DataFrame:
         counts = occurrences.groupBy(*keys).agg(F.expr("count(*) AS baskets"))
@@ -87,6 +85,18 @@ def _sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("basket").agg(F.expr("count(*) AS size"))
 
 
+def _towards_hubs(pairs: DataFrame) -> DataFrame:
+    """Let each pair lead from its item with fewer partners, ``last``, to the one with more, ``next``.
+
+    A best seller then ends a set, instead of leading on from each of its partners to all the others.
+    """
+    partners = pairs.selectExpr("explode(array(low, high)) AS item").groupBy("item").count()
+    for end in ("low", "high"):
+        pairs = join_summary(pairs, partners.toDF(end, f"{end}_partners"), [end])
+    upward = "low_partners <= high_partners"
+    return pairs.selectExpr("low", "high", f"IF({upward}, low, high) AS last", f"IF({upward}, high, low) AS next")
+
+
 def _gathered_pairs(members: DataFrame) -> DataFrame:
     """The pairs in baskets that are known to be small."""
     return (

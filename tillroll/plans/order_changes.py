@@ -67,7 +67,7 @@ def monthly_revenue_refresh(spark: SparkSession, source: ShopSource, output: str
 
     The first run builds the table from the shop's orders. A month is touched if a changed order is a
     purchase of that month before or after the changes. Each month is returned with its revenue before and
-    its revenue, orders and customers after.
+    its revenue, orders and customers after. The feed must hold all changes since the orders were exported.
     """
     shop = open_shop(spark, source)
     table = KeyedTable(spark, output_folder(spark, output), "monthly_revenue", "month")
