@@ -94,8 +94,7 @@ def _forecast(shop: Shop, months: int, held_out: int) -> DataFrame:
 
 def _monthly_demand(shop: Shop) -> DataFrame:
     return materialize(
-        shop.lines_of(shop.completed_orders("order_date").where("order_date IS NOT NULL"))
-        .where("quantity > 0")
+        shop.lines_of(shop.completed_orders("order_date").where("order_date IS NOT NULL"), where="quantity > 0")
         .groupBy("product_id", month_start("order_date").alias("month"))
         .agg(*named(units="sum(quantity)"))
         .join(shop.products(), "product_id")

@@ -12,7 +12,8 @@ from tillroll.operators.combine import stack
 from tillroll.quality.checks import UNUSED_RECORDS, dq_business_rule_violations
 from tillroll.quality.review_checks import purchases_after_reviews
 from tillroll.schema import CUSTOMERS, FOREIGN_KEYS, ORDERS, PRODUCTS, REVIEWS, SHOP_TABLES, Table, parents_of
-from tillroll.sources.scratch import output_folder
+from tillroll.session import for_each
+from tillroll.sources.scratch import materialize, output_folder
 from tillroll.sources.shop import Shop, ShopSource, open_shop
 from tillroll.sources.store import StoredTable
 
@@ -56,13 +57,9 @@ def audit(shop: Shop) -> DataFrame:
     checklist = shop.roster().selectExpr("*", f"posexplode(array({checks})) AS (position, check)").selectExpr(
         *shop.scope, "position", "check.col1 AS section", "check.col2 AS check_name", "0L AS found"
     )
-    later_orders = _findings(
-        purchases_after_reviews(shop),
-        shop.scope,
-        {("business_rules", "review_date_after_order"): "sum(reviews * later_lines)"},
-    )
+    parts = for_each(shop.spark, [table_findings, rule_findings, review_findings], lambda find: materialize(find(shop)))
     return (
-        stack([checklist, table_findings(shop), rule_findings(shop), later_orders])
+        stack([checklist, *parts.values()])
         .groupBy(shop.key("section", "check_name"))
         .agg(*named(found="sum(found)", min_date="min(min_date)", max_date="max(max_date)", position="max(position)"))
         .withColumn("status", F.expr(STATUS))
@@ -72,8 +69,8 @@ def audit(shop: Shop) -> DataFrame:
 
 
 def table_findings(shop: Shop) -> DataFrame:
-    """Row counts, date ranges, broken links and unused records, all from one shuffle of each table."""
-    outlines = {table: _outline(shop, table) for table in SHOP_TABLES}
+    """Row counts, date ranges, broken links and unused records."""
+    outlines = for_each(shop.spark, SHOP_TABLES, lambda table: _outline(shop, table))
     profiles = [_profile(shop, table, outline) for table, outline in outlines.items()]
     links = [_links(shop, outlines, parent, user, finding) for finding, (parent, user) in UNUSED_RECORDS.items()]
     return stack([*profiles, *links])
@@ -88,18 +85,33 @@ def rule_findings(shop: Shop) -> DataFrame:
     )
 
 
+def review_findings(shop: Shop) -> DataFrame:
+    """The number of pairs of a review and a later order line of its writer and product."""
+    pairs = {("business_rules", "review_date_after_order"): "sum(reviews * later_lines)"}
+    return _findings(purchases_after_reviews(shop), shop.scope, pairs)
+
+
 def _outline(shop: Shop, table: Table) -> DataFrame:
-    """Each row's id, links and date."""
+    """The rows' ids, links and dates, with a ``weight`` that adds up to 1 for every id.
+
+    Stored rows weigh 1, and a short list of corrections takes the copies away again. So the table is
+    shuffled once to find them, and every count can then be made where its rows are read.
+    """
     dates = [table.date_column] if table.date_column else []
-    return shop.rows(table, *(parent.id for parent in parents_of(table)), *dates)
+    rows = shop.stored(table).select(shop.key(table.id, *(parent.id for parent in parents_of(table)), *dates))
+    weighted = rows.selectExpr("*", "1L AS weight")
+    if not shop.may_repeat(table):
+        return weighted
+    corrections = rows.groupBy(rows.columns).agg(*named(weight="1 - count(*)")).where("weight < 0")
+    return weighted.unionByName(materialize(corrections))
 
 
 def _profile(shop: Shop, table: Table, rows: DataFrame) -> DataFrame:
-    counts = {("table_counts", table.name): "count(*)"}
+    counts = {("table_counts", table.name): "sum(weight)"}
     if table not in DATE_RANGES:
         return _findings(rows, shop.scope, counts)
     day = table.date_column
-    counts["date_ranges", DATE_RANGES[table]] = f"count({day})"
+    counts["date_ranges", DATE_RANGES[table]] = f"sum(IF({day} IS NULL, 0, weight))"
     return _findings(rows, shop.scope, counts, min_date=f"min({day})", max_date=f"max({day})").withColumns(
         {end: F.expr(f"IF(section = 'date_ranges', {end}, NULL)") for end in ("min_date", "max_date")}
     )
@@ -114,10 +126,10 @@ def _links(shop: Shop, outlines: Mapping[Table, DataFrame], parent: Table, user:
     keys = [key for key in FOREIGN_KEYS if key.parent is parent]
     tables = [parent, *(key.child for key in keys)]
     mentions = stack(
-        outlines[table].selectExpr(*shop.key(parent.id), f"{number} AS origin") for number, table in enumerate(tables)
+        outlines[table].selectExpr(*shop.key(parent.id), f"weight AS in_{table.name}") for table in tables
     )
     census = mentions.groupBy(shop.key(parent.id)).agg(
-        *named(**{f"in_{table.name}": f"count_if(origin = {number})" for number, table in enumerate(tables)})
+        *named(**{f"in_{table.name}": f"zeroifnull(sum(in_{table.name}))" for table in tables})
     )
     counts = {
         ("referential_integrity", key.name): f"sum(IF(in_{parent.name} = 0, in_{key.child.name}, 0))" for key in keys

@@ -101,7 +101,13 @@ def purchases_after_reviews(shop: Shop) -> DataFrame:
 
 
 def _reviewed_lines(shop: Shop) -> DataFrame:
-    """The order lines whose buyer has reviewed the product."""
-    pair = shop.key("customer_id", "product_id")
-    lines = shop.lines_of(shop.orders("customer_id", "order_date"))
-    return join_summary(lines, shop.stored(REVIEWS).select(pair).distinct(), pair)
+    """The order lines whose buyer has reviewed the product, and a few others.
+
+    A customer's reviewed products are hashed into the 64 bits of one number, which travels with their
+    orders. It rules out most lines at the join, so that only the rest are shuffled again.
+    """
+    product_bit = "shiftleft(1L, pmod(hash(product_id), 64))"
+    customer = shop.key("customer_id")
+    writers = shop.stored(REVIEWS).groupBy(customer).agg(*named(reviewed_bits=f"bit_or({product_bit})"))
+    orders = join_summary(shop.orders("customer_id", "order_date"), writers, customer)
+    return shop.lines_of(orders, where=f"(reviewed_bits & {product_bit}) <> 0")

@@ -74,7 +74,10 @@ class Shop:
 
     def without_repeats(self, table: Table, rows: DataFrame) -> DataFrame:
         """Drop the copies among rows that stem from ``table``. After a join by one of their columns, that is free."""
-        return rows.distinct() if table.repeats and self._repeats else rows
+        return rows.distinct() if self.may_repeat(table) else rows
+
+    def may_repeat(self, table: Table) -> bool:
+        return table.repeats and self._repeats
 
     def whole_rows(self, table: Table) -> DataFrame:
         return self.rows(table, *table.columns)
@@ -97,8 +100,10 @@ class Shop:
     def completed_orders(self, *columns: str) -> DataFrame:
         return self.orders("completed", *columns).where("completed").drop("completed")
 
-    def lines_of(self, orders: DataFrame, products: DataFrame | None = None, few_orders: bool = False) -> DataFrame:
-        """Each line of the given orders once, with its order's columns; optionally of some products only.
+    def lines_of(
+        self, orders: DataFrame, products: DataFrame | None = None, where: str = "true", few_orders: bool = False
+    ) -> DataFrame:
+        """Each line of ``orders`` once, with its order's columns; ``products`` and ``where`` narrow them down.
 
         Repeats are dropped after the join, which has already brought an order's lines together, so the
         largest table is shuffled once for both. If one order is hot, Spark splits it and shuffles again.
@@ -110,9 +115,9 @@ class Shop:
             lines = lines.join(products, self.key("product_id"))
             identity += products.columns
         if not self._repeats:
-            return lines.join(orders, self.key("order_id"))
+            return lines.join(orders, self.key("order_id")).where(where)
         headers = orders if few_orders else orders.hint("merge")
-        return join_summary(lines, headers, self.key("order_id")).dropDuplicates(identity)
+        return join_summary(lines, headers, self.key("order_id")).where(where).dropDuplicates(identity)
 
 
 ShopSource = Shop | str
