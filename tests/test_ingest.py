@@ -5,20 +5,28 @@ The broken records here are made up for the tests.
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import clean_tables, csv_file, customer, deliveries, line, order, product, record, review
 from tests.comparing import assert_same_rows, columns_of
+from tests.odd_shop import odd_tables
+from tillroll import open_shop
 from tillroll.analytics.headline import monthly_revenue_trends
 from tillroll.analytics.summaries import product_sales_summary
 from tillroll.ingest import loads, reload
 from tillroll.ingest.folders import LINES_PER_FILE, read_csv_folders
 from tillroll.ingest.target import LOAD_REPORT, QUALITY_REPORT, QUARANTINE, LoadTarget
+from tillroll.jobs import TOPICS
+from tillroll.operators.combine import stack
 from tillroll.plans.end_to_end import csv_to_insights
+from tillroll.quality.audit import audit
 from tillroll.schema import CUSTOMERS, ORDERS, PRODUCTS, REVIEWS, SHOP_TABLES
+from tillroll.session import for_each
 from tillroll.sources import deliveries as delivery_sources
 
 
@@ -125,6 +133,24 @@ def test_every_delivery_gets_its_own_audit_and_report(spark, build_shop, tmp_pat
     assert audits.where("status <> 'PASS'").collect() == []
 
 
+def test_several_shops_at_once_get_the_answers_that_each_gets_alone(spark, build_shop, tmp_path):
+    target = LoadTarget(spark, str(tmp_path))
+    shops = {name: open_shop(spark, build_shop(**odd_tables(seed))) for seed, name in enumerate("ab")}
+
+    def store(table) -> None:
+        rows = stack(shop.whole_rows(table).withColumn("delivery", F.lit(name)) for name, shop in shops.items())
+        # The second shop closes a year before the first.
+        still_open = "delivery = 'a' OR order_date < '2024-03-01'" if table is ORDERS else "true"
+        target.replace(table, list(shops), rows.where(still_open))
+
+    def compare(query) -> None:
+        together = query(target.shops(list(shops))).collect()
+        assert_same_rows(together, [(name, *row) for name in shops for row in query(target.shop(name)).collect()])
+
+    for_each(spark, SHOP_TABLES, store)
+    for_each(spark, [audit, *(partial(query, spark) for query in TOPICS["Headline analytics"])], compare)
+
+
 def test_a_query_about_one_shop_refuses_several(spark, tmp_path):
     shops = LoadTarget(spark, str(tmp_path)).shops(["north", "east"])
     with pytest.raises(ValueError, match="one at a time"):

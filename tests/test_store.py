@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tillroll.sources.scratch import CHECKPOINT_SETTING, materialize, materialized_briefly
@@ -107,3 +108,12 @@ def test_a_brief_step_removes_its_own_folder_and_no_other(spark, frame):
         assert file.exists()
     assert not file.parent.parent.exists()
     assert_same_rows(lasting.collect(), [("a", 1)])
+
+
+def test_a_step_outlives_the_loss_of_all_shuffle_output_and_cached_blocks(spark):
+    step = materialize(spark.range(100).groupBy(F.expr("id DIV 50")).count())
+    cluster = spark._jvm.org.apache.spark.SparkEnv.get()
+    cluster.mapOutputTracker().removeOutputsOnExecutor(cluster.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(step.collect(), [(0, 50), (1, 50)])

@@ -6,7 +6,7 @@ tables hold several shops, each query answers for all of them in one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.analytics import measures
@@ -88,11 +88,18 @@ def monthly_revenue_trends(spark: SparkSession, source: ShopSource, months: int
     Months without purchases get no row, and growth, in per cent, is measured against the row before.
     """
     shop = open_shops(spark, source)
+    purchases = measures.dated_purchases(shop)
+    if not shop.scope:
+        # A single shop has a single first month, so its scan can skip everything older.
+        start = shop.stored(ORDERS).where("completed").agg(_first_month(F.max("order_date"), months))
+        purchases = purchases.where(F.col("order_date") >= start.scalar())
+    same_shop = Window.partitionBy(*shop.scope)
     return (
-        _recent_purchases(shop, months)
-        .groupBy(*shop.scope, month_start("order_date").alias("month"))
+        purchases.groupBy(*shop.scope, month_start("order_date").alias("month"))
         .agg(*named(cents="sum(total_cents)", order_count="count(*)", unique_customers="count(DISTINCT customer_id)"))
-        .withColumn("previous", F.lag("cents").over(Window.partitionBy(*shop.scope).orderBy("month")))
+        .withColumn("first_month", _first_month(F.max("month").over(same_shop), months))
+        .where("month >= first_month")
+        .withColumn("previous", F.lag("cents").over(same_shop.orderBy("month")))
         .select(
             *shop.scope,
             year_month("month").alias("year_month"),
@@ -106,13 +113,8 @@ def monthly_revenue_trends(spark: SparkSession, source: ShopSource, months: int
     )
 
 
-def _recent_purchases(shop: Shop, months: int) -> DataFrame:
-    """The purchases of each shop's last months. Older ones are dropped before any shuffle."""
-    start = F.add_months(month_start(F.max("order_date")), 1 - months).alias("start")
-    starts = shop.stored(ORDERS).where("completed").groupBy(*shop.scope).agg(start)
-    if shop.scope:
-        return measures.purchases(shop).join(starts, shop.key()).where("order_date >= start")
-    return measures.purchases(shop).where(F.col("order_date") >= starts.scalar())
+def _first_month(last_day: Column, months: int) -> Column:
+    return F.add_months(month_start(last_day), 1 - months)
 
 
 def customer_cohorts(spark: SparkSession, source: ShopSource) -> DataFrame:

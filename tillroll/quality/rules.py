@@ -21,7 +21,8 @@ MARGIN_IN_RANGE = f"""IF(price = 0, true, coalesce(
         BETWEEN {MIN_MARGIN} * abs(price_cents) AND {MAX_MARGIN} * abs(price_cents),
     100 * try_divide(price - cost, price) BETWEEN {MIN_MARGIN} AND {MAX_MARGIN}))"""
 
-# By how much a line's total exceeds quantity * unit_price * (1 - discount), in hundredths of a cent.
+# By how much a line's total exceeds quantity * unit_price * (1 - discount), in hundredths of a cent:
+# roughly, in doubles, and exactly.
 ROUGH_LINE_EXCESS = "10000 * (line_total - quantity * unit_price * (1 - discount))"
 LINE_EXCESS = f"""coalesce(
     double(try_subtract(100 * line_cents, try_multiply(try_multiply(unit_cents, quantity), 100 - discount_pct))),
