@@ -92,6 +92,13 @@ def test_a_huge_order_with_many_lines_does_not_overflow(spark, build_shop):
     assert columns_of(summaries.monthly_sales_summary(spark, shop), "avg_order_value") == [(2e13,)]
 
 
+def test_an_absurd_quantity_does_not_overflow(spark, build_shop):
+    lines = [line(1, total=1.0, quantity=2**31 - 1, unit_price=1e9)]
+    shop = build_shop(products=[product(1, cost=1e9)], orders=[order(1)], order_items=lines)
+    assert columns_of(headline.product_performance_by_category(spark, shop), "avg_unit_price") == [(1e9,)]
+    assert_same_rows(columns_of(products.profit_by_category(spark, shop), "cost_of_goods"), [((2**31 - 1) * 1e9,)])
+
+
 def test_a_correlation_with_a_constant_is_null(spark, build_shop):
     shop = build_shop(
         products=[product(n, price=0.1) for n in (1, 2, 3)],

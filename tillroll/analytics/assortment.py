@@ -42,7 +42,7 @@ def product_abc_classes(
             revenue=amount("zeroifnull(revenue_cents)"),
             share_ahead=ratio("cents_before", "cents_total"),
             abc_class=abc_class,
-            stock_value=amount("stock_quantity * cost_cents"),
+            stock_value=amount(measures.STOCK_CENTS),
         ),
     )
 
@@ -54,7 +54,7 @@ def supplier_scorecard(spark: SparkSession, source: ShopSource) -> DataFrame:
     share of those in completed and returned ones.
     """
     shop = open_shop(spark, source)
-    costed_revenue = "sum(revenue_cents) FILTER (WHERE units * cost_cents IS NOT NULL)"
+    costed_revenue = f"sum(revenue_cents) FILTER (WHERE {measures.GOODS_CENTS} IS NOT NULL)"
     returned = "zeroifnull(sum(returned_units))"
     return (
         shop.products("supplier", "cost_cents")
@@ -65,7 +65,7 @@ def supplier_scorecard(spark: SparkSession, source: ShopSource) -> DataFrame:
             *named(
                 product_count="count(*)",
                 revenue=amount("zeroifnull(sum(revenue_cents))"),
-                margin=ratio("sum(revenue_cents - units * cost_cents)", costed_revenue),
+                margin=ratio(f"sum(revenue_cents - {measures.GOODS_CENTS})", costed_revenue),
                 return_rate=ratio(returned, f"{returned} + zeroifnull(sum(units))"),
                 avg_rating=ratio("sum(rating_sum)", "sum(rating_count)"),
                 negative_reviews="zeroifnull(sum(negative_reviews))",

@@ -12,19 +12,25 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
 from tillroll.functions.dates import days_apart, month_start
+from tillroll.functions.money import value_of
 from tillroll.functions.ratings import NEGATIVE_UP_TO, POSITIVE_FROM
 from tillroll.operators.ranking import top_rows
 from tillroll.schema import ORDERS
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop
 
+# What a line is worth before its discount, what a product's sold units cost, and what its stock cost.
+LIST_CENTS = value_of("quantity", "unit_cents")
+GOODS_CENTS = value_of("units", "cost_cents")
+STOCK_CENTS = value_of("stock_quantity", "cost_cents")
+
 
 def product_sales(shop: Shop) -> DataFrame:
     """Revenue, units and undiscounted value per product id, over the lines of purchases."""
     return (
         shop.lines_of(shop.completed_orders())
         .groupBy(shop.key("product_id"))
-        .agg(*named(revenue_cents="sum(line_cents)", units="sum(quantity)", list_cents="sum(unit_cents * quantity)"))
+        .agg(*named(revenue_cents="sum(line_cents)", units="sum(quantity)", list_cents=f"sum({LIST_CENTS})"))
     )
 
 

@@ -65,7 +65,7 @@ def profit_by_category(spark: SparkSession, source: ShopSource) -> DataFrame:
                 all_lines="sum(lines)",
                 costed_lines=f"zeroifnull(sum(complete_lines) {if_costed})",
                 earned=f"zeroifnull(sum(cents) {if_costed})",
-                spent="zeroifnull(sum(units * cost_cents))",
+                spent=f"zeroifnull(sum({measures.GOODS_CENTS}))",
             )
         )
         .select(
@@ -116,7 +116,7 @@ def discount_effectiveness(spark: SparkSession, source: ShopSource) -> DataFrame
     Lines that lack a quantity, price, discount or total are left out.
     """
     shop = open_shop(spark, source)
-    sums = named(lines="count(*)", units="sum(quantity)", paid="sum(line_cents)", listed="sum(quantity * unit_cents)")
+    sums = named(lines="count(*)", units="sum(quantity)", paid="sum(line_cents)", listed=f"sum({measures.LIST_CENTS})")
     undiscounted = F.expr("max(IF(discount_pct = 0, avg_quantity, NULL))").over(Window.partitionBy("category"))
     return (
         shop.lines_of(shop.completed_orders())
@@ -163,7 +163,7 @@ def low_rated_products(spark: SparkSession, source: ShopSource, below: float = 3
             *named(
                 revenue=amount("zeroifnull(revenue_cents)"),
                 returned_units="zeroifnull(returned_units)",
-                stock_value=amount("stock_quantity * cost_cents"),
+                stock_value=amount(measures.STOCK_CENTS),
             ),
         )
     )

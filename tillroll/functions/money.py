@@ -40,6 +40,11 @@ def exactly(number: float) -> str:
     return f"{Decimal(str(number)):f}BD"
 
 
+def value_of(units: str, cents: str) -> str:
+    """SQL for ``units`` times a price in ``cents``. As a decimal, not even an absurd quantity makes it overflow."""
+    return f"(CAST({units} AS DECIMAL(19)) * {cents})"
+
+
 def amount(cents: Expression) -> Column:
     """Cents as a double in whole currency units."""
     return as_column(cents).cast("double") / 100

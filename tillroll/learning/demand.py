@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
 from tillroll.functions.dates import month_start, months_apart, year_month
-from tillroll.functions.money import amount
+from tillroll.functions.money import amount, value_of
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop, ShopSource, open_shop
 
@@ -55,7 +55,7 @@ def replenishment_plan(
             "stock_quantity",
             "forecast_units",
             "order_units",
-            amount("order_units * cost_cents").alias("order_cost"),
+            amount(value_of("order_units", "cost_cents")).alias("order_cost"),
         )
     )
 

@@ -28,14 +28,17 @@ def deduplicated_snapshot(spark: SparkSession, source: ShopSource, output: str |
     need none, and a series of queries sees the same rows while the exports keep growing.
     """
     shop = open_shop(spark, source)
-    kept = _store_tables(shop, output_folder(spark, output), {table: shop.stored(table) for table in SHOP_TABLES})
+    folder = output_folder(spark, output)
 
-    def tally(table: Table) -> DataFrame:
+    def store(table: Table) -> DataFrame:
+        # In this order a filter on the date skips most pages, and an order's lines are aggregated as they are read.
+        rows = shop.whole_rows(table).sortWithinPartitions(table.date_column or ORDERS.id)
+        kept = StoredTable(spark, folder, table.name).replace(rows)
         rows_read = shop.stored(table).selectExpr("count(*)").scalar()
-        counts = kept[table].selectExpr(f"'{table.name}' AS table_name", "count(*) AS rows_stored")
+        counts = kept.selectExpr(f"'{table.name}' AS table_name", "count(*) AS rows_stored")
         return counts.withColumn("repeats_dropped", rows_read - F.col("rows_stored"))
 
-    return stack(map(tally, SHOP_TABLES))
+    return stack(for_each(spark, SHOP_TABLES, store).values())
 
 
 def order_total_rollup(spark: SparkSession, source: ShopSource, output: str | None = None) -> DataFrame:
