@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.combine import join_summary
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import Workspace
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -22,10 +22,12 @@ def component_roots(edges: DataFrame) -> DataFrame:
     downward = edges.where(f"{one} <> {other}").selectExpr(
         f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS root"
     )
-    links = materialize(downward.distinct())
-    while not _only_stars(links):
-        links = materialize(_merge_roots(_skip_to_lower_root(links)))
-    return links
+    with Workspace(edges.sparkSession) as work:
+        links = work.keep(downward.distinct())
+        while not _only_stars(links):
+            before, links = links, work.keep(_merge_roots(_skip_to_lower_root(links)))
+            work.release(before)
+        return work.hand_over(links)
 
 
 def _lowest_roots(links: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,19 @@ def read_text(spark: SparkSession, location: str) -> str:
     return found.value if found else ""
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a short file. It is an error if the file exists."""
+    system, path = _resolve(spark, location)
+    with closing(system.create(path, False)) as stream:
+        stream.write(content)
+
+
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and host, so that it means the same on every machine."""
+    system, path = _resolve(spark, str(location))
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 class TemporaryFolder:
     """A new folder with a random name. It is removed when the application ends, or earlier by ``remove``."""
 

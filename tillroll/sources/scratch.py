@@ -8,10 +8,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import set_if_unset
 from tillroll.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a step is stored, nothing reads its shuffle files again. Spark would keep them until a garbage collection.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job writes: the caller's folder, or for a trial run one that lasts as long as the application."""
@@ -28,6 +32,37 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _write_and_read(spark, frame, _scratch_folder(spark, "step"))
 
 
+class Workspace:
+    """The intermediate steps of one computation, which are removed when its ``with`` block is left."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, files.TemporaryFolder] = {}
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Like ``materialize``, but the rows last only as long as the workspace."""
+        folder = _scratch_folder(self._spark, "step")
+        stored = _write_and_read(self._spark, frame, folder)
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, stored: DataFrame) -> None:
+        """Remove a step early, as a loop does with the pass before."""
+        self._folders.pop(stored).remove()
+
+    def hand_over(self, stored: DataFrame) -> DataFrame:
+        """Let a step outlive the workspace, because it is the result."""
+        del self._folders[stored]
+        return stored
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        for stored in list(self._folders):
+            self.release(stored)
+
+
 @contextmanager
 def materialized_briefly(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for jobs that never end: ``spark`` can read the rows until the block is left."""
@@ -40,7 +75,12 @@ def materialized_briefly(spark: SparkSession, frame: DataFrame) -> Iterator[Data
 
 def _write_and_read(spark: SparkSession, frame: DataFrame, folder: files.TemporaryFolder) -> DataFrame:
     path = files.child(folder.location, "rows")
-    frame.write.parquet(path)
+    borrowed = set_if_unset(frame.sparkSession, FREE_SHUFFLE_FILES)
+    try:
+        frame.write.parquet(path)
+    finally:
+        for name in borrowed:
+            frame.sparkSession.conf.unset(name)
     return spark.read.schema(frame.schema).parquet(files.escape_glob(path))
 
 
