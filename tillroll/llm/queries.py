@@ -12,10 +12,13 @@ from tillroll.llm.licence_notices import FAMILY_NAMES, NOTICES
 from tillroll.llm.licences import scan_licences
 from tillroll.llm.near_duplicates import near_duplicate_groups
 from tillroll.llm.packing import pack_examples
+from tillroll.llm.quality_classifier import fit_quality_model
 from tillroll.llm.quality_rules import judge_quality
 from tillroll.llm.repeated_passages import cut_repeats
 from tillroll.llm.token_files import read_token_files, write_token_files
 from tillroll.llm.tokenizing import Vocabulary
+from tillroll.llm.toxicity import fit_toxicity_model
+from tillroll.llm.training import TextModel, is_held_out, labelled_texts, score_texts, usable_labels
 from tillroll.llm.url_filter import UrlRule, judge_urls, weak_label
 from tillroll.sources.scratch import output_folder
 
@@ -107,3 +110,30 @@ def packing_layout(spark: SparkSession, folder: str, tokenizer: str | None = Non
     return packed_pieces(read_table(spark, folder, "documents"), tokenizer).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good, learned from the labels that are not held out. From 0.3 it passes."""
+    docs = read_table(spark, folder, "documents")
+    return _predictions(docs, fit_quality_model(docs, _training_labels(spark, folder)), threshold=0.3)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, learned from those marked so that are not held out.
+
+    The labels that say "not toxic" serve only to estimate the class prior.
+    """
+    docs = read_table(spark, folder, "documents")
+    labels = usable_labels(_training_labels(spark, folder), "toxic")
+    prior = labels.selectExpr("(count_if(label = 1) + 0.1D) / (count(*) + 1)").first()[0]
+    model = fit_toxicity_model(labelled_texts(docs, labels.where("label = 1")), docs, prior)
+    return _predictions(docs, model, threshold=0.5)
+
+
+def _training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "labels").where(~is_held_out())
+
+
+def _predictions(docs: DataFrame, model: TextModel, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return score_texts(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", predicted)
