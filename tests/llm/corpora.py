@@ -20,7 +20,7 @@ ODD_TEXTS = [
     "one",
     "One",
     "ÉCOLE école K",
-    "a b  c\u0085d 　 \n\n  e\x1f\x1c f\x00g",
+    "a\u00a0b\u2003 c\u0085d \u3000 \n\n  e\x1f\x1c f\x00g",
     "emoji 🙂 and 中文 mixed,with.marks! it's  they'll <|endoftext|> done \n",
     "x" * 70_000,
     "same " * 300,

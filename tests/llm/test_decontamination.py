@@ -61,7 +61,8 @@ def test_only_contaminated_rows_go(spark):
     docs = with_clashing_columns(documents(spark, rows))
     items = with_clashing_columns(benchmark(spark, [(None, item), (None, item), (2, None)]))
     assert drop_contaminated(docs, items).orderBy("doc_id").collect() == docs.head(3)
-    assert [row[:2] for row in find_leaks(docs, items).orderBy("doc_id").collect()] == [(None, None), (3, None), (3, None)]
+    leaks = find_leaks(docs, items).orderBy("doc_id")
+    assert [row[:2] for row in leaks.collect()] == [(None, None), (3, None), (3, None)]
 
 
 def test_an_empty_table_gives_no_leaks(spark):

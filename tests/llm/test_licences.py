@@ -20,7 +20,7 @@ def matches_by_trying_all(text: str | None) -> list[tuple]:
     for number, template in enumerate(TEMPLATES):
         wanted = split(template.text)
         phrases = [split(phrase) for phrase in template.key_phrases or [template.text]]
-        offsets = [next(at for at in range(len(wanted)) if wanted[at : at + len(phrase)] == phrase) for phrase in phrases]
+        offsets = [next(at for at in range(len(wanted)) if wanted[at:][: len(key)] == key) for key in phrases]
         for start in range(len(words)):
             if all(words[start + at : start + at + len(phrase)] == phrase for at, phrase in zip(offsets, phrases)):
                 score = sum(map(str.__eq__, words[start : start + len(wanted)], wanted)) / len(wanted)

@@ -32,7 +32,8 @@ def groups_by_all_pairs(rows, threshold: str) -> dict[int, tuple[int, int]]:
 
 def estimates(size: int, shift: int, trials: int) -> np.ndarray:
     """The estimated similarities of pairs of ranges that overlap in all but ``shift`` elements."""
-    elements = np.concatenate([np.arange(size) + 10**7 * (number // 2) + shift * (number % 2) for number in range(2 * trials)])
+    firsts = [10**7 * trial + moved for trial in range(trials) for moved in (0, shift)]
+    elements = np.add.outer(firsts, np.arange(size)).ravel()
     registers = hyperminhash.sketch(mix(elements), owners_of(np.full(2 * trials, size)), 2 * trials)
     chances = hyperminhash.register_chances(np.array([size]))
     pairs = zip(registers[::2], registers[1::2])
@@ -62,9 +63,10 @@ def mixed_corpus() -> list[str | None]:
     family = [prose(1, 120)]
     for seed in range(150):
         family.append(edited(draw.choice(family), seed, draw.randint(0, 3)))
-    pairs = [words for seed in range(2, 40) for words in (prose(seed, 30 + 3 * seed), edited(prose(seed, 30 + 3 * seed), seed, 1 + seed % 3))]
+    pairs = [edited(prose(seed, 30 + 3 * seed), seed, edits) for seed in range(2, 40) for edits in (0, 1 + seed % 3)]
     shared_passage = [prose(50, 60) + prose(seed, seed - 58) for seed in range(60, 100)]
-    at_the_limits = [prose(200, 24), prose(200, 21), prose(201, 9), prose(201, 8), prose(202, 30_000), prose(202, 29_000)]
+    lengths = {200: (24, 21), 201: (9, 8), 202: (30_000, 29_000)}
+    at_the_limits = [prose(seed, length) for seed, both in lengths.items() for length in both]
     same_set = ["a b " * 4, "A\tB\n" * 9]
     return [*map(" ".join, family + pairs + shared_passage + at_the_limits), *same_set, *ODD_TEXTS, *ODD_TEXTS]
 
@@ -93,7 +95,8 @@ def test_a_large_group_of_near_copies_is_split_and_costs_linear_work(spark, monk
 
 def test_the_smallest_id_of_each_group_stays_as_it_is(spark):
     text = sentence(1, 100)
-    rows = [(1, text), (2, None), (3, None), (4, ""), (1, text), (5, text.replace("b", "B")), (6, text + " more"), (None, text)]
+    copies = [(1, text), (5, text.replace("b", "B")), (6, text + " more"), (None, text)]
+    rows = [(1, text), (2, None), (3, None), (4, ""), *copies]
     docs = with_clashing_columns(documents(spark, rows))
     assert drop_near_duplicates(docs).orderBy("doc_id").collect() == docs.head(4)
 

@@ -43,7 +43,8 @@ def test_counts_match_plain_python(spark):
     draw = random.Random(0)
     noisy = ["".join(draw.choices(["a ", "b ", "a\n", "#\n"], [8, 8, 2, 1], k=size)) for size in range(5, 90)]
     rows = numbered([*ODD_TEXTS, *FAULTY.values(), *noisy, sentence(2, 40_000) + " " + sentence(2, 9)])
-    counts = by_id(judge_quality(documents(spark, rows)), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = judge_quality(documents(spark, rows))
+    counts = by_id(judged, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     assert counts == {doc_id: counted_in_python(text) for doc_id, text in rows}
 
 

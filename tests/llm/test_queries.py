@@ -77,7 +77,8 @@ def test_licence_labels_name_every_place_of_a_family(spark, small_shop, texts):
 
 
 def test_every_verbatim_benchmark_item_is_among_the_leaks(spark, small_shop):
-    verbatim = sql_rows(small_shop, "SELECT doc_id, item_id FROM documents d, benchmark b WHERE contains(d.text, b.text)")
+    pairs = "SELECT doc_id, item_id FROM documents d, benchmark b WHERE contains(d.text, b.text)"
+    verbatim = sql_rows(small_shop, pairs)
     assert verbatim and set(verbatim) <= {row[:2] for row in queries.benchmark_leaks(spark, small_shop).collect()}
 
 
@@ -89,7 +90,8 @@ def test_pages_without_a_rule_are_blocked_on_spam_hosts_alone(spark, large_shop)
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "accuracy"), [(queries.quality_scores, "quality", 0.995), (queries.toxicity_scores, "toxic", 0.98)]
+    ("query", "label", "accuracy"),
+    [(queries.quality_scores, "quality", 0.995), (queries.toxicity_scores, "toxic", 0.98)],
 )
 def test_the_classifier_is_right_on_held_out_labels(spark, large_shop, query, label, accuracy):
     scored = query(spark, large_shop).join(read_table(spark, large_shop, "labels"), "doc_id").collect()
@@ -108,7 +110,8 @@ def test_held_out_labels_and_other_columns_do_not_reach_the_scores(spark, small_
 
 def test_rules_and_licences_take_neither_python_nor_a_shuffle(spark, small_shop):
     docs = read_table(spark, small_shop, "documents")
-    for result in (queries.quality_verdicts(spark, small_shop), queries.licence_labels(spark, small_shop), keep_good(docs)):
+    verdicts, labels = queries.quality_verdicts(spark, small_shop), queries.licence_labels(spark, small_shop)
+    for result in (verdicts, labels, keep_good(docs)):
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert not re.search("Exchange|Python|Arrow|Pandas", plan)
 

@@ -38,7 +38,7 @@ def test_passages_are_found_at_every_alignment_and_length(spark):
         for shift in range(12)
     ]
     pairs = [prose(9000 + shift + copy, shift) + prose(100 + shift, 20) for shift in range(10) for copy in (0, 50)]
-    long_texts = [sentence(7, 40_000), sentence(8, 300) + " " + sentence(7, 30_000), sentence(9, 25) + "\n" + sentence(9, 25)]
+    long_texts = [sentence(7, 40_000), f"{sentence(8, 300)} {sentence(7, 30_000)}", f"{sentence(9, 25)}\n" * 2]
     rows = numbered([*map(" ".join, planted + pairs), *long_texts, *ODD_TEXTS, *ODD_TEXTS])
     assert kept_by_anchors(spark, rows) == kept_by_remembering(rows, 20)
 

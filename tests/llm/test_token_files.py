@@ -56,7 +56,8 @@ def read_back(spark, folder) -> dict[int, tuple[int, list[int]]]:
 
 
 def test_files_hold_every_text_in_order_of_id(spark, vocabulary, plain_ids, tmp_path, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     rows = numbered([*ODD_TEXTS, sentence(0, 60_000), *(sentence(seed % 20, 50) for seed in range(40))])
     folder = str(tmp_path / "tokens [1] é")
     write_token_files(with_clashing_columns(documents(spark, rows)), folder, vocabulary, end_id=2)

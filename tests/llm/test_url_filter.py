@@ -38,7 +38,8 @@ def test_templates_carry_labels_over_to_unlabelled_pages_of_their_host(spark):
         names = (sentence(seed, 4).replace(" ", "_") for seed in range(pages))
         return [(f"{prefix}/{name}/p{seed}", seed % every_bad == 0) for seed, name in enumerate(names, 1)]
 
-    unlabelled = ["http://a.org/tag/new/p1", "http://a.org/news/new/p2/", "http://a.org//blog/new/p3", "http://b.org/tag/new/p4"]
+    places = ["a.org/tag/new/p1", "a.org/news/new/p2/", "a.org//blog/new/p3", "b.org/tag/new/p4"]
+    unlabelled = [f"http://{place}" for place in places]
     labelled = [
         *section("http://a.org/tag", 30, every_bad=1),
         *section("http://a.org/news", 60, every_bad=12),

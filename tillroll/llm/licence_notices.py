@@ -31,7 +31,9 @@ NOTICES = (
         " that the following conditions are met",
         ("Redistribution and use", "are permitted"),
     ),
-    Template("cc-by-4.0", "licensed under a Creative Commons Attribution 4.0 International License", ("Attribution 4.0",)),
+    Template(
+        "cc-by-4.0", "licensed under a Creative Commons Attribution 4.0 International License", ("Attribution 4.0",)
+    ),
     Template("cc-by-nc", "CC BY-NC"),
     Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
     Template("cc-by-nd", "CC BY-ND"),

@@ -172,6 +172,8 @@ def _block_pairs(unsettled: DataFrame, block_shingles: int, work: Workspace) ->
     )
     camps = members.select("bucket", "side", "camp").distinct()
     blocks = members.selectExpr("bucket", "side AS other_side", "block AS other").distinct()
-    to_meet = camps.join(blocks.hint("merge"), "bucket").where("(side = other_side) IS NOT TRUE").select("camp", "other")
+    opposed = camps.join(blocks.hint("merge"), "bucket").where("(side = other_side) IS NOT TRUE")
+    to_meet = opposed.select("camp", "other")
     visits = members.join(to_meet.hint("merge"), "camp")
-    return visits.selectExpr("xxhash64(least(block, other), greatest(block, other)) AS tile", "doc_id", "component").distinct()
+    tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
+    return visits.select(tile, "doc_id", "component").distinct()

@@ -38,7 +38,7 @@ def match_occurrences(
     ``find`` gives the occurrences in a slice of documents under 64-bit keys. The high half of a key names its shard,
     and ``choose`` sees the low half.
     """
-    columns = {"shard": "int", "key": "int", "doc_id": "bigint", "position": "int"} | dict.fromkeys(more_columns, "bigint")
+    columns = {"shard": "int", "key": "int", "position": "int"} | dict.fromkeys(["doc_id", *more_columns], "bigint")
     schema = ", ".join(["target int", *(f"{name} array<{kind}>" for name, kind in columns.items())])
 
     def unbundle(bundles: pa.Table) -> Entries:

@@ -136,7 +136,7 @@ def fill_sequences(
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, limits: Limits = Limits()) -> DataFrame:
-    """One row per sequence: its ``ids`` padded to the full length, and its ``segments`` for attention and loss masks."""
+    """One row per sequence: its ``ids`` padded to full length, and its ``segments`` for attention and loss masks."""
     segment = F.struct("offset", "length", "loss_tokens", "doc_id").alias("segment")
     gathered = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct(segment, "ids"))).alias("parts"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))

@@ -57,7 +57,8 @@ def cut_repeats(docs: DataFrame, **options) -> DataFrame:
     has no repeats and is returned as it is. Rows without an id are left out and a repeated id counts once (see
     ``one_row_per_id``); other columns are ignored.
     """
-    return _cut(one_row_per_id(id_and_text(docs)), options).select("row.doc_id", "text", "n_words", "n_removed", "spans")
+    cut = _cut(one_row_per_id(id_and_text(docs)), options)
+    return cut.select("row.doc_id", "text", "n_words", "n_removed", "spans")
 
 
 def drop_repeats(docs: DataFrame, **options) -> DataFrame:

@@ -143,7 +143,8 @@ def _merge_similar_branches(paths: DataFrame, settings: TreeSettings) -> DataFra
     joining = join_summary(branches, largest, node).where(similar & F.expr("branch <> main.branch"))
     merged = joining.select(*node, F.expr("explode(array(branch, main.branch)) AS branch"), F.lit("*").alias("star"))
     renamed = join_summary(paths, merged.distinct(), [*node, "branch"], "left")
-    return renamed.withColumn("template", F.concat_ws("/", "template", F.coalesce("star", "branch"))).drop("star", "branch")
+    extended = F.concat_ws("/", "template", F.coalesce("star", "branch"))
+    return renamed.withColumn("template", extended).drop("star", "branch")
 
 
 def _purities(paths: DataFrame, settings: TreeSettings) -> DataFrame:
