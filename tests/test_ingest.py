@@ -1,4 +1,4 @@
-"""What the load jobs store, how they start again, and how folders of CSV files become deliveries.
+"""What the load jobs store and explain, and how they start again.
 
 The broken records here are made up for the tests.
 """
@@ -6,8 +6,6 @@ The broken records here are made up for the tests.
 from __future__ import annotations
 
 from functools import partial
-from pathlib import Path
-from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,15 +15,16 @@ from tests.comparing import assert_same_rows, columns_of
 from tests.odd_shop import odd_tables
 from tillroll import open_shop
 from tillroll.analytics.headline import monthly_revenue_trends
+from tillroll.analytics.products import discount_effectiveness
 from tillroll.analytics.summaries import product_sales_summary
 from tillroll.ingest import loads, reload
-from tillroll.ingest.folders import LINES_PER_FILE, read_csv_folders
+from tillroll.ingest.errors import csv_load_errors
 from tillroll.ingest.target import LOAD_REPORT, QUALITY_REPORT, QUARANTINE, LoadTarget
 from tillroll.jobs import TOPICS
 from tillroll.operators.combine import stack
 from tillroll.plans.end_to_end import csv_to_insights
 from tillroll.quality.audit import audit
-from tillroll.schema import CUSTOMERS, ORDERS, PRODUCTS, REVIEWS, SHOP_TABLES
+from tillroll.schema import CUSTOMERS, ORDERS, PRODUCTS, SHOP_TABLES
 from tillroll.session import for_each
 from tillroll.sources import deliveries as delivery_sources
 
@@ -96,7 +95,7 @@ def test_a_full_reload_stops_at_the_first_bad_table_and_recovers_from_a_stop(spa
     reload.csv_full_reload(spark, build_shop(**deliveries(*delivery("north"), *delivery("east"))), target.folder)
     source = build_shop(**deliveries(*delivery("north", orders=[order(1), order(2, 99)]), *delivery("west")))
 
-    def stop(*_) -> None:
+    def stop(*_, **__) -> None:
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -109,7 +108,7 @@ def test_a_full_reload_stops_at_the_first_bad_table_and_recovers_from_a_stop(spa
     assert stored_counts(target, "north") == [1, 1, 0, 0, 0]
     assert stored_counts(target, "east") == stored_counts(target, "west") == [1] * 5
     assert columns_of(target.read(LOAD_REPORT).where("outcome = 'failed'"), "delivery", "table_name", "errors") == [
-        ("north", "orders", ["orphan: 1 lines, first 4"])
+        ("north", "orders", ["orphan customer_id: 1 lines, first 4, ids 2"])
     ]
     assert {row.delivery for row in target.read(QUALITY_REPORT).collect()} == {"east", "west"}
 
@@ -123,7 +122,7 @@ def test_every_delivery_gets_its_own_audit_and_report(spark, build_shop, tmp_pat
     categories = csv_to_insights(spark, build_shop(**deliveries(*files)), str(tmp_path))
     assert_same_rows(columns_of(categories, "delivery", "category"), [("north", "Books"), ("east", "Sports")])
 
-    reports = {file.parent.name: file.read_text() for file in tmp_path.glob("insights_report/*/*/*.txt")}
+    reports = {file.parent.name: file.read_text() for file in tmp_path.glob("insights_report/current/*/*.txt")}
     assert {name: text.count("## ") for name, text in reports.items()} == dict.fromkeys(reports, 5)
     assert "Books" in reports["part=north"] and "Sports" not in reports["part=north"]
     assert reports["part=south"].count("No rows returned.") == 5
@@ -157,41 +156,42 @@ def test_a_query_about_one_shop_refuses_several(spark, tmp_path):
         product_sales_summary(spark, shops)
 
 
-def write_file(path: Path, lines: list[str], ending: str = "\n") -> None:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes("".join(text + ending for text in lines).encode())
-
-
-def texts(found) -> list[str]:
-    return [row.line for row in found.lines.orderBy("line_id").collect()]
-
-
-@pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_records_with_line_breaks_survive_wherever_a_file_is_split(spark, configure, tmp_path, ending):
-    random = Random(1)
-    records = [record(review(n, review_text="".join(random.choices('ab,"\n\n\ré', k=n % 40)))) for n in range(300)]
-    write_file(tmp_path / "north" / "reviews.csv", [",".join(REVIEWS.columns), *records], ending)
-    configure({"spark.sql.files.maxPartitionBytes": "500"})
-    assert texts(read_csv_folders(spark, str(tmp_path))) == records
-
-
-def test_files_are_assigned_by_folder_and_name(spark, tmp_path):
-    write_file(tmp_path / "a+b shop" / "orders.csv", ['\ufeff"order_id","status"', "1,x", "", "2,y"], "\r\n")
-    write_file(tmp_path / "a+b shop" / "order_items_2.csv", ["order_item_id"])
-    write_file(tmp_path / "east" / "invoices.csv", ["invoice_id", "1"])
-    found = read_csv_folders(spark, str(tmp_path))
+def test_amounts_are_judged_by_all_their_digits(spark, build_shop, tmp_path):
+    costs = {"80.00000000001": "rule", "80." + "0" * 24: "ok", "49." + "9" * 60: "rule", "79.9999999": "ok"}
+    totals = {"10.009999999999998": "ok", "10.0100000000000000001": "rule", "9.99": "rule", "9.990000000000001": "ok"}
+    products = [product(n, price="100", cost=cost) for n, cost in enumerate(costs)]
+    lines = [line(n, line_total=total) for n, total in enumerate(totals)]
+    source = build_shop(**deliveries(*delivery("north", products=products, order_items=lines)))
+    for job, expected in ((loads.csv_load_products, costs), (loads.csv_load_order_items, totals)):
+        judged = job(spark, source, str(tmp_path)).orderBy("line_id")
+        assert [row.verdict for row in judged.collect()] == list(expected.values())
+    causes = columns_of(LoadTarget(spark, str(tmp_path)).read(QUARANTINE), "causes")
+    assert sorted(causes) == [(["line_total_formula"],)] * 2 + [(["margin_range"],)] * 2
+
+
+def test_a_loaded_discount_keeps_its_fraction_of_a_per_cent(spark, build_shop, tmp_path):
+    source = build_shop(**deliveries(*delivery("north", order_items=[line(1, discount=0.125, line_total=8.75)])))
+    loads.csv_load_with_quarantine(spark, source, str(tmp_path))
+    levels = discount_effectiveness(spark, LoadTarget(spark, str(tmp_path)).shop("north"))
+    assert columns_of(levels, "discount") == [(0.125,)]
+
+
+def test_errors_name_the_column_rule_or_key_and_each_shop_gets_its_report(spark, build_shop, tmp_path):
+    faulty = [product(1), *(product(n, name="", cost="") for n in (9, 9, 8, 7, 6, 5, 4)), product(3, price=-1.0), "x"]
+    north = delivery("north", products=faulty, customers=[customer(1), customer(1)], reviews=[])
+    source = build_shop(**deliveries(*north[:3], csv_file("north", "reviews", [], ["review_id"]), *delivery("east")))
+    csv_load_errors(spark, build_shop(**deliveries(*delivery("east", orders=["y"]))), str(tmp_path))
+    found = csv_load_errors(spark, source, str(tmp_path))
     assert_same_rows(
-        found.files.collect(),
+        columns_of(found, "table_name", "verdict", "cause", "line_count", "first_line_id", "example_ids"),
         [
-            (1, "a+b shop", "order_items", "order_items_2.csv", "order_item_id"),
-            (2, "a+b shop", "orders", "orders.csv", "order_id,status"),
+            *(("products", "missing", column, 7, 2, "9,8,7,6,5") for column in ("name", "cost")),
+            *(("products", "rule", rule, 1, 9, "3") for rule in ("price_positive", "cost_below_price", "margin_range")),
+            ("products", "malformed", "record", 1, 10, ""),
+            *(("customers", "duplicate", key, 1, 12, "1") for key in ("customer_id", "email")),
         ],
     )
-    assert_same_rows(found.lines.collect(), [(2 * LINES_PER_FILE + 2, 2, "1,x"), (2 * LINES_PER_FILE + 4, 2, "2,y")])
-
-
-@pytest.mark.parametrize("max_record_lines", [2, 1000])
-def test_a_stray_quote_does_not_swallow_the_records_after_it(spark, tmp_path, max_record_lines):
-    lines = [record(order(1)), '2,1,"cut off', *(record(order(n, shipping_city="a, b")) for n in range(3, 9))]
-    write_file(tmp_path / "orders.csv", [",".join(ORDERS.columns), *lines])
-    assert texts(read_csv_folders(spark, str(tmp_path), max_record_lines=max_record_lines)) == lines
+    assert LoadTarget(spark, str(tmp_path)).read(QUARANTINE).count() == 10
+    reports = {file.parent.name: file.read_text() for file in tmp_path.glob("error_report/current/*/*.txt")}
+    assert all(text in reports["part=north"] for text in ("no_file", "rating,review_date", "margin_range"))
+    assert reports["part=east"].count("No rows returned.") == 2

@@ -11,8 +11,16 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tillroll.sources.scratch import CHECKPOINT_SETTING, materialize, materialized_briefly
-from tillroll.sources.store import KeyedTable, PartitionedTable, StoredTable, superseded_folders
+from tillroll.sources.scratch import CHECKPOINT_SETTING, Workspace, materialize, materialized_briefly
+from tillroll.sources.store import (
+    BatchTable,
+    KeyedTable,
+    PartitionedTable,
+    StoredTable,
+    current_folders,
+    superseded_folders,
+    write_current,
+)
 
 SCHEMA = "key string, value int"
 
@@ -48,12 +56,32 @@ def test_a_table_that_was_never_written_is_empty_only_if_its_schema_is_known(spa
 
 
 def test_a_batch_is_appended_once(spark, frame, tmp_path):
-    table = StoredTable(spark, str(tmp_path), "table")
+    table = BatchTable(spark, str(tmp_path), "table", SCHEMA)
     for batch_id in (1, 11, 1):
         table.append(frame(a=batch_id), batch_id)
     assert_same_rows(table.read().collect(), [("a", 1), ("a", 11)])
 
 
+def test_batches_are_merged_in_tiers_and_still_count_once_after_a_restart(spark, frame, tmp_path):
+    for batch_ids in (range(6), range(3, 11)):
+        table = BatchTable(spark, str(tmp_path), "table", SCHEMA, merge_every=2)
+        for batch_id in batch_ids:
+            table.append(frame(a=batch_id), batch_id)
+    names = [Path(folder).name.split("-")[1] for folder in current_folders(spark, table.location)]
+    assert names == ["batch0to7", "batch8to9", "batch10"]
+    assert_same_rows(StoredTable(spark, str(tmp_path), "table").read().collect(), [("a", n) for n in range(11)])
+
+
+def test_the_current_folder_holds_only_the_last_finished_write(spark, frame, tmp_path):
+    for value in (1, 2):
+        write_current(spark, frame(a=value).write.format("parquet"), str(tmp_path))
+    with pytest.raises(SparkRuntimeException, match="executor lost"):
+        write_current(spark, failing(spark).write.format("parquet"), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "current")).collect() == [("a", 2)]
+    assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path)).collect() == [("a", 2)]
+    assert [Path(folder).name for folder in superseded_folders(spark, str(tmp_path))] == ["v00000001-replaced"]
+
+
 def test_the_newest_row_of_a_key_wins_before_and_after_patches_are_folded_in(spark, frame, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "table", "key", SCHEMA, max_patches=3)
     expected = {}
@@ -110,6 +138,16 @@ def test_a_brief_step_removes_its_own_folder_and_no_other(spark, frame):
     assert_same_rows(lasting.collect(), [("a", 1)])
 
 
+def test_a_workspace_frees_its_steps_but_the_one_handed_over(spark, frame):
+    with Workspace(spark) as work:
+        steps = [work.keep(frame(a=value)) for value in range(3)]
+        folders = [Path(urlparse(step.inputFiles()[0]).path).parent for step in steps]
+        work.release(steps[0])
+        assert [folder.exists() for folder in folders] == [False, True, True]
+        work.hand_over(steps[2])
+    assert [folder.exists() for folder in folders] == [False, False, True]
+
+
 def test_a_step_outlives_the_loss_of_all_shuffle_output_and_cached_blocks(spark):
     step = materialize(spark.range(100).groupBy(F.expr("id DIV 50")).count())
     cluster = spark._jvm.org.apache.spark.SparkEnv.get()

@@ -27,3 +27,9 @@ def look_up(key: Expression, values: Mapping) -> Column:
     """The value that a short fixed mapping gives ``key``, or null."""
     key = as_column(key)
     return F.coalesce(*(F.when(key == candidate, value) for candidate, value in values.items()), F.lit(None))
+
+
+def names_where(conditions: Mapping[str, str]) -> str:
+    """SQL for the names whose condition is true, joined by commas."""
+    names = [f"IF({condition}, '{name}', NULL)" for name, condition in conditions.items()]
+    return f"concat_ws({', '.join([repr(','), *names])})"

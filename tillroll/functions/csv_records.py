@@ -12,6 +12,11 @@ import sys
 QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"|[^",\r\n]*+)'
 
+# The lines of a record with line breaks: the first ends inside a quoted field, and all later ones begin inside one.
+OPENING_LINE = rf'(?:{FIELD},)*+"{QUOTED_TEXT}'
+CONTINUING_LINE = rf'{QUOTED_TEXT}(?:",{OPENING_LINE})?'
+CLOSING_LINE = rf'{QUOTED_TEXT}"(?:,{FIELD})*+'
+
 LITERALS = {
     "int": r"-?[0-9]++",
     "bigint": r"-?[0-9]++",

@@ -8,14 +8,30 @@ _FORMATS = {"int": r"-?\d+", "bigint": r"-?\d+", "double": r"-?\d+(\.\d+)?", "da
 _EXACT = "::VARCHAR::DECIMAL(24, 6)"
 
 _BROKEN = {
-    PRODUCTS: f"""price <= 0 OR stock_quantity < 0
-        OR cost{_EXACT} NOT BETWEEN 0.5 * price{_EXACT} AND 0.8 * price{_EXACT}""",
-    CUSTOMERS: "email NOT LIKE '%@%.%'",
-    ORDERS: """status NOT IN ('Completed', 'Processing', 'Cancelled', 'Returned')
-        OR payment_method NOT IN ('Credit Card', 'PayPal', 'Debit') OR total_amount < 0 OR year(order_date) < 2023""",
-    LINES: f"""quantity <= 0 OR unit_price <= 0 OR discount < 0 OR discount > 1 OR line_total < 0
-        OR abs(line_total{_EXACT} - quantity * unit_price{_EXACT} * (1 - discount{_EXACT})) >= 0.01""",
-    REVIEWS: "rating < 1 OR rating > 5 OR year(review_date) < 2023",
+    PRODUCTS: {
+        "price_positive": "price <= 0",
+        "cost_non_negative": "cost < 0",
+        "cost_below_price": "cost >= price",
+        "stock_non_negative": "stock_quantity < 0",
+        "margin_range": f"""sign(price) * cost{_EXACT}
+            NOT BETWEEN 0.5 * abs(price{_EXACT}) AND 0.8 * abs(price{_EXACT})""",
+    },
+    CUSTOMERS: {"email_format": "email NOT LIKE '%@%.%'"},
+    ORDERS: {
+        "status_allowed": "status NOT IN ('Completed', 'Processing', 'Cancelled', 'Returned')",
+        "payment_allowed": "payment_method NOT IN ('Credit Card', 'PayPal', 'Debit')",
+        "total_non_negative": "total_amount < 0",
+        "order_date_min": "year(order_date) < 2023",
+    },
+    LINES: {
+        "quantity_positive": "quantity <= 0",
+        "unit_price_positive": "unit_price <= 0",
+        "discount_range": "discount < 0 OR discount > 1",
+        "line_total_non_negative": "line_total < 0",
+        "line_total_formula": f"""
+            abs(line_total{_EXACT} - quantity * unit_price{_EXACT} * (1 - discount{_EXACT})) >= 0.01""",
+    },
+    REVIEWS: {"rating_range": "rating < 1 OR rating > 5", "review_date_min": "year(review_date) < 2023"},
 }
 
 
@@ -28,33 +44,45 @@ def _typed(name: str, kind: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{_FORMATS[kind]}'){real} THEN {value} END"
 
 
+def _names_where(conditions: dict[str, str]) -> str:
+    names = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in conditions.items())
+    return f"list_filter([{names}]::VARCHAR[], lambda name: name IS NOT NULL)"
+
+
 def _judged(table: Table) -> str:
-    orphan = " OR ".join(
-        f"NOT EXISTS (FROM judged_{parent.name} p WHERE p.verdict = 'ok' AND p.delivery = t.delivery "
+    unknown = {
+        parent.id: f"NOT EXISTS (FROM judged_{parent.name} p WHERE p.verdict = 'ok' AND p.delivery = t.delivery "
         f"AND p.{parent.id} = t.{parent.id})"
         for parent in parents_of(table)
-    )
-    repeated = " OR ".join(
-        f"line_id > min(line_id) OVER (PARTITION BY delivery, fault, {column})"
-        for column in (table.id, *table.also_unique)
-    )
+    }
+    repeated = {name: f"line_id > min(line_id) OVER (PARTITION BY delivery, fault, {name})" for name in table.unique}
     return f"""
-judged_{table.name} AS MATERIALIZED (
-    SELECT line_id, delivery, {", ".join(table.columns)}, coalesce(fault, if({repeated}, 'duplicate', 'ok')) AS verdict
+explained_{table.name} AS MATERIALIZED (
+    SELECT *, coalesce(fault, if(repeated = [], 'ok', 'duplicate')) AS verdict,
+        CASE fault WHEN 'malformed' THEN ['record'] WHEN 'missing' THEN lacking WHEN 'rule' THEN broken
+            WHEN 'orphan' THEN strays ELSE repeated END AS causes
     FROM (
-        SELECT *, CASE WHEN fields IS NULL THEN 'malformed'
-            WHEN {" OR ".join(f"{column} IS NULL" for column in table.required)} THEN 'missing'
-            WHEN {_BROKEN[table]} THEN 'rule' WHEN {orphan or "false"} THEN 'orphan' END AS fault
+        SELECT *, {_names_where(repeated)} AS repeated
         FROM (
-            SELECT *, {", ".join(f"{_typed(name, kind)} AS {name}" for name, kind in table.types.items())}
-            FROM records WHERE table_name = '{table.name}'
-        ) t
+            SELECT *, CASE WHEN fields IS NULL THEN 'malformed' WHEN lacking <> [] THEN 'missing'
+                WHEN broken <> [] THEN 'rule' WHEN strays <> [] THEN 'orphan' END AS fault
+            FROM (
+                SELECT *, {_names_where({name: f"t.{name} IS NULL" for name in table.required})} AS lacking,
+                    {_names_where(_BROKEN[table])} AS broken, {_names_where(unknown)} AS strays
+                FROM (
+                    SELECT *, {", ".join(f"{_typed(name, kind)} AS {name}" for name, kind in table.types.items())}
+                    FROM records WHERE table_name = '{table.name}'
+                ) t
+            )
+        )
     )
-)"""
+),
+judged_{table.name} AS (SELECT line_id, delivery, {", ".join(table.columns)}, verdict FROM explained_{table.name})"""
 
 
 _ALL_VERDICTS = " UNION ALL ".join(
-    f"SELECT delivery, '{name}' AS table_name, verdict, line_id FROM judged_{name}" for name in _TABLE_NAMES
+    f"SELECT delivery, table_name, verdict, line_id, {table.id} AS row_id, causes FROM explained_{table.name}"
+    for table in SHOP_TABLES
 )
 
 VERDICTS_SQL = f"""WITH
@@ -82,6 +110,18 @@ SELECT delivery, table_name, verdict, count(*) AS line_count, min(line_id) AS fi
     count(*) / sum(count(*)) OVER (PARTITION BY delivery, table_name) AS share
 FROM verdicts GROUP BY delivery, table_name, verdict"""
 
+CSV_LOAD_ERRORS_SQL = f"""{VERDICTS_SQL},
+caused AS (
+    SELECT *, line_id = min(line_id) OVER (PARTITION BY v.delivery, v.table_name, verdict, cause, row_id) AS is_first
+    FROM (SELECT *, unnest(causes) AS cause FROM verdicts) v
+    JOIN (SELECT line_id, file_name FROM csv_lines JOIN csv_files USING (file_id)) USING (line_id)
+)
+SELECT delivery, table_name, verdict, cause, count(*) AS line_count, min(line_id) AS first_line_id,
+    arg_min(file_name, line_id) AS file_name,
+    coalesce(array_to_string((list(row_id ORDER BY line_id) FILTER (is_first AND row_id IS NOT NULL))[:5], ','), '')
+        AS example_ids
+FROM caused GROUP BY delivery, table_name, verdict, cause"""
+
 CSV_FILE_STRUCTURE_SQL = f"""
 WITH expected AS (
     SELECT DISTINCT delivery, unnest({_TABLE_NAMES}) AS table_name,

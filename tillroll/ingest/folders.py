@@ -1,116 +1,113 @@
-"""Taking in folders of CSV files as deliveries, with every record's text kept as it was sent.
+"""Taking in folders of CSV files as deliveries, with every file accounted for and every record kept as it was sent.
 
-Spark reads a CSV file whose fields may hold line breaks in a single task. Here files are split anywhere, as
-plain text, and the quotes seen so far tell which lines continue a record. A file of any size is therefore
-read by many tasks.
+Spark reads a CSV file whose fields may hold line breaks in a single task. Here files are split anywhere, as plain
+text, and ``ingest.records`` finds the lines that belong together. A file of any size is therefore read by many
+tasks, unless it is compressed with gzip, which nothing can split.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+import re
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
-from tillroll.functions.csv_records import is_well_quoted
-from tillroll.operators.ranking import running_sums
+from tillroll.ingest.records import assemble_records
 from tillroll.schema import SHOP_TABLES
 from tillroll.sources.deliveries import Deliveries
 from tillroll.sources.files import escape_glob
 from tillroll.sources.scratch import materialize
+from tillroll.sources.store import CURRENT
+
+log = logging.getLogger(__name__)
 
 # A line's id is its file's id times this, plus its line number in the file.
 LINES_PER_FILE = 10**12
 
-# A quote that stays open for more lines than this is a stray one, and those lines are judged one by one.
-MAX_RECORD_LINES = 100_000
+# The delivery's folder, then the file's name. A table that Spark wrote is a folder of part files instead.
+FILE_PATH = re.compile(rf"/(?P<delivery>[^/]*)/(?P<name>(?:[^/]+(?:/{CURRENT})?/part-)?[^/]*)$")
+TABLE_NAME = re.compile(rf"({'|'.join(table.name for table in SHOP_TABLES)})(?![a-z])")
+READABLE = re.compile(r"(?i:\.csv)(\.gz|\.bz2)?$")
 
-# The delivery's folder, then the file's name, which starts with its table's. A table that Spark wrote is a
-# folder of part files instead, possibly below a version folder.
-TABLE_NAMES = "|".join(table.name for table in SHOP_TABLES)
-FILE_PATH = rf"/([^/]*)/(({TABLE_NAMES})(?:[_.-][^/]*)?(?:(?:/v[0-9]+)?/part-[^/]*)?)$"
+LISTING = pa.schema(
+    {"path": pa.string(), "file_id": pa.int64(), "readable": pa.bool_()}
+    | dict.fromkeys(["delivery", "table_name", "file_name"], pa.string())
+)
 
 # What spreadsheets put around column names: a byte order mark, quotes and a carriage return.
 HEADER_DRESSING = r'[\x{FEFF}"\r]'
+NOT_BLANK = r"[^\s\x{FEFF}]"
 
-# Lines are split at line feeds alone, so that a carriage return inside a field stays. The last one goes.
-WITHOUT_ENDING = r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"
 
-
-def read_csv_folders(spark: SparkSession, *folders: str, max_record_lines: int = MAX_RECORD_LINES) -> Deliveries:
+def read_csv_folders(spark: SparkSession, *folders: str) -> Deliveries:
     """The UTF-8 CSV files in and below the folders, ready for any load job.
 
-    A file such as ``north/orders.csv`` or ``north/orders_2.csv`` belongs to the table that its name starts
-    with, and to the delivery that is named like its folder. Other files and blank lines are ignored.
+    A file such as ``north/orders.csv`` or ``north/Orders_2.CSV.gz`` belongs to the table that its name starts with,
+    in any case, and to the delivery that is named like its folder. Its header is its first line that is not blank,
+    or empty if there is none. Empty lines between records are ignored, and so are hidden files and folders, whose
+    names start with a dot or an underscore.
+
+    Any other file is logged and listed with a null ``header_line``, and with a null ``table_name`` if it is named
+    after no table. The structure check reports both kinds.
     """
-    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    paths = [escape_glob(folder) for folder in folders]
-    files = materialize(_described_files(reader.load(paths, format="binaryFile")))
-    lines = _numbered_lines(reader.text(paths), files)
-    is_header = F.col("line_id") == F.col("file_id") * LINES_PER_FILE + 1
-    header_line = F.regexp_replace("text", HEADER_DRESSING, "")
-    headers = lines.where(is_header).select("file_id", header_line.alias("header_line"))
-    records = _records(lines.where(~is_header), max_record_lines)
+    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
+    paths = sorted(set(reader.text(list(map(escape_glob, folders))).inputFiles()))
+    listed = [_described(path, file_id) for file_id, path in enumerate(paths, 1)]
+    for file in listed:
+        if not file["readable"]:
+            log.warning("%s is not a CSV file of a shop table, and is not loaded", unquote(file["path"]))
+    senders = {file["delivery"] for file in listed if file["table_name"]}
+    files = spark.createDataFrame(pa.Table.from_pylist([one for one in listed if one["delivery"] in senders], LISTING))
+    text = reader.text([escape_glob(unquote(file["path"])) for file in listed if file["readable"]])
+    lines, headers = _numbered_lines(text, files)
+    header_line = F.when(F.col("readable"), F.regexp_replace(F.coalesce("header", F.lit("")), HEADER_DRESSING, ""))
+    described = files.join(headers, "file_id", "left").withColumn("header_line", header_line)
     return Deliveries(
-        materialize(files.drop("path").join(headers, "file_id")),
-        records.selectExpr("line_id", "file_id", f"{WITHOUT_ENDING} AS line").where("line <> ''"),
+        materialize(described.select("file_id", "delivery", "table_name", "file_name", "header_line")),
+        assemble_records(lines).where("line <> ''"),
     )
 
 
-def _described_files(listing: DataFrame) -> DataFrame:
-    """The files that belong to a table, numbered in the order of their paths."""
+def _described(path: str, file_id: int) -> dict:
+    place = FILE_PATH.search(unquote(path))
+    table = TABLE_NAME.match(place["name"].lower())
+    return {
+        "path": path.replace(":///", ":/", 1),
+        "file_id": file_id,
+        "readable": bool(table and READABLE.search(path)),
+        "delivery": place["delivery"],
+        "table_name": table and table[1],
+        "file_name": place["name"],
+    }
 
-    def path_part(group: int) -> str:
-        # Paths come as URIs, in which a plus sign is not a space.
-        return f"url_decode(replace(regexp_extract(path, r'{FILE_PATH}', {group}), '+', '%2B'))"
-
-    file_id = F.row_number().over(Window.orderBy("path")).cast("bigint")
-    return (
-        listing.selectExpr("_metadata.file_path AS path")
-        .where(F.col("path").rlike(FILE_PATH))
-        .select("path", *named(file_id=file_id, delivery=path_part(1), table_name=path_part(3), file_name=path_part(2)))
-    )
 
+def _numbered_lines(text: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines after each file's header with their ``line_id``, and the headers.
 
-def _numbered_lines(text: DataFrame, files: DataFrame) -> DataFrame:
-    """Every line with its ``line_id``. Tasks number their own lines, and each split is then moved into place."""
+    Tasks number their own lines, and each split is then moved into place.
+    """
     lines = materialize(
         text.selectExpr(
-            "_metadata.file_path AS path",
+            "replace(_metadata.file_path, ':///', ':/') AS path",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS position",
             "value AS text",
-            """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 = 1 AS unpaired_quote""",
         )
         .join(files.select("path", "file_id"), "path")
         .drop("path")
     )
     lines_so_far = "sum(lines) OVER (PARTITION BY file_id ORDER BY split)"
-    shifts = materialize(
+    first_filled = F.min(F.when(F.col("text").rlike(NOT_BLANK), F.col("position")))
+    splits = materialize(
         lines.groupBy("file_id", "split")
-        .agg(*named(lines="count(*)", last_position="max(position)"))
-        .selectExpr("file_id", "split", f"file_id * {LINES_PER_FILE} + {lines_so_far} - last_position AS shift")
-    )
-    return lines.join(shifts, ["file_id", "split"]).withColumn("line_id", F.expr("position + shift"))
-
-
-def _records(lines: DataFrame, max_record_lines: int) -> DataFrame:
-    """Join the lines from each unpaired quote to the next.
-
-    If together they make no record they stay apart, so a stray quote swallows nothing.
-    """
-    marks = running_sums(lines.where("unpaired_quote"), ["line_id"], F.col("split"), ["file_id"], marks="1")
-    spanned = materialize(
-        marks.groupBy("file_id", F.expr("marks_before DIV 2"))
-        .agg(*named(opening="min(line_id)", closing="max(line_id)"))
-        .where(f"closing - opening < {max_record_lines:d}")
-        .selectExpr("opening", "explode(sequence(opening, closing)) AS line_id")
-    )
-    record = "array((opening AS line_id, text))"
-    joined = materialize(
-        lines.join(spanned, "line_id")
-        .groupBy("file_id", "opening")
-        .agg(*named(pieces="sort_array(collect_list((line_id, text)))"))
-        .withColumn("text", F.array_join("pieces.text", "\n"))
-        .selectExpr("file_id", f"inline(IF({is_well_quoted(WITHOUT_ENDING)}, {record}, pieces))")
+        .agg(*named(lines="count(*)", last_position="max(position)", first_filled=first_filled))
+        .withColumn("shift", F.expr(f"file_id * {LINES_PER_FILE} + {lines_so_far} - last_position"))
+        .selectExpr("file_id", "split", "shift", "min(first_filled + shift) OVER (PARTITION BY file_id) AS header_id")
     )
-    return lines.join(spanned, "line_id", "left_anti").select(joined.columns).unionByName(joined)
+    numbered = lines.join(splits, ["file_id", "split"]).withColumn("line_id", F.expr("position + shift"))
+    headers = numbered.where("line_id = header_id").selectExpr("file_id", "text AS header")
+    return numbered.where("line_id > header_id").select("line_id", "file_id", "text"), headers

@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import named
 from tillroll.ingest.target import QUALITY_REPORT, QUARANTINE, LoadTarget
-from tillroll.ingest.verdicts import JudgedLines, judge, verdict_counts
+from tillroll.ingest.verdicts import JudgedLines, all_rejections, judge
 from tillroll.operators.combine import stack
 from tillroll.quality.audit import audit
 from tillroll.schema import CUSTOMERS, LINES, ORDERS, PRODUCTS, REVIEWS, Table
@@ -54,29 +55,37 @@ def _load_table(spark: SparkSession, source: DeliverySource, output: str | None,
 def csv_load_with_quarantine(spark: SparkSession, source: DeliverySource, output: str | None = None) -> DataFrame:
     """Load all five tables without stopping at bad lines, and count the lines per delivery, table and verdict.
 
-    Valid lines are stored as typed rows. All others go to the table ``quarantine`` with their original
-    text, their file and their verdict; the children of a rejected row are rejected with it.
+    Valid lines are stored as typed rows. All others go to the table ``quarantine`` with their original text,
+    their file, their verdict and its causes; the children of a rejected row are rejected with it.
     """
     deliveries = open_deliveries(spark, source)
+    target = LoadTarget(spark, output_folder(spark, output))
     judged = judge(deliveries)
-    store_lines(LoadTarget(spark, output_folder(spark, output)), deliveries, judged)
-    share = "line_count / sum(line_count) OVER (PARTITION BY delivery, table_name) AS share"
-    return verdict_counts(judged).selectExpr("*", share)
+    store_lines(target, deliveries, judged)
+    return (
+        stack([target.loaded_lines(deliveries.names).withColumn("verdict", F.lit("ok")), all_rejections(judged)])
+        .groupBy("delivery", "table_name", "verdict")
+        .agg(*named(line_count="count(*)", first_line_id="min(line_id)"))
+        .selectExpr("*", "line_count / sum(line_count) OVER (PARTITION BY delivery, table_name) AS share")
+    )
 
 
 def store_lines(target: LoadTarget, deliveries: Deliveries, judged: Mapping[Table, JudgedLines]) -> None:
-    """Write the accepted lines to their tables and the rejected ones to the quarantine."""
-    names = deliveries.names
+    """Write the accepted lines to their tables, where they keep their ``line_id``, and the rest to the quarantine."""
 
     def store_accepted(table: Table) -> None:
-        target.replace(table, names, judged[table].accepted())
+        draft = target.draft(table, deliveries.names)
+        draft.write(judged[table].accepted().select(*table.columns, "delivery", "line_id"))
+        draft.publish()
+
+    writes = [partial(store_accepted, table) for table in judged]
+    side_by_side(target.spark, [partial(store_rejected, target, deliveries, judged), *writes])
 
-    def store_rejected() -> None:
-        # Every split has a few rejected lines, which would otherwise make a tiny file each.
-        rejected = stack(lines.rejected() for lines in judged.values()).hint("rebalance", "delivery", "table_name")
-        target.replace(QUARANTINE, names, rejected, sent_for=judged)
 
-    side_by_side(target.spark, [store_rejected, *(partial(store_accepted, table) for table in judged)])
+def store_rejected(target: LoadTarget, deliveries: Deliveries, judged: Mapping[Table, JudgedLines]) -> None:
+    # Every split has a few rejected lines, which would otherwise make a tiny file each.
+    rejected = stack(lines.rejected() for lines in judged.values()).hint("rebalance", "delivery", "table_name")
+    target.replace(QUARANTINE, deliveries.names, rejected, sent_for=judged)
 
 
 def store_audit(target: LoadTarget, deliveries: Sequence[str], shops: Shop) -> None:

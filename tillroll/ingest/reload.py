@@ -3,103 +3,101 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
+from tillroll.ingest.errors import counted_causes
 from tillroll.ingest.loads import store_audit
-from tillroll.ingest.structure import csv_file_structure
+from tillroll.ingest.structure import file_findings
 from tillroll.ingest.target import LOAD_REPORT, QUALITY_REPORT, LoadTarget
-from tillroll.ingest.verdicts import JudgedLines, judge, verdict_counts
+from tillroll.ingest.verdicts import all_rejections, judge
 from tillroll.operators.combine import stack
-from tillroll.schema import SHOP_TABLES, Table
+from tillroll.schema import SHOP_TABLES
 from tillroll.session import for_each, side_by_side
-from tillroll.sources.deliveries import Deliveries, DeliverySource, open_deliveries
+from tillroll.sources.deliveries import DeliverySource, open_deliveries
 from tillroll.sources.scratch import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
+POSITION = f"array_position(array{tuple(table.name for table in SHOP_TABLES)}, table_name)"
+
+FILE_ERROR = """CASE finding WHEN 'no_file' THEN 'no file was sent' WHEN 'unread' THEN file_name || ' is no CSV file'
+    WHEN 'missing_columns' THEN concat(file_name, ' lacks ', missing_columns) END"""
+FILE_WARNING = "IF(finding = 'empty', file_name || ' has no lines', NULL)"
+LINE_ERROR = """concat(verdict, ' ', cause, ': ', line_count, ' lines, first ', first_line_id,
+    IF(example_ids = '', '', ', ids ' || example_ids))"""
+
 
 def csv_full_reload(spark: SparkSession, source: DeliverySource, output: str | None = None) -> DataFrame:
     """Replace each shop's five tables from its delivery, every table whole or not at all.
 
     A table has 'failed' if it has no file, a header lacks a required column or any line is bad. The tables
     before it are 'loaded' (or 'empty'), those after it are 'skipped' and stay empty, and other deliveries
-    are not affected. The table ``load_report`` keeps each table's errors and warnings, and deliveries
-    without a failure are audited into ``delivery_quality_report``.
+    are not affected. The table ``load_report`` keeps each table's warnings and errors, with the column, rule or
+    key at fault, and deliveries without a failure are audited into ``delivery_quality_report``.
+
+    Lines are parsed straight into unpublished versions of the tables, so they are written only once.
     """
     deliveries = open_deliveries(spark, source)
     target = LoadTarget(spark, output_folder(spark, output))
     names = deliveries.names
     for_each(spark, [*SHOP_TABLES, LOAD_REPORT, QUALITY_REPORT], lambda table: target.empty(table, names))
 
-    judged = judge(deliveries)
-    outcomes = materialize(_outcomes(deliveries, judged))
+    drafts = {table: target.draft(table, names) for table in SHOP_TABLES}
+    judge_lines = partial(judge, deliveries, store=lambda table, parsed: drafts[table].write(parsed))
+    judged, files = side_by_side(spark, [judge_lines, lambda: materialize(file_findings(deliveries))])
+    rejections = all_rejections(judged)
+    failures = _first_failures(files, rejections)
+    for position, draft in enumerate(drafts.values(), 1):
+        draft.empty([name] for name, failed_at in failures.items() if failed_at <= position)
+        draft.publish()
+
+    def store_report() -> DataFrame:
+        target.replace(LOAD_REPORT, names, _outcomes(files, rejections, target.loaded_lines(names)))
+        report = target.read(LOAD_REPORT, names)
+        for failure in report.where("outcome = 'failed'").collect():
+            log.warning("%s of %s not loaded: %s", failure.table_name, failure.delivery, "; ".join(failure.errors))
+        return report
+
+    unbroken = target.shops([name for name in names if name not in failures])
+    report, _ = side_by_side(spark, [store_report, partial(store_audit, target, names, unbroken)])
+    return report.select("delivery", "table_name", "line_count", "bad_lines", "outcome", "rows_loaded")
 
-    def load(table: Table) -> None:
-        passed = outcomes.where(f"table_name = '{table.name}' AND outcome = 'loaded'")
-        target.replace(table, names, judged[table].parsed.join(passed, "delivery", "left_semi"))
 
-    for_each(spark, SHOP_TABLES, load)
-    unbroken = target.shops(sorted(set(names) - _log_failures(outcomes)))
-    side_by_side(
-        spark, [partial(_store_report, target, names, outcomes), partial(store_audit, target, names, unbroken)]
-    )
-    report = target.read(LOAD_REPORT, names)
-    return report.select("delivery", "table_name", "line_count", "bad_lines", "outcome", "rows_loaded")
+def _first_failures(files: DataFrame, rejections: DataFrame) -> dict[str, int]:
+    """For each delivery with a bad file or line, the position of the first table that has one."""
+    faults = stack(rows.select("delivery", "table_name") for rows in (files.where("blocks_load"), rejections))
+    return dict(faults.groupBy("delivery").agg(F.expr(f"min({POSITION})")).collect())
 
 
-def _outcomes(deliveries: Deliveries, judged: Mapping[Table, JudgedLines]) -> DataFrame:
-    """Per delivery and table: its lines, what is wrong with them, and whether it is to be loaded."""
-    file_findings = csv_file_structure(deliveries.files.sparkSession, deliveries).selectExpr(
-        "delivery",
-        "table_name",
-        "CASE finding WHEN 'no_file' THEN 'no file was sent' "
-        "WHEN 'missing_columns' THEN concat('a header lacks ', missing_columns) END AS error",
-        "IF(finding = 'empty', 'a file has no lines', NULL) AS warning",
-    )
-    line_findings = verdict_counts(judged).selectExpr(
-        "delivery",
-        "table_name",
-        "line_count AS lines",
-        "IF(verdict = 'ok', NULL, concat(verdict, ': ', line_count, ' lines, first ', first_line_id)) AS error",
-    )
-    earlier = "PARTITION BY delivery ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+def _outcomes(files: DataFrame, rejections: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per delivery and table: its lines, what is wrong with them, and the rows that the table really holds now."""
+    findings = [
+        files.select("delivery", "table_name", "line_count", *named(error=FILE_ERROR, warning=FILE_WARNING)),
+        counted_causes(rejections).selectExpr("delivery", "table_name", f"{LINE_ERROR} AS error"),
+        rejections.select("delivery", "table_name", "verdict"),
+        loaded,
+    ]
+    earlier = f"PARTITION BY delivery ORDER BY {POSITION} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     outcome = (
         f"CASE WHEN max(size(errors)) OVER ({earlier}) > 0 THEN 'skipped' WHEN size(errors) > 0 THEN 'failed' "
         "WHEN line_count = 0 THEN 'empty' ELSE 'loaded' END"
     )
     return (
-        stack([file_findings, line_findings])
+        stack(findings)
+        .where("table_name IS NOT NULL")
         .groupBy("delivery", "table_name")
         .agg(
             *named(
-                line_count="zeroifnull(sum(lines))",
-                bad_lines="zeroifnull(sum(lines) FILTER (WHERE error IS NOT NULL))",
+                line_count="sum(line_count)",
+                bad_lines="count(verdict)",
+                rows_loaded="count(line_id)",
                 errors="sort_array(collect_set(error))",
-                warnings="collect_set(warning)",
+                warnings="sort_array(collect_set(warning))",
             )
         )
-        .withColumn("position", F.array_position(F.lit([table.name for table in SHOP_TABLES]), F.col("table_name")))
         .withColumn("outcome", F.expr(outcome))
     )
-
-
-def _log_failures(outcomes: DataFrame) -> set[str]:
-    """Log the table at which a delivery failed, and return the names of all such deliveries."""
-    failures = outcomes.where("outcome = 'failed'").collect()
-    for failure in failures:
-        log.warning("%s of %s not loaded: %s", failure.table_name, failure.delivery, "; ".join(failure.errors))
-    return {failure.delivery for failure in failures}
-
-
-def _store_report(target: LoadTarget, names: Sequence[str], outcomes: DataFrame) -> None:
-    """Store the outcomes with the number of rows that each table really holds now."""
-    rows = stack(
-        target.read(table, names).selectExpr("delivery", f"'{table.name}' AS table_name") for table in SHOP_TABLES
-    )
-    counts = rows.groupBy(rows.columns).agg(*named(rows_loaded="count(*)"))
-    target.replace(LOAD_REPORT, names, outcomes.join(counts, rows.columns, "left").fillna({"rows_loaded": 0}))

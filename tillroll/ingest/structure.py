@@ -5,41 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import look_up, named
+from tillroll.functions.columns import named
 from tillroll.schema import SHOP_TABLES
 from tillroll.sources.deliveries import Deliveries, DeliverySource, open_deliveries
 
+FINDINGS = [
+    "zeroifnull(lines) AS line_count",
+    """CASE WHEN file_id IS NULL THEN 'no_file' WHEN table_name IS NULL THEN 'unrecognised'
+        WHEN header_line IS NULL THEN 'unread' WHEN missing_columns <> '' THEN 'missing_columns'
+        WHEN lines IS NULL THEN 'empty' ELSE 'ok' END AS finding""",
+]
+
 
 def csv_file_structure(spark: SparkSession, source: DeliverySource) -> DataFrame:
     """Check deliveries before loading for absent files, missing required columns and empty files.
 
-    There is a row per file, and per table that a delivery has no file for. The finding is 'no_file' or
-    'missing_columns', which block the load, 'empty', which is only a warning, or 'ok'. The order of a
-    header's columns does not matter, and files for other tables are ignored.
+    There is a row per file, and per table that a delivery has no file for. The findings 'no_file',
+    'missing_columns' and 'unread' (named after the table, but no CSV file) block the load. 'empty' and
+    'unrecognised' (named after no table) are only warnings, and the rest is 'ok'. The order of a header's
+    columns does not matter, and files that are listed for other tables are ignored.
     """
-    deliveries = open_deliveries(spark, source)
-    file = ["delivery", "table_name", "file_id"]
+    return file_findings(open_deliveries(spark, source)).drop("file_name")
+
+
+def file_findings(deliveries: Deliveries) -> DataFrame:
+    """The structure check with each ``file_name``. Of the lines, it reads only their ``file_id``."""
     sizes = deliveries.lines.groupBy("file_id").agg(*named(lines="count(*)"))
-    finding = (
-        "CASE WHEN file_id IS NULL THEN 'no_file' WHEN missing_columns <> '' THEN 'missing_columns' "
-        "WHEN lines IS NULL THEN 'empty' ELSE 'ok' END"
-    )
     return (
         _expected_files(deliveries)
         .join(sizes, "file_id", "left")
-        .select(*file, "missing_columns", *named(line_count="zeroifnull(lines)", finding=finding))
-        .withColumn("blocks_load", F.expr("finding IN ('no_file', 'missing_columns')"))
+        .selectExpr("delivery", "table_name", "file_id", "file_name", "missing_columns", *FINDINGS)
+        .withColumn("blocks_load", F.expr("finding IN ('no_file', 'unread', 'missing_columns')"))
     )
 
 
 def _expected_files(deliveries: Deliveries) -> DataFrame:
     """Each delivery's tables with their files, if any, and the required columns that a file lacks."""
-    required = look_up("table_name", {table.name: F.lit(",".join(sorted(table.required))) for table in SHOP_TABLES})
-    absent = F.array_except(F.split(required, ","), F.split("header_line", ","))
+    required = " ".join(f"WHEN '{table.name}' THEN '{','.join(sorted(table.required))}'" for table in SHOP_TABLES)
+    absent = f"array_except(split(CASE table_name {required} END, ','), split(header_line, ','))"
+    tables = F.explode(F.split(F.lit(",".join(table.name for table in SHOP_TABLES)), ","))
     return (
         deliveries.files.select("delivery")
         .distinct()
-        .withColumn("table_name", F.explode(F.lit([table.name for table in SHOP_TABLES])))
+        .withColumn("table_name", tables)
         .join(deliveries.files, ["delivery", "table_name"], "left")
-        .withColumn("missing_columns", F.array_join(absent, ","))
+        .unionByName(deliveries.files.where("table_name IS NULL"))
+        .withColumn("missing_columns", F.expr(f"array_join({absent}, ',')"))
     )

@@ -7,10 +7,12 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.operators.combine import stack
 from tillroll.schema import SHOP_TABLES, Table
 from tillroll.sources.shop import Shop
-from tillroll.sources.store import PartitionedTable, Partitions
+from tillroll.sources.store import Draft, PartitionedTable, Partitions
 
 QUARANTINE = Table(
     "quarantine",
@@ -20,7 +22,9 @@ QUARANTINE = Table(
         "file_id": "bigint",
         "file_name": "string",
         "line": "string",
+        "row_id": "bigint",
         "verdict": "string",
+        "causes": "array<string>",
     },
 )
 
@@ -74,12 +78,28 @@ class LoadTarget:
         """
         self._stored(table).replace(_partitions(table, deliveries, sent_for), rows.select(*table.columns, "delivery"))
 
+    def draft(self, table: Table, deliveries: Sequence[str]) -> Draft:
+        """Begin to replace what the deliveries hold, in a version that counts only once it is published."""
+        return self._stored(table).draft(_partitions(table, deliveries))
+
+    def loaded_lines(self, deliveries: Sequence[str]) -> DataFrame:
+        """The ``delivery``, ``table_name`` and ``line_id`` of every row in the shop tables."""
+        stored = {table: self._stored(Table(table.name, {"line_id": "bigint"})) for table in SHOP_TABLES}
+        return stack(
+            ids.read(_partitions(table, deliveries)).withColumn("table_name", F.lit(table.name))
+            for table, ids in stored.items()
+        )
+
     def empty(self, table: Table, deliveries: Sequence[str]) -> None:
         self._stored(table).empty(_partitions(table, deliveries))
 
     def shop(self, delivery: str) -> Shop:
-        """One delivery's tables, for use with any query. Amounts are taken to the nearest cent."""
-        return Shop(self.spark, lambda table: self.read(table, [delivery]).drop("delivery"), repeats=False)
+        """One delivery's tables, for use with any query. Amounts keep their fractions of a cent."""
+
+        def load(table: Table) -> DataFrame:
+            return self.read(table, [delivery]).drop("delivery")
+
+        return Shop(self.spark, load, repeats=False, whole_cents=False)
 
     def shops(self, deliveries: Sequence[str]) -> Shop:
         """The tables of several deliveries at once, for the headline analytics and the audit."""

@@ -9,27 +9,31 @@ The verdict is the first of these that applies:
 - 'duplicate': an earlier line of the delivery passes all these tests with the same id or unique value.
 - 'ok'.
 
-The first three are found in the one scan that parses the text. The others take shuffles, but of keys only.
+A rejected line also gets its ``causes``: 'record' if it is malformed, and otherwise the columns or rules at fault.
+The first three verdicts are found in the one scan that parses the text. The others take shuffles, of keys only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import named
+from tillroll.functions.columns import named, names_where
 from tillroll.functions.csv_records import split_record, typed_value
 from tillroll.functions.money import with_hundredths
+from tillroll.ingest.long_amounts import RULE_FIELDS, long_fields, with_exact_rules
 from tillroll.operators.combine import join_summary, stack
-from tillroll.quality.rules import row_fault
+from tillroll.quality.rules import broken_rules, missing_columns
 from tillroll.schema import SHOP_TABLES, Table, generations, parents_of
-from tillroll.session import for_each
+from tillroll.session import in_dependency_order
 from tillroll.sources.deliveries import Deliveries
 from tillroll.sources.scratch import materialize
 
+ORIGIN = ["line_id", "file_id", "delivery"]
+
 
 @dataclass(frozen=True)
 class JudgedLines:
@@ -43,87 +47,103 @@ class JudgedLines:
     rejections: DataFrame
 
     def with_verdict(self) -> DataFrame:
-        return self.parsed.join(self.rejections, "line_id", "left").fillna({"verdict": "ok"})
+        verdicts = self.rejections.select("line_id", "verdict")
+        return self.parsed.join(verdicts, "line_id", "left").fillna({"verdict": "ok"})
 
     def accepted(self) -> DataFrame:
         return self.parsed.join(self.rejections, "line_id", "left_anti")
 
     def rejected(self) -> DataFrame:
-        """The rejected lines as they were sent, with their file and their verdict."""
-        return self.sent.lines.join(self.rejections, "line_id").join(self.sent.files, "file_id")
-
+        """The rejected lines as they were sent, with their file, their id if it could be read, verdict and causes."""
+        rejections = self.rejections.drop("delivery", "file_id")
+        return self.sent.lines.join(rejections, "line_id").join(self.sent.files, "file_id")
 
-def judge(deliveries: Deliveries, tables: Sequence[Table] = SHOP_TABLES) -> dict[Table, JudgedLines]:
-    """Judge the lines of ``tables``, after those of their parents, of which only the keys are kept."""
-    spark = deliveries.files.sparkSession
-    needed = [table for generation in generations(tables) for table in generation]
 
-    def parse(table: Table) -> tuple[Deliveries, DataFrame]:
-        sent = deliveries.of_table(table)
-        kept = ["line_id", "delivery", *table.columns] if table in tables else _keys(table)
-        lines = with_hundredths(_typed_lines(sent, table), whole=False)
-        return sent, materialize(lines.selectExpr(*kept, f"IF(malformed, 'malformed', {row_fault(table)}) AS fault"))
+def judge(
+    deliveries: Deliveries,
+    tables: Sequence[Table] = SHOP_TABLES,
+    store: Callable[[Table, DataFrame], DataFrame] = lambda _, parsed: materialize(parsed),
+) -> dict[Table, JudgedLines]:
+    """Judge the lines of ``tables``, after those of their parents, of which only the keys are kept.
 
-    parses = for_each(spark, needed, parse)
-    judged: dict[Table, JudgedLines] = {}
+    ``store`` writes a table's parsed lines and returns them as written.
+    """
 
-    def compare(table: Table) -> JudgedLines:
-        sent, parsed = parses[table]
-        return JudgedLines(sent, parsed, materialize(_rejections(table, parsed, judged).hint("rebalance")))
+    def judge_table(table: Table, parents: Callable[[Table], JudgedLines]) -> JudgedLines:
+        sent = deliveries.of_table(table)
+        parsed = store(table, _parsed_lines(sent, table, table.columns if table in tables else _keys(table)))
+        rejections = _rejections(table, _exactly_judged(table, parsed), parents)
+        return JudgedLines(sent, parsed, materialize(rejections.hint("rebalance")))
 
-    for generation in generations(tables):
-        judged |= for_each(spark, generation, compare)
+    needed = [table for generation in generations(tables) for table in generation]
+    judged = in_dependency_order(deliveries.files.sparkSession, needed, judge_table)
     return {table: judged[table] for table in tables}
 
 
-def verdict_counts(judged: Mapping[Table, JudgedLines]) -> DataFrame:
-    """The number of lines, and the first of them, per delivery, table and verdict."""
-    verdicts = stack(
-        lines.with_verdict().selectExpr("delivery", f"'{table.name}' AS table_name", "verdict", "line_id")
-        for table, lines in judged.items()
-    )
-    return verdicts.groupBy("delivery", "table_name", "verdict").agg(
-        *named(line_count="count(*)", first_line_id="min(line_id)")
-    )
+def all_rejections(judged: Mapping[Table, JudgedLines]) -> DataFrame:
+    return stack(lines.rejections.withColumn("table_name", F.lit(table.name)) for table, lines in judged.items())
 
 
 def _keys(table: Table) -> list[str]:
-    return ["line_id", "delivery", *table.unique, *(parent.id for parent in parents_of(table))]
+    return [*table.unique, *(parent.id for parent in parents_of(table))]
+
 
+def _exactly_judged(table: Table, parsed: DataFrame) -> DataFrame:
+    """The keys and own faults of the parsed lines, where those with long amounts have been judged again."""
+    columns = [*ORIGIN, *_keys(table), "fault", "causes"]
+    if table not in RULE_FIELDS or (long := parsed.where("long_fields IS NOT NULL")).isEmpty():
+        return parsed.select(columns)
+    exact = materialize(with_exact_rules(long, table).select(columns))
+    return parsed.where("long_fields IS NULL").select(columns).union(exact)
 
-def _rejections(table: Table, parsed: DataFrame, parents: Mapping[Table, JudgedLines]) -> DataFrame:
-    """The ``line_id`` and ``verdict`` of every line that has a fault of its own or is an orphan or a duplicate."""
+
+def _rejections(table: Table, parsed: DataFrame, parents: Callable[[Table], JudgedLines]) -> DataFrame:
+    """Every line that has a fault of its own or is an orphan or a duplicate, with its ``verdict`` and ``causes``."""
     # Sound lines have all their keys. Saying so gives both uses of them the same scan, so they share its shuffles.
-    complete = " AND ".join(f"{key} IS NOT NULL" for key in _keys(table))
-    sound = parsed.where(f"fault IS NULL AND {complete}").selectExpr(*_keys(table), "false AS orphan")
+    keys = [*ORIGIN, *_keys(table)]
+    sound = parsed.where(" AND ".join(["fault IS NULL", *(f"{key} IS NOT NULL" for key in keys)])).select(keys)
     for parent in parents_of(table):
-        known = parents[parent].accepted().selectExpr("delivery", parent.id, "true AS known")
+        known = parents(parent).accepted().selectExpr("delivery", parent.id, f"true AS in_{parent.name}")
         sound = sound.join(known, ["delivery", parent.id], "left")
-        sound = sound.selectExpr(*_keys(table), "orphan OR known IS NULL AS orphan")
+    unknown = names_where({parent.id: f"in_{parent.name} IS NULL" for parent in parents_of(table)})
+    lines = sound = sound.selectExpr(*keys, f"{unknown} AS unknown")
 
-    lines = sound
     for column in table.unique:
-        first = F.expr(f"IF(count(*) > 1, min(line_id) FILTER (WHERE NOT orphan), NULL) AS first_with_{column}")
+        first = F.expr(f"IF(count(file_id) > 1, min(line_id) FILTER (WHERE unknown = ''), NULL) AS first_with_{column}")
         contested = sound.groupBy("delivery", column).agg(first).where(f"first_with_{column} IS NOT NULL")
         lines = join_summary(lines, contested, ["delivery", column], "left")
-    repeated = " OR ".join(f"line_id > first_with_{column}" for column in table.unique)
-    conflicts = lines.where(f"orphan OR {repeated}").selectExpr("line_id", "IF(orphan, 'orphan', 'duplicate')")
-    return parsed.where("fault IS NOT NULL").selectExpr("line_id", "fault AS verdict").union(conflicts)
+    repeated = {column: f"line_id > first_with_{column}" for column in table.unique}
+    conflicts = lines.where(" OR ".join(["unknown <> ''", *repeated.values()])).selectExpr(
+        *keys, "IF(unknown <> '', 'orphan', 'duplicate')", f"IF(unknown <> '', unknown, {names_where(repeated)})"
+    )
+    rejected = parsed.where("fault IS NOT NULL").union(conflicts)
+    return rejected.selectExpr(*ORIGIN, f"{table.id} AS row_id", "fault AS verdict", "split(causes, ',') AS causes")
 
 
-def _typed_lines(deliveries: Deliveries, table: Table) -> DataFrame:
-    """The records with one typed column per field, found by name in their own file's header."""
+def _parsed_lines(deliveries: Deliveries, table: Table, columns: Sequence[str]) -> DataFrame:
+    """The records' typed ``columns``, found by name in their own file's header, with their own faults."""
     layouts = deliveries.files.selectExpr("*", "split(header_line, ',') AS header").selectExpr(
         "file_id",
         "delivery",
-        "file_name",
         "size(header) AS width",
         *(f"int(array_position(header, '{name}')) - 1 AS {name}_at" for name in table.columns),
     )
-    values = {name: typed_value(f"get(fields, {name}_at)", kind) for name, kind in table.types.items()}
-    return (
+    texts = {name: f"get(fields, {name}_at)" for name in table.columns}
+    typed = (
         deliveries.lines.join(layouts, "file_id")
         .withColumn("fields", F.expr(split_record("line")))
         .withColumn("fields", F.expr("IF(array_size(fields) = width, fields, NULL)"))
-        .select("line_id", "delivery", *named(malformed="fields IS NULL", **values))
+        .selectExpr("*", *(f"{typed_value(texts[name], kind)} AS {name}" for name, kind in table.types.items()))
+    )
+    findings = [
+        "CASE WHEN fields IS NULL THEN 'malformed' WHEN absent <> '' THEN 'missing' WHEN broken <> '' THEN 'rule' END"
+        " AS fault",
+        "CASE WHEN fields IS NULL THEN 'record' WHEN absent <> '' THEN absent ELSE broken END AS causes",
+    ]
+    if table in RULE_FIELDS:
+        findings.append(f"IF(absent = '', {long_fields(table, texts)}, NULL) AS long_fields")
+    return (
+        with_hundredths(typed, whole=False)
+        .selectExpr("*", f"{missing_columns(table)} AS absent", f"{broken_rules(table)} AS broken")
+        .selectExpr(*ORIGIN, *columns, *findings)
     )

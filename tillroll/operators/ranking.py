@@ -13,6 +13,7 @@ from tillroll.functions.columns import named
 
 LOG_BLOCK_RESOLUTION = 1024
 MAX_QUANTILE_BLOCKS = 1024
+PAGE = 1000
 
 
 def top_rows(
@@ -78,3 +79,25 @@ def with_quantile_block(frame: DataFrame, value: str) -> DataFrame:
     limits = frame.approxQuantile(value, [step / blocks for step in range(blocks)], 0.25 / blocks) or [0.0]
     splits = [-math.inf, *sorted(set(limits)), math.inf]
     return Bucketizer(splits=splits, inputCol=value, outputCol="block").transform(frame)
+
+
+def spread_ranges(frame: DataFrame, first: str, last: str, name: str) -> DataFrame:
+    """Each row once for every number from ``first`` to ``last``. A long range is shared out among tasks by pages."""
+    pages = frame.where(f"{first} <= {last}").selectExpr("*", f"explode(sequence({first}, {last}, {PAGE})) AS _page")
+    numbers = f"explode(sequence(_page, least(_page + {PAGE - 1}, {last}))) AS {name}"
+    # Pages are small until they are expanded, so the number of partitions is fixed, or Spark would merge them.
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pages.repartition(partitions, *pages.columns).selectExpr(*frame.columns, numbers)
+
+
+def without_gaps(stored: DataFrame, rising_id: str) -> DataFrame:
+    """Renumber a stored ``monotonically_increasing_id`` as 1, 2, 3, from one count per partition that it came from."""
+    partition = F.shiftright(rising_id, 33).alias("_partition")
+    earlier = Window.orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (
+        stored.groupBy(partition)
+        .agg(*named(rows="count(*)", first=f"min({rising_id})"))
+        .select("_partition", (F.zeroifnull(F.sum("rows").over(earlier)) + 1 - F.col("first")).alias("_shift"))
+    )
+    shifted = stored.select("*", partition).join(shifts, "_partition")
+    return shifted.withColumn(rising_id, F.col(rising_id) + F.col("_shift")).select(stored.columns)

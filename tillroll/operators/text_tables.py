@@ -8,20 +8,26 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import named
 from tillroll.functions.text import display
 from tillroll.operators.combine import join_summary, stack
+from tillroll.operators.ranking import without_gaps
+from tillroll.sources.scratch import materialize
 
 # What a report says in place of a table without rows.
 NO_ROWS = "No rows returned."
 HEADER_ROW = 0
 
+# A longer cell overflows its column, so that it does not widen every other row.
+MAX_ALIGNED_WIDTH = 60
+
 
 @dataclass(frozen=True)
 class Section:
     """A named result.
 
     With ``order`` it must be short, and its rows are numbered 1, 2, 3 in that order. Without, it can have
-    any length; its rows keep their order and their numbers merely rise.
+    any length, and its rows are numbered in the order that they have.
     """
 
     name: str
@@ -30,7 +36,15 @@ class Section:
     hidden: Sequence[str] = ()
 
 
-def section_rows(number: int, section: Section, reports: DataFrame) -> DataFrame:
+def stored_rows(number: int, section: Section, reports: DataFrame) -> DataFrame:
+    """Run a section's query once, and return its ``_section_rows``, from which layout and text are both made."""
+    rows = materialize(_section_rows(number, section, reports))
+    if section.order:
+        return rows
+    return rows.where(f"row_no = {HEADER_ROW}").union(without_gaps(rows.where(f"row_no > {HEADER_ROW}"), "row_no"))
+
+
+def _section_rows(number: int, section: Section, reports: DataFrame) -> DataFrame:
     """A section's rows as arrays of display ``cells`` with their column ``names``, which are also row 0.
 
     ``reports`` has one row per report to make. Its columns, if any, say which report a row belongs to.
@@ -57,14 +71,15 @@ def report_text(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     layout = (
         rows.selectExpr(*section, "row_no", "posexplode_outer(cells) AS (position, cell)")
         .groupBy(*section, "position")
-        .agg(F.expr("max(length(cell)) AS width"), F.expr("max(row_no) AS last_row"))
+        .agg(*named(width=f"max(IF(length(cell) > {MAX_ALIGNED_WIDTH}, 0, length(cell)))", last_row="max(row_no)"))
         .groupBy(section)
         .agg(
             F.expr("sort_array(collect_list(struct(position, width))).width AS widths"),
             F.expr(f"max(last_row) > {HEADER_ROW} AS has_rows"),
         )
     )
-    aligned = "array_join(zip_with(cells, widths, (cell, width) -> rpad(cell, width, ' ')), ' | ')"
+    padding = "IF(at < size(cells) - 1, repeat(' ', widths[at] - length(cell)), '')"
+    aligned = f"array_join(transform(cells, (cell, at) -> cell || {padding}), ' | ')"
     ruler = "array_join(transform(widths, width -> repeat('-', width)), '-+-')"
     heading = r"concat(IF(section_no = 0, '', '\n'), '## ', section, '\n')"
     opening = rf"concat({heading}, IF(has_rows, concat({aligned}, '\n', {ruler}), '{NO_ROWS}'))"

@@ -27,3 +27,16 @@ SELECT category, subcategory, coalesce(sum(written), 0) AS reviews, try_divide(s
 FROM products LEFT JOIN ratings USING (product_id)
 GROUP BY category, subcategory
 ORDER BY reviews DESC, category, subcategory;
+
+-- Query: last_twelve_months
+-- Dates in Spark SQL, for statements that were written for SQLite:
+--   strftime('%Y-%m', d)           date_format(d, 'yyyy-MM')
+--   DATE(d, 'start of month')      trunc(d, 'MM')
+--   DATE(d, '-11 months')          add_months(d, -11)
+--   JULIANDAY(a) - JULIANDAY(b)    datediff(a, b)
+SELECT date_format(order_date, 'yyyy-MM') AS year_month, count(*) AS order_count,
+    datediff(max(order_date), min(order_date)) + 1 AS days_spanned
+FROM orders
+WHERE order_date >= (SELECT add_months(trunc(max(order_date), 'MM'), -11) FROM orders)
+GROUP BY year_month
+ORDER BY year_month;

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics import customers, headline, measures, revenue
 from tillroll.operators.combine import stack
-from tillroll.operators.text_tables import Section, report_cells, report_text, section_rows
+from tillroll.operators.text_tables import Section, report_cells, report_text, stored_rows
 from tillroll.plans.publishing import SUMMARIES
 from tillroll.schema import SHOP_TABLES
 from tillroll.session import side_by_side
@@ -20,7 +20,7 @@ from tillroll.sources import files
 from tillroll.sources.scratch import materialize, output_folder
 from tillroll.sources.shop import Shop, ShopSource, open_shop
 from tillroll.sources.sql_scripts import named_statements
-from tillroll.sources.store import partition_name, write_version
+from tillroll.sources.store import partition_name, write_current
 
 INSIGHTS_REPORT = "insights_report"
 BUSINESS_REVIEW = "business_review"
@@ -31,7 +31,7 @@ EXAMPLE_QUERIES = resources.files(__package__) / "example_queries.sql"
 def insights_report(spark: SparkSession, source: ShopSource, output: str | None = None) -> DataFrame:
     """Write the five headline analytics as one text report, and return the report's cells.
 
-    The report replaces the earlier one in ``insights_report`` below ``output``.
+    The report replaces the earlier one in ``insights_report/current`` below ``output``.
     """
     shop = open_shop(spark, source)
     sections = list(insights_sections(shop).values())
@@ -59,7 +59,8 @@ def business_review_report(spark: SparkSession, source: ShopSource, output: str
     """Write the figures for a management review as one text report, and return the report's cells.
 
     It shows the headline figures, the customers and cohorts that need attention, how revenue splits over
-    categories and ratings, and the seasons. It replaces the earlier one in ``business_review`` below ``output``.
+    categories and ratings, and the seasons. It replaces the earlier one in ``business_review/current``
+    below ``output``.
     """
     shop = open_shop(spark, source)
     products = _product_figures(shop)
@@ -92,7 +93,7 @@ def write_short_report(shop: Shop, sections: Sequence[Section], folder: str, nam
         text = text.repartition(1)
         folders = []
     in_order = text.sortWithinPartitions(*folders, "section_no", "row_no").select(*folders, "text")
-    write_version(shop.spark, in_order.write.format("text").partitionBy(*folders), files.child(folder, name))
+    write_current(shop.spark, in_order.write.format("text").partitionBy(*folders), files.child(folder, name))
     return rows
 
 
@@ -103,7 +104,7 @@ def custom_query_report(
 
     Statements are Spark SQL queries that end with a semicolon and are named by a '-- Query: name' comment.
     They can use the five tables, without repeated rows, and the three summaries as ``v_<name>``. Without
-    ``sql_file`` a set of examples is run. The report replaces the earlier one in ``custom_report`` below
+    ``sql_file`` a set of examples is run. The report replaces the earlier one in ``custom_report/current`` below
     ``output``. Results are never cut: a long report comes as several files, in the order of their names.
     """
     shop = open_shop(spark, source)
@@ -115,14 +116,13 @@ def custom_query_report(
     tables |= {f"v_{name}": summary(spark, shop) for name, summary in SUMMARIES.items()}
     rows = _run_sections(shop, [Section(name, _plan_statement(spark, name, sql, tables)) for name, sql in statements])
     text = report_text(rows).orderBy("section_no", "row_no").select("text")
-    write_version(spark, text.write.format("text"), files.child(output_folder(spark, output), CUSTOM_REPORT))
+    write_current(spark, text.write.format("text"), files.child(output_folder(spark, output), CUSTOM_REPORT))
     return report_cells(rows)
 
 
 def _run_sections(shop: Shop, sections: Sequence[Section]) -> DataFrame:
-    """Run every section's query once; the layout and the text are both made from the stored rows."""
-    rows = [section_rows(number, section, shop.roster()) for number, section in enumerate(sections)]
-    return stack(side_by_side(shop.spark, [partial(materialize, part) for part in rows]))
+    runs = [partial(stored_rows, number, section, shop.roster()) for number, section in enumerate(sections)]
+    return stack(side_by_side(shop.spark, runs))
 
 
 def _plan_statement(spark: SparkSession, name: str, statement: str, tables: Mapping[str, DataFrame]) -> DataFrame:

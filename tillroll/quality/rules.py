@@ -6,6 +6,7 @@ false; a null leaves it undecided and is the business of the check for missing v
 
 from __future__ import annotations
 
+from tillroll.functions.columns import names_where
 from tillroll.schema import CUSTOMERS, LINES, ORDERS, PRODUCTS, REVIEWS, Table
 
 # The shop's categories, allowed values, first day of business and bounds on a product's margin in per cent.
@@ -68,8 +69,16 @@ ROW_RULES: dict[Table, dict[str, str]] = {
 }
 
 
+def missing_columns(table: Table) -> str:
+    """SQL for the required columns in which a row has no value, joined by commas."""
+    return names_where({column: f"{column} IS NULL" for column in table.required})
+
+
+def broken_rules(table: Table) -> str:
+    """SQL for the rules that a row breaks, joined by commas."""
+    return names_where({name: f"NOT ({rule})" for name, rule in ROW_RULES[table].items()})
+
+
 def row_fault(table: Table) -> str:
     """SQL for what is wrong with a row on its own: 'missing' a required value, breaking a 'rule', or null."""
-    incomplete = " OR ".join(f"{column} IS NULL" for column in table.required)
-    keeps_rules = " AND ".join(f"({rule})" for rule in ROW_RULES[table].values())
-    return f"CASE WHEN {incomplete} THEN 'missing' WHEN NOT ({keeps_rules}) THEN 'rule' END"
+    return f"CASE WHEN {missing_columns(table)} <> '' THEN 'missing' WHEN {broken_rules(table)} <> '' THEN 'rule' END"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 from typing import TypeVar
 
@@ -55,3 +55,15 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 def for_each(spark: SparkSession, items: Collection[Item], action: Callable[[Item], Result]) -> dict[Item, Result]:
     """Run one Spark action for each of a few items, such as tables, ``side_by_side``."""
     return dict(zip(items, side_by_side(spark, [partial(action, item) for item in items])))
+
+
+def in_dependency_order(
+    spark: SparkSession, items: Collection[Item], action: Callable[[Item, Callable[[Item], Result]], Result]
+) -> dict[Item, Result]:
+    """Like ``for_each``, but an action also gets a function that waits for the result of an earlier item."""
+    running: dict[Item, Future] = {}
+    with ThreadPoolExecutor(max_workers=MAX_ACTIONS_AT_ONCE) as pool:
+        for item in items:
+            task = partial(action, item, lambda earlier: running[earlier].result())
+            running[item] = pool.submit(inheritable_thread_target(spark)(task))
+        return {item: outcome.result() for item, outcome in running.items()}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schema import Table
 from tillroll.sources import files
-from tillroll.sources.store import current_folder, write_version
+from tillroll.sources.store import current_folder, write_current
 
 # Spark's defaults trim spaces and escape with backslashes; these options keep every text as it is.
 DIALECT = {
@@ -25,10 +25,10 @@ def export_location(folder: str, table: Table) -> str:
 
 
 def write_csv_table(rows: DataFrame, folder: str, table: Table) -> str:
-    """Replace the table's export below ``folder``, and return the folder of the new files."""
+    """Replace the table's export below ``folder``, and return its folder, ``<table>_csv/current``."""
     fields = [_without_exponent(name) if kind == "double" else name for name, kind in table.types.items()]
     writer = rows.selectExpr(*fields).write.format("csv").options(**DIALECT)
-    return write_version(rows.sparkSession, writer, export_location(folder, table))
+    return write_current(rows.sparkSession, writer, export_location(folder, table))
 
 
 def read_csv_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:

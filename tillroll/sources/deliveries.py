@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ MAX_LISTED_FILES = 1000
 class Deliveries:
     """``files`` has the columns of ``schema.CSV_FILES``, and ``lines`` those of ``schema.CSV_LINES``.
 
-    A line whose file is not among ``files`` belongs to no delivery and is ignored.
+    A line whose file is not among ``files`` belongs to no delivery and is ignored. A file without a
+    ``header_line`` was sent but could not be read.
     """
 
     files: DataFrame
@@ -29,15 +32,21 @@ class Deliveries:
     @cached_property
     def names(self) -> list[str]:
         """The names of the sending shops. Each becomes a folder of the tables that it is loaded into."""
-        return sorted(row.delivery for row in self.files.select("delivery").distinct().collect())
+        senders = self._short_listing or self.files.select("delivery").distinct().toArrow()
+        return sorted(set(senders["delivery"].to_pylist()))
 
     def of_table(self, table: Table) -> Deliveries:
         """What was sent for one table."""
-        files = self.files.where(f"table_name = '{table.name}'")
-        file_ids = [row.file_id for row in files.select("file_id").take(MAX_LISTED_FILES + 1)]
-        if len(file_ids) > MAX_LISTED_FILES:
-            return Deliveries(files, self.lines)
-        return Deliveries(files, self.lines.where(F.col("file_id").isin(file_ids)))
+        if not self._short_listing:
+            return Deliveries(self.files.where(f"table_name = '{table.name}'"), self.lines)
+        files = self._short_listing.filter(pc.equal(self._short_listing["table_name"], table.name))
+        lines = self.lines.where(F.col("file_id").isin(files["file_id"].to_pylist()))
+        return Deliveries(self.files.sparkSession.createDataFrame(files) if files else self.files.limit(0), lines)
+
+    @cached_property
+    def _short_listing(self) -> pa.Table | None:
+        listing = self.files.limit(MAX_LISTED_FILES + 1).toArrow()
+        return listing if len(listing) <= MAX_LISTED_FILES else None
 
 
 DeliverySource = Deliveries | str

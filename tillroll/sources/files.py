@@ -31,6 +31,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    system, path = _resolve(spark, source)
+    if not system.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files below a folder."""
     system, path = _resolve(spark, location)
@@ -58,15 +64,28 @@ def full_uri(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toUri().toASCIIString()
 
 
-class TemporaryFolder:
-    """A new folder with a random name. It is removed when the application ends, or earlier by ``remove``."""
+class NewFolder:
+    """A folder that did not exist before, so that all it ever holds belongs to this run."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.location = child(parent, f"{prefix}-{uuid.uuid4().hex}")
-        self._system, self._path = _resolve(spark, self.location)
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = location
+        self._system, self._path = _resolve(spark, location)
         if self._system.exists(self._path):
-            raise FileExistsError(self.location)
+            raise FileExistsError(location)
         self._system.mkdirs(self._path)
+
+    def make_empty(self, subfolder: str) -> None:
+        """Create a subfolder, or take back what was written to it."""
+        path = self._path.suffix(f"/{subfolder}")
+        self._system.delete(path, True)
+        self._system.mkdirs(path)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder with a random name. It is removed when the application ends, or earlier by ``remove``."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, child(parent, f"{prefix}-{uuid.uuid4().hex}"))
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:

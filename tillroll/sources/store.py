@@ -2,13 +2,15 @@
 
 Overwriting a folder deletes the old rows before the new ones exist. Here every write goes to a new
 numbered folder below the output's location instead, and counts from the moment Spark's ``_SUCCESS``
-marker appears in it. Readers never see a write that stopped midway, and nothing is renamed or deleted.
+marker appears in it. Readers never see a write that stopped midway, and no earlier content is deleted.
+Exports and reports, which people and other programs read, are then moved to the fixed path ``current``.
 An output has one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterable, Sequence
 from urllib.parse import quote_plus
 
@@ -22,35 +24,41 @@ log = logging.getLogger(__name__)
 
 DIGITS = 8
 VERSION_GLOB = "v" + "[0-9]" * DIGITS + "*"
+MARKER = "_SUCCESS"
+MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+# Where an export or report is, and where those that are unfinished or replaced are hidden from readers.
+CURRENT = "current"
+HIDDEN_VERSIONS = "_versions"
+
+MERGE_EVERY = 32
 
 Partitions = Iterable[Sequence[str]]
 """For each partition, the values of the table's keys."""
 
 
-def write_version(
-    spark: SparkSession, writer: DataFrameWriter, location: str, addition: str = "", subfolders: Iterable[str] = ()
-) -> str:
-    """Save as the next version and return its folder.
+def write_version(spark: SparkSession, writer: DataFrameWriter, location: str, addition: str = "") -> str:
+    """Save as the next version and return its folder. It replaces all earlier ones unless it is an ``addition``."""
+    return _save(writer, _version_after(files.matching(spark, location, VERSION_GLOB), location, addition))
 
-    A version replaces all earlier ones unless it is named as an ``addition`` to them. It has the
-    ``subfolders`` even if no row is written to them.
-    """
-    begun = files.matching(spark, location, VERSION_GLOB)
-    number = int(begun[-1][1 : DIGITS + 1]) + 1 if begun else 1
-    folder = files.child(location, f"v{number:0{DIGITS}d}" + (f"-{addition}" if addition else ""))
-    for name in subfolders:
-        files.make_folder(spark, files.child(folder, name))
-        writer = writer.mode("append")
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
-    log.info("wrote %s", folder)
-    return folder
+
+def write_current(spark: SparkSession, writer: DataFrameWriter, location: str) -> str:
+    """Save out of sight, then take the place of what the folder ``current`` held, and return that folder."""
+    finished = write_version(spark, writer, files.child(location, HIDDEN_VERSIONS))
+    current = files.child(location, CURRENT)
+    if files.matching(spark, location, CURRENT):
+        files.move(spark, current, f"{finished}-replaced")
+    files.move(spark, finished, current)
+    log.info("published %s", current)
+    return current
 
 
 def current_folders(spark: SparkSession, location: str) -> list[str]:
-    """The newest finished full version and the additions after it, oldest first."""
-    finished = [path.split("/")[0] for path in files.matching(spark, location, f"{VERSION_GLOB}/_SUCCESS")]
+    """The newest finished full version and the additions after it that were not merged, oldest first."""
+    marked = files.matching(spark, location, f"{{{CURRENT},{VERSION_GLOB}}}/{MARKER}")
+    finished = [path.split("/")[0] for path in marked]
     start = max((index for index, name in enumerate(finished) if "-" not in name), default=0)
-    return [files.child(location, name) for name in finished[start:]]
+    return [files.child(location, name) for name in ([CURRENT] if CURRENT in finished else _unmerged(finished[start:]))]
 
 
 def current_folder(spark: SparkSession, location: str) -> str:
@@ -66,8 +74,37 @@ def superseded_folders(spark: SparkSession, location: str) -> list[str]:
     needed = {files.child(location, path.split("/")[0]) for path in _newest_partitions(spark, location)}
     needed = needed or set(current_folders(spark, location))
     begun = [files.child(location, name) for name in files.matching(spark, location, VERSION_GLOB)]
+    hidden = files.matching(spark, location, f"{HIDDEN_VERSIONS}/*-replaced")
+    replaced = [files.child(location, name) for name in hidden]
     # An unfinished version after the newest needed one may be a write that is still running.
-    return [folder for folder in begun if folder not in needed and folder < max(needed, default="")]
+    return replaced + [folder for folder in begun if folder not in needed and folder < max(needed, default="")]
+
+
+def _version_after(earlier: Sequence[str], location: str, addition: str) -> str:
+    number = int(earlier[-1].rpartition("/")[2][1 : DIGITS + 1]) + 1 if earlier else 1
+    return files.child(location, f"v{number:0{DIGITS}d}" + (f"-{addition}" if addition else ""))
+
+
+def _save(writer: DataFrameWriter, folder: str) -> str:
+    writer.option(MARKER_OPTION, "true").save(folder)
+    log.info("wrote %s", folder)
+    return folder
+
+
+def _batch_ids(folder: str) -> range:
+    """The batches that a folder holds: one, several merged ones, or none if it is another kind of version."""
+    named = re.search(r"-batch([0-9]+)(?:to([0-9]+))?$", folder)
+    return range(int(named[1]), int(named[2] or named[1]) + 1) if named else range(0)
+
+
+def _unmerged(folders: Sequence[str]) -> list[str]:
+    """The folders without those whose batches a later one holds too."""
+    kept = []
+    for folder in folders:
+        while kept and _batch_ids(kept[-1]) and _batch_ids(kept[-1])[0] in _batch_ids(folder):
+            kept.pop()
+        kept.append(folder)
+    return kept
 
 
 def partition_name(keys: Sequence[str]) -> Column:
@@ -95,7 +132,7 @@ def _newest_partitions(spark: SparkSession, location: str) -> list[str]:
 
 
 class StoredTable:
-    """A Parquet table that is replaced as a whole or grows by numbered batches.
+    """A Parquet table that is replaced as a whole.
 
     With a ``schema``, a table that was never written reads as empty.
     """
@@ -112,14 +149,6 @@ class StoredTable:
         """Make ``rows`` the table's content, and return them as stored."""
         return self._load([self._write(rows)])
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch of rows, unless a batch with this number is in the table already."""
-        if any(folder.endswith(f"-batch{batch_id}") for folder in self._folders()):
-            # A stream saves its state only as the batch is computed, so a replayed one must be computed too.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self._write(rows, f"batch{batch_id}")
-
     def read(self) -> DataFrame:
         return self._load(self._folders())
 
@@ -136,6 +165,45 @@ class StoredTable:
         return _read_parquet(self.spark, folders, self.schema)
 
 
+class BatchTable(StoredTable):
+    """A table that a stream extends by numbered batches.
+
+    Every ``merge_every`` folders of one size are merged into one. The folders to read, and the times that a row is
+    written, therefore grow only with the logarithm of the batches.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, schema: StructType | str, merge_every: int = MERGE_EVERY
+    ):
+        super().__init__(spark, folder, name, schema)
+        self.merge_every = merge_every
+        self._written: list[str] = []
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch of rows, unless a batch with this number is in the table already."""
+        if any(batch_id in _batch_ids(folder) for folder in self._written or self._folders()):
+            # A stream saves its state only as the batch is computed, so a replayed one must be computed too.
+            rows.write.format("noop").mode("append").save()
+            return
+        span = 1
+        while batch_id and batch_id % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        due = [folder for folder in self._written or self._folders() if _batch_ids(folder).stop > batch_id - span]
+        if span > 1 and len(due) > 1:
+            self._add(self._load(due), f"batch{_batch_ids(due[0])[0]}to{batch_id - 1}")
+        self._add(rows, f"batch{batch_id}")
+
+    def _add(self, rows: DataFrame, name: str) -> None:
+        """As the only writer, this need not list the table again after a write that went well."""
+        known, self._written = self._written, []
+        if known:
+            folder = _save(rows.write.format("parquet"), _version_after(known, self.location, name))
+            self._written = _unmerged([*known, folder])
+        else:
+            self._write(rows, name)
+            self._written = self._folders()
+
+
 class KeyedTable(StoredTable):
     """A table with one row per key, where changing some rows costs only the writing of those rows.
 
@@ -189,14 +257,22 @@ class PartitionedTable:
     def exists(self) -> bool:
         return bool(current_folders(self.spark, self.location))
 
+    def draft(self, partitions: Partitions) -> Draft:
+        """Begin a version that is to replace the ``partitions``. Those that get no rows will be empty."""
+        begun = files.matching(self.spark, self.location, VERSION_GLOB)
+        draft = Draft(self, files.NewFolder(self.spark, _version_after(begun, self.location, "parts")))
+        draft.empty(partitions)
+        return draft
+
     def replace(self, partitions: Partitions, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the ``partitions``, in one step. Those that get no rows become empty."""
-        writer = rows.select("*", partition_name(self.keys)).write.format("parquet").partitionBy("part")
-        write_version(self.spark, writer, self.location, "parts", map(partition_folder, partitions))
+        """Make ``rows`` the content of the ``partitions``, in one step."""
+        draft = self.draft(partitions)
+        draft.write(rows)
+        draft.publish()
 
     def empty(self, partitions: Partitions) -> None:
         if self.exists():
-            self.replace(partitions, _read_parquet(self.spark, [], self.schema))
+            self.draft(partitions).publish()
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         paths = _newest_partitions(self.spark, self.location)
@@ -206,6 +282,29 @@ class PartitionedTable:
         return _read_parquet(self.spark, [files.child(self.location, path) for path in paths], self.schema)
 
 
+class Draft:
+    """A version of a partitioned table that can be checked, and partly taken back, before any reader sees it."""
+
+    def __init__(self, table: PartitionedTable, folder: files.NewFolder):
+        self._table = table
+        self._folder = folder
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Store the rows and return them as stored, with any columns that they have beyond the table's."""
+        writer = rows.select("*", partition_name(self._table.keys)).write.partitionBy("part").mode("append")
+        writer.option(MARKER_OPTION, "false").parquet(self._folder.location)
+        reader = self._table.spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+        return reader.parquet(files.escape_glob(self._folder.location))
+
+    def empty(self, partitions: Partitions) -> None:
+        for values in partitions:
+            self._folder.make_empty(partition_folder(values))
+
+    def publish(self) -> None:
+        files.write_bytes(self._table.spark, files.child(self._folder.location, MARKER), b"")
+        log.info("wrote %s", self._folder.location)
+
+
 def _read_parquet(spark: SparkSession, folders: Sequence[str], schema: StructType | str | None) -> DataFrame:
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(*map(files.escape_glob, folders)) if folders else spark.createDataFrame([], schema).limit(0)

@@ -10,7 +10,7 @@ from tillroll.functions.columns import named
 from tillroll.functions.dates import hour_start
 from tillroll.functions.money import amount
 from tillroll.schema import ORDER_CHANGES
-from tillroll.sources.store import StoredTable
+from tillroll.sources.store import BatchTable
 from tillroll.streaming.repeats import first_arrivals
 from tillroll.streaming.runner import BATCH_BYTES, StreamJob
 
@@ -82,6 +82,7 @@ def stream_hourly_orders(
     )
     table = job.keep_current("hourly_orders", "window_start", hours)
     latecomers = first_arrivals(job.read(ORDER_CHANGES).where(late).select(ORDER_CHANGES.columns), "change_id")
-    job.for_each_batch("late_changes", latecomers, StoredTable(spark, job.folder, "late_changes").append)
+    late_changes = BatchTable(spark, job.folder, "late_changes", latecomers.schema)
+    job.for_each_batch("late_changes", latecomers, late_changes.append)
     job.run(follow)
     return table.read()

@@ -16,7 +16,7 @@ from tillroll.schema import LINES, ORDERS, PRODUCTS
 from tillroll.session import side_by_side
 from tillroll.sources.scratch import materialized_briefly
 from tillroll.sources.shop import Shop, open_shop
-from tillroll.sources.store import KeyedTable, StoredTable
+from tillroll.sources.store import BatchTable, KeyedTable
 from tillroll.streaming.repeats import first_arrivals
 from tillroll.streaming.runner import BATCH_BYTES, StreamJob
 
@@ -104,8 +104,8 @@ def stream_line_validation(
     the orders and products as they are when it first arrives.
     """
     job = StreamJob(spark, source, output, batch_bytes)
-    valid = StoredTable(spark, job.folder, "valid_lines", LINES.ddl)
-    quarantine = StoredTable(spark, job.folder, "quarantined_lines", f"{LINES.ddl}, verdict string")
+    valid = BatchTable(spark, job.folder, "valid_lines", LINES.ddl)
+    quarantine = BatchTable(spark, job.folder, "quarantined_lines", f"{LINES.ddl}, verdict string")
 
     def record(batch: DataFrame, batch_id: int) -> None:
         # A stream's own session does not adapt its plans. Read back by the job's session, the batch gets
@@ -128,12 +128,23 @@ def stream_line_validation(
 
 
 def _with_verdict(lines: DataFrame, shop: Shop) -> DataFrame:
-    """Only the ids that the batch names are looked up, so a small batch shuffles no table of the shop."""
+    """Only the ids that the batch names are looked up, so a small batch shuffles no table of the shop.
+
+    Their ranges reach the scans, which then skip the files and row groups of other ids.
+    """
     checked = lines
     for parent in (ORDERS, PRODUCTS):
-        found = join_summary(shop.stored(parent), lines.select(parent.id).distinct(), [parent.id], "left_semi")
+        nearby = shop.stored(parent).where(_within_ranges_of(lines, parent.id))
+        found = join_summary(nearby, lines.select(parent.id).distinct(), [parent.id], "left_semi")
         known = found.selectExpr(parent.id, f"true AS in_{parent.name}").distinct()
         checked = join_summary(checked, known, [parent.id], "left")
     verdict = """CASE WHEN fault IS NOT NULL THEN fault WHEN in_orders IS NULL THEN 'unknown_order'
         WHEN in_products IS NULL THEN 'unknown_product' ELSE 'ok' END"""
     return checked.selectExpr(*LINES.columns, f"{verdict} AS verdict")
+
+
+def _within_ranges_of(lines: DataFrame, column: str) -> str:
+    """A condition that all of the column's ids meet. It has a range per power of two, so a stray id widens none."""
+    magnitude = F.expr(f"length(bin({column}))")
+    ranges = lines.where(f"{column} IS NOT NULL").groupBy(magnitude).agg(F.min(column), F.max(column)).collect()
+    return " OR ".join(f"{column} BETWEEN {lowest}L AND {highest}L" for _, lowest, highest in ranges) or "false"
