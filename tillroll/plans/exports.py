@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
+from tillroll.functions.money import ratio
 from tillroll.operators.combine import stack
 from tillroll.quality import audit, expectations
-from tillroll.schema import SHOP_TABLES
+from tillroll.schema import LINES, SHOP_TABLES
 from tillroll.session import for_each
 from tillroll.sources.csv_tables import read_csv_table, write_csv_table
 from tillroll.sources.scratch import materialize, output_folder
@@ -28,8 +29,8 @@ EXPECTED_ROWS = {"products": 200, "customers": 1000, "orders": 3000, "order_item
 def csv_export(spark: SparkSession, source: ShopSource, output: str | None = None) -> DataFrame:
     """Export the five tables as CSV with headers, and profile every column of the files as read back.
 
-    Repeated rows are written once, and each export replaces the earlier one in ``<table>_csv`` below ``output``.
-    The profile has each column's rows, empty values, distinct other values and, for text, total length.
+    Repeated rows are written once, and each export replaces the earlier one in ``<table>_csv/current`` below
+    ``output``. The profile has each column's rows, empty values, distinct other values and, for text, total length.
     """
     folder = output_folder(spark, output)
     export_tables(open_shop(spark, source), folder)
@@ -43,19 +44,22 @@ def export_tables(shop: Shop, folder: str) -> list[str]:
 
 
 def _column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile all columns in one scan and one shuffle, by counting how often each value stands in each."""
+    """Profile all columns in one scan and one shuffle, by counting how often each value stands in each.
+
+    A long text is shuffled as its digest and its length.
+    """
     column = ["table_no", "column_no"]
     figures = (
         stack(_cells(read_csv_table(spark, folder, table), number) for number, table in enumerate(SHOP_TABLES))
-        .groupBy(*column, "value")
+        .groupBy(*column, "value", "length")
         .agg(*named(times="count(*)"))
         .groupBy(column)
         .agg(
             *named(
                 row_count="sum(times)",
-                empty_count="sum(IF(value <> '', 0, times))",
-                distinct_count="count_if(value <> '')",
-                characters="sum(times * length(value))",
+                empty_count="sum(IF(length > 0, 0, times))",
+                distinct_count="count_if(length > 0)",
+                characters="sum(times * length)",
             )
         )
     )
@@ -71,7 +75,12 @@ def _column_profile(spark: SparkSession, folder: str) -> DataFrame:
 def _cells(rows: DataFrame, table_no: int) -> DataFrame:
     # Adding zero makes a negative zero the same text as the zero it equals.
     texts = [f"string({name} + 0)" if kind == "double" else f"string({name})" for name, kind in rows.dtypes]
-    return rows.selectExpr(f"{table_no} AS table_no", f"posexplode(array({', '.join(texts)})) AS (column_no, value)")
+    return rows.selectExpr(f"posexplode(array({', '.join(texts)})) AS (column_no, text)").selectExpr(
+        f"{table_no} AS table_no",
+        "column_no",
+        "IF(octet_length(text) > 32, unhex(sha2(text, 256)), binary(text)) AS value",
+        "length(text) AS length",
+    )
 
 
 def _column_list(spark: SparkSession) -> DataFrame:
@@ -100,7 +109,7 @@ def dataset_acceptance_checks(
     counts = partial(_count_checks, expected_rows={**EXPECTED_ROWS, **expected_rows})
     results = for_each(
         spark,
-        [counts, _concentration_check, _electronics_check, _discount_check],
+        [counts, _order_checks, _discount_check],
         lambda check: materialize(check(shop).toDF("check_name", "observed", "passed")),
     )
     checks = StoredTable(spark, folder, "acceptance_checks").replace(stack(results.values()))
@@ -126,22 +135,35 @@ def _count_checks(shop: Shop, expected_rows: Mapping[str, int]) -> DataFrame:
         for name, (findings, expected) in wanted.items()
     )
     return (
-        stack([audit.table_findings(shop), audit.rule_findings(shop)])
+        stack([audit.table_findings(shop), audit.early_orders(shop)])
         .selectExpr(f"inline(array({checks})) AS (name, counted, expected)")
         .selectExpr("name", "double(counted)", "counted = expected")
     )
 
 
-def _concentration_check(shop: Shop) -> DataFrame:
-    top_fifth = expectations.revenue_concentration(shop.spark, shop)
-    return top_fifth.selectExpr("'top_customer_share'", "revenue_share", "passed")
-
+def _order_checks(shop: Shop) -> DataFrame:
+    """The two checks on what orders hold, from one pass over orders and lines.
 
-def _electronics_check(shop: Shop) -> DataFrame:
-    """Orders with Electronics are worth at least as much as others. Without the category, that holds too."""
-    electronics = expectations.order_value_by_category_presence(shop.spark, shop).where("category = 'Electronics'")
-    passed = "every(at_least_as_high) IS NOT FALSE"
-    return electronics.selectExpr("'electronics_premium'", "max(avg_with - avg_without)", passed)
+    The best customers must bring enough, and orders with Electronics be worth at least as much as the others.
+    """
+    electronics = shop.products("category").where("category = 'Electronics'")
+    marked = shop.stored(LINES).join(electronics, "product_id", "left")
+    lines = marked.select(LINES.id, "order_id", "line_cents", "category")
+    contents = shop.without_repeats(LINES, lines).groupBy("order_id").agg(
+        *named(line_cents="sum(line_cents)", has_electronics="count(category) > 0")
+    )
+    orders = materialize(shop.orders("customer_id", "total_cents").join(contents, "order_id", "left").drop("order_id"))
+    sides = {"with": "has_electronics", "without": "has_electronics IS NOT TRUE"}
+    premium = orders.selectExpr(
+        *(f"CAST(sum(IF({rows}, total_cents, 0)) AS DECIMAL(24, 4)) AS cents_{side}" for side, rows in sides.items()),
+        *(f"CAST(count(total_cents) FILTER (WHERE {rows}) AS DECIMAL(13)) AS n_{side}" for side, rows in sides.items()),
+    ).select(
+        F.lit("electronics_premium"),
+        ratio("cents_with", "100 * n_with") - ratio("cents_without", "100 * n_without"),
+        F.expr("(cents_with * n_without >= cents_without * n_with) IS NOT FALSE"),
+    )
+    top_fifth = expectations.concentration_of(shop, orders)
+    return top_fifth.selectExpr("'top_customer_share'", "revenue_share", "passed").union(premium)
 
 
 def _discount_check(shop: Shop) -> DataFrame:

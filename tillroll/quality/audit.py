@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
 from tillroll.operators.combine import stack
-from tillroll.quality.checks import UNUSED_RECORDS, dq_business_rule_violations
+from tillroll.quality.checks import UNUSED_RECORDS
 from tillroll.quality.review_checks import purchases_after_reviews
-from tillroll.schema import CUSTOMERS, FOREIGN_KEYS, ORDERS, PRODUCTS, REVIEWS, SHOP_TABLES, Table, parents_of
+from tillroll.quality.rules import LINE_EXCESS_PER_CENT, MARGIN_IN_RANGE, line_excess_is
+from tillroll.schema import CUSTOMERS, FOREIGN_KEYS, LINES, ORDERS, PRODUCTS, REVIEWS, SHOP_TABLES, Table, parents_of
 from tillroll.session import for_each
 from tillroll.sources.scratch import materialize, output_folder
 from tillroll.sources.shop import Shop, ShopSource, open_shop
@@ -35,6 +36,12 @@ SECTIONS = {
     "anomalies": [f"{finding}s" for finding in UNUSED_RECORDS],
 }
 
+# The business rules that a row can be held against on its own, and what keeps them.
+OWN_RULES = {
+    PRODUCTS: ("profit_margins", MARGIN_IN_RANGE),
+    LINES: ("line_total_calculation", line_excess_is("<=", LINE_EXCESS_PER_CENT)),
+}
+
 STATUS = """CASE WHEN section IN ('table_counts', 'date_ranges') THEN NULL WHEN found = 0 THEN 'PASS'
     WHEN section = 'anomalies' THEN 'WARNING' ELSE 'FAIL' END"""
 
@@ -57,11 +64,12 @@ def audit(shop: Shop) -> DataFrame:
     checklist = shop.roster().selectExpr("*", f"posexplode(array({checks})) AS (position, check)").selectExpr(
         *shop.scope, "position", "check.col1 AS section", "check.col2 AS check_name", "0L AS found"
     )
-    parts = for_each(shop.spark, [table_findings, rule_findings, review_findings], lambda find: materialize(find(shop)))
+    parts = for_each(shop.spark, [table_findings, early_orders, review_findings], lambda find: materialize(find(shop)))
+    ends = {f"{end}_date": f"{end}({end}_date) FILTER (WHERE section = 'date_ranges')" for end in ("min", "max")}
     return (
         stack([checklist, *parts.values()])
         .groupBy(shop.key("section", "check_name"))
-        .agg(*named(found="sum(found)", min_date="min(min_date)", max_date="max(max_date)", position="max(position)"))
+        .agg(*named(found="sum(found)", **ends, position="max(position)"))
         .withColumn("status", F.expr(STATUS))
         .orderBy(shop.key("position"))
         .drop("position")
@@ -69,80 +77,83 @@ def audit(shop: Shop) -> DataFrame:
 
 
 def table_findings(shop: Shop) -> DataFrame:
-    """Row counts, date ranges, broken links and unused records."""
-    outlines = for_each(shop.spark, SHOP_TABLES, lambda table: _outline(shop, table))
-    profiles = [_profile(shop, table, outline) for table, outline in outlines.items()]
-    links = [_links(shop, outlines, parent, user, finding) for finding, (parent, user) in UNUSED_RECORDS.items()]
-    return stack([*profiles, *links])
+    """Row counts, date ranges, rows that break their own rule, broken links and unused records.
 
-
-def rule_findings(shop: Shop) -> DataFrame:
-    """The number of offenders against each business rule that has any."""
+    Each table is scanned once. Every row mentions its own id and those of its parents, and one census of the
+    mentions answers both directions of all links. Partial counts absorb hot and null ids, which would skew anti joins.
+    """
+    census = (
+        stack(_mentions(shop, table) for table in SHOP_TABLES)
+        .groupBy(*shop.scope, "parent", "id")
+        .agg(
+            *named(
+                **{f"in_{table.name}": f"count_if(source = {SHOP_TABLES.index(table)})" for table in SHOP_TABLES},
+                dates="count(day)",
+                offenders="count_if(offends)",
+                min_date="min(day)",
+                max_date="max(day)",
+            )
+        )
+    )
+    findings = [
+        f"IF(parent = {SHOP_TABLES.index(table)}, ('{section}', '{name}', {count}), NULL)"
+        for table in SHOP_TABLES
+        for (section, name), count in _counts_in_census(table).items()
+    ]
     return (
-        dq_business_rule_violations(shop.spark, shop)
-        .groupBy(*shop.scope, F.col("rule_name").alias("check_name"))
-        .agg(*named(section="'business_rules'", found="count(*)"))
+        census.groupBy(*shop.scope, "parent")
+        .agg(*named(findings=f"array({', '.join(findings)})", min_date="min(min_date)", max_date="max(max_date)"))
+        .selectExpr("* EXCEPT (parent, findings)", "inline(array_compact(findings)) AS (section, check_name, found)")
     )
 
 
-def review_findings(shop: Shop) -> DataFrame:
-    """The number of pairs of a review and a later order line of its writer and product."""
-    pairs = {("business_rules", "review_date_after_order"): "sum(reviews * later_lines)"}
-    return _findings(purchases_after_reviews(shop), shop.scope, pairs)
-
+def early_orders(shop: Shop) -> DataFrame:
+    """The number of orders dated before their customer registered."""
+    orders = shop.stored(ORDERS).join(shop.customers("registration_date"), shop.key("customer_id"))
+    early = orders.where("order_date < registration_date")
+    return _finding(early, shop.scope, "order_date_after_registration", "count(DISTINCT order_id)")
 
-def _outline(shop: Shop, table: Table) -> DataFrame:
-    """The rows' ids, links and dates, with a ``weight`` that adds up to 1 for every id.
 
-    Stored rows weigh 1, and a short list of corrections takes the copies away again. So the table is
-    shuffled once to find them, and every count can then be made where its rows are read.
-    """
-    dates = [table.date_column] if table.date_column else []
-    rows = shop.stored(table).select(shop.key(table.id, *(parent.id for parent in parents_of(table)), *dates))
-    weighted = rows.selectExpr("*", "1L AS weight")
-    if not shop.may_repeat(table):
-        return weighted
-    corrections = rows.groupBy(rows.columns).agg(*named(weight="1 - count(*)")).where("weight < 0")
-    return weighted.unionByName(materialize(corrections))
-
-
-def _profile(shop: Shop, table: Table, rows: DataFrame) -> DataFrame:
-    counts = {("table_counts", table.name): "sum(weight)"}
-    if table not in DATE_RANGES:
-        return _findings(rows, shop.scope, counts)
-    day = table.date_column
-    counts["date_ranges", DATE_RANGES[table]] = f"sum(IF({day} IS NULL, 0, weight))"
-    return _findings(rows, shop.scope, counts, min_date=f"min({day})", max_date=f"max({day})").withColumns(
-        {end: F.expr(f"IF(section = 'date_ranges', {end}, NULL)") for end in ("min_date", "max_date")}
-    )
+def review_findings(shop: Shop) -> DataFrame:
+    """The number of pairs of a review and a later order line of its writer and product."""
+    return _finding(purchases_after_reviews(shop), shop.scope, "review_date_after_order", "sum(reviews * later_lines)")
 
 
-def _links(shop: Shop, outlines: Mapping[Table, DataFrame], parent: Table, user: Table, unused: str) -> DataFrame:
-    """Orphans of one table and its own unused rows.
+def _mentions(shop: Shop, table: Table) -> DataFrame:
+    """For each distinct row, one mention of each parent's id, and one of itself with its date and own offence.
 
-    Counting per id where it occurs answers both directions for all children at once, and partial counts
-    absorb hot and null ids, which would skew anti joins.
+    Nothing links to lines and reviews, so they mention themselves without an id, and are added up where they are read.
     """
-    keys = [key for key in FOREIGN_KEYS if key.parent is parent]
-    tables = [parent, *(key.child for key in keys)]
-    mentions = stack(
-        outlines[table].selectExpr(*shop.key(parent.id), f"weight AS in_{table.name}") for table in tables
+    offends = f"NOT ({OWN_RULES[table][1]})" if table in OWN_RULES else "false"
+    day = table.date_column or "date(NULL)"
+    links = [parent.id for parent in parents_of(table)]
+    rows = shop.stored(table).selectExpr(*shop.key(table.id, *links), f"{day} AS day", f"{offends} AS offends")
+    own_id = table.id if any(key.parent is table for key in FOREIGN_KEYS) else "bigint(NULL)"
+    mentions = [f"{SHOP_TABLES.index(table)}, {own_id}, day, offends"]
+    mentions += [f"{SHOP_TABLES.index(parent)}, {parent.id}, NULL, NULL" for parent in parents_of(table)]
+    return shop.without_repeats(table, rows).selectExpr(
+        *shop.scope,
+        f"{SHOP_TABLES.index(table)} AS source",
+        f"stack({len(mentions)}, {', '.join(mentions)}) AS (parent, id, day, offends)",
     )
-    census = mentions.groupBy(shop.key(parent.id)).agg(
-        *named(**{f"in_{table.name}": f"zeroifnull(sum(in_{table.name}))" for table in tables})
-    )
-    counts = {
-        ("referential_integrity", key.name): f"sum(IF(in_{parent.name} = 0, in_{key.child.name}, 0))" for key in keys
-    }
-    counts["anomalies", f"{unused}s"] = f"count_if(in_{parent.name} > 0 AND in_{user.name} = 0)"
-    return _findings(census, shop.scope, counts)
 
 
-def _findings(rows: DataFrame, scope: Sequence[str], counts: Mapping[tuple[str, str], str], **extra: str) -> DataFrame:
-    """Work out several aggregates in one pass, and give each a row with its section and check name."""
-    findings = ", ".join(f"('{section}', '{name}', {count})" for (section, name), count in counts.items())
-    return (
-        rows.groupBy(*scope)
-        .agg(*named(findings=f"array({findings})", **extra))
-        .selectExpr(*scope, "inline(findings) AS (section, check_name, found)", *extra)
-    )
+def _counts_in_census(table: Table) -> dict[tuple[str, str], str]:
+    """By section and check, the aggregates that the census of one table's ids gives."""
+    own = f"in_{table.name}"
+    counts = {("table_counts", table.name): f"sum({own})"}
+    if table in DATE_RANGES:
+        counts["date_ranges", DATE_RANGES[table]] = "sum(dates)"
+    if table in OWN_RULES:
+        counts["business_rules", OWN_RULES[table][0]] = "sum(offenders)"
+    for key in FOREIGN_KEYS:
+        if key.parent is table:
+            counts["referential_integrity", key.name] = f"sum(IF({own} = 0, in_{key.child.name}, 0))"
+    for finding, (parent, user) in UNUSED_RECORDS.items():
+        if parent is table:
+            counts["anomalies", f"{finding}s"] = f"count_if({own} > 0 AND in_{user.name} = 0)"
+    return counts
+
+
+def _finding(rows: DataFrame, scope: Sequence[str], rule: str, count: str) -> DataFrame:
+    return rows.groupBy(*scope).agg(*named(section="'business_rules'", check_name=f"'{rule}'", found=count))

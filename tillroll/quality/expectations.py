@@ -15,7 +15,7 @@ from tillroll.functions.money import amount, exactly, ratio
 from tillroll.operators.combine import stack
 from tillroll.operators.ranking import log_block, running_sums
 from tillroll.sources.scratch import materialize
-from tillroll.sources.shop import ShopSource, open_shop
+from tillroll.sources.shop import Shop, ShopSource, open_shop
 
 # The shares that the business expects of discount levels, star ratings, statuses and payment methods.
 DISCOUNT_SHARES = {0.0: 0.70, 0.10: 0.20, 0.20: 0.08, 0.25: 0.02}
@@ -23,9 +23,12 @@ RATING_SHARES = {5: 0.40, 4: 0.30, 3: 0.15, 2: 0.10, 1: 0.05}
 STATUS_SHARES = {"Completed": 0.80, "Processing": 0.10, "Cancelled": 0.05, "Returned": 0.05}
 PAYMENT_SHARES = {"Credit Card": 0.60, "PayPal": 0.25, "Debit": 0.15}
 
+# The best fifth of the customers is expected to bring this share of revenue.
+TOP_SHARE, TOP_REVENUE_SHARE = 0.20, 0.58
+
 
 def revenue_concentration(
-    spark: SparkSession, source: ShopSource, top_share: float = 0.20, expected_share: float = 0.58
+    spark: SparkSession, source: ShopSource, top_share: float = TOP_SHARE, expected_share: float = TOP_REVENUE_SHARE
 ) -> DataFrame:
     """One row with the share of line revenue that the best customers bring, and whether that is enough.
 
@@ -33,7 +36,14 @@ def revenue_concentration(
     distinct revenue rather than one by one, so the many who bring none are a single row.
     """
     shop = open_shop(spark, source)
-    revenue = shop.lines_of(shop.orders("customer_id")).groupBy("customer_id").agg(*named(brought="sum(line_cents)"))
+    return concentration_of(shop, shop.lines_of(shop.orders("customer_id")), top_share, expected_share)
+
+
+def concentration_of(
+    shop: Shop, sales: DataFrame, top_share: float = TOP_SHARE, expected_share: float = TOP_REVENUE_SHARE
+) -> DataFrame:
+    """``revenue_concentration`` from any rows that have a ``customer_id`` and ``line_cents``."""
+    revenue = sales.groupBy("customer_id").agg(*named(brought="sum(line_cents)"))
     levels = materialize(
         revenue.join(shop.customers().withColumn("known", F.lit(True)), "customer_id", "full")
         .groupBy(F.zeroifnull("brought").alias("cents"))
