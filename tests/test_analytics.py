@@ -170,6 +170,17 @@ def test_fulfilment_counts_the_orders_that_were_due_and_not_withdrawn(spark, bui
     assert_same_rows(fulfilment_on_time(spark, shop, hours=2).collect(), [(date(2025, 12, 29), 3, 1, 1, 1 / 3, False)])
 
 
+def test_a_completion_from_before_the_placement_leaves_the_order_open(spark, build_shop):
+    feed = [
+        change(1, "update", 1, datetime(2026, 1, 1), status="Completed"),
+        change(2, "delete", 1, datetime(2026, 1, 2)),
+        change(3, "insert", 1, datetime(2026, 1, 10), status="Processing"),
+        change(4, "insert", 2, datetime(2026, 2, 1), status="Processing"),
+    ]
+    weeks = fulfilment_on_time(spark, build_shop(order_changes=feed))
+    assert columns_of(weeks, "due_orders", "on_time_orders", "still_open") == [(1, 0, 1)]
+
+
 def test_queries_run_on_the_callers_own_frames(spark):
     orders = spark.createDataFrame([order(n, 1, 0.1) for n in range(3)], ORDERS.ddl)
     months = headline.monthly_revenue_trends(spark, Shop.from_frames(spark, orders=orders))

@@ -57,11 +57,16 @@ def assert_frequent_within_bounds(rows: list, exact: dict[int, int], total: int,
         assert abs(row.est_lines - exact[row.product_id]) <= 0.2 * share * total
 
 
-@pytest.mark.parametrize("share", [0.001, 0.00001])
-def test_frequent_products_are_all_found(spark, shop, share):
+def test_a_share_too_small_for_a_sketch_is_refused(spark, empty_shop):
+    with pytest.raises(ValueError, match="exact"):
+        estimates.approx_frequent_products(spark, empty_shop, 0.00001)
+
+
+@pytest.mark.parametrize(("share", "plain_counts"), [(0.001, False), (0.00001, True)])
+def test_frequent_products_are_all_found(spark, shop, share, plain_counts):
     exact = dict(sql_rows(shop, "SELECT product_id, count(product_id) FROM shop_order_items GROUP BY ALL"))
     exact.pop(None, None)
-    rows = estimates.approx_frequent_products(spark, shop, share).collect()
+    rows = estimates.approx_frequent_products(spark, shop, share, plain_counts).collect()
     assert_frequent_within_bounds(rows, exact, sum(exact.values()), share)
 
 

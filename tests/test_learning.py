@@ -246,28 +246,47 @@ def test_the_plan_orders_for_the_coming_peak(spark, build_shop):
     assert_same_rows(plan.collect(), [(1, 50, 400.0, 350 + safety_stock, 7.0 * (350 + safety_stock))])
 
 
-def test_complaint_topics_are_the_things_that_low_ratings_find_fault_with(spark, build_shop):
+def test_planted_complaint_themes_are_found_in_any_wording(spark, build_shop):
     # These review texts are made up for the test.
-    texts = [
-        *[(1, 1, "The zipper is really BROKEN. The colour is lovely")] * 5,
-        *[(1, 2, "The zipper isn't smooth, the zipper is broken")] * 4,
-        (1, 1, "Broken!"),
-        (2, 2, "The spine was broken"),
-        *[(1, 5, "The colour is really lovely. The zipper is smooth, as the spine was")] * 40,
+    themes = [["battery", "died", "drained"], ["zipper", "broke", "not smooth"], ["courier", "late", "vanished"]]
+    random = Random(1)
+    complaints = [
+        f"{' '.join(random.sample(words, 3)) if n % 4 else words[0]}. I bought it online"
+        for rank, words in enumerate(themes)
+        for n in range(80 - 20 * rank)
     ]
-    shop = build_shop(
-        products=[product(1, category="Clothing"), product(2, category="Books")],
-        reviews=[review(n, item, rating, review_text=text) for n, (item, rating, text) in enumerate(texts)],
-    )
-    topics = review_text.review_complaint_topics(spark, shop)
-    assert_same_rows(
-        columns_of(topics, "category", "topic", "faults", "complaint_count", "complaint_share", "example_review_id"),
-        [
-            ("Clothing", "zipper", "broken, not smooth", 9, 0.9, 0),
-            ("Clothing", "product", "broken", 1, 0.1, 9),
-            ("Books", "spine", "broken", 1, 1.0, 10),
-        ],
-    )
+    texts = [*((1, text.upper()) for text in complaints), *[(5, "Lovely and smooth. I bought it online")] * 400]
+    reviews = [review(n, 1, rating, review_text=text) for n, (rating, text) in enumerate(texts)]
+    topics = review_text.review_complaint_topics(spark, build_shop(products=[product(1)], reviews=reviews))
+    assert [
+        (row.topic, set(row.faults.split(", ")), row.complaint_count, row.complaint_share, row.example_review_id)
+        for row in topics.orderBy("topic_rank").collect()
+    ] == [
+        ("battery", set(themes[0]), 80, 80 / 180, 0),
+        ("zipper", set(themes[1]), 60, 60 / 180, 80),
+        ("courier", set(themes[2]), 40, 40 / 180, 140),
+    ]
+
+
+def steady_orders(customer_id: int, every_days: int, days: int = 900) -> list[dict]:
+    return [
+        order(1000 * customer_id + day, customer_id, order_date=date(2023, 1, 1) + timedelta(day))
+        for day in range(customer_id % 7, days, every_days)
+    ]
+
+
+def test_value_is_learned_where_every_customer_keeps_buying(spark, build_shop):
+    orders = [row for n in range(40) for row in steady_orders(n, 10 if n < 20 else 90)]
+    shop = build_shop(customers=map(customer, range(40)), orders=orders)
+    for row in customer_models.customer_value_prediction(spark, shop).collect():
+        assert row.predicted_spend == pytest.approx(180 if row.customer_id < 20 else 20, rel=0.2)
+
+
+def test_churn_is_learned_from_a_rare_outcome(spark, build_shop):
+    orders = [row for n in range(60) for row in steady_orders(n, 30, days=200 if n < 3 else 900)]
+    shop = build_shop(customers=map(customer, range(60)), orders=orders)
+    predictions = customer_models.churn_prediction(spark, shop).collect()
+    assert all((row.churn_probability > 0.5) == row.churned for row in predictions)
 
 
 @pytest.mark.parametrize("job", [demand.replenishment_plan, review_text.review_complaint_topics])

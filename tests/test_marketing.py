@@ -8,13 +8,15 @@ from __future__ import annotations
 import math
 from collections import Counter
 from datetime import date
+from random import Random
 
 import numpy as np
 import pytest
 
 from tests.building import customer, line, order, product
-from tests.comparing import assert_same_rows, columns_of, sql_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, columns_of, sql_rows
 from tillroll.marketing import accounts, campaigns, lifecycle, pricing
+from tillroll.marketing.duckdb_sql import UNIQUE_EMAIL_KEY_SQL
 from tillroll.quality.expectations import DISCOUNT_SHARES
 
 
@@ -102,6 +104,19 @@ def test_namesakes_are_numbered_by_id(spark, build_shop):
     }
 
 
+def test_no_address_is_given_twice_even_where_names_end_in_digits(spark, build_shop):
+    names = Random(1).choices(["b", "B", "b1", "b2", "b11", "b0", "b01", "b10", "c", "c7", "d1"], k=150)
+    taken = {}
+    for name in (f"kim.{name.lower()}" for name in names):
+        suffix = next(number for number in range(len(names)) if f"{name}{number or ''}" not in taken)
+        taken[f"{name}{suffix or ''}"] = suffix
+    shop = build_shop(customers=[customer(n, last_name=name) for n, name in enumerate(names)])
+    keys = accounts.unique_email_key(spark, shop)
+    expected = [(n, suffix, f"{key}@example.com") for n, (key, suffix) in enumerate(taken.items())]
+    assert sorted(keys.collect()) == expected
+    assert_matches_sql(keys, shop, UNIQUE_EMAIL_KEY_SQL)
+
+
 def test_a_tier_dates_from_the_day_its_spend_was_first_reached(spark, build_shop):
     totals = {1: 60.0, 2: 40.0, 3: 150.0, 4: -100.0}
     shop = build_shop(

@@ -4,17 +4,24 @@ from __future__ import annotations
 
 import io
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tillroll import Shop, open_snapshot
-from tillroll.analytics import headline, measures, revenue
+from tests.building import order
+from tillroll import Shop, open_shop, open_snapshot
+from tillroll.analytics import estimates, headline, measures, revenue, summaries
+from tillroll.learning import recommendations
+from tillroll.marketing import campaigns
 from tillroll.operators.combine import MAX_BROADCAST_ROWS, broadcast_if_small, join_summary
 from tillroll.operators.ranking import top_rows
+from tillroll.plans.exports import dataset_acceptance_checks
 from tillroll.plans.housekeeping import deduplicated_snapshot
+from tillroll.quality.audit import data_quality_report
+from tillroll.streaming import order_streams
 
 
 @pytest.fixture(autouse=True)
@@ -24,7 +31,9 @@ def as_if_tables_were_huge(configure) -> None:
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "64",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
         }
     )
@@ -34,7 +43,14 @@ def final_plan(result: DataFrame) -> str:
     result.collect()
     with redirect_stdout(io.StringIO()) as plan:
         result.explain()
-    return plan.getvalue().split("== Initial Plan ==")[0]
+    # A subquery has an initial plan too. Each ends where the indentation returns to that of its heading.
+    final, skip_below = [], None
+    for text in plan.getvalue().splitlines():
+        depth = len(text) - len(text.lstrip(" :+-"))
+        if skip_below is None or depth < skip_below:
+            skip_below = depth if "== Initial Plan ==" in text else None
+            final.append(text)
+    return "\n".join(final) + "\n"
 
 
 def shuffle_keys(plan: str) -> list[set[str]]:
@@ -102,3 +118,47 @@ def test_exploded_rows_are_never_the_side_that_is_broadcast(spark, configure, ro
 def test_leaders_are_picked_before_their_group_is_shuffled(spark):
     plan = final_plan(top_rows(lopsided_lines(spark), ["order_item_id"], 3, "place", ["product_id"]))
     assert re.search(r"Exchange hashpartitioning\(product_id.*\n.*WindowGroupLimit.*Partial", plan)
+
+
+@pytest.mark.parametrize("job", [data_quality_report, dataset_acceptance_checks])
+def test_the_audits_scan_no_table_more_than_three_times(spark, small_shop, monkeypatch, job):
+    written = []
+    for method in ("save", "parquet"):
+        write = getattr(DataFrameWriter, method)
+
+        def note_and_write(writer: DataFrameWriter, path: str, write=write) -> None:
+            written.append(final_plan(writer._df))
+            write(writer, path)
+
+        monkeypatch.setattr(DataFrameWriter, method, note_and_write)
+    job(spark, small_shop)
+    scans = Counter(re.findall(r"FileScan parquet .*/shop_(\w+)\.parquet", "".join(written)))
+    assert len(scans) == 5 and max(scans.values()) <= 3
+
+
+def test_the_product_summary_shuffles_the_lines_once(spark, small_shop):
+    keys = shuffle_keys(final_plan(summaries.product_sales_summary(spark, small_shop)))
+    assert [key for key in keys if key != {"product_id"}] == [{"product_id", "order_id"}]
+
+
+@pytest.mark.parametrize("job", [campaigns.review_candidates, estimates.approx_distinct_buyers])
+def test_a_hot_product_is_joined_by_several_tasks(spark, job):
+    lines = lopsided_lines(spark).withColumn("order_id", F.col("order_item_id"))
+    header = ["xxhash64(order_id) AS customer_id", "'Completed' AS status", "DATE '2024-01-01' AS order_date"]
+    products = spark.range(1000).selectExpr("id AS product_id", "'Books' AS category", "1D AS price")
+    tables = {"orders": lines.selectExpr("order_id", *header), "order_items": lines, "products": products}
+    plan = final_plan(job(spark, Shop(spark, lambda table: tables[table.name])))
+    assert "SortMergeJoin(skew=true) [product_id" in plan
+
+
+def test_the_places_of_a_hot_customer_are_made_by_many_tasks(spark):
+    customers = spark.range(0, 50, 1, 1).selectExpr("id AS customer_id", "IF(id = 0, 200000L, 12L) AS depth")
+    per_task = recommendations._places(customers).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(rows for _, rows in per_task) == 200_000 + 49 * 12
+    assert max(rows for _, rows in per_task) < 20_000
+
+
+def test_a_batch_of_lines_reads_only_the_orders_near_its_own(spark, build_shop):
+    lines = lopsided_lines(spark).where("order_id BETWEEN 70 AND 90").withColumn("fault", F.lit(None).cast("string"))
+    plan = final_plan(order_streams._with_verdict(lines, open_shop(spark, build_shop(orders=map(order, range(200))))))
+    assert "GreaterThanOrEqual(order_id,70), LessThanOrEqual(order_id,90)" in plan

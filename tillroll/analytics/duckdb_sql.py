@@ -437,10 +437,15 @@ FROM suppliers"""
 
 FULFILMENT_ON_TIME_SQL = """
 WITH histories AS (
-    SELECT min(changed_at) FILTER (change_type = 'insert') AS placed,
-        min(changed_at) FILTER (status = 'Completed' AND change_type <> 'delete') - placed AS took,
+    SELECT placed,
+        min(changed_at - placed)
+            FILTER (status = 'Completed' AND change_type <> 'delete' AND changed_at >= placed) AS took,
         last(if(change_type = 'delete', 'Cancelled', status) ORDER BY changed_at, change_id) AS final_status
-    FROM order_changes GROUP BY order_id
+    FROM (
+        SELECT *, min(changed_at) FILTER (change_type = 'insert') OVER (PARTITION BY order_id) AS placed
+        FROM order_changes
+    )
+    GROUP BY order_id, placed
 )
 SELECT date_trunc('week', placed)::DATE AS week_start, count(*) AS due_orders,
     count(*) FILTER (took <= INTERVAL 3 DAYS) AS on_time_orders, count(*) - count(took) AS still_open,

@@ -53,16 +53,22 @@ def approx_order_value_percentiles(spark: SparkSession, source: ShopSource, accu
     )
 
 
-def approx_frequent_products(spark: SparkSession, source: ShopSource, share: float = 0.001) -> DataFrame:
+def approx_frequent_products(
+    spark: SparkSession, source: ShopSource, share: float = 0.001, exact: bool = False
+) -> DataFrame:
     """The products on at least ``share`` of all incoming order lines, repeats included, with estimated counts.
 
-    Counts are off by at most a fifth of ``share``, and no product below four fifths of it is reported.
+    Counts are off by at most a fifth of ``share``, and no product below four fifths of it is reported. A share
+    too small for a sketch is refused, unless ``exact`` asks for plain counts, which shuffle a row per product.
     """
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, not {share}")
     lines = open_shop(spark, source).stored(LINES).where("product_id IS NOT NULL")
-    # Of the allowed fifth, the sketches may add a quarter and lose three quarters.
-    counts = _estimated_counts(lines, overcount=share / 20, cut_off=share / 10)
+    if exact:
+        counts = lines.groupBy("product_id").agg(*named(est_lines="count(*)"))
+    else:
+        # Of the allowed fifth, the sketches may add a quarter and lose three quarters.
+        counts = _estimated_counts(lines, overcount=share / 20, cut_off=share / 10)
     return counts.withColumn("total_lines", lines.selectExpr("count(*)").scalar()).where(
         f"est_lines >= 0.85 * {exactly(share)} * total_lines"
     )
@@ -72,7 +78,7 @@ def _estimated_counts(lines: DataFrame, overcount: float, cut_off: float) -> Dat
     """Lines per product: at most the share ``overcount`` too many, and that plus ``cut_off`` too few."""
     tracked = math.ceil(SKETCH_ERROR / overcount)
     if tracked > MAX_TRACKED_ITEMS:
-        return lines.groupBy("product_id").agg(*named(est_lines="count(*)"))
+        raise ValueError(f"a sketch would have to track {tracked} products; raise the share or ask for exact counts")
     # Sketches are merged in many lanes rather than one task. The lanes' errors add up to the same bound.
     lanes = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import named
 from tillroll.functions.dates import week_start
 from tillroll.functions.money import exactly
+from tillroll.operators.combine import join_summary
 from tillroll.schema import ORDER_CHANGES
 from tillroll.sources.shop import ShopSource, open_shop
 
@@ -33,10 +34,12 @@ def fulfilment_on_time(spark: SparkSession, source: ShopSource, hours: int = 72,
 
     Only orders whose time has run out by the feed's newest change count, so the last week is not flattered
     by its quick ones. Orders that were cancelled or deleted without ever being completed do not count.
+    A completion from before the placement belongs to an earlier order of that id, and is ignored.
     """
     changes = open_shop(spark, source).stored(ORDER_CHANGES)
+    placements = changes.where("change_type = 'insert'").groupBy("order_id").agg(*named(placed="min(changed_at)"))
     return (
-        order_histories(changes)
+        order_histories(join_summary(changes, placements, ["order_id"]).where("changed_at >= placed"))
         .withColumn("deadline", F.expr(f"placed_at + INTERVAL {hours:d} HOURS"))
         .where(F.col("deadline") <= changes.agg(F.max("changed_at")).scalar())
         .where("completed_at IS NOT NULL OR NOT (now.deleted OR now.status <=> 'Cancelled')")

@@ -11,6 +11,7 @@ from tillroll.functions.dates import month_start, year_month
 from tillroll.functions.money import amount, ratio
 from tillroll.functions.text import full_name
 from tillroll.operators.ranking import top_rows
+from tillroll.schema import LINES
 from tillroll.sources.shop import Shop, ShopSource, open_shop
 
 
@@ -21,7 +22,11 @@ def product_sales_summary(spark: SparkSession, source: ShopSource) -> DataFrame:
     without lines keeps its row with null sums.
     """
     shop = open_shop(spark, source)
-    lines = shop.lines("order_id", "product_id", "quantity", "unit_cents", "discount_pct", "line_cents")
+    figures = ["quantity", "unit_cents", "discount_pct", "line_cents"]
+    lines = shop.stored(LINES).select(LINES.id, "order_id", "product_id", *figures)
+    if shop.may_repeat(LINES):
+        # This one shuffle serves both to drop the repeats and to count each product's distinct orders.
+        lines = lines.repartition("product_id", "order_id").distinct()
     return _summarise_products(shop, lines)
 
 

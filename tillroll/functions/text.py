@@ -1,4 +1,4 @@
-"""Text expressions: names, the words and clauses of reviews, and the display form of values."""
+"""Text expressions: names, the words of reviews, and the display form of values."""
 
 from __future__ import annotations
 
@@ -6,10 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType
 
-# English negations and determiners in upper case, and the signs that end a clause.
+# English negations, in upper case.
 NEGATION = r"(?<!\p{L})(?:NO|NOT|NEVER|CANNOT|\p{L}++['’]T)\s+"
-DETERMINER = r"(?<!\p{L})(?:THE|ITS)\s+"
-CLAUSE_END = r"[.,;:!?()\n]+"
 
 
 def full_name() -> Column:
@@ -34,15 +32,6 @@ def terms(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(marked, F.lit(r"(?:NOT )?\p{L}+"), 0))
 
 
-def clauses(text: Column | str) -> Column:
-    return F.split(text, CLAUSE_END)
-
-
-def subject(clause: Column | str) -> Column:
-    """The thing that a clause ``without_case`` speaks of: the word after its first determiner, or null."""
-    return F.get(F.regexp_extract_all(clause, F.lit(rf"{DETERMINER}(\p{{L}}+)"), 1), 0)
-
-
 def display(value: Column, kind: DataType) -> Column:
     """A value as reports show it: fractions with two decimals, '-' for null, anything else as text."""
     if isinstance(kind, FractionalType):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.ml.functions import array_to_vector
@@ -9,8 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A regression needs this many rows with a zero label, and as many with another, to learn more than noise.
-MIN_ROWS_PER_OUTCOME = 35
+log = logging.getLogger(__name__)
 
 
 def feature_vector(expressions: Iterable[str]) -> Column:
@@ -24,10 +24,12 @@ def with_prediction(family: str, training: DataFrame, cases: DataFrame) -> DataF
     """Learn the expected ``label`` from ``features``, and give each case its ``prediction``.
 
     The family is 'binomial' for a label of 0 or 1 and 'poisson' for a count. Either takes only a handful of
-    passes over the rows. With too little to learn from, every case gets the smoothed mean label.
+    passes over the rows. Only where no fit exists, without rows or with one label throughout, does every case
+    get the same prediction: the smoothed mean label.
     """
-    rows, zeros, total = training.selectExpr("count(*)", "count_if(label = 0)", "zeroifnull(sum(label))").first()
-    if min(zeros, rows - zeros) < MIN_ROWS_PER_OUTCOME:
+    rows, varies, total = training.selectExpr("count(*)", "min(label) < max(label)", "zeroifnull(sum(label))").first()
+    if not varies:
+        log.warning("no model is fitted: the %d rows to learn from do not differ in their label", rows)
         return cases.withColumn("prediction", F.lit((total + 1) / (rows + 2)))
     examples = training.select("features", "label").persist()
     try:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
 from tillroll.operators.combine import broadcast_if_small, join_summary, stack
-from tillroll.operators.ranking import running_sums, top_rows
+from tillroll.operators.ranking import running_sums, spread_ranges, top_rows
 from tillroll.schema import LINES
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop, ShopSource, open_shop
@@ -24,8 +24,6 @@ SHOP_WEIGHT = 0.5
 SCORE_STEP = 0.01
 TIE_BLOCKS = 256
 
-PAGE = 1000
-
 
 def product_recommendations(
     spark: SparkSession, source: ShopSource, count: int = 10, held_out_days: int = 180
@@ -101,6 +99,5 @@ def _chart(products: DataFrame, *within: str) -> DataFrame:
 
 
 def _places(rows: DataFrame) -> DataFrame:
-    """Each row once per ``place`` below its ``depth``, made page by page so that no array grows with it."""
-    pages = rows.selectExpr("*", f"explode(sequence(0L, depth - 1, {PAGE})) AS page")
-    return pages.selectExpr(*rows.columns, f"explode(sequence(page, least(page + {PAGE}, depth) - 1)) AS place")
+    """Each row once per ``place`` below its ``depth``. A reseller's many places are made by many tasks."""
+    return spread_ranges(rows, "0L", "depth - 1", "place")

@@ -9,13 +9,14 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
 from tillroll.functions.ratings import NEGATIVE_UP_TO, POSITIVE_FROM
-from tillroll.functions.text import clauses, subject, terms, without_case
+from tillroll.functions.text import terms, without_case
 from tillroll.operators.combine import join_summary
+from tillroll.operators.components import component_roots
 from tillroll.operators.ranking import top_rows
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop, ShopSource, open_shop
@@ -23,10 +24,11 @@ from tillroll.sources.shop import Shop, ShopSource, open_shop
 # Every term counts as if it had also been seen in this many average reviews, which keeps rare ones modest.
 PRIOR_REVIEWS = 5
 
-FAULTS_SHOWN = 3
+FAULTS_SHOWN = 8
 
-# The topic of a complaint that names no subject, such as 'broken within a week'.
-WHOLE_PRODUCT = "PRODUCT"
+# Two fault words belong together if they are neighbours this many times as often as chance would have it, and by
+# this many standard deviations.
+MIN_LIFT, MIN_DEVIATIONS = 2, 3
 
 
 def review_sentiment_model(spark: SparkSession, source: ShopSource, held_out_days: int = 365) -> DataFrame:
@@ -49,43 +51,44 @@ def review_sentiment_model(spark: SparkSession, source: ShopSource, held_out_day
 
 
 def review_complaint_topics(
-    spark: SparkSession, source: ShopSource, top: int = 10, min_odds_ratio: float = 3.0
+    spark: SparkSession, source: ShopSource, top: int = 10, min_odds_ratio: float = 2.0
 ) -> DataFrame:
-    """Per category, the things that reviews with 1 or 2 stars most often find fault with, and in which words.
+    """Per category, the recurring themes of reviews with 1 or 2 stars, and the words that make up each.
 
     Fault words are learned from the ratings: each raises the odds of a low rating ``min_odds_ratio`` times or
-    more. A clause with such a word is a complaint about its subject, like the zipper in 'the zipper is not
-    smooth'. Each topic has its share of the category's low-rated reviews, their mean rating and an example.
+    more. Those that keep following one another in a category's complaints, such as 'battery', 'died' and
+    'drained', are one theme, whose ``topic`` is the most used of them. No form of sentence is assumed. Each theme
+    has its share of the category's low-rated reviews, their mean rating and an example.
     """
     shop = open_shop(spark, source)
-    reviews = materialize(_written_reviews(shop, "product_id")).withColumn("low", F.col("rating") <= NEGATIVE_UP_TO)
-    _, weights = _term_weights(reviews.withColumn("terms", terms("text")), "low")
+    written = _written_reviews(shop, "product_id").withColumn("low", F.col("rating") <= NEGATIVE_UP_TO)
+    reviews = materialize(written.withColumn("terms", terms("text")).drop("text"))
+    _, weights = _term_weights(reviews, "low")
     stop_words = [word.upper() for word in StopWordsRemover.loadDefaultStopWords("english")]
     fault_words = weights.where((F.col("weight") >= math.log(min_odds_ratio)) & ~F.col("term").isin(stop_words))
 
     low_rated = reviews.where("low").join(shop.products("category").dropna(), "product_id")
-    statements = (
-        low_rated.withColumn("clause", F.explode(clauses("text")))
-        .select("category", "review_id", "rating", *named(topic=subject("clause"), term=F.explode(terms("clause"))))
-        .fillna({"topic": WHOLE_PRODUCT})
-        .where("topic <> term")
+    used = low_rated.selectExpr("category", "review_id", "rating", "posexplode(terms) AS (place, term)")
+    mentions = materialize(
+        join_summary(used, fault_words, ["term"], "left_semi").withColumn("word", F.xxhash64("category", "term"))
     )
-    complaints = materialize(join_summary(statements, fault_words, ["term"], "left_semi").distinct())
+    themes = component_roots(_closest_words(mentions)).toDF("word", "root")
+    complaints = mentions.join(themes, "word", "left").withColumn("theme", F.coalesce("root", "word"))
     topics = (
-        complaints.drop("term")
+        complaints.select("category", "theme", "review_id", "rating")
         .distinct()
-        .groupBy("category", "topic")
+        .groupBy("category", "theme")
         .agg(*named(complaint_count="count(*)", avg_rating="avg(rating)", example_review_id="min(review_id)"))
+        .join(_commonest_faults(complaints), "theme")
     )
     return (
-        top_rows(topics, [F.desc("complaint_count"), "topic"], top, "topic_rank", ["category"])
-        .join(_commonest_faults(complaints), ["category", "topic"])
+        top_rows(topics, [F.desc("complaint_count"), "faults"], top, "topic_rank", ["category"])
         .join(low_rated.groupBy("category").agg(*named(low_rated="count(*)")), "category")
         .selectExpr(
             "category",
             "topic_rank",
-            "lower(topic) AS topic",
-            "lower(faults) AS faults",
+            "faults[0] AS topic",
+            "array_join(faults, ', ') AS faults",
             "complaint_count",
             "complaint_count / low_rated AS complaint_share",
             "avg_rating",
@@ -94,6 +97,31 @@ def review_complaint_topics(
     )
 
 
+def _closest_words(mentions: DataFrame) -> DataFrame:
+    """Each fault word with the commoner one that it most clearly keeps company with, if there is one.
+
+    One link upwards per word makes trees, so a word that two themes share does not fuse them.
+    """
+    following = F.lead("word").over(Window.partitionBy("review_id").orderBy("place"))
+    pairs = materialize(
+        mentions.select("word", following.alias("other"))
+        .dropna()
+        .selectExpr("stack(2, word, other, other, word) AS (word, other)")
+        .groupBy("word", "other")
+        .agg(*named(times="count(*)"))
+    )
+    totals = pairs.groupBy("word").agg(*named(total="sum(times)"))
+    counted = join_summary(join_summary(pairs, totals, ["word"]), totals.toDF("other", "other_total"), ["other"])
+    return (
+        counted.withColumn("expected", F.expr("double(total) * other_total") / pairs.agg(F.sum("times")).scalar())
+        .withColumn("deviations", F.expr("(times - expected) / sqrt(expected + 1)"))
+        .where(f"times >= {MIN_LIFT} * expected AND deviations >= {MIN_DEVIATIONS}")
+        .where("other_total > total OR other_total = total AND other > word")
+        .groupBy("word")
+        .agg(*named(closest="max_by(other, (deviations, other))"))
+    )
+
+
 def _written_reviews(shop: Shop, column: str) -> DataFrame:
     """The reviews that have a valid rating and a ``text``, which is given without case."""
     return (
@@ -117,7 +145,6 @@ def _term_weights(reviews: DataFrame, label: str) -> tuple[float, DataFrame]:
 
 
 def _commonest_faults(complaints: DataFrame) -> DataFrame:
-    topic = ["category", "topic"]
-    uses = complaints.groupBy(*topic, "term").agg(*named(uses="count(*)"))
-    leaders = top_rows(uses, [F.desc("uses"), "term"], FAULTS_SHOWN, "place", topic)
-    return leaders.groupBy(topic).agg(*named(faults="array_join(sort_array(collect_list((place, term))).term, ', ')"))
+    uses = complaints.groupBy("theme", "term").agg(*named(uses="count(*)"))
+    leaders = top_rows(uses, [F.desc("uses"), "term"], FAULTS_SHOWN, "place", ["theme"])
+    return leaders.groupBy("theme").agg(*named(faults="sort_array(collect_list((place, lower(term) AS term))).term"))

@@ -10,7 +10,7 @@ from tillroll.functions.columns import named
 from tillroll.functions.money import amount
 from tillroll.operators.combine import join_summary, stack
 from tillroll.operators.components import component_roots
-from tillroll.operators.ranking import running_sums, with_quantile_block
+from tillroll.operators.suffixes import SUFFIXED_NAME, smallest_free_suffixes
 from tillroll.sources.shop import Shop, ShopSource, open_shop
 
 
@@ -55,22 +55,19 @@ def _shared_contacts(shop: Shop, max_holders: int) -> DataFrame:
 
 
 def unique_email_key(spark: SparkSession, source: ShopSource) -> DataFrame:
-    """A lower-case first.last@domain address per customer, with 1, 2, ... after the name for later namesakes.
+    """A lower-case first.last@domain address per customer, with 1, 2, ... after the name where it is taken.
 
-    Namesakes are numbered by id, so new customers never change an existing address. Customers without
-    both names and an email domain get nulls. A name held by very many is numbered by many tasks at once.
+    Customers choose in the order of their ids, so new ones never change an existing address, and no address occurs
+    twice, even if a name ends in a digit. Customers without both names and an email domain get nulls.
     """
     customers = open_shop(spark, source).customers("first_name", "last_name", "email")
     addressable = F.expr("first_name IS NOT NULL AND last_name IS NOT NULL AND contains(email, '@') IS TRUE")
-    parts = customers.where(addressable).selectExpr(
-        "customer_id",
-        "lower(concat(first_name, '.', last_name)) AS base",
-        "lower(substring_index(email, '@', -1)) AS domain",
+    claims = customers.where(addressable).selectExpr(
+        "customer_id AS id",
+        "lower(concat(first_name, '.', last_name)) AS name",
+        "lower(substring_index(email, '@', -1)) AS space",
     )
-    blocked = with_quantile_block(parts, "customer_id")
-    keyed = running_sums(blocked, ["customer_id"], F.expr("int(block)"), ["base", "domain"], namesakes="1").selectExpr(
-        "customer_id",
-        "namesakes_before AS suffix_no",
-        "concat(base, IF(namesakes_before = 0, '', string(namesakes_before)), '@', domain) AS email_key",
+    keyed = smallest_free_suffixes(claims).selectExpr(
+        "id AS customer_id", "suffix AS suffix_no", f"concat({SUFFIXED_NAME}, '@', space) AS email_key"
     )
     return stack([keyed, customers.where(~addressable).select("customer_id")])

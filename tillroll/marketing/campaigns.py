@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import named
 from tillroll.functions.draws import race_time, uniform, weighted_choice
 from tillroll.functions.money import amount
+from tillroll.operators.combine import join_summary
 from tillroll.quality.checks import require_one_row_per_id
 from tillroll.quality.expectations import DISCOUNT_SHARES
 from tillroll.schema import LINES, ORDERS, PRODUCTS
@@ -62,12 +63,13 @@ def review_candidates(spark: SparkSession, source: ShopSource) -> DataFrame:
     shop = open_shop(spark, source)
     details = {ORDERS: ["customer_id", "order_date"], PRODUCTS: ["category", "price"]}
     require_one_row_per_id(shop, details)
-    lines = shop.lines("order_id", "product_id", "line_cents")
-    total_weight = lines.selectExpr(f"sum({LINE_WEIGHT})").scalar()
+    lines = shop.stored(LINES).select(LINES.id, "order_id", "product_id", "line_cents")
+    with_orders = join_summary(lines, shop.orders(*details[ORDERS]), ["order_id"], "left")
+    total_weight = shop.lines("line_cents").selectExpr(f"sum({LINE_WEIGHT})").scalar()
     campaign_end = shop.stored(ORDERS).agg(F.date_add(F.max("order_date"), CAMPAIGN_END_DAYS)).scalar()
     due = F.date_add("order_date", REVIEW_WINDOW_DAYS)
     return (
-        lines.join(shop.orders(*details[ORDERS]), "order_id", "left")
+        shop.without_repeats(LINES, with_orders)
         .join(shop.products(*details[PRODUCTS]), "product_id", "left")
         .select(
             "order_item_id",

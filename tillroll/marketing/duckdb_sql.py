@@ -93,16 +93,23 @@ LEFT JOIN (SELECT customer_id, sum(total_amount) AS spend FROM purchases GROUP B
 WINDOW person AS (PARTITION BY person_id)"""
 
 UNIQUE_EMAIL_KEY_SQL = """
-WITH parts AS (
-    SELECT customer_id, lower(first_name || '.' || last_name) AS base,
-        CASE WHEN email LIKE '%@%' THEN lower(string_split(email, '@')[-1]) END AS domain
-    FROM shop_customers
+WITH RECURSIVE parts AS (
+    SELECT customer_id, lower(first_name || '.' || last_name) AS base, lower(string_split(email, '@')[-1]) AS domain,
+        rtrim(base, '0123456789') || '@' || domain AS family
+    FROM shop_customers WHERE email LIKE '%@%' AND base IS NOT NULL
+),
+turns AS (SELECT *, row_number() OVER (PARTITION BY family ORDER BY customer_id) AS turn FROM parts),
+chosen(family, turn, suffix_no, taken) AS (
+    SELECT DISTINCT family, 0::BIGINT, 0::BIGINT, []::VARCHAR[] FROM turns
+    UNION ALL
+    SELECT family, turn, free, list_append(taken, base || if(free = 0, '', free::VARCHAR)) FROM (
+        SELECT t.*, taken,
+            [n FOR n IN range(t.turn) IF NOT list_contains(taken, base || if(n = 0, '', n::VARCHAR))][1] AS free
+        FROM chosen c JOIN turns t ON t.family = c.family AND t.turn = c.turn + 1
+    )
 )
-SELECT customer_id,
-    CASE WHEN base || domain IS NOT NULL
-        THEN row_number() OVER (PARTITION BY base, domain ORDER BY customer_id) - 1 END AS suffix_no,
-    base || if(suffix_no = 0, '', suffix_no::VARCHAR) || '@' || domain AS email_key
-FROM parts"""
+SELECT customer_id, suffix_no, taken[-1] || '@' || domain AS email_key
+FROM shop_customers LEFT JOIN (turns JOIN chosen USING (family, turn)) USING (customer_id)"""
 
 LOYALTY_TIERS_SQL = f"""{SHOP_SQL},
 tiers(tier, lowest, next) AS (VALUES ('silver', 5000, 20000), ('gold', 20000, 50000), ('platinum', 50000, NULL)),

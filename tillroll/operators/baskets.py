@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.combine import join_summary, stack
 from tillroll.operators.ranking import top_rows
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import Workspace, materialize
 
 ORDINARY_SIZE = 256
 
@@ -45,18 +45,20 @@ class Baskets:
 
         A set grows only within the baskets that hold it, and only by frequent partners of its last item.
         """
-        occurrences = materialize(self._pair_occurrences())
-        pairs = materialize(self._frequent(occurrences, "low", "high"))
-        directed = materialize(_towards_hubs(pairs))
-        steps = materialize(occurrences.join(directed, ["low", "high"]).select("basket", "last", "next"))
-
-        levels = [pairs.selectExpr("array(low, high) AS items", "baskets")]
-        holders = steps.selectExpr("basket", "array(last, next) AS items")
-        while not levels[-1].isEmpty():
-            extensions = holders.withColumn("last", F.element_at("items", -1)).join(steps, ["basket", "last"])
-            grown = materialize(extensions.selectExpr("basket", "array_append(items, next) AS items"))
-            levels.append(materialize(self._frequent(grown, "items")))
-            holders = grown.join(levels[-1], "items", "left_semi")
+        with Workspace(self._members.sparkSession) as work:
+            occurrences = work.keep(self._pair_occurrences())
+            pairs = materialize(self._frequent(occurrences, "low", "high"))
+            directed = work.keep(_towards_hubs(pairs))
+            steps = work.keep(occurrences.join(directed, ["low", "high"]).select("basket", "last", "next"))
+
+            levels = [pairs.selectExpr("array(low, high) AS items", "baskets")]
+            holders = steps.selectExpr("basket", "array(last, next) AS items")
+            while not levels[-1].isEmpty():
+                extensions = holders.withColumn("last", F.element_at("items", -1)).join(steps, ["basket", "last"])
+                grown = work.keep(extensions.selectExpr("basket", "array_append(items, next) AS items"))
+                work.release(occurrences)
+                levels.append(materialize(self._frequent(grown, "items")))
+                occurrences, holders = grown, grown.join(levels[-1], "items", "left_semi")
         return stack(levels).withColumn("items", F.sort_array("items"))
 
     def _frequent(self, occurrences: DataFrame, *keys: str) -> DataFrame:
