@@ -13,6 +13,7 @@ from tillroll.analytics.duckdb_sql import PRODUCT_PERFORMANCE_BY_CATEGORY_SQL
 from tillroll.analytics.headline import product_performance_by_category
 from tillroll.plans import housekeeping, order_changes
 from tillroll.plans.duckdb_sql import ORDERS_UPSERT_SQL
+from tillroll.plans.order_history import OrderHistory, order_history_build
 from tillroll.quality.checks import dq_orphan_rows
 from tillroll.schema import SHOP_TABLES
 from tillroll.sources.store import StoredTable, current_folders
@@ -102,3 +103,27 @@ def test_new_profiles_replace_the_stored_ones(spark, build_shop, tmp_path):
         customer_profiles(spark, shop, str(tmp_path), loyalty_spend)
         stored = StoredTable(spark, str(tmp_path), "customer_profiles").read()
         assert columns_of(stored, "customer_id", "loyalty_member") == [(1, is_member)]
+
+
+def test_a_late_change_finds_its_place_in_the_history(spark, build_shop, tmp_path):
+    days = [datetime(2026, 1, day) for day in range(1, 5)]
+    feed = [
+        change(1, "update", 1, days[0], status="Returned"),
+        change(2, "delete", 1, days[1]),
+        change(3, "insert", 1, days[2], status="Processing"),
+    ]
+    for batch in (feed[2:], feed[1:2] * 2, feed[:1], feed):
+        shop = build_shop(orders=[order(1), order(2)], order_changes=batch)
+        versions = order_history_build(spark, shop, str(tmp_path))
+    assert_same_rows(
+        columns_of(versions, "order_id", "version_no", "change_id", "valid_from", "valid_to", "status"),
+        [
+            (1, 1, None, None, days[0], "Completed"),
+            (1, 2, 1, days[0], days[1], "Returned"),
+            (1, 3, 3, days[2], None, "Processing"),
+            (2, 1, None, None, None, "Completed"),
+        ],
+    )
+    history = OrderHistory(spark, str(tmp_path))
+    stood = [columns_of(history.as_of(day).where("order_id = 1"), "status") for day in (datetime(2025, 1, 1), *days)]
+    assert stood == [[("Completed",)], [("Returned",)], [], [("Processing",)], [("Processing",)]]

@@ -20,11 +20,20 @@ from tillroll.analytics import (
 )
 from tillroll.analytics import duckdb_sql as analytics_sql
 from tillroll.ingest import duckdb_sql as ingest_sql
-from tillroll.ingest import loads, reload, structure
+from tillroll.ingest import errors, loads, reload, structure
 from tillroll.marketing import accounts, bundles, campaigns, lifecycle, pricing
 from tillroll.marketing import duckdb_sql as marketing_sql
 from tillroll.plans import duckdb_sql as plans_sql
-from tillroll.plans import end_to_end, exports, housekeeping, order_changes, publishing, reports
+from tillroll.plans import (
+    dashboard,
+    end_to_end,
+    exports,
+    housekeeping,
+    order_changes,
+    order_history,
+    publishing,
+    reports,
+)
 from tillroll.quality import audit, checks, completeness, expectations, labels, review_checks
 from tillroll.quality import duckdb_sql as quality_sql
 from tillroll.streaming import change_streams, order_streams, review_streams
@@ -34,6 +43,7 @@ STATEMENTS = {
     structure.csv_file_structure: ingest_sql.CSV_FILE_STRUCTURE_SQL,
     reload.csv_full_reload: ingest_sql.CSV_FULL_RELOAD_SQL,
     loads.csv_load_with_quarantine: ingest_sql.CSV_LOAD_WITH_QUARANTINE_SQL,
+    errors.csv_load_errors: ingest_sql.CSV_LOAD_ERRORS_SQL,
     loads.csv_load_products: ingest_sql.CSV_LOAD_PRODUCTS_SQL,
     loads.csv_load_customers: ingest_sql.CSV_LOAD_CUSTOMERS_SQL,
     loads.csv_load_orders: ingest_sql.CSV_LOAD_ORDERS_SQL,
@@ -44,6 +54,8 @@ STATEMENTS = {
     publishing.summary_views_publish: plans_sql.SUMMARY_VIEWS_PUBLISH_SQL,
     exports.csv_export: plans_sql.CSV_EXPORT_SQL,
     exports.dataset_acceptance_checks: plans_sql.DATASET_ACCEPTANCE_CHECKS_SQL,
+    dashboard.sales_dashboard_publish: plans_sql.SALES_DASHBOARD_PUBLISH_SQL,
+    order_history.order_history_build: plans_sql.ORDER_HISTORY_BUILD_SQL,
     order_changes.orders_upsert: plans_sql.ORDERS_UPSERT_SQL,
     order_changes.monthly_revenue_refresh: plans_sql.MONTHLY_REVENUE_REFRESH_SQL,
     housekeeping.deduplicated_snapshot: plans_sql.DEDUPLICATED_SNAPSHOT_SQL,

@@ -18,10 +18,19 @@ from tillroll.analytics import (
     summaries,
     trends,
 )
-from tillroll.ingest import loads, reload, structure
+from tillroll.ingest import errors, loads, reload, structure
 from tillroll.learning import customer_models, demand, recommendations, review_text
 from tillroll.marketing import accounts, bundles, campaigns, lifecycle, pricing
-from tillroll.plans import end_to_end, exports, housekeeping, order_changes, publishing, reports
+from tillroll.plans import (
+    dashboard,
+    end_to_end,
+    exports,
+    housekeeping,
+    order_changes,
+    order_history,
+    publishing,
+    reports,
+)
 from tillroll.quality import audit, checks, completeness, expectations, labels, review_checks
 from tillroll.streaming import change_streams, order_streams, review_streams
 
@@ -32,6 +41,7 @@ TOPICS: dict[str, list[Job]] = {
         structure.csv_file_structure,
         reload.csv_full_reload,
         loads.csv_load_with_quarantine,
+        errors.csv_load_errors,
         loads.csv_load_products,
         loads.csv_load_customers,
         loads.csv_load_orders,
@@ -44,11 +54,13 @@ TOPICS: dict[str, list[Job]] = {
         reports.business_review_report,
         reports.custom_query_report,
         publishing.summary_views_publish,
+        dashboard.sales_dashboard_publish,
         exports.csv_export,
         exports.dataset_acceptance_checks,
     ],
     "Maintaining tables": [
         order_changes.orders_upsert,
+        order_history.order_history_build,
         order_changes.monthly_revenue_refresh,
         housekeeping.deduplicated_snapshot,
         housekeeping.order_total_rollup,

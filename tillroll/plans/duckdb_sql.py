@@ -155,3 +155,23 @@ DEDUPLICATED_SNAPSHOT_SQL = _UNION.join(
     f"count(*) - count(DISTINCT {table.id}) AS repeats_dropped FROM shop_{table.name}"
     for table in SHOP_TABLES
 )
+
+ORDER_HISTORY_BUILD_SQL = """
+WITH entries AS (
+    SELECT DISTINCT *, 'insert' AS change_type FROM shop_orders UNION ALL BY NAME SELECT DISTINCT * FROM order_changes
+)
+SELECT order_id, count(*) FILTER (change_type <> 'delete') OVER so_far AS version_no, change_id,
+    changed_at AS valid_from, lead(changed_at) OVER so_far AS valid_to, customer_id, order_date, status, total_amount
+FROM entries
+WINDOW so_far AS (PARTITION BY order_id ORDER BY changed_at NULLS FIRST, change_id)
+QUALIFY change_type <> 'delete'"""
+
+SALES_DASHBOARD_PUBLISH_SQL = f"""{SHOP_SQL}
+SELECT coalesce(nullif(concat_ws(',', if(grouping(month) = 0, 'year_month', NULL),
+        if(grouping(category) = 0, 'category', NULL), if(grouping(state) = 0, 'state', NULL)), ''), 'total')
+        AS grouped_by,
+    month AS year_month, category, state, count(*) AS line_count, count(DISTINCT order_id) AS order_count,
+    count(DISTINCT customer_id) AS buyer_count, coalesce(sum(quantity), 0)::BIGINT AS units,
+    coalesce(sum(line_total), 0)::DOUBLE AS revenue
+FROM purchased_lines LEFT JOIN products USING (product_id) LEFT JOIN customers USING (customer_id)
+GROUP BY CUBE (month, category, state)"""

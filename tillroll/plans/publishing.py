@@ -18,6 +18,27 @@ SUMMARIES = {
 }
 
 
+class Publisher:
+    """Stores tables below ``output``, and names them for SQL: in this session, or lastingly in ``database``."""
+
+    def __init__(self, spark: SparkSession, output: str | None, database: str | None):
+        if database and not output:
+            raise ValueError("lasting views need an output folder that outlives the session")
+        self._spark = spark
+        self._folder = output_folder(spark, output)
+        self._database = database
+
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        table = StoredTable(self._spark, self._folder, name)
+        stored = table.replace(rows)
+        if self._database:
+            path = _quoted(current_folder(self._spark, table.location))
+            self._spark.sql(f"CREATE OR REPLACE VIEW {_quoted(self._database)}.{name} AS SELECT * FROM parquet.{path}")
+        else:
+            stored.createOrReplaceTempView(name)
+        return stored
+
+
 def summary_views_publish(
     spark: SparkSession, source: ShopSource, output: str | None = None, database: str | None = None
 ) -> DataFrame:
@@ -26,19 +47,11 @@ def summary_views_publish(
     The names are views in this session, or lasting views in ``database`` if one is given. A view switches
     to the new rows only once they are complete.
     """
-    if database and not output:
-        raise ValueError("lasting views need an output folder that outlives the session")
+    publisher = Publisher(spark, output, database)
     shop = open_shop(spark, source)
-    folder = output_folder(spark, output)
 
     def publish(name: str) -> DataFrame:
-        table = StoredTable(spark, folder, name)
-        stored = table.replace(SUMMARIES[name](spark, shop))
-        if database:
-            path = _quoted(current_folder(spark, table.location))
-            spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS SELECT * FROM parquet.{path}")
-        else:
-            stored.createOrReplaceTempView(name)
+        stored = publisher.publish(name, SUMMARIES[name](spark, shop))
         revenue = "total_revenue" if "total_revenue" in stored.columns else "total_spent"
         return stored.selectExpr(
             f"'{name}' AS view_name",
