@@ -18,7 +18,8 @@ from tillroll.llm.tasks import text_slices
 from tillroll.llm.tokenizing import RememberingEncoder, Vocabulary
 from tillroll.llm.words import PUNCTUATION_APART, WITHOUT_PUNCTUATION, Words
 
-FRAGMENTS = [*" \n\t\r\x0b\x00\x1c\x85\xa0\u2003\u3000'.,!?<>|1aAsté中🙂", "'ll", "  ", "longerthaneight", "<|endoftext|>"]
+SIGNS = " \n\t\r\x0b\x00\x1c\x85\xa0\u2003\u3000'.,!?<>|1aAsté中🙂"
+FRAGMENTS = [*SIGNS, "'ll", "  ", "longerthaneight", "<|endoftext|>"]
 some_texts = st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 quickly = settings(deadline=None, database=None, derandomize=True, max_examples=200)
 
