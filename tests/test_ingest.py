@@ -10,7 +10,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import clean_tables, csv_file, customer, deliveries, line, order, product, record, review
+from tests.building import clean_tables, csv_file, customer, deliveries, line, order, product, record
 from tests.comparing import assert_same_rows, columns_of
 from tests.odd_shop import odd_tables
 from tillroll import open_shop

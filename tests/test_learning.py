@@ -14,7 +14,7 @@ import pandas as pd
 import pytest
 
 from tests.building import clean_tables, customer, line, order, product, review
-from tests.comparing import assert_matches_sql, assert_same_rows, columns_of, sql_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
 from tillroll.learning import customer_models, demand, duckdb_sql, recommendations, review_text
 from tillroll.session import for_each, side_by_side
 
