@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -36,6 +37,7 @@ from tillroll.plans import (
 )
 from tillroll.quality import audit, checks, completeness, expectations, labels, review_checks
 from tillroll.quality import duckdb_sql as quality_sql
+from tillroll.sources.shop import Shop, read_export
 from tillroll.streaming import change_streams, order_streams, review_streams
 from tillroll.streaming import duckdb_sql as streaming_sql
 
@@ -161,3 +163,18 @@ def comparisons(request, spark) -> dict[tuple, Future]:
 @pytest.mark.parametrize("shop", SHOPS)
 def test_job_matches_its_statement(comparisons, job, shop):
     comparisons[job, shop].result()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        revenue.executive_summary,
+        products.discount_effectiveness,
+        checks.dq_business_rule_violations,
+        expectations.discount_distribution,
+        campaigns.review_candidates,
+    ],
+)
+def test_job_gives_the_same_where_cents_are_decimals_as_in_a_loaded_delivery(spark, odd_shop, job):
+    shop = Shop(spark, partial(read_export, spark, odd_shop), whole_cents=False)
+    assert_matches_sql(job(spark, shop), odd_shop, STATEMENTS[job])

@@ -135,7 +135,7 @@ def discount_effectiveness(spark: SparkSession, source: ShopSource) -> DataFrame
         )
         .select(
             "category",
-            F.expr("discount_pct / 100 AS discount"),
+            F.expr("double(discount_pct) / 100 AS discount"),
             "line_count",
             "avg_quantity",
             "revenue",

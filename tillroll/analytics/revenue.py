@@ -57,7 +57,7 @@ def executive_summary(spark: SparkSession, source: ShopSource) -> DataFrame:
             total_revenue=amount("all_cents"),
             top20_revenue=amount("top_cents"),
             top20_share=percentage("top_cents", "all_cents"),
-            window_revenue=amount("aggregate(year, 0L, (total, cents) -> total + cents)"),
+            window_revenue=amount(" + ".join(f"year[{month}]" for month in range(12))),
             last_quarter_avg=ratio("year[9] + year[10] + year[11]", "3 * 100"),
             last_over_first=ratio("year[11]", "year[0]"),
             peak_over_trough=ratio("array_max(year)", "array_min(year)"),

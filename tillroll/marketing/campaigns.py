@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
 from tillroll.functions.draws import race_time, uniform, weighted_choice
-from tillroll.functions.money import amount
+from tillroll.functions.money import amount, ratio
 from tillroll.operators.combine import join_summary
 from tillroll.quality.checks import require_one_row_per_id
 from tillroll.quality.expectations import DISCOUNT_SHARES
@@ -76,7 +76,7 @@ def review_candidates(spark: SparkSession, source: ShopSource) -> DataFrame:
             "product_id",
             *details[ORDERS],
             *details[PRODUCTS],
-            (F.expr(LINE_WEIGHT) / total_weight).alias("weight"),
+            ratio(LINE_WEIGHT, total_weight).alias("weight"),
             F.when(due.isNotNull(), F.least(due, campaign_end)).alias("review_by"),
         )
     )

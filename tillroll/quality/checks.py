@@ -165,7 +165,7 @@ def dq_business_rule_violations(
                 shop.stored(PRODUCTS),
                 PRODUCTS.id,
                 broken=f"NOT {MARGIN_IN_RANGE}",
-                observed="try_divide(price_cents - cost_cents, price_cents)",
+                observed="try_divide(double(price_cents - cost_cents), price_cents)",
             ),
             offenders(
                 "line_total_calculation",

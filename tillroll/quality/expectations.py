@@ -109,7 +109,7 @@ def discount_distribution(spark: SparkSession, source: ShopSource, tolerance: fl
     expected = {round(100 * level): share for level, share in DISCOUNT_SHARES.items()}
     used = "greatest(total, 1)"
     return _distribution(open_shop(spark, source).lines("discount_pct"), "discount_pct", expected).selectExpr(
-        "discount_pct / 100 AS discount",
+        "double(discount_pct) / 100 AS discount",
         "found AS line_count",
         "observed_share",
         "double(expected) AS expected_share",
