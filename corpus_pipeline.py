@@ -7,6 +7,8 @@ id and repeats of an id go with the near duplicates.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tillroll.llm.near_duplicates import drop_near_duplicates
 from tillroll.llm.quality_rules import keep_good
 from tillroll.llm.queries import packed_pieces
 from tillroll.llm.repeated_passages import drop_repeats
+from tillroll.session import build_session
 from tillroll.sources.scratch import Workspace
 
 
@@ -65,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             if before is not source:
                 work.release(before)
         return work.hand_over(docs)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("source", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.source).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
