@@ -104,16 +104,17 @@ def _closest_words(mentions: DataFrame) -> DataFrame:
     """
     following = F.lead("word").over(Window.partitionBy("review_id").orderBy("place"))
     pairs = materialize(
-        mentions.select("word", following.alias("other"))
+        mentions.select("category", "word", following.alias("other"))
         .dropna()
-        .selectExpr("stack(2, word, other, other, word) AS (word, other)")
-        .groupBy("word", "other")
+        .selectExpr("category", "stack(2, word, other, other, word) AS (word, other)")
+        .groupBy("category", "word", "other")
         .agg(*named(times="count(*)"))
     )
     totals = pairs.groupBy("word").agg(*named(total="sum(times)"))
     counted = join_summary(join_summary(pairs, totals, ["word"]), totals.toDF("other", "other_total"), ["other"])
     return (
-        counted.withColumn("expected", F.expr("double(total) * other_total") / pairs.agg(F.sum("times")).scalar())
+        join_summary(counted, pairs.groupBy("category").agg(*named(all_pairs="sum(times)")), ["category"])
+        .withColumn("expected", F.expr("double(total) * other_total / all_pairs"))
         .withColumn("deviations", F.expr("(times - expected) / sqrt(expected + 1)"))
         .where(f"times >= {MIN_LIFT} * expected AND deviations >= {MIN_DEVIATIONS}")
         .where("other_total > total OR other_total = total AND other > word")

@@ -59,7 +59,7 @@ def data_quality_report(spark: SparkSession, source: ShopSource, output: str | N
 
 
 def audit(shop: Shop) -> DataFrame:
-    """Every check for every shop in the tables."""
+    """Every check for every shop in the tables. The findings are a row per check, and one task puts them in order."""
     checks = ", ".join(f"('{section}', '{name}')" for section, names in SECTIONS.items() for name in names)
     checklist = shop.roster().selectExpr("*", f"posexplode(array({checks})) AS (position, check)").selectExpr(
         *shop.scope, "position", "check.col1 AS section", "check.col2 AS check_name", "0L AS found"
@@ -68,10 +68,11 @@ def audit(shop: Shop) -> DataFrame:
     ends = {f"{end}_date": f"{end}({end}_date) FILTER (WHERE section = 'date_ranges')" for end in ("min", "max")}
     return (
         stack([checklist, *parts.values()])
+        .coalesce(1)
         .groupBy(shop.key("section", "check_name"))
         .agg(*named(found="sum(found)", **ends, position="max(position)"))
         .withColumn("status", F.expr(STATUS))
-        .orderBy(shop.key("position"))
+        .sortWithinPartitions(shop.key("position"))
         .drop("position")
     )
 
