@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before kept, and its result is stored as Parquet before the next one reads it. All
-but the last return the columns of the documents. Null and blank texts fall to the quality rules; rows without an
-id and repeats of an id go with the near duplicates.
+but the last return the columns of the documents. Columns other than ``doc_id`` and ``text`` may have any name
+and be null, texts of any length are read whole, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -23,17 +23,23 @@ from tillroll.sources.scratch import Workspace
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule."""
+    """Drop the documents that break a quality rule, as null and blank texts do. Each row is judged on its own."""
     return keep_good(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose five-word shingles have a similarity of 0.8 or more."""
+    """Keep the smallest id of each group whose five-word shingles have a similarity of 0.8 or more.
+
+    A row without an id goes, and so do all but one of the rows that share an id. Null and blank texts stay.
+    """
     return drop_near_duplicates(docs, threshold=0.8, shingle_words=5)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 20 words or more that occurred earlier, and bring ``n_chars`` up to date."""
+    """Cut out passages of 20 words or more that occurred earlier, and bring ``n_chars`` up to date.
+
+    A document that loses all its words goes. Missing and repeated ids, and empty texts, fare as in ``near_dedup``.
+    """
     cut = drop_repeats(docs, window_words=20)
     if "n_chars" not in docs.columns:
         return cut
@@ -41,12 +47,15 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the benchmark in ``sf_dir``."""
+    """Drop the documents that contain an item of the benchmark in ``sf_dir``, and any other rows with their ids."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids, in pieces placed in sequences of 2,048."""
+    """The documents' token ids, in pieces placed in sequences of 2,048.
+
+    An empty text is only its end id. A row without an id is left out, and a repeated id is packed once.
+    """
     return packed_pieces(docs)
 
 
