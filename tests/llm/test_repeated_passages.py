@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose, sentence, with_clashing_columns
-from tillroll.llm.corpus import WORD
+from tests.test_plan_shapes import final_plan
+from tillroll.llm.corpus import WORD, read_table
 from tillroll.llm.occurrences import salt_repeats
 from tillroll.llm.repeated_passages import cut_repeats, drop_repeats
 
@@ -76,3 +77,8 @@ def test_rows_keep_their_other_columns_and_emptied_ones_go(spark):
 
 def test_no_documents_have_no_repeats(spark):
     assert drop_repeats(documents(spark, [])).collect() == []
+
+
+def test_extending_hits_and_cutting_share_one_shuffle_of_the_texts(spark, small_shop):
+    plan = final_plan(drop_repeats(read_table(spark, small_shop, "documents")))
+    assert len(re.findall(r"FileScan parquet .*text#", plan)) == plan.count("ReusedExchange") == 1

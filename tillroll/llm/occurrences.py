@@ -7,7 +7,7 @@ shards than that, bundles are split again on the way, so they stay large at any
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 import numpy as np
@@ -19,26 +19,29 @@ from tillroll.llm.arrays import mix, run_starts
 from tillroll.llm.tasks import Columns, map_groups, map_texts
 
 Entries = dict[str, np.ndarray]
-"""Occurrences by column: ``doc_id``, ``position``, ``key`` and any more."""
+"""Occurrences by column: ``key``, ``doc_id`` and any more."""
 
 FAN_OUT = 2048
 SLICE_BYTES = 2 << 20
+SHARD_BYTES = 8 << 20
+"""The text whose occurrences make one shard."""
 
 
 def match_occurrences(
     docs: DataFrame,
     find: Callable[[pa.RecordBatch], Entries],
-    choose: Callable[[Entries], np.ndarray],
+    more_columns: Mapping[str, str],
+    decide: Callable[[Entries], Columns],
+    result_schema: str,
     shards: int,
-    more_columns: tuple[str, ...] = (),
     fan_out: int = FAN_OUT,
 ) -> DataFrame:
-    """Per document, the sorted ``positions`` of the occurrences that ``choose`` picks in their shards.
+    """The rows that ``decide`` returns for the occurrences in each shard.
 
-    ``find`` gives the occurrences in a slice of documents under 64-bit keys. The high half of a key names its shard,
-    and ``choose`` sees the low half.
+    ``find`` gives the occurrences in a slice of documents under 64-bit keys, with ``more_columns`` of the given
+    types. The high half of a key names its shard, and ``decide`` sees the low half.
     """
-    columns = {"shard": "int", "key": "int", "position": "int"} | dict.fromkeys(["doc_id", *more_columns], "bigint")
+    columns = {"shard": "int", "key": "int", "doc_id": "bigint", **more_columns}
     schema = ", ".join(["target int", *(f"{name} array<{kind}>" for name, kind in columns.items())])
 
     def unbundle(bundles: pa.Table) -> Entries:
@@ -52,11 +55,6 @@ def match_occurrences(
     def relay(bundles: pa.Table, span: int) -> Columns:
         return _bundle(unbundle(bundles), span)
 
-    def receive(bundles: pa.Table) -> Columns:
-        entries = unbundle(bundles)
-        chosen = choose(entries)
-        return {name: entries[name][chosen] for name in ("doc_id", "position")}
-
     span = 1
     while span * fan_out < shards:
         span *= fan_out
@@ -67,8 +65,7 @@ def match_occurrences(
         laned = bundles.withColumn("lane", F.pmod(F.xxhash64(F.array_min("doc_id"), F.array_min("key")), span))
         span //= fan_out
         bundles = map_groups(laned, ["target", "lane"], partial(relay, span=span), schema)
-    chosen = map_groups(bundles, ["target"], receive, "doc_id bigint, position int")
-    return chosen.groupBy("doc_id").agg(F.sort_array(F.collect_list("position")).alias("positions"))
+    return map_groups(bundles, ["target"], lambda shard: decide(unbundle(shard)), result_schema)
 
 
 def salt_repeats(entries: Entries, *preference: np.ndarray) -> Entries:

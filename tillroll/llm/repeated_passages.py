@@ -13,6 +13,7 @@ more per occurrence than any other.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -21,52 +22,73 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import named
 from tillroll.llm.arrays import bounds_of, owners_of, ranges, run_starts
 from tillroll.llm.corpus import id_and_text, one_row_per_id, parts_needed, whole_rows
-from tillroll.llm.occurrences import FAN_OUT, Entries, match_occurrences, salt_repeats
+from tillroll.llm.occurrences import FAN_OUT, SHARD_BYTES, Entries, match_occurrences, salt_repeats
 from tillroll.llm.tasks import Columns, map_texts
 from tillroll.llm.words import Words
-from tillroll.sources.scratch import Workspace, materialize
+from tillroll.sources.scratch import materialize
 
-SHARD_BYTES = 8 << 20
+PROBE_COLUMNS = {"position": "int"}
+WINDOW_COLUMNS = {"position": "int", "fingerprint": "bigint"}
 
 
-def repeated_spans(
-    docs: DataFrame, window_words: int = 20, shard_bytes: int = SHARD_BYTES, fan_out: int = FAN_OUT
-) -> DataFrame:
+def repeated_spans(docs: DataFrame, window_words: int = 20, **sharding) -> DataFrame:
     """For each document with repeats, its maximal ``spans`` of them: (``start``, ``end``) in words from 0.
 
     A word is repeated if it lies in a window whose words also start earlier: in a document with a smaller id, or
-    further up in the same one. Words are runs of anything but ASCII white space, compared as they are. The ids must
-    be unique.
+    further up in the same one. Words are runs of anything but ASCII white space, compared as they are. The
+    ``sharding`` options, ``shard_bytes`` and ``fan_out``, never change the result.
     """
-    texts = id_and_text(docs)
-    match = partial(match_occurrences, shards=parts_needed(texts, shard_bytes), fan_out=fan_out)
-    block = (window_words + 1) // 2
-    with Workspace(docs.sparkSession) as work:
-        hits = work.keep(match(texts, partial(_probes, block=block), partial(_hits, block=block)))
-        extend = partial(_windows_around_hits, block=block, width=window_words)
-        repeats = match(texts.join(hits, "doc_id"), extend, _all_but_earliest, more_columns=("fingerprint",))
-        return materialize(repeats.select("doc_id", _chained(F.col("positions"), window_words).alias("spans")))
+    return _spans(one_row_per_id(id_and_text(docs)), window_words, **sharding)
 
 
-def cut_repeats(docs: DataFrame, **options) -> DataFrame:
+def cut_repeats(docs: DataFrame, window_words: int = 20, **sharding) -> DataFrame:
     """Per document: ``doc_id``, the ``text`` without its ``repeated_spans``, ``n_words``, ``n_removed``, ``spans``.
 
     The first occurrence of a passage stays, and so does the white space between kept words. A null or short text
     has no repeats and is returned as it is. Rows without an id are left out and a repeated id counts once (see
     ``one_row_per_id``); other columns are ignored.
     """
-    cut = _cut(one_row_per_id(id_and_text(docs)), options)
-    return cut.select("row.doc_id", "text", "n_words", "n_removed", "spans")
+    cut = _cut(one_row_per_id(id_and_text(docs)), window_words, sharding)
+    return cut.select("doc_id", "text", "n_words", "n_removed", "spans")
 
 
-def drop_repeats(docs: DataFrame, **options) -> DataFrame:
+def drop_repeats(docs: DataFrame, window_words: int = 20, **sharding) -> DataFrame:
     """The rows with the text that ``cut_repeats`` leaves them, except those that lose all their words."""
-    cut = _cut(one_row_per_id(docs), options).where("n_removed = 0 OR n_removed < n_words")
+    cut = _cut(one_row_per_id(docs), window_words, sharding).where("n_removed = 0 OR n_removed < n_words")
     return cut.select(*(F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns))
 
 
+def _spans(docs: DataFrame, width: int, shard_bytes: int = SHARD_BYTES, fan_out: int = FAN_OUT) -> DataFrame:
+    match = partial(_chosen_positions, shards=parts_needed(docs, shard_bytes), fan_out=fan_out)
+    block = (width + 1) // 2
+    hits = match(id_and_text(docs), partial(_probes, block=block), PROBE_COLUMNS, partial(_hits, block=block))
+    # The documents are shuffled with all their columns, so that a later join with the spans reuses this shuffle.
+    with_hits = docs.join(materialize(hits).hint("merge"), "doc_id")
+    extend = partial(_windows_around_hits, block=block, width=width)
+    repeats = match(with_hits, extend, WINDOW_COLUMNS, _all_but_earliest)
+    return repeats.select("doc_id", _chained(F.col("positions"), width).alias("spans"))
+
+
+def _chosen_positions(
+    docs: DataFrame,
+    find: Callable[[pa.RecordBatch], Entries],
+    columns: dict[str, str],
+    choose: Callable[[Entries], np.ndarray],
+    **sharding,
+) -> DataFrame:
+    """Per document, the sorted ``positions`` of the occurrences that ``choose`` picks in their shards."""
+
+    def decide(entries: Entries) -> Columns:
+        chosen = choose(entries)
+        return {name: entries[name][chosen] for name in ("doc_id", "position")}
+
+    chosen = match_occurrences(docs, find, columns, decide, "doc_id bigint, position int", **sharding)
+    return chosen.groupBy("doc_id").agg(F.sort_array(F.collect_list("position")).alias("positions"))
+
+
 def _occurrences(docs: pa.RecordBatch, words: Words, firsts: np.ndarray, width: int) -> Entries:
     owners = words.owners[firsts]
     return {
@@ -119,13 +141,12 @@ def _chained(firsts: Column, width: int) -> Column:
     return F.zip_with(opening, closing, lambda start, last: F.struct(start.alias("start"), (last + width).alias("end")))
 
 
-def _cut(docs: DataFrame, options: dict) -> DataFrame:
+def _cut(docs: DataFrame, width: int, sharding: dict) -> DataFrame:
     """The columns of ``cut_repeats``, with all of a document's own but its text in ``row``."""
-    apart = whole_rows(docs).select(
-        F.col("row").dropFields("text").alias("row"), F.col("row.text").cast("string").alias("text")
-    )
-    marked = apart.join(repeated_spans(docs, **options), F.expr("row.doc_id = doc_id"), "left")
-    marked = marked.select("row", "text", F.coalesce("spans", F.array()).alias("spans"))
+    others = F.col("row").dropFields("text")
+    apart = whole_rows(docs).select(*named(doc_id="bigint(row.doc_id)", text="string(row.text)", row=others))
+    marked = apart.join(_spans(apart, width, **sharding).hint("merge"), "doc_id", "left")
+    marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
     schema = marked.withColumns({"n_words": F.lit(0).cast("bigint"), "n_removed": F.lit(0).cast("bigint")}).schema
     return map_texts(marked, _cut_slice, schema.toNullable().toDDL())
 
@@ -146,6 +167,7 @@ def _cut_slice(docs: pa.RecordBatch) -> Columns:
         kept = zip([words.text_starts[text], *cut_to[own]], [*cut_from[own], words.text_starts[text + 1] - 1])
         texts.append(b"".join(words.data[start:stop] for start, stop in kept))
     return {
+        "doc_id": docs["doc_id"],
         "row": docs["row"],
         "text": pc.replace_with_mask(docs["text"], changed, pa.array(texts, docs["text"].type)),
         "spans": docs["spans"],
