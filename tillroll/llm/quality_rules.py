@@ -6,7 +6,7 @@ computed.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -96,15 +96,17 @@ def _breaks(rule: Rule) -> Column:
 def _measured(docs: DataFrame, stop_words: Collection[str]) -> DataFrame:
     text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    split = whole_rows(docs).select("row", computed_once(words=words_of(text), lines=worded_lines))
-    words, lines = F.col("words"), F.col("lines")
+    # Most characters are small letters and spaces. The counts of all other kinds need only what is left without them.
+    parts = computed_once(words=words_of(text), lines=worded_lines, others=F.regexp_replace(text, "[a-z ]++", ""))
+    split = whole_rows(docs).select("row", parts)
+    words, lines, others = F.col("words"), F.col("lines"), F.col("others")
     spellings = sorted({spell(word) for word in stop_words for spell in (str.lower, str.capitalize)})
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-        "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\s\p{M}]")),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+        "word_chars": F.length(F.replace(text, F.lit(" "))) - F.regexp_count(others, F.lit(r"\s")),
+        "n_symbols": F.regexp_count(others, F.lit("[#*$%&|<>]")),
+        "n_non_letters": F.regexp_count(others, F.lit(r"[^\p{L}\s\p{M}]")),
+        "n_capitals": F.regexp_count(others, F.lit(r"\p{Lu}")),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
         "n_stutters": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
         "n_repeat_words": _words_in_repeated_windows(words),
@@ -122,23 +124,45 @@ def _ends_in_ellipsis(line: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Only texts that have one pay for a sort."""
-    firsts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    all_windows = F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, REPEAT_WINDOW)))
+    """How many words lie in a window that occurs twice or more.
+
+    Hashes rule out most texts, and most windows of the others. What is left is compared word for word.
+    """
+
+    def spelled(start: Column) -> Column:
+        return F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ")
+
+    def count(hashes: Column) -> Column:
+        suspects = _starts_with_twins(F.sequence(F.lit(0), F.size(hashes) - 1), lambda start: hashes[start])
+        covered = let(_starts_with_twins(suspects, spelled), _words_covered)
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered).otherwise(0)
+
+    return F.when(F.size(words) > REPEAT_WINDOW, let(_window_hashes(words, REPEAT_WINDOW), count)).otherwise(0)
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of every run of ``width`` words, a power of two, made from those of its halves."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    half = width // 2
+
+    def paired(halves: Column) -> Column:
+        left, right = (F.slice(halves, first, F.size(halves) - half) for first in (1, half + 1))
+        return F.zip_with(left, right, lambda one, other: one.bitwiseXOR(F.shiftleft(other, half)))
+
+    return let(_window_hashes(words, half), paired)
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, start: F.struct(window.alias("words"), start.alias("start")))
-        covered = let(let(F.sort_array(numbered), _starts_of_repeats), _words_covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
 
-    return F.when(F.size(words) > REPEAT_WINDOW, let(all_windows, count)).otherwise(0)
+def _starts_with_twins(starts: Column, key_of: Callable[[Column], Column]) -> Column:
+    """The starts, in order, whose key another one has too."""
 
+    def twins(ordered: Column) -> Column:
+        def has_twin(window: Column, place: Column) -> Column:
+            return window["key"].isin(F.get(ordered, place - 1)["key"], F.get(ordered, place + 1)["key"])
 
-def _starts_of_repeats(ordered: Column) -> Column:
-    def has_twin(window: Column, place: Column) -> Column:
-        return window["words"].isin(F.get(ordered, place - 1)["words"], F.get(ordered, place + 1)["words"])
+        return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    return F.sort_array(F.filter(ordered, has_twin)["start"])
+    return let(F.sort_array(F.transform(starts, lambda start: F.struct(*named(key=key_of(start), start=start)))), twins)
 
 
 def _words_covered(starts: Column) -> Column:
