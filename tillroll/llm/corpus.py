@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,13 +47,9 @@ def parts_needed(docs: DataFrame, part_bytes: int, text: Column | str = "text")
     return math.ceil((total or 1) / part_bytes)
 
 
-def words_of(text: Column, pattern: str = WORD) -> Column:
+def words_of(text: Column) -> Column:
     """The words of a text as an array, which is empty for a null."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
-
-
-def ascii_lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

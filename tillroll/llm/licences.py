@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
-from tillroll.llm.corpus import ascii_lower, computed_once, id_and_text, let, words_of
+from tillroll.llm.corpus import computed_once, id_and_text, let
 from tillroll.llm.licence_notices import FAMILY_NAMES, NOTICES, Template
 
 LICENCE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -137,7 +137,10 @@ def _split(text: str) -> list[str]:
 
 
 def _text_words() -> Column:
-    return words_of(ascii_lower(F.col("text")), LICENCE_WORD)
+    """The matches of ``LICENCE_WORD``. One translation and a plain split find them far faster than the pattern."""
+    changed = "".join(sign for sign in map(chr, range(128)) if _split(sign) != [sign])
+    plain = F.translate(F.col("text"), changed, "".join("".join(_split(sign)) or " " for sign in changed))
+    return F.array_remove(F.split(F.coalesce(plain, F.lit("")), " "), "")
 
 
 def _strings(words: Sequence[str]) -> Column:

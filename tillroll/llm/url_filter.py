@@ -11,6 +11,7 @@ host is ever gathered in one task.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
@@ -19,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
-from tillroll.llm.corpus import ascii_lower
 from tillroll.operators.combine import join_summary
 from tillroll.sources.scratch import Workspace, materialize
 
@@ -85,7 +85,7 @@ def weak_label(url: Column, html: Column, max_noise: float = 0.05) -> Column:
 
 def _host_and_path(url: Column) -> list[Column]:
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
-    return named(host=ascii_lower(host), path=path)
+    return named(host=F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path=path)
 
 
 def _shape(path: Column, depth: int) -> Column:
