@@ -78,14 +78,27 @@ def test_groups_are_those_of_comparing_all_pairs(spark, threshold, block_shingle
     assert by_id(groups, "n_shingles", "component_id") == groups_by_all_pairs(rows, threshold)
 
 
-def test_a_large_group_of_near_copies_is_split_and_costs_linear_work(spark, monkeypatch):
-    tile_sizes, map_groups = [], near_duplicates.map_groups
+@pytest.fixture
+def tile_sizes(monkeypatch) -> list[int]:
+    """The number of texts in every tile that is compared."""
+    sizes, map_groups = [], near_duplicates.map_groups
 
     def counting(tiles, keys, *rest):
-        tile_sizes.extend(row["count"] for row in tiles.groupBy(keys).count().collect())
+        sizes.extend(row["count"] for row in tiles.groupBy(keys).count().collect())
         return map_groups(tiles, keys, *rest)
 
     monkeypatch.setattr(near_duplicates, "map_groups", counting)
+    return sizes
+
+
+def test_boilerplate_that_fills_a_bucket_costs_linear_work(spark, tile_sizes):
+    rows = numbered(f"{sentence(1, 100)} {sentence(seed, 30)}" for seed in range(2, 2002))
+    groups = by_id(near_duplicate_groups(documents(spark, rows), block_shingles=20_000), "component_id")
+    assert len(set(groups.values())) == len(rows)
+    assert max(tile_sizes) < 300 and sum(tile_sizes) < 2 * len(rows)
+
+
+def test_a_large_group_of_near_copies_is_split_and_costs_linear_work(spark, tile_sizes):
     original = prose(1, 200)
     rows = numbered(" ".join(edited(original, seed, 8 if seed < 10 else 1)) for seed in range(2000))
     groups = by_id(near_duplicate_groups(documents(spark, rows), block_shingles=20_000), "component_id")

@@ -6,8 +6,11 @@ estimates and verifies them and returns at most one link per text. There are two
 
 1. Candidates are dealt into blocks with their neighbours, and each block is joined by the pivot (the smallest id)
    of every bucket that it touches. This is linear, and settles small groups as well as large groups of true copies.
-2. What is left are buckets that still span several groups and several blocks. Their blocks meet pairwise, except
-   that a large group never meets itself. No bucket is capped, so every candidate pair is accounted for.
+2. What is left are buckets that still span several groups and several blocks. A document leaves them if too many
+   of its shingles are its own for any link, which empties the buckets that only boilerplate fills. The blocks of
+   the rest meet pairwise, except that a large group never meets itself.
+
+No bucket is capped, so every candidate pair is accounted for.
 """
 
 from __future__ import annotations
@@ -21,7 +24,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
 from tillroll.llm import hyperminhash
-from tillroll.llm.corpus import id_and_text, one_row_per_id
+from tillroll.llm.arrays import run_starts
+from tillroll.llm.corpus import id_and_text, one_row_per_id, parts_needed
+from tillroll.llm.occurrences import SHARD_BYTES, Entries, match_occurrences
 from tillroll.llm.shingles import Shingles, link_similar
 from tillroll.llm.tasks import Columns, map_groups, map_texts
 from tillroll.operators.combine import broadcast_if_small, join_summary
@@ -45,10 +50,23 @@ def near_duplicate_groups(
     A null or blank text has no shingles and no links. Rows without an id are left out and a repeated id counts once
     (see ``one_row_per_id``); other columns are ignored.
     """
+    return _groups(one_row_per_id(id_and_text(docs)), threshold, shingle_words, block_shingles)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """The row with the smallest id in each of the ``near_duplicate_groups``, unchanged."""
+    rows = one_row_per_id(docs)
+    groups = _groups(id_and_text(rows), threshold, shingle_words, block_shingles)
+    followers = groups.where("doc_id <> component_id").select("doc_id")
+    return rows.join(broadcast_if_small(followers), rows["doc_id"] == followers["doc_id"], "left_anti")
+
+
+def _groups(texts: DataFrame, threshold: float, shingle_words: int, block_shingles: int) -> DataFrame:
     hyperminhash.band_shape(threshold)
-    spark = docs.sparkSession
+    spark = texts.sparkSession
     set_if_unset(spark, SKEW_SETTINGS)
-    texts = one_row_per_id(id_and_text(docs))
     with Workspace(spark) as work:
         sketch = partial(_sketch, threshold=threshold, width=shingle_words)
         sketches = work.keep(
@@ -68,7 +86,8 @@ def near_duplicate_groups(
         roots = component_roots(links_in(_blocks_with_pivots(placed)))
         unsettled = work.keep(_unsettled_buckets(placed, roots))
         if not unsettled.isEmpty():
-            further = work.keep(links_in(_block_pairs(unsettled, block_shingles, work)))
+            hopeful = work.keep(_with_enough_in_common(unsettled, wanted, threshold, shingle_words))
+            further = work.keep(links_in(_block_pairs(hopeful, block_shingles, work)))
             if not further.isEmpty():
                 roots = component_roots(roots.union(further))
         nodes = sketches.join(copies, "doc_id", "left").select(
@@ -78,14 +97,6 @@ def near_duplicate_groups(
         return materialize(grouped.select("doc_id", "n_shingles", F.coalesce("root", "node").alias("component_id")))
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The row with the smallest id in each of the ``near_duplicate_groups``, unchanged."""
-    groups = near_duplicate_groups(docs, **options)
-    followers = groups.where("doc_id <> component_id").select("doc_id")
-    rows = one_row_per_id(docs)
-    return rows.join(broadcast_if_small(followers), rows["doc_id"] == followers["doc_id"], "left_anti")
-
-
 def _sketch(docs: pa.RecordBatch, threshold: float, width: int) -> Columns:
     shingles = Shingles(docs["text"], width)
     keys = hyperminhash.band_keys(shingles.registers(), threshold)
@@ -157,6 +168,28 @@ def _unsettled_buckets(placed: DataFrame, roots: DataFrame) -> DataFrame:
     return in_unsettled.groupBy("doc_id", "weight", "component").agg(*per_document)
 
 
+def _with_enough_in_common(unsettled: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
+    """The documents of which the others, taken together, hold at least the threshold's share of shingles."""
+
+    def at_most_twice(docs: pa.RecordBatch) -> Entries:
+        owners, hashes = Shingles(docs["text"], width).distinct()
+        order = np.argsort(hashes)
+        first = run_starts(hashes[order])
+        sent = order[first | np.roll(first, 1)]
+        return {"key": hashes[sent], "doc_id": docs["doc_id"].to_numpy()[owners[sent]]}
+
+    def count_own(shingles: Entries) -> Columns:
+        _, place, holders = np.unique(shingles["key"], return_index=True, return_counts=True)
+        return dict(zip(("doc_id", "own"), np.unique(shingles["doc_id"][place[holders == 1]], return_counts=True)))
+
+    held = texts.join(unsettled, "doc_id", "left_semi")
+    shards = parts_needed(held, SHARD_BYTES)
+    counts = match_occurrences(held, at_most_twice, {}, count_own, "doc_id bigint, own int", shards)
+    size = F.col("weight") - DOCUMENT_WEIGHT
+    owned = unsettled.join(counts.groupBy("doc_id").agg(F.sum("own").alias("own")), "doc_id", "left")
+    return owned.where((size - F.zeroifnull("own")) / size >= threshold).drop("own")
+
+
 def _block_pairs(unsettled: DataFrame, block_shingles: int, work: Workspace) -> DataFrame:
     """Send each document to one tile for every block that it has to meet.
 

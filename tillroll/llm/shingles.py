@@ -29,10 +29,15 @@ class Shingles:
     def registers(self) -> np.ndarray:
         return hyperminhash.sketch(self._hashes, self._owners, self._texts)
 
-    def set_sizes(self) -> np.ndarray:
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number once for each of its distinct shingles, and the hashes of those."""
         keys = self._hashes + mix(np.arange(self._texts))[self._owners]
         order = np.argsort(keys)
-        return np.bincount(self._owners[order[run_starts(keys[order])]], minlength=self._texts)
+        firsts = order[run_starts(keys[order])]
+        return self._owners[firsts], self._hashes[firsts]
+
+    def set_sizes(self) -> np.ndarray:
+        return np.bincount(self.distinct()[0], minlength=self._texts)
 
     def digests(self) -> list[bytes]:
         """A cryptographic digest of each text's sequence of words."""
