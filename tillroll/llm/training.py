@@ -40,14 +40,17 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def bounded_sample(rows: DataFrame, max_bytes: int) -> list[pa.RecordBatch]:
     """Slices of a repeatable random sample of distinct whole rows, as many as weigh at most ``max_bytes``."""
-    drawn = rows.withColumns(
-        {"draw": F.xxhash64(*rows.columns), "weight": F.zeroifnull(F.octet_length("text")) + ROW_BYTES}
-    ).where(F.col("weight") <= max_bytes)
-    firsts = drawn.select("draw", "weight").distinct().orderBy("draw").limit(max_bytes // ROW_BYTES).toArrow()
-    fitting = np.searchsorted(np.cumsum(firsts["weight"].to_numpy()), max_bytes, "right")
+    draw = F.xxhash64(*rows.columns)
+    # Rows are taken by grade. There are a few thousand grades, each one per cent larger than the one before.
+    grade = F.floor(100 * F.log1p(F.shiftrightunsigned(draw, 1)))
+    weight = F.zeroifnull(F.octet_length("text")) + ROW_BYTES
+    drawn = rows.withColumns({"draw": draw, "grade": grade, "weight": weight}).where(weight <= max_bytes)
+    distinct = drawn.select("grade", "draw", "weight").distinct()
+    grades = distinct.groupBy("grade").sum("weight").toArrow().sort_by("grade")
+    fitting = np.searchsorted(np.cumsum(grades[1].to_numpy()), max_bytes, "right")
     if not fitting:
         return []
-    sample = drawn.where(F.col("draw") <= firsts["draw"][fitting - 1].as_py()).distinct().toArrow()
+    sample = drawn.where(F.col("grade") <= grades["grade"][fitting - 1].as_py()).distinct().toArrow()
     return list(text_slices(sample.sort_by("draw").to_batches()))
 
 
