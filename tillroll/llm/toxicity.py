@@ -65,12 +65,12 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    toxic: DataFrame, unlabelled: DataFrame, prior: float, penalty: float = 0.1, sample_bytes: int = SAMPLE_BYTES
+    toxic: DataFrame, unlabelled: DataFrame, prior: float, penalty: float = 0.03, sample_bytes: int = SAMPLE_BYTES
 ) -> ToxicityModel:
     """Learn from the ``text`` of both tables, where ``prior`` is the toxic share of the unlabelled one.
 
     The fit sees at most ``sample_bytes`` of toxic text and ``UNLABELLED_PER_TOXIC`` times as much unlabelled text.
-    ``penalty`` is the loss, in examples, that a unit of weight must save. ``score_texts`` applies the model.
+    ``penalty`` is the cost, in missed examples, of half a squared weight. ``score_texts`` applies the model.
 
     A null text is empty, a repeated one is sampled once, and other columns are ignored. If either table is empty,
     every score is the prior.
@@ -94,13 +94,13 @@ def fit_toxicity_model(
 def minimise_risk(positives: Terms, unlabelled: Terms, size: int, prior: float, penalty: float) -> np.ndarray:
     """Descend the non-negative risk under the sigmoid loss, with Adam's step sizes and no weight below zero."""
     weights = np.append(np.zeros(size - 1), np.log(prior / (1 - prior)))
-    shrinkage = np.append(np.full(size - 1, penalty * prior / positives.n_texts), 0)
+    decay = np.append(np.full(size - 1, penalty * prior / positives.n_texts), 0)
     direction, scale = np.zeros(size), np.zeros(size)
     for step in range(1, STEPS + 1):
         toxic_score, toxic_gradient = positives.mean_score(weights)
         mixed_score, mixed_gradient = unlabelled.mean_score(weights)
         clean_risk, clean_gradient = mixed_score - prior * toxic_score, mixed_gradient - prior * toxic_gradient
-        gradient = shrinkage + (clean_gradient - prior * toxic_gradient if clean_risk >= 0 else -clean_gradient)
+        gradient = decay * weights + (clean_gradient - prior * toxic_gradient if clean_risk >= 0 else -clean_gradient)
         direction += 0.1 * (gradient - direction)
         scale += (gradient**2 - scale) / step
         weights -= STEP_SIZE * direction / (np.sqrt(scale) + 1e-12)
