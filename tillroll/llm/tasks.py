@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.llm.arrays import bounds_of, run_starts
+from tillroll.session import set_if_unset
 from tillroll.sources import files
 from tillroll.sources.scratch import output_folder
 
@@ -26,6 +27,7 @@ SLICE_BYTES = 1 << 20
 ROW_BYTES = 256
 """What a row is taken to weigh besides its text, so that a limit on bytes also limits rows."""
 
+ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 ARCHIVE = "tillroll-tasks.zip"
 
 
@@ -76,8 +78,12 @@ def ship_package(spark: SparkSession) -> None:
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     ship_package(spark)
+    set_if_unset(spark, ARROW_SETTINGS)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
 def _as_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
+    # Arrow's allocator and numpy's would each keep their own peak for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in layout], schema=layout)
