@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +63,8 @@ def numbered(texts: Iterable[str | None]) -> list[Doc]:
 
 
 def documents(spark: SparkSession, rows: Iterable[Doc]) -> DataFrame:
-    return spark.createDataFrame(list(rows), "doc_id bigint, text string")
+    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
 
 
 def with_clashing_columns(table: DataFrame) -> DataFrame:
