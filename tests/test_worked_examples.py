@@ -8,9 +8,9 @@ import pytest
 
 from tests.building import change, customer, line, order, product, review
 from tests.comparing import assert_same_rows, columns_of
-from tillroll.analytics import assortment, customers, reviews, summaries, trends
-from tillroll.marketing import lifecycle, pricing
-from tillroll.quality import completeness, review_checks
+from tillroll.analytics import assortment, customers, products, revenue, reviews, summaries, trends
+from tillroll.marketing import bundles, campaigns, lifecycle, pricing
+from tillroll.quality import checks, completeness, expectations, review_checks
 
 JANUARY, MARCH, NEXT_JANUARY = date(2024, 1, 10), date(2024, 3, 5), date(2025, 1, 20)
 
@@ -170,3 +170,179 @@ def test_only_the_orders_whose_changes_make_no_history_are_listed(spark, build_s
     ]
     found = completeness.dq_change_feed(spark, build_shop(orders=[order(9)], order_changes=feed * 2))
     assert_same_rows(found.collect(), [("never_inserted", 2), ("inserted_twice", 3), ("revived", 4)])
+
+
+def test_lifetime_value_counts_every_order_but_only_the_money_of_purchases(spark, shop):
+    ranked = summaries.customer_lifetime_value_top(spark, shop)
+    assert_same_rows(
+        columns_of(ranked, "value_rank", "customer_id", "total_orders", "total_spent", "avg_order_value"),
+        [(1, 1, 4, 120.0, 40.0), (2, 2, 1, 10.0, 10.0), (3, 3, 0, 0.0, None), (4, 4, 0, 0.0, None)],
+    )
+
+
+def test_a_resent_review_counts_once_and_one_under_a_new_id_again(spark, shop):
+    by_product = columns_of(summaries.product_review_summary(spark, shop), "product_id", "review_count", "avg_rating")
+    assert_same_rows(by_product, [(1, 3, 4.0), (2, 0, None), (3, 1, 4.0), (4, 0, None)])
+    assert_same_rows(
+        reviews.ratings_by_category(spark, shop).collect(),
+        [("Books", 2, 1, 3, 4.0, 2, 1), ("Sports", 2, 1, 1, 4.0, 1, 0)],
+    )
+
+
+def test_states_are_compared_without_case_and_padding(spark, build_shop):
+    shop = build_shop(
+        customers=[customer(1), customer(2, state=" tx "), customer(3, state=" "), customer(4, state="NY")],
+        orders=[
+            *[order(1, 1, 10.0, shipping_state="tx")] * 2,
+            order(2, 2, 0.1, shipping_state="NY"),
+            order(3, 2, None, shipping_state=None),
+            order(4, 3, 5.0),
+            order(5, 4, 7.0, status="Cancelled"),
+            order(6, 99, 9.0),
+        ],
+    )
+    assert_same_rows(
+        revenue.revenue_by_state(spark, shop).collect(),
+        [("TX", 2, 2, 3, 10.1, 1), (None, 1, 1, 1, 5.0, 0), ("NY", 1, 0, 0, 0.0, 0)],
+    )
+
+
+def test_a_best_sellers_share_is_of_the_whole_category_and_ties_go_to_the_smaller_id(spark, build_shop):
+    shop = build_shop(
+        products=[*map(product, range(1, 13)), product(13, category=None)],
+        orders=[order(1)],
+        order_items=[line(number, 1, number, total) for number, total in enumerate([*[10.0] * 11, 90.0, 0.0], 1)],
+    )
+    best = columns_of(products.best_sellers_by_category(spark, shop), "product_id", "category_rank", "category_share")
+    assert_same_rows(best, [(12, 1, 0.45), *((number, number + 1, 0.05) for number in range(1, 10)), (13, 1, None)])
+
+
+def test_products_below_three_stars_are_listed_with_what_is_at_stake(spark, build_shop):
+    shop = build_shop(
+        products=[product(1), product(2), product(3, cost=None), product(4)],
+        orders=[order(1), order(2, status="Returned")],
+        order_items=[line(1, 1, 1), line(2, 2, 1, quantity=3)],
+        reviews=[review(1, 1, 1), review(2, 1, 4), review(3, 1, None), review(4, 2, 3), review(5, 3, 0)],
+    )
+    assert_same_rows(
+        products.low_rated_products(spark, shop).collect(),
+        [(1, "Books", 2, 2.5, 10.0, 3, 35.0), (3, "Books", 1, 0.0, 0.0, 0, None)],
+    )
+
+
+def test_nulls_and_repeated_ids_are_counted_over_the_rows_as_stored(spark, shop):
+    nulls = checks.dq_null_required(spark, shop).collect()
+    assert len(nulls) == 43
+    assert [row for row in nulls if not row.passed] == [("reviews", "review_text", 5, 1, False)]
+    assert_same_rows(
+        checks.dq_duplicate_keys(spark, shop).collect(),
+        [(table, 1, 2, True) for table in ("orders", "order_items", "reviews")],
+    )
+
+
+def test_emails_clash_only_if_they_are_equal_to_the_letter(spark, build_shop):
+    emails = ["kim@example.com", "KIM@example.com", "kim@example.com ", "kim@example.com", None, None, "", ""]
+    shop = build_shop(customers=[customer(number, email=email) for number, email in enumerate(emails, 1)])
+    assert_same_rows(
+        checks.dq_unique_email(spark, shop).collect(),
+        [("kim@example.com", 2, 1, 4, date(2024, 1, 1)), ("", 2, 7, 8, date(2024, 1, 1))],
+    )
+
+
+def test_any_reference_makes_a_record_used(spark, build_shop):
+    shop = build_shop(
+        products=[product(1), product(2)],
+        customers=[customer(1), customer(2)],
+        orders=[order(1, status="Cancelled"), *[order(2, None)] * 2],
+        order_items=[line(1, 99, 1), line(2, 1, None)],
+    )
+    assert_same_rows(
+        columns_of(checks.dq_unused_records(spark, shop), "finding", "row_id"),
+        [("unsold_product", 2), ("empty_order", 2), ("inactive_customer", 2)],
+    )
+
+
+def test_an_order_with_two_categories_counts_for_both(spark, shop):
+    assert_same_rows(
+        expectations.order_value_by_category_presence(spark, shop).collect(),
+        [("Books", 3, 100 / 3, 2, 55.0, False), ("Sports", 3, 170 / 3, 2, 20.0, True)],
+    )
+
+
+def test_expected_levels_are_listed_even_if_nothing_is_at_them(spark, shop):
+    discounts = expectations.discount_distribution(spark, shop)
+    assert_same_rows(
+        columns_of(discounts, "discount", "line_count", "deviation", "passed"),
+        [(0.0, 5, 5 / 6 - 0.7, False), (0.1, 0, -0.2, False), (0.2, 0, -0.08, False), (0.25, 1, 1 / 6 - 0.02, False)],
+    )
+    assert_same_rows(
+        columns_of(expectations.rating_distribution(spark, shop), "rating", "review_count", "deviation"),
+        [(5, 2, 0.1), (4, 1, -0.05), (3, 0, -0.15), (2, 1, 0.15), (1, 0, -0.05)],
+    )
+
+
+def test_orders_are_split_by_status_and_by_payment(spark, shop):
+    assert_same_rows(
+        expectations.order_status_mix(spark, shop).collect(),
+        [
+            ("status", "Completed", 4, 130.0, 0.8, 0.8),
+            ("status", "Returned", 1, 80.0, 0.2, 0.05),
+            ("payment_method", "Debit", 5, 210.0, 1.0, 0.15),
+        ],
+    )
+
+
+def test_selection_weights_grow_with_the_price_percentile(spark, shop):
+    # The percentiles are 0.25, 0.625, 0.625 and 1.
+    regular, high_spender = [0.66, 1.19625, 1.19625, 1.08], [0.9, 1.69125, 1.69125, 1.56]
+    weights = pricing.product_selection_weight(spark, shop)
+    assert_same_rows(
+        columns_of(weights, "product_id", "regular_weight", "high_spender_weight"),
+        [(place + 1, regular[place] / 4.1325, high_spender[place] / 5.8425) for place in range(4)],
+    )
+
+
+def test_only_a_purchase_of_the_target_category_ends_cross_selling(spark, build_shop):
+    shop = build_shop(
+        products=[product(1, category="Electronics"), product(2, category="Home & Garden"), product(3)],
+        customers=[customer(1), customer(2), customer(3)],
+        orders=[order(1, 1), order(2, 1, status="Returned"), order(3, 2), order(4, 2), order(5, 3, status="Cancelled")],
+        order_items=[
+            line(number, *bought)
+            for number, bought in enumerate([(1, 1), (1, 1), (1, 3), (2, 2), (3, 1), (4, 2), (5, 1)])
+        ],
+    )
+    assert campaigns.cross_sell_targets(spark, shop).collect() == [(1, "kim1@example.com", 1, 20.0, date(2024, 6, 1))]
+
+
+@pytest.fixture(scope="module")
+def basket_shop(build_shop) -> str:
+    """Twenty baskets of known products, and one order with only an unknown product."""
+    baskets = [*[(1, 2, 3)] * 10, *[(1, 1, 4)] * 5, *[(2, 4)] * 4, (3, 99), (99,)]
+    bought = [(order_id, product_id) for order_id, basket in enumerate(baskets) for product_id in basket]
+    return build_shop(
+        products=[product(1), product(2), product(3, category="Sports"), product(4, category=None)],
+        orders=map(order, range(len(baskets))),
+        order_items=[line(number, *pair) for number, pair in enumerate(bought)],
+    )
+
+
+def test_a_bundle_needs_five_shared_baskets(spark, basket_shop):
+    assert_same_rows(
+        bundles.product_bundles(spark, basket_shop).collect(),
+        [
+            (1, 2, 10, 15, 14, 10 / 15, 10 / 14, 200 / 210, False),
+            (1, 3, 10, 15, 11, 10 / 15, 10 / 11, 200 / 165, True),
+            (2, 3, 10, 14, 11, 10 / 14, 10 / 11, 200 / 154, True),
+            (1, 4, 5, 15, 9, 5 / 15, 5 / 9, 100 / 135, False),
+        ],
+    )
+
+
+def test_only_the_largest_of_nested_frequent_sets_is_maximal(spark, basket_shop):
+    assert sorted(bundles.frequent_product_sets(spark, basket_shop).collect()) == [
+        ([1, 2], 2, 10, 0.5, False),
+        ([1, 2, 3], 3, 10, 0.5, True),
+        ([1, 3], 2, 10, 0.5, False),
+        ([2, 3], 2, 10, 0.5, False),
+    ]
