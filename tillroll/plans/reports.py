@@ -39,8 +39,8 @@ def insights_report(spark: SparkSession, source: ShopSource, output: str | None
 
 
 def insights_sections(shop: Shop) -> dict[str, Section]:
-    """The five sections by name. Two of them rest on the same figures per product, which are computed once."""
-    spark = shop.spark
+    """The five sections by name. The purchases and the figures per product that they share are computed once."""
+    spark, shop = shop.spark, shop.with_purchases_only()
     leaders, products = side_by_side(
         spark, [partial(headline.high_value_customers, spark, shop), partial(_product_figures, shop)]
     )
@@ -62,7 +62,7 @@ def business_review_report(spark: SparkSession, source: ShopSource, output: str
     categories and ratings, and the seasons. It replaces the earlier one in ``business_review/current``
     below ``output``.
     """
-    shop = open_shop(spark, source)
+    shop = open_shop(spark, source).with_purchases_only()
     products = _product_figures(shop)
     sections = [
         Section("executive_summary", revenue.executive_summary(spark, shop), ["total_revenue"]),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from tillroll.operators.combine import join_summary
 from tillroll.schema import CUSTOMERS, LINES, ORDERS, PRODUCTS, REVIEWS, SHOP_TABLES, Table
 from tillroll.session import SKEW_SETTINGS, set_if_unset
 from tillroll.sources import files
+from tillroll.sources.scratch import materialize
 from tillroll.sources.store import current_folder
 
 
@@ -41,6 +43,7 @@ class Shop:
         self._whole_cents = whole_cents
         self._roster = roster
         self._opened: dict[Table, DataFrame] = {}
+        self._deduplicated: set[Table] = set()
 
     @staticmethod
     def from_frames(spark: SparkSession, **frames: DataFrame) -> Shop:
@@ -77,7 +80,7 @@ class Shop:
         return rows.distinct() if self.may_repeat(table) else rows
 
     def may_repeat(self, table: Table) -> bool:
-        return table.repeats and self._repeats
+        return table.repeats and self._repeats and table not in self._deduplicated
 
     def whole_rows(self, table: Table) -> DataFrame:
         return self.rows(table, *table.columns)
@@ -100,6 +103,20 @@ class Shop:
     def completed_orders(self, *columns: str) -> DataFrame:
         return self.orders("completed", *columns).where("completed").drop("completed")
 
+    def with_purchases_only(self) -> Shop:
+        """This shop for several queries about purchases, which then drop the repeated orders once between them.
+
+        Its orders are only the completed ones, with their customer, date and cents. A shop without repeats has no
+        shuffle to share, and is returned as it is.
+        """
+        if not self.may_repeat(ORDERS):
+            return self
+        purchases = materialize(self.completed_orders("customer_id", "order_date", "total_cents"))
+        narrowed = copy(self)
+        narrowed._opened = self._opened | {ORDERS: purchases.selectExpr("*", "true AS completed")}
+        narrowed._deduplicated = {ORDERS}
+        return narrowed
+
     def lines_of(
         self, orders: DataFrame, products: DataFrame | None = None, where: str = "true", few_orders: bool = False
     ) -> DataFrame:
