@@ -20,6 +20,7 @@ from tillroll.operators.combine import MAX_BROADCAST_ROWS, broadcast_if_small, j
 from tillroll.operators.ranking import top_rows
 from tillroll.plans.exports import dataset_acceptance_checks
 from tillroll.plans.housekeeping import deduplicated_snapshot
+from tillroll.plans.reports import business_review_report, insights_report
 from tillroll.quality.audit import data_quality_report
 from tillroll.streaming import order_streams
 
@@ -120,22 +121,33 @@ def test_leaders_are_picked_before_their_group_is_shuffled(spark):
     assert re.search(r"Exchange hashpartitioning\(product_id.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-@pytest.mark.parametrize("job", [data_quality_report, dataset_acceptance_checks])
-def test_the_audits_scan_no_table_more_than_three_times(spark, small_shop, monkeypatch, job):
-    written = []
+@pytest.fixture
+def scans(monkeypatch) -> Counter:
+    """How often each table of the shop is scanned by all that the test writes."""
+    counts = Counter()
     for method in ("save", "parquet"):
         write = getattr(DataFrameWriter, method)
 
         def note_and_write(writer: DataFrameWriter, path: str, write=write) -> None:
-            written.append(final_plan(writer._df))
+            counts.update(re.findall(r"FileScan parquet .*/shop_(\w+)\.parquet", final_plan(writer._df)))
             write(writer, path)
 
         monkeypatch.setattr(DataFrameWriter, method, note_and_write)
+    return counts
+
+
+@pytest.mark.parametrize("job", [data_quality_report, dataset_acceptance_checks])
+def test_the_audits_scan_no_table_more_than_three_times(spark, small_shop, scans, job):
     job(spark, small_shop)
-    scans = Counter(re.findall(r"FileScan parquet .*/shop_(\w+)\.parquet", "".join(written)))
     assert len(scans) == 5 and max(scans.values()) <= 3
 
 
+@pytest.mark.parametrize("job", [insights_report, business_review_report])
+def test_all_sections_of_a_report_share_one_scan_of_the_orders(spark, small_shop, scans, job):
+    job(spark, small_shop)
+    assert scans["orders"] == 1
+
+
 def test_the_product_summary_shuffles_the_lines_once(spark, small_shop):
     keys = shuffle_keys(final_plan(summaries.product_sales_summary(spark, small_shop)))
     assert [key for key in keys if key != {"product_id"}] == [{"product_id", "order_id"}]
@@ -160,5 +172,6 @@ def test_the_places_of_a_hot_customer_are_made_by_many_tasks(spark):
 
 def test_a_batch_of_lines_reads_only_the_orders_near_its_own(spark, build_shop):
     lines = lopsided_lines(spark).where("order_id BETWEEN 70 AND 90").withColumn("fault", F.lit(None).cast("string"))
-    plan = final_plan(order_streams._with_verdict(lines, open_shop(spark, build_shop(orders=map(order, range(200))))))
+    plan = final_plan(order_streams._rejections(lines, open_shop(spark, build_shop(orders=map(order, range(200))))))
     assert "GreaterThanOrEqual(order_id,70), LessThanOrEqual(order_id,90)" in plan
+    assert "line_total" not in plan

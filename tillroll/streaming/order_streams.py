@@ -112,11 +112,12 @@ def stream_line_validation(
         # its hot product split in the joins.
         with (
             materialized_briefly(spark, batch) as lines,
-            materialized_briefly(spark, _with_verdict(lines, open_shop(spark, source))) as judged,
+            materialized_briefly(spark, _rejections(lines, open_shop(spark, source))) as rejections,
         ):
+            sent = lines.drop("fault")
             writes = [
-                partial(valid.append, judged.where("verdict = 'ok'").drop("verdict"), batch_id),
-                partial(quarantine.append, judged.where("verdict <> 'ok'"), batch_id),
+                partial(valid.append, sent.join(rejections, LINES.id, "left_anti"), batch_id),
+                partial(quarantine.append, sent.join(rejections, LINES.id), batch_id),
             ]
             side_by_side(spark, writes)
 
@@ -127,9 +128,10 @@ def stream_line_validation(
     return stored.select("order_item_id", "order_id", "product_id", "line_total", "verdict")
 
 
-def _with_verdict(lines: DataFrame, shop: Shop) -> DataFrame:
-    """Only the ids that the batch names are looked up, so a small batch shuffles no table of the shop.
+def _rejections(lines: DataFrame, shop: Shop) -> DataFrame:
+    """The id and ``verdict`` of every line that is not valid. Of the lines, only keys are shuffled.
 
+    Only the ids that the batch names are looked up, so a small batch shuffles no table of the shop.
     Their ranges reach the scans, which then skip the files and row groups of other ids.
     """
     checked = lines
@@ -139,8 +141,8 @@ def _with_verdict(lines: DataFrame, shop: Shop) -> DataFrame:
         known = found.selectExpr(parent.id, f"true AS in_{parent.name}").distinct()
         checked = join_summary(checked, known, [parent.id], "left")
     verdict = """CASE WHEN fault IS NOT NULL THEN fault WHEN in_orders IS NULL THEN 'unknown_order'
-        WHEN in_products IS NULL THEN 'unknown_product' ELSE 'ok' END"""
-    return checked.selectExpr(*LINES.columns, f"{verdict} AS verdict")
+        WHEN in_products IS NULL THEN 'unknown_product' END"""
+    return checked.selectExpr(LINES.id, f"{verdict} AS verdict").where("verdict IS NOT NULL")
 
 
 def _within_ranges_of(lines: DataFrame, column: str) -> str:
