@@ -67,6 +67,14 @@ def test_files_hold_every_text_in_order_of_id(spark, vocabulary, plain_ids, tmp_
     assert read_manifest(spark, folder).count() == 3
 
 
+def test_a_larger_corpus_makes_more_files_of_the_same_size(spark, vocabulary, plain_ids, tmp_path):
+    text = sentence(1, 500)
+    docs, ids = documents(spark, enumerate([text] * 200)), [*plain_ids(text), 2]
+    write_token_files(docs, str(tmp_path), vocabulary, end_id=2, file_text_bytes=20 * len(text.encode()))
+    assert max(file.n_docs for file in read_manifest(spark, str(tmp_path)).collect()) <= 20
+    assert read_back(spark, str(tmp_path)) == {doc_id: (doc_id * len(ids), ids) for doc_id in range(200)}
+
+
 def test_an_id_is_written_once_and_a_row_without_one_not_at_all(spark, vocabulary, plain_ids, tmp_path):
     rows = [(1, "a"), (1, "a"), (2, None), (2, "b"), (None, "c")]
     write_token_files(documents(spark, rows), str(tmp_path), vocabulary, end_id=2)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import simple8b
 from tillroll.llm.arrays import binary_column
-from tillroll.llm.corpus import id_and_text, one_row_per_id
+from tillroll.llm.corpus import id_and_text, one_row_per_id, parts_needed
 from tillroll.llm.tasks import Columns, map_partitions, text_slices
 from tillroll.llm.tokenizing import Vocabulary
 from tillroll.sources import files
@@ -33,6 +33,7 @@ MAGIC = b"TOKS8B\x00\x01"
 MANIFEST = "manifest"
 MANIFEST_SCHEMA = "file string, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint"
 SEGMENT_TEXT_BYTES = 4 << 20
+FILE_TEXT_BYTES = 1 << 30
 
 _ARRAY_TYPES = ("<i8", "<i8", "<u8", "<i8", "<u8", "<i8")
 
@@ -47,9 +48,14 @@ class Segment(NamedTuple):
         return simple8b.decode(self.coded, int(self.bounds[first]), int(self.bounds[end]))
 
 
-def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, end_id: int) -> None:
+def write_token_files(
+    docs: DataFrame, folder: str, vocabulary: Vocabulary, end_id: int, file_text_bytes: int = FILE_TEXT_BYTES
+) -> None:
     """Encode every whole text, append ``end_id``, and write one file per range of ids into a new ``folder``.
 
+    Files hold about equally many documents and on average at most ``file_text_bytes`` of text, so a larger corpus
+    makes more files rather than longer tasks.
+
     A null or empty text is just the end id. Rows without an id are left out and a repeated id is written once
     (see ``one_row_per_id``); other columns are ignored, and no documents make an empty manifest. The folder must be
     one that both Spark and Arrow can write, such as a shared mount, HDFS, S3 or GCS.
@@ -79,7 +85,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, end_
         }
 
     files.make_folder(docs.sparkSession, str(folder))
-    ordered = one_row_per_id(id_and_text(docs)).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = _in_id_ranges(one_row_per_id(id_and_text(docs)), file_text_bytes).sortWithinPartitions("doc_id")
     map_partitions(ordered, write_range, MANIFEST_SCHEMA).write.parquet(files.child(folder, MANIFEST))
 
 
@@ -128,6 +134,15 @@ def read_segments(folder_uri: str, name: str) -> Iterator[Segment]:
             yield Segment(doc_ids, bounds, simple8b.Coded(*coded))
 
 
+def _in_id_ranges(docs: DataFrame, range_bytes: int) -> DataFrame:
+    """Enough ranges for their size and for the cluster. If one would do, Spark may merge the small ones."""
+    needed = parts_needed(docs, range_bytes)
+    if needed == 1:
+        return docs.repartitionByRange("doc_id")
+    usual = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return docs.repartitionByRange(max(needed, usual), "doc_id")
+
+
 def _write_segment(stream: pa.NativeFile, segment: Segment) -> None:
     arrays = [segment.doc_ids, segment.bounds, *segment.coded]
     stream.write(np.array([len(array) for array in arrays], "<i8").tobytes())
