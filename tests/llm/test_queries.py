@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
 from collections import defaultdict
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.comparing import assert_matches_sql, sql_rows
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, sentence, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, numbered, prose, sentence, with_clashing_columns
 from tests.llm.test_packing import reassembled
 from tillroll.llm import duckdb_sql, queries
 from tillroll.llm.corpus import read_table
 from tillroll.llm.quality_rules import keep_good
 
 STATEMENTS = {
+    queries.benchmark_leaks: duckdb_sql.BENCHMARK_LEAKS_SQL,
     queries.quality_verdicts: duckdb_sql.QUALITY_VERDICTS_SQL,
     queries.near_duplicate_components: duckdb_sql.NEAR_DUPLICATE_COMPONENTS_SQL,
     queries.repeat_free_digests: duckdb_sql.REPEAT_FREE_DIGESTS_SQL,
@@ -31,6 +33,25 @@ def texts(small_shop) -> dict[int, str]:
     return dict(sql_rows(small_shop, "SELECT doc_id, text FROM documents ORDER BY doc_id"))
 
 
+@pytest.fixture(scope="module")
+def patchwork(spark, tmp_path_factory) -> str:
+    """Odd texts, and texts stitched from a few passages, so that many lie just above or below each threshold."""
+    draw, folder = random.Random(0), tmp_path_factory.mktemp("patchwork")
+    passages = [prose(length, length) for length in (4, 5, 8, 9, 19, 20, 21, 45, 70, 120)] + [["la", "di"] * 15]
+
+    def stitched(seed: int) -> str:
+        words = [word for passage in draw.choices(passages, k=draw.randint(1, 3)) for word in passage]
+        gaps = draw.choices([" ", "\n", " \t", "\r\n", "\u00a0"], [90, 4, 3, 2, 1], k=len(words))
+        text = "".join(map(str.__add__, edited(words, seed, draw.randint(0, 2)), gaps))
+        return text.upper() if seed % 9 == 0 else text
+
+    rows = numbered([*ODD_TEXTS, *ODD_TEXTS, *map(stitched, range(400))])
+    with_clashing_columns(documents(spark, rows)).write.parquet(str(folder / "documents.parquet"))
+    items = [*enumerate([*map(" ".join, passages), *ODD_TEXTS])] * 2
+    documents(spark, items).toDF("item_id", "text").write.parquet(str(folder / "benchmark.parquet"))
+    return str(folder)
+
+
 def checksum(ids: list[int]) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
@@ -40,6 +61,11 @@ def test_the_query_matches_its_statement(spark, small_shop, query):
     assert_matches_sql(query(spark, small_shop), small_shop, STATEMENTS[query])
 
 
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_the_query_matches_its_statement_near_the_thresholds(spark, patchwork, query):
+    assert_matches_sql(query(spark, patchwork), patchwork, STATEMENTS[query])
+
+
 def test_token_file_digests_are_those_of_the_tokenizer(spark, small_shop, texts, plain_ids):
     ids = {doc_id: [*plain_ids(text), 2] for doc_id, text in texts.items()}
     starts = accumulate(map(len, ids.values()), initial=0)

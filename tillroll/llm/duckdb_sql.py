@@ -98,3 +98,27 @@ SELECT doc_id, count(word) AS n_words, count(gone) AS n_removed,
 FROM documents LEFT JOIN words USING (doc_id) LEFT JOIN removed USING (doc_id, place)
 GROUP BY doc_id
 """
+
+BENCHMARK_LEAKS_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS text_no, is_item, id,
+           regexp_extract_all(lower(text), '[^\x20\x09-\x0D[:punct:]]+') AS words
+    FROM (SELECT false, doc_id, text FROM documents UNION ALL SELECT DISTINCT true, item_id, text FROM benchmark)
+         AS both_tables(is_item, id, text)
+), words AS (
+    SELECT text_no, is_item, id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), shingles AS (
+    SELECT DISTINCT text_no, is_item, id, string_agg(word, ' ') OVER five AS shingle
+    FROM words
+    WINDOW five AS (PARTITION BY text_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY count(*) OVER five = 5
+), items AS (
+    SELECT *, count(*) OVER (PARTITION BY text_no) AS item_shingles FROM shingles WHERE is_item
+)
+SELECT docs.id AS doc_id, items.id AS item_id, count(*) AS shared_shingles, item_shingles,
+       count(*) / item_shingles AS containment
+FROM shingles docs JOIN items USING (shingle)
+WHERE NOT docs.is_item
+GROUP BY docs.text_no, docs.id, items.text_no, items.id, item_shingles
+HAVING containment >= 0.8::DOUBLE
+"""
