@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, sentence, with_clashing_columns
 from tillroll.llm.quality_classifier import Example, dual_coordinate_descent, fit_quality_model, log_count_ratios
+from tillroll.llm.queries import toxicity_scores
 from tillroll.llm.tasks import ROW_BYTES
 from tillroll.llm.toxicity import Terms, fit_toxicity_model, minimise_risk
 from tillroll.llm.training import bounded_sample, score_texts, usable_labels
+from tillroll.llm.words import Words
 
 # The stems of insults, made up for the test.
 INSULTS = ("grumz", "snarq", "blatw")
@@ -80,6 +83,27 @@ def test_toxicity_is_learned_without_any_text_known_to_be_clean(spark):
     assert [score > 0.5 for score in everything] == [seed % 10 == 0 for seed in range(1500)] + [False] * len(ODD_ROWS)
 
 
+def test_a_toxic_text_that_fills_a_third_of_the_rows_changes_no_score(spark, tmp_path):
+    def scored(name: str, rows: list[tuple]) -> dict:
+        table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int").coalesce(2)
+        table.drop("toxic").write.parquet(str(tmp_path / name / "documents.parquet"))
+        table.drop("text").write.parquet(str(tmp_path / name / "labels.parquet"))
+        return by_id(toxicity_scores(spark, str(tmp_path / name)), "score")
+
+    rows = [(seed, sentence(seed, 40), 0) if seed % 10 else (seed, insulting(seed), 1) for seed in range(1000)]
+    copies = [(doc_id, insulting(10), 1) for doc_id in range(1000, 1500)]
+    hot = scored("hot", rows + copies)
+    assert [doc_id for doc_id, _, toxic in rows + copies if (hot[doc_id] > 0.5) != toxic] == []
+    assert {doc_id: hot[doc_id] for doc_id in range(1000)} == pytest.approx(scored("plain", rows))
+
+
+def test_terms_are_judged_by_all_toxic_examples_and_not_only_the_sampled_ones(spark):
+    rows = [(seed, sentence(seed, 8) + ("" if seed % 10 else f" {INSULTS[0]}")) for seed in range(500)]
+    docs = documents(spark, rows)
+    model = fit_toxicity_model(docs.where("doc_id % 10 = 0"), docs, prior=0.1, sample_bytes=2 * ROW_BYTES)
+    assert Words(pa.array([INSULTS[0]])).hashes[0] in model.vocabulary
+
+
 def test_the_non_negative_risk_keeps_a_model_from_memorising_its_examples():
     # Each toxic example has a term of its own that no unlabelled text has, so there is nothing general to learn.
     toxic = Terms(20, np.arange(20), np.arange(20), np.ones(20))

@@ -17,7 +17,7 @@ from tillroll.llm.quality_rules import judge_quality
 from tillroll.llm.repeated_passages import cut_repeats
 from tillroll.llm.token_files import read_token_files, write_token_files
 from tillroll.llm.tokenizing import Vocabulary
-from tillroll.llm.toxicity import fit_toxicity_model
+from tillroll.llm.toxicity import fit_toxicity_model, toxic_prior
 from tillroll.llm.training import TextModel, is_held_out, labelled_texts, score_texts, usable_labels
 from tillroll.llm.url_filter import UrlRule, judge_urls, weak_label
 from tillroll.sources.scratch import output_folder
@@ -125,7 +125,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = read_table(spark, folder, "documents")
     labels = usable_labels(_training_labels(spark, folder), "toxic")
-    prior = labels.selectExpr("(count_if(label = 1) + 0.1D) / (count(*) + 1)").first()[0]
+    prior = toxic_prior(labelled_texts(docs, labels))
     model = fit_toxicity_model(labelled_texts(docs, labels.where("label = 1")), docs, prior)
     return _predictions(docs, model, threshold=0.5)
 

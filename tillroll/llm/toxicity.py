@@ -5,7 +5,9 @@ unlabelled text less the prior times that on toxic text. A model that memorises
 estimate below zero, so non-negative positive-unlabelled learning (Kiryo et al., 2017) steps back whenever it is.
 
 The model is logistic, over the words, stems and word pairs that are markedly more common in the toxic examples than
-in the corpus, which Spark counts in full. No weight is negative, so no word can offset an insult.
+in the corpus, both of which Spark counts in full. No weight is negative, so no word can offset an insult.
+
+Counts, samples and the prior all refer to distinct texts, so copying a text does not change the model.
 """
 
 from __future__ import annotations
@@ -18,10 +20,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import bounds_of, mix, run_starts
-from tillroll.llm.training import bounded_sample, count_over_texts, sigmoid
+from tillroll.llm.training import bounded_sample, count_over_texts, distinct_texts, sigmoid
 from tillroll.llm.words import WITHOUT_PUNCTUATION, Words
+from tillroll.sources.scratch import Workspace
 
 STEM_BYTES = (4, 5, 6, 7, 8)
 SAMPLE_BYTES = 8 << 20
@@ -67,30 +71,34 @@ class ToxicityModel:
 def fit_toxicity_model(
     toxic: DataFrame, unlabelled: DataFrame, prior: float, penalty: float = 0.03, sample_bytes: int = SAMPLE_BYTES
 ) -> ToxicityModel:
-    """Learn from the ``text`` of both tables, where ``prior`` is the toxic share of the unlabelled one.
+    """Learn from the ``text`` of both tables, where ``prior`` is the toxic share of the distinct unlabelled texts.
 
     The fit sees at most ``sample_bytes`` of toxic text and ``UNLABELLED_PER_TOXIC`` times as much unlabelled text.
     ``penalty`` is the cost, in missed examples, of half a squared weight. ``score_texts`` applies the model.
 
-    A null text is empty, a repeated one is sampled once, and other columns are ignored. If either table is empty,
+    A null text is empty, a repeated one counts once, and other columns are ignored. If either table is empty,
     every score is the prior.
     """
     if not 0 < prior < 1:
         raise ValueError("the prior must lie between 0 and 1")
-    corpus = unlabelled.select("text")
-    positives = [some["text"] for some in bounded_sample(toxic.select("text"), sample_bytes)]
+    examples, corpus = (rows.selectExpr("coalesce(text, '') AS text") for rows in (toxic, unlabelled))
+    positives = [some["text"] for some in bounded_sample(examples, sample_bytes)]
     mixed = [some["text"] for some in bounded_sample(corpus, UNLABELLED_PER_TOXIC * sample_bytes)]
     if not positives or not mixed:
         return ToxicityModel(np.zeros(0, np.uint64), np.array([np.log(prior / (1 - prior))]))
-    candidates, holders = _recurring_terms(positives)
-    shares = _corpus_shares(corpus, candidates)
-    vocabulary = candidates[_telling(holders, sum(map(len, positives)), shares, prior)]
+    vocabulary = _vocabulary(_sampled_terms(positives), examples, corpus, prior)
     weights = minimise_risk(
         _term_matrix(positives, vocabulary), _term_matrix(mixed, vocabulary), 2 * len(vocabulary) + 1, prior, penalty
     )
     return ToxicityModel(vocabulary, weights)
 
 
+def toxic_prior(labelled: DataFrame) -> float:
+    """The smoothed share of the distinct texts of which some copy has the ``label`` 1."""
+    texts = labelled.groupBy(F.expr("sha2(coalesce(text, ''), 256)")).agg(F.max("label").alias("label"))
+    return texts.selectExpr("(count_if(label = 1) + 0.1D) / (count(*) + 1)").first()[0]
+
+
 def minimise_risk(positives: Terms, unlabelled: Terms, size: int, prior: float, penalty: float) -> np.ndarray:
     """Descend the non-negative risk under the sigmoid loss, with Adam's step sizes and no weight below zero."""
     weights = np.append(np.zeros(size - 1), np.log(prior / (1 - prior)))
@@ -137,25 +145,32 @@ def _term_matrix(slices: Sequence[pa.Array], vocabulary: np.ndarray) -> Terms:
     return Terms(int(firsts[-1]), np.tile(rows, 2), np.concatenate([terms, terms + len(vocabulary)]), values)
 
 
-def _recurring_terms(positives: Sequence[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
-    """The terms of at least ``MIN_EXAMPLES`` toxic examples, and of how many."""
-    once_per_text = []
-    for texts in positives:
-        owners, hashes, _ = _terms(texts)
-        once_per_text.append(hashes[np.unique(hashes + mix(owners), return_index=True)[1]])
-    held = np.concatenate(once_per_text)
+def _sampled_terms(positives: Sequence[pa.Array]) -> np.ndarray:
+    """Every term of the toxic examples that the fit sees. It has no example from which to learn any other."""
+    held = np.concatenate([_terms(texts)[1] for texts in positives])
     held.sort()
-    recurring = held[MIN_EXAMPLES - 1 :][held[MIN_EXAMPLES - 1 :] == held[: 1 - MIN_EXAMPLES]]
-    terms = recurring[run_starts(recurring)]
-    return terms, np.searchsorted(held, terms, "right") - np.searchsorted(held, terms)
+    return held[run_starts(held)]
+
+
+def _vocabulary(candidates: np.ndarray, examples: DataFrame, corpus: DataFrame, prior: float) -> np.ndarray:
+    """The candidates that recur and are telling, by their counts over all toxic examples and the whole corpus."""
+    holders, n_examples = _count_holders(examples, candidates)
+    recurring = holders >= MIN_EXAMPLES
+    in_corpus, n_texts = _count_holders(corpus, candidates[recurring])
+    return candidates[recurring][_telling(holders[recurring], n_examples, (in_corpus + 1) / (n_texts + 2), prior)]
+
+
+def _count_holders(rows: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
+    """How many distinct texts hold each term, and how many there are."""
+    shared = rows.sparkSession.sparkContext.broadcast(terms)
 
+    def slots_of(some: pa.RecordBatch) -> np.ndarray:
+        return np.append(_held_terms(some["text"], shared.value)[1], np.full(some.num_rows, len(shared.value)))
 
-def _corpus_shares(corpus: DataFrame, candidates: np.ndarray) -> np.ndarray:
-    """For each candidate term, the share of all texts that hold it."""
-    shared = corpus.sparkSession.sparkContext.broadcast(candidates)
-    holders = count_over_texts(corpus, lambda some: _held_terms(some["text"], shared.value)[1], len(candidates))
+    with Workspace(rows.sparkSession) as work:
+        counts = count_over_texts(distinct_texts(rows, work), slots_of, len(terms) + 1)
     shared.unpersist()
-    return (holders + 1) / (corpus.count() + 2)
+    return counts[:-1], int(counts[-1])
 
 
 def _telling(holders: np.ndarray, examples: int, shares: np.ndarray, prior: float) -> np.ndarray:

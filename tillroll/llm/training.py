@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.corpus import id_and_text
 from tillroll.llm.tasks import ROW_BYTES, Columns, map_partitions, map_texts, text_slices
 from tillroll.operators.combine import broadcast_if_small
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import Workspace, materialize
 
 
 class TextModel(Protocol):
@@ -38,6 +38,14 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return id_and_text(docs).join(broadcast_if_small(labels), "doc_id").select("text", "label")
 
 
+def distinct_texts(rows: DataFrame, work: Workspace) -> DataFrame:
+    """Each ``text`` once. Only the texts whose hash recurs are compared, which spares the others that shuffle."""
+    hashed = rows.select("text", F.xxhash64("text").alias("hash"))
+    recurring = broadcast_if_small(work.keep(hashed.groupBy("hash").count().where("count > 1").select("hash")))
+    copied = hashed.join(recurring, "hash", "left_semi").select("text").distinct()
+    return hashed.join(recurring, "hash", "left_anti").select("text").union(copied)
+
+
 def bounded_sample(rows: DataFrame, max_bytes: int) -> list[pa.RecordBatch]:
     """Slices of a repeatable random sample of distinct whole rows, as many as weigh at most ``max_bytes``."""
     draw = F.xxhash64(*rows.columns)
