@@ -104,6 +104,15 @@ def test_terms_are_judged_by_all_toxic_examples_and_not_only_the_sampled_ones(sp
     assert Words(pa.array([INSULTS[0]])).hashes[0] in model.vocabulary
 
 
+def test_rare_insults_are_learned_beside_thousands_of_more_common_ones(spark):
+    # Both lists of insults are made up for the test.
+    common, rare = " ".join(f"q{number:03x}" for number in range(3000)), " ".join(INSULTS)
+    toxic = [f"{sentence(seed, 5)} {common if seed < 20 else rare}" for seed in range(30)]
+    docs = documents(spark, enumerate([*toxic, *(sentence(seed, 30) for seed in range(30, 300))]))
+    model = fit_toxicity_model(docs.where("doc_id < 30"), docs, prior=0.1)
+    assert [score > 0.5 for score in scores(docs, model)] == [True] * 30 + [False] * 270
+
+
 def test_the_non_negative_risk_keeps_a_model_from_memorising_its_examples():
     # Each toxic example has a term of its own that no unlabelled text has, so there is nothing general to learn.
     toxic = Terms(20, np.arange(20), np.arange(20), np.ones(20))

@@ -31,7 +31,6 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 SAMPLE_BYTES = 8 << 20
 UNLABELLED_PER_TOXIC = 4
 MIN_EXAMPLES = 2
-MAX_TERMS = 5000
 MIN_EVIDENCE = 10.83
 """The likelihood-ratio statistic from which a term is kept: a significance of 0.001."""
 
@@ -178,5 +177,4 @@ def _telling(holders: np.ndarray, examples: int, shares: np.ndarray, prior: floa
     expected = examples * shares
     evidence = 2 * (holders * np.log(holders / expected) - holders + expected)
     toxic_share = prior * holders / expected
-    telling = np.flatnonzero((evidence >= MIN_EVIDENCE) & (toxic_share >= np.sqrt(prior)))
-    return telling[np.argsort(-evidence[telling], kind="stable")[:MAX_TERMS]]
+    return np.flatnonzero((evidence >= MIN_EVIDENCE) & (toxic_share >= np.sqrt(prior)))
