@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import sentence, with_clashing_columns
@@ -64,6 +65,19 @@ def test_a_rule_overrides_a_template_and_deep_paths_end_in_a_wildcard(spark):
     assert [(row.template, row.verdict) for row in rows[:2]] == [("/{id}/**", "allow"), ("/{id}/**", "block")]
 
 
+@pytest.mark.parametrize("shared_segments", [6, 3000])
+def test_sections_are_told_apart_however_deep_they_fork(spark, shared_segments):
+    trunk = "/deep" * shared_segments
+    sections = [(f"http://a.org{trunk}/junk/p1", True), (f"http://a.org{trunk}/news/p1", False)]
+    rows = judged(spark, [("http://a.org/deep", None), (f"http://b.org{trunk}", None), *sections * 30])
+    assert [(row.template, row.verdict) for row in rows[:4]] == [
+        ("/deep", "allow"),
+        ("/{var}" * shared_segments, "allow"),
+        (trunk + "/junk/p{n}", "block"),
+        (trunk + "/news/p{n}", "allow"),
+    ]
+
+
 def test_weak_labels_come_from_spam_words_and_noisy_text(spark):
     clean = "<script>if(!a||!b){}</script><p>Plain &amp; simple words.</p>"
     pages = [("http://my-casino.org/", None), ("http://roads.org/", clean), (None, "<p>win!!! $$$</p>"), (None, None)]

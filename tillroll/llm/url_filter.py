@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
-from tillroll.operators.combine import join_summary
+from tillroll.operators.combine import join_summary, stack
 from tillroll.sources.scratch import Workspace, materialize
 
 # Words that mark gambling, pharmacy, adult and advertising spam when they stand in a URL.
@@ -43,8 +43,8 @@ class TreeSettings:
     """A segment with fewer pages is variable, and pooled with its like."""
     max_z: float = 2.58
     """Two branches are similar up to this two-proportion z-score."""
-    depth: int = 6
-    """The levels of the tree. Whatever follows in a path is the wildcard ``**``."""
+    depth: int | None = None
+    """If set, whatever follows this many segments is the wildcard ``**``. Otherwise paths are read whole."""
     prior: float = 0.1
     """The share of bad pages expected of an unknown host."""
     smoothing: float = 5.0
@@ -88,10 +88,10 @@ def _host_and_path(url: Column) -> list[Column]:
     return named(host=F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path=path)
 
 
-def _shape(path: Column, depth: int) -> Column:
+def _shape(path: Column, depth: int | None) -> Column:
     """The path's segments, each after one slash, with placeholders for ids, numbers and all below ``depth``."""
     tidy = F.regexp_replace(F.regexp_replace(path, "/+", "/"), r"/\z", "")
-    shallow = F.regexp_replace(tidy, f"(?s)^((?:/[^/]+){{{depth}}})/.*", "$1/**")
+    shallow = tidy if depth is None else F.regexp_replace(tidy, f"(?s)^((?:/[^/]+){{{depth}}})/.*", "$1/**")
     return F.regexp_replace(F.regexp_replace(shallow, "[0-9a-fA-F-]{16,}", "{id}"), "[0-9]+", "{n}")
 
 
@@ -108,12 +108,17 @@ def _templates(shaped: DataFrame, settings: TreeSettings) -> DataFrame:
     """The ``template`` and ``purity`` of every host and shape."""
     counts = named(pages="count(*)", labelled="count(is_bad)", bad="count_if(is_bad)")
     with Workspace(shaped.sparkSession) as work:
-        paths = work.keep(shaped.groupBy("host", "shape").agg(*counts).withColumn("template", F.lit("")))
-        for level in range(1, (paths.agg(F.max(F.regexp_count("shape", F.lit("/")))).first()[0] or 0) + 1):
-            pooled = work.keep(_pool_rare_segments(paths, level, settings))
-            work.release(paths)
+        roots = named(template=F.lit(""), rest=F.array_remove(F.split("shape", "/"), ""))
+        paths = work.keep(shaped.groupBy("host", "shape").agg(*counts).select("*", *roots))
+        passes = [paths]
+        while not (unfinished := paths.where("size(rest) > 0")).isEmpty():
+            at_fork = work.keep(_advance_to_fork(unfinished, settings))
+            pooled = work.keep(_pool_rare_segments(at_fork, settings))
+            work.release(at_fork)
             paths = work.keep(_merge_similar_branches(pooled, settings))
             work.release(pooled)
+            passes.append(paths)
+        paths = stack(passes).where("size(rest) = 0").drop("rest")
         purities = _purities(paths, settings)
         return materialize(join_summary(paths.drop(*_COUNTS), purities, ["host", "template"]))
 
@@ -122,10 +127,28 @@ def _totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
-def _pool_rare_segments(paths: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Add the ``branch`` that each path takes at this level, which is null if it has ended."""
+def _advance_to_fork(paths: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Move the levels at which a node has only one branch from the ``rest`` of its paths to their template.
+
+    The tree thus takes one pass per fork along a path, however many segments lie between them.
+    """
+    node = ["host", "template"]
+    segments = paths.select(*node, *_COUNTS, F.posexplode("rest").alias("level", "segment"))
+    branch = F.when(F.col("pages") >= settings.min_pages, F.col("segment")).otherwise("{var}")
+    branches = _totals(segments, [*node, "level", "segment"]).withColumn("branch", branch)
+    levels = branches.groupBy(*node, "level").agg(*named(low="min(branch)", high="max(branch)"))
+    ordered = named(names="sort_array(collect_list(struct(level, low))).low", fork="min(IF(low < high, level, NULL))")
+    trunk = F.expr("slice(names, 1, coalesce(fork, size(names))) AS trunk")
+    trunks = levels.groupBy(node).agg(*ordered).select(*node, trunk)
+    template = F.expr("concat_ws('/', template, slice(trunk, 1, size(rest)))")
+    rest = F.expr("slice(rest, size(trunk) + 1, size(rest))")
+    return join_summary(paths, trunks, node).withColumns({"template": template, "rest": rest}).drop("trunk")
+
+
+def _pool_rare_segments(paths: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Take the next ``branch`` off the ``rest`` of each path. It is null if the path has ended."""
     keys = ["host", "template", "branch"]
-    stepped = paths.withColumn("branch", F.get(F.split("shape", "/"), level))
+    stepped = paths.withColumns({"branch": F.get("rest", 0), "rest": F.expr("slice(rest, 2, size(rest))")})
     frequent = _totals(stepped, keys).where(F.col("pages") >= settings.min_pages).select(*keys, F.expr("true AS stays"))
     branch = F.expr("IF(stays OR branch IS NULL, branch, '{var}')")
     return join_summary(stepped, frequent, keys, "left").withColumn("branch", branch).drop("stays")
