@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import string
+from functools import cache
 
 import pytest
 
@@ -17,9 +18,14 @@ def benchmark(spark, rows):
     return spark.createDataFrame(list(rows), "item_id bigint, text string")
 
 
-def shingles(text: str | None) -> set[tuple[str, ...]]:
-    words = re.findall(f"[^{re.escape(string.whitespace + string.punctuation)}]+", (text or "").lower())
-    return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
+def words_in(text: str | None) -> list[str]:
+    return re.findall(f"[^{re.escape(string.whitespace + string.punctuation)}]+", (text or "").lower())
+
+
+@cache
+def shingles(text: str | None, width: int) -> set[tuple[str, ...]]:
+    words = words_in(text)
+    return {tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
 
 
 @pytest.mark.parametrize(("threshold", "options"), [(0.8, {}), (0.5, {"block_bytes": 30_000})])
@@ -36,17 +42,27 @@ def test_leaks_are_those_of_comparing_all_pairs(spark, threshold, options):
             " ".join(item[: size * 2 // 3]),
         ]
     rows = numbered(texts)
-    wanted = [(item_id, shingles(text)) for item_id, text in items]
+    wanted = [(item_id, item, min(len(words_in(item)), 5)) for item_id, item in items if words_in(item)]
     expected = [
         (doc_id, item_id, len(own & held), len(own), len(own & held) / len(own))
-        for doc_id, held in ((doc_id, shingles(text)) for doc_id, text in rows)
-        for item_id, own in wanted
-        if own and len(own & held) / len(own) >= threshold
+        for doc_id, text in rows
+        for item_id, item, width in wanted
+        for own, held in [(shingles(item, width), shingles(text, width))]
+        if len(own & held) / len(own) >= threshold
     ]
     found = find_leaks(documents(spark, rows), benchmark(spark, items), threshold, **options)
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_an_item_shorter_than_a_shingle_is_found_where_it_is_quoted_whole(spark):
+    items = benchmark(spark, [(1, "Zorblat"), (2, "blue moon"), (3, "name three rivers"), (4, "who won it first?")])
+    texts = ["Quiz: WHO won it, first? Name three rivers.", "zorblat", "a blue moon", "who won it", "moon blue", None]
+    docs = documents(spark, enumerate(texts))
+    expected = [(doc_id, item_id, 1, 1, 1.0) for doc_id, item_id in [(0, 3), (0, 4), (1, 1), (2, 2)]]
+    assert sorted(map(tuple, find_leaks(docs, items).collect())) == expected
+    assert sorted(row.doc_id for row in drop_contaminated(docs, items).collect()) == [3, 4, 5]
+
+
 def test_larger_items_are_searched_in_longer_segments():
     tuned = [tune_partition(smallest, 0.8) for smallest in (1, 8, 64)]
     assert [segment for segment, _ in tuned] == [4, 32, 256]

@@ -15,7 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -52,9 +52,10 @@ def find_leaks(
     Case and ASCII punctuation are ignored. No pair is false, and a true one is missed with a chance of at most
     ``MAX_MISS``, however its shingles are scattered. The documents are read once per ``block_bytes`` of items.
 
-    Texts that are null or shorter than one shingle match nothing. Each document row is searched on its own, so
-    null and repeated ids pass through, whereas a repeated item counts once. Other columns are ignored, and an empty
-    table gives no pairs.
+    An item of fewer than ``shingle_words`` is one shingle of its own length, which a document must hold whole.
+    Texts that are null or have no words match nothing. Each document row is searched on its own, so null and
+    repeated ids pass through, whereas a repeated item counts once. Other columns are ignored, and an empty table
+    gives no pairs.
     """
     spark, texts = docs.sparkSession, id_and_text(docs)
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).distinct()
@@ -107,6 +108,9 @@ class _Partition:
     @classmethod
     def build(cls, shingle_sets: dict[int, np.ndarray], smallest: int, threshold: float) -> _Partition:
         segment, bands = tune_partition(smallest, threshold)
+        if smallest == 1:
+            # A single shingle is its own minimum, so looking up each shingle of a text finds it for certain.
+            segment, bands = 1, 1
         firsts = bounds_of(np.array([len(shingles) for shingles in shingle_sets.values()]))[:-1]
         minima = np.concatenate(list(_minima(np.concatenate(list(shingle_sets.values())), firsts, bands)))
         order = np.argsort(minima)
@@ -132,38 +136,45 @@ class _Partition:
 
 
 class ItemIndex:
-    """One block of benchmark items, partitioned by their number of shingles."""
+    """One block of benchmark items, partitioned by the width and the number of their shingles."""
 
     def __init__(self, items: pa.Table, threshold: float, shingle_words: int):
-        self._threshold, self._width = threshold, shingle_words
+        self._threshold = threshold
         self._item_ids = items["item_id"].to_pylist()
         self._words = _normal_words(items["text"].combine_chunks())
-        shingles, counts = self._shingle_hashes(self._words)
-        by_size: dict[int, dict[int, np.ndarray]] = {}
-        for item, own in enumerate(map(np.unique, np.split(shingles, bounds_of(counts)[1:-1]))):
-            if len(own):
-                by_size.setdefault(1 << len(own).bit_length() - 1, {})[item] = own
-        self._partitions = [_Partition.build(sets, smallest, threshold) for smallest, sets in by_size.items()]
+        widths = np.minimum(self._words.counts, shingle_words)
+        self._partitions = {width: self._partition(width, widths == width) for width in set(widths.tolist()) - {0}}
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """For each match: the number of the text, the item's id, the shingles that they share and the item's."""
         words = _normal_words(texts)
-        shingles, counts = self._shingle_hashes(words)
-        for partition in self._partitions:
-            for text, items in partition.probe(shingles, counts):
-                held = self._exact_shingles(words, text)
+        for width, partitions in self._partitions.items():
+            shingles, counts = _shingle_hashes(words, width)
+            for text, items in chain.from_iterable(partition.probe(shingles, counts) for partition in partitions):
+                held = _exact_shingles(words, text, width)
                 for item in items:
-                    wanted = self._exact_shingles(self._words, item)
+                    wanted = _exact_shingles(self._words, item, width)
                     if (shared := len(wanted & held)) / len(wanted) >= self._threshold:
                         yield text, self._item_ids[item], shared, len(wanted)
 
-    def _shingle_hashes(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        return words.run_hashes(words.windows(self._width), self._width), words.window_counts(self._width)
+    def _partition(self, width: int, chosen: np.ndarray) -> list[_Partition]:
+        shingles, counts = _shingle_hashes(self._words, width)
+        bounds = bounds_of(counts)
+        by_size: dict[int, dict[int, np.ndarray]] = {}
+        for item in np.flatnonzero(chosen).tolist():
+            own = np.unique(shingles[bounds[item] : bounds[item + 1]])
+            by_size.setdefault(1 << len(own).bit_length() - 1, {})[item] = own
+        return [_Partition.build(sets, smallest, self._threshold) for smallest, sets in by_size.items()]
+
+
+def _shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    return words.run_hashes(words.windows(width), width), words.window_counts(width)
+
 
-    def _exact_shingles(self, words: Words, text: int) -> set[tuple[bytes, ...]]:
-        own = slice(words.bounds[text], words.bounds[text + 1])
-        spelled = [words.data[start:end] for start, end in zip(words.starts[own].tolist(), words.ends[own].tolist())]
-        return set(zip(*(islice(spelled, skipped, None) for skipped in range(self._width))))
+def _exact_shingles(words: Words, text: int, width: int) -> set[tuple[bytes, ...]]:
+    own = slice(words.bounds[text], words.bounds[text + 1])
+    spelled = [words.data[start:end] for start, end in zip(words.starts[own].tolist(), words.ends[own].tolist())]
+    return set(zip(*(islice(spelled, skipped, None) for skipped in range(width))))
 
 
 def _normal_words(texts: pa.Array) -> Words:

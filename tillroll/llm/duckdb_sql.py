@@ -106,12 +106,14 @@ WITH texts AS MATERIALIZED (
     FROM (SELECT false, doc_id, text FROM documents UNION ALL SELECT DISTINCT true, item_id, text FROM benchmark)
          AS both_tables(is_item, id, text)
 ), words AS (
-    SELECT text_no, is_item, id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+    SELECT text_no, is_item, id, width, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM texts, (SELECT DISTINCT least(len(words), 5) AS width FROM texts WHERE is_item AND len(words) > 0)
+    WHERE NOT is_item OR width = least(len(words), 5)
 ), shingles AS (
-    SELECT DISTINCT text_no, is_item, id, string_agg(word, ' ') OVER five AS shingle
+    SELECT DISTINCT text_no, is_item, id, string_agg(word, ' ') OVER run AS shingle
     FROM words
-    WINDOW five AS (PARTITION BY text_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
-    QUALIFY count(*) OVER five = 5
+    WINDOW run AS (PARTITION BY text_no, width ORDER BY place ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING)
+    QUALIFY count(*) OVER run = width
 ), items AS (
     SELECT *, count(*) OVER (PARTITION BY text_no) AS item_shingles FROM shingles WHERE is_item
 )
