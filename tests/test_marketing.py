@@ -12,6 +12,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from tests.building import customer, line, order, product
 from tests.comparing import assert_matches_sql, assert_same_rows, columns_of, sql_rows
@@ -117,6 +118,30 @@ def test_no_address_is_given_twice_even_where_names_end_in_digits(spark, build_s
     assert_matches_sql(keys, shop, UNIQUE_EMAIL_KEY_SQL)
 
 
+def test_the_most_common_name_of_a_family_is_not_replayed_in_one_task(spark, build_shop, monkeypatch):
+    replayed, apply = spark.sparkContext.accumulator(0), GroupedData.applyInPandas
+
+    def counting(groups, replay, schema):
+        def counted(runs):
+            replayed.add(int(runs.claims.sum()))
+            return replay(runs)
+
+        return apply(groups, counted, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInPandas", counting)
+    rare = ["b1", "b2", "b11", "b01", "b999", "b1000", "b1001", "b" + "9" * 25, "c11", "c150", "c10", *["c"] * 9] * 2
+    names = ["b"] * 1100 + ["c1"] * 100 + rare
+    Random(2).shuffle(names)
+    taken = {}
+    for name in names:
+        suffix = next(number for number in range(len(names)) if f"kim.{name}{number or ''}" not in taken)
+        taken[f"kim.{name}{suffix or ''}"] = suffix
+    shop = build_shop(customers=[customer(n, last_name=name) for n, name in enumerate(names)])
+    expected = [(n, suffix, f"{key}@example.com") for n, (key, suffix) in enumerate(taken.items())]
+    assert sorted(accounts.unique_email_key(spark, shop).collect()) == expected
+    assert replayed.value == len(rare)
+
+
 def test_a_tier_dates_from_the_day_its_spend_was_first_reached(spark, build_shop):
     totals = {1: 60.0, 2: 40.0, 3: 150.0, 4: -100.0}
     shop = build_shop(

@@ -2,25 +2,28 @@
 
 As a rule a claim's suffix is the number of earlier claims to the same name, which many tasks count at once.
 That fails only where 'kim1' as a name meets 'kim' with suffix 1. Just those families of names are replayed in
-order, and of them only one row per unbroken run of claims to the same name.
+order, and of them only one row per unbroken run of claims to the same name. The claims to a family's most common
+name, its leader, are left out: the replay tells which numbers they skip, and a running sum shifts them.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from heapq import heappop, heappush
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
-from tillroll.operators.combine import join_summary
+from tillroll.operators.combine import join_summary, stack
 from tillroll.operators.ranking import running_sums, with_quantile_block
 from tillroll.sources.scratch import materialize
 
 SUFFIXED_NAME = "concat(name, IF(suffix = 0, '', string(suffix)))"
 DIGITS = "0123456789"
 FAMILY = ["space", "stem"]
+SUFFIXES_PER_BLOCK = 1000
 
 
 def smallest_free_suffixes(claims: DataFrame) -> DataFrame:
@@ -41,28 +44,48 @@ def _replayed(numbered: DataFrame) -> DataFrame:
     """The claims with each ``suffix`` raised by the numbers that were skipped before it."""
 
     def skip_taken(runs: pd.DataFrame) -> pd.DataFrame:
-        tried = Counter()
+        space, leader, leader_total = runs[["space", "leader", "leading_total"]].iloc[0]
+        tried, skips, leader_skips = Counter(), Counter(), []
+        # The numbers of the leader that other names took before it got there, as a heap.
+        ahead = []
 
         def is_taken(key: str) -> bool:
             cuts = [cut for cut in range(len(key.rstrip(DIGITS)), len(key)) if key[cut] != "0"]
             return tried[key] > 0 or any(int(key[cut:]) < tried[key[:cut]] for cut in cuts)
 
-        runs, skips = runs.sort_values("first_id"), []
-        for name, first, claims in zip(runs.name, runs.first_suffix, runs.claims):
-            skips.append([(first, tried[name] - first)])
+        def advance_leader(claims: int) -> None:
+            while ahead and ahead[0] - len(leader_skips) < claims:
+                leader_skips.append(heappop(ahead) - len(leader_skips))
+            tried[leader] = claims + len(leader_skips)
+
+        runs = runs.sort_values("first_id")
+        for name, first, claims, leading in zip(runs.name, runs.first_suffix, runs.claims, runs.leading_before):
+            advance_leader(leading)
             for counted in range(first, first + claims):
-                while is_taken(f"{name}{tried[name] or ''}"):
+                while is_taken(key := f"{name}{tried[name] or ''}"):
                     tried[name] += 1
-                if tried[name] - counted > skips[-1][-1][1]:
-                    skips[-1].append((counted, tried[name] - counted))
+                    skips[name, counted] += 1
                 tried[name] += 1
-        return runs[run].assign(skips=skips)
-
-    run = [*FAMILY, "name", "others_before"]
-    in_family = running_sums(numbered, ["id"], F.expr("int(block)"), FAMILY, claims="1")
-    in_runs = materialize(in_family.withColumn("others_before", F.expr("claims_before - suffix")))
-    runs = in_runs.groupBy(run).agg(*named(first_id="min(id)", first_suffix="min(suffix)", claims="count(*)"))
-    schema = "space string, stem string, name string, others_before bigint, skips array<array<bigint>>"
-    skipped = "element_at(filter(skips, skip -> skip[0] <= suffix), -1)[1]"
-    replayed = join_summary(in_runs, runs.groupBy(FAMILY).applyInPandas(skip_taken, schema), run)
-    return replayed.withColumn("suffix", F.expr(f"suffix + {skipped}"))
+                if key.startswith(leader) and not key.startswith(f"{leader}0"):
+                    heappush(ahead, int(key.removeprefix(leader) or 0))
+        advance_leader(int(leader_total))
+        skips.update((leader, counted) for counted in leader_skips)
+        rows = [(space, *claim, skipped) for claim, skipped in skips.items()]
+        return pd.DataFrame(rows, columns=["space", "name", "suffix", "skipped"])
+
+    schema = "space string, name string, suffix bigint, skipped bigint"
+    skips = materialize(_runs_beside_leaders(numbered).groupBy(FAMILY).applyInPandas(skip_taken, schema))
+    events = stack([numbered.withColumn("skipped", F.lit(0)), skips])
+    block = F.expr(f"suffix DIV {SUFFIXES_PER_BLOCK}")
+    shifted = running_sums(events, ["suffix", F.desc("skipped")], block, ["space", "name"], skips="skipped")
+    return shifted.where("skipped = 0").withColumn("suffix", F.expr("suffix + skips_before"))
+
+
+def _runs_beside_leaders(numbered: DataFrame) -> DataFrame:
+    """The unbroken runs of every name but its family's ``leader``, with the leader's claims before each and in all."""
+    leaders = numbered.groupBy(FAMILY).agg(*named(leader="max(struct(suffix, name)).name"))
+    led = materialize(join_summary(numbered, leaders, FAMILY))
+    in_family = running_sums(led, ["id"], F.expr("int(block)"), FAMILY, claims="1", leading="int(name = leader)")
+    others = in_family.where("name <> leader").withColumn("others_before", F.expr("claims_before - suffix"))
+    runs = others.groupBy(*FAMILY, "name", "others_before", "leader", "leading_before", "leading_total")
+    return runs.agg(*named(first_id="min(id)", first_suffix="min(suffix)", claims="count(*)"))
