@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.money import with_hundredths
 from tillroll.operators.combine import join_summary
+from tillroll.operators.portions import splits_evenly, tasks_for
 from tillroll.schema import CUSTOMERS, LINES, ORDERS, PRODUCTS, REVIEWS, SHOP_TABLES, Table
 from tillroll.session import SKEW_SETTINGS, set_if_unset
 from tillroll.sources import files
@@ -44,6 +45,7 @@ class Shop:
         self._roster = roster
         self._opened: dict[Table, DataFrame] = {}
         self._deduplicated: set[Table] = set()
+        self._task_counts: dict[DataFrame, int | None] = {}
 
     @staticmethod
     def from_frames(spark: SparkSession, **frames: DataFrame) -> Shop:
@@ -82,6 +84,34 @@ class Shop:
     def may_repeat(self, table: Table) -> bool:
         return table.repeats and self._repeats and table not in self._deduplicated
 
+    def spread(self, table: Table, rows: DataFrame, *columns: str) -> DataFrame:
+        """Partition rows that stem from ``table`` by some columns, over more tasks the more rows the table has."""
+        tasks = self._tasks(table)
+        return rows.repartition(tasks, *self.key(*columns)) if tasks else rows.repartition(*self.key(*columns))
+
+    def spread_by_order(
+        self, lines: DataFrame, join: Callable[[DataFrame], DataFrame] = lambda lines: lines, inner: bool = False
+    ) -> DataFrame:
+        """Order lines, after a ``join`` by order if one is given, in tasks that do not grow with the table.
+
+        One shuffle serves the join and whatever is then done per line or per order. Spark cannot split that shuffle,
+        so if an order is hot it plans the join itself, and the lines are spread by their ids afterwards. Lines without
+        an order count as one order, unless an ``inner`` join drops them. A small table is left to Spark altogether.
+        """
+        tasks = self._tasks(LINES)
+        if not tasks:
+            return join(lines)
+        shuffled = self.stored(LINES).where("order_id IS NOT NULL" if inner else "true")
+        if splits_evenly(shuffled, self.key("order_id"), tasks):
+            return join(self.spread(LINES, lines, "order_id"))
+        return self.spread(LINES, join(lines), LINES.id)
+
+    def _tasks(self, table: Table) -> int | None:
+        rows = self.stored(table)
+        if rows not in self._task_counts:
+            self._task_counts[rows] = tasks_for(rows)
+        return self._task_counts[rows]
+
     def whole_rows(self, table: Table) -> DataFrame:
         return self.rows(table, *table.columns)
 
@@ -134,7 +164,12 @@ class Shop:
         if not self._repeats:
             return lines.join(orders, self.key("order_id")).where(where)
         headers = orders if few_orders else orders.hint("merge")
-        return join_summary(lines, headers, self.key("order_id")).where(where).dropDuplicates(identity)
+
+        def join(rows: DataFrame) -> DataFrame:
+            return join_summary(rows, headers, self.key("order_id")).where(where)
+
+        joined = join(lines) if few_orders else self.spread_by_order(lines, join, inner=True)
+        return joined.dropDuplicates(identity)
 
 
 ShopSource = Shop | str
