@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from tillroll import open_shop
 from tillroll.analytics import duckdb_sql as analytics_sql
 from tillroll.analytics import summaries
 from tillroll.operators import portions
+from tillroll.plans import duckdb_sql as plans_sql
+from tillroll.plans.housekeeping import cascading_purge
 
 ROWS_PER_TASK = 100
 
@@ -71,3 +75,13 @@ def test_spreading_lines_takes_no_further_shuffle_even_if_many_have_no_order(spa
     assert sized_shuffles(plan) == [(["order_id"], 12)]
     assert all(key <= {"order_id", "completed"} for key in shuffle_keys(plan))
     assert shuffle_keys(plan).count({"order_id"}) == 2
+
+
+def most_rows_in_a_file(table: Path) -> int:
+    return max(pq.read_metadata(file).num_rows for file in table.rglob("part-*.parquet"))
+
+
+def test_the_purge_drops_repeats_in_small_tasks(spark, busy_shop, tmp_path):
+    assert_matches_sql(cascading_purge(spark, busy_shop, str(tmp_path)), busy_shop, plans_sql.CASCADING_PURGE_SQL)
+    for table in ("orders", "order_items", "reviews"):
+        assert most_rows_in_a_file(tmp_path / table) <= 2 * ROWS_PER_TASK

@@ -76,9 +76,10 @@ def cascading_purge(
     """
     shop = open_shop(spark, source)
     folder = output_folder(spark, output)
+    old_orders = _old_ids(shop, ORDERS, cutoff)
     remaining = {
-        ORDERS: shop.stored(ORDERS).where(~_is_old(ORDERS, cutoff)),
-        LINES: _without(shop.stored(LINES), _old_ids(shop, ORDERS, cutoff)),
+        ORDERS: shop.spread_copies(ORDERS, shop.stored(ORDERS).where(~_is_old(ORDERS, cutoff))),
+        LINES: shop.spread_by_order(shop.stored(LINES), lambda lines: _without(lines, old_orders)),
     }
     kept = _store_tables(shop, folder, remaining)
 
@@ -87,10 +88,11 @@ def cascading_purge(
         return materialize(_without(_old_ids(shop, parent, cutoff), in_use))
 
     deleted = for_each(spark, BLOCKED_BY, unblocked)
+    reviews = _without(_without(shop.stored(REVIEWS), deleted[CUSTOMERS]), deleted[PRODUCTS])
     remaining = {
         CUSTOMERS: _without(shop.stored(CUSTOMERS), deleted[CUSTOMERS]),
         PRODUCTS: _without(shop.stored(PRODUCTS), deleted[PRODUCTS]),
-        REVIEWS: _without(_without(shop.stored(REVIEWS), deleted[CUSTOMERS]), deleted[PRODUCTS]),
+        REVIEWS: shop.spread_copies(REVIEWS, reviews),
     }
     kept |= _store_tables(shop, folder, remaining)
     return _purge_counts(shop, kept, cutoff)
@@ -115,7 +117,8 @@ def _old_ids(shop: Shop, table: Table, cutoff: date) -> DataFrame:
 
 
 def _without(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    return rows.join(ids, ids.columns, "left_anti")
+    # Spark would move an anti join below the shuffle that spreads the rows, and so shuffle them twice.
+    return rows.join(ids.withColumn("listed", F.lit(True)), ids.columns, "left").where("listed IS NULL").drop("listed")
 
 
 def _purge_counts(shop: Shop, kept: Mapping[Table, DataFrame], cutoff: date) -> DataFrame:

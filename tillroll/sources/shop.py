@@ -106,6 +106,10 @@ class Shop:
             return join(self.spread(LINES, lines, "order_id"))
         return self.spread(LINES, join(lines), LINES.id)
 
+    def spread_copies(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Prepare rows of a large table for ``without_repeats``, where no join has brought their copies together."""
+        return self.spread(table, rows, table.id) if self.may_repeat(table) and self._tasks(table) else rows
+
     def _tasks(self, table: Table) -> int | None:
         rows = self.stored(table)
         if rows not in self._task_counts:
