@@ -18,6 +18,8 @@ from tests.test_plan_shapes import final_plan, shuffle_keys
 from tillroll import open_shop
 from tillroll.analytics import duckdb_sql as analytics_sql
 from tillroll.analytics import summaries
+from tillroll.marketing import duckdb_sql as marketing_sql
+from tillroll.marketing.campaigns import review_candidates
 from tillroll.operators import portions
 from tillroll.plans import duckdb_sql as plans_sql
 from tillroll.plans.housekeeping import cascading_purge
@@ -85,3 +87,11 @@ def test_the_purge_drops_repeats_in_small_tasks(spark, busy_shop, tmp_path):
     assert_matches_sql(cascading_purge(spark, busy_shop, str(tmp_path)), busy_shop, plans_sql.CASCADING_PURGE_SQL)
     for table in ("orders", "order_items", "reviews"):
         assert most_rows_in_a_file(tmp_path / table) <= 2 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("order_of", [lambda n: n % 610, lambda n: n if n % 2 else None], ids=["even", "no order"])
+def test_review_candidates_are_made_in_small_tasks(spark, build_shop, order_of):
+    folder = build_shop(**busy_tables(order_of))
+    candidates = review_candidates(spark, folder)
+    assert most_rows_in_a_task(candidates) <= 2 * ROWS_PER_TASK
+    assert_matches_sql(candidates, folder, marketing_sql.REVIEW_CANDIDATES_SQL)

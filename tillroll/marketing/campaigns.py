@@ -64,7 +64,8 @@ def review_candidates(spark: SparkSession, source: ShopSource) -> DataFrame:
     details = {ORDERS: ["customer_id", "order_date"], PRODUCTS: ["category", "price"]}
     require_one_row_per_id(shop, details)
     lines = shop.stored(LINES).select(LINES.id, "order_id", "product_id", "line_cents")
-    with_orders = join_summary(lines, shop.orders(*details[ORDERS]), ["order_id"], "left")
+    orders = shop.orders(*details[ORDERS])
+    with_orders = shop.spread_by_order(lines, lambda rows: join_summary(rows, orders, ["order_id"], "left"))
     total_weight = shop.lines("line_cents").selectExpr(f"sum({LINE_WEIGHT})").scalar()
     campaign_end = shop.stored(ORDERS).agg(F.date_add(F.max("order_date"), CAMPAIGN_END_DAYS)).scalar()
     due = F.date_add("order_date", REVIEW_WINDOW_DAYS)
