@@ -95,3 +95,9 @@ def test_review_candidates_are_made_in_small_tasks(spark, build_shop, order_of):
     candidates = review_candidates(spark, folder)
     assert most_rows_in_a_task(candidates) <= 2 * ROWS_PER_TASK
     assert_matches_sql(candidates, folder, marketing_sql.REVIEW_CANDIDATES_SQL)
+
+
+def test_the_product_summary_sizes_its_shuffle_by_the_lines(spark, busy_shop):
+    summary = summaries.product_sales_summary(spark, busy_shop)
+    assert sized_shuffles(final_plan(summary)) == [(["product_id", "order_id"], 12)]
+    assert_matches_sql(summary, busy_shop, analytics_sql.PRODUCT_SALES_SUMMARY_SQL)
