@@ -101,3 +101,9 @@ def test_the_product_summary_sizes_its_shuffle_by_the_lines(spark, busy_shop):
     summary = summaries.product_sales_summary(spark, busy_shop)
     assert sized_shuffles(final_plan(summary)) == [(["product_id", "order_id"], 12)]
     assert_matches_sql(summary, busy_shop, analytics_sql.PRODUCT_SALES_SUMMARY_SQL)
+
+
+def test_the_top_sellers_size_their_shuffle_by_the_lines(spark, busy_shop):
+    leaders = summaries.top_selling_products(spark, busy_shop)
+    assert sized_shuffles(final_plan(leaders)) == [(["product_id", "order_id"], 12)]
+    assert_matches_sql(leaders, busy_shop, analytics_sql.TOP_SELLING_PRODUCTS_SQL)
