@@ -6,10 +6,11 @@ import re
 from collections import Counter
 from datetime import date
 from pathlib import Path
+from threading import Lock
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.building import customer, line, order, product, review
@@ -22,6 +23,7 @@ from tillroll.marketing import duckdb_sql as marketing_sql
 from tillroll.marketing.campaigns import review_candidates
 from tillroll.operators import portions
 from tillroll.plans import duckdb_sql as plans_sql
+from tillroll.plans.exports import dataset_acceptance_checks
 from tillroll.plans.housekeeping import cascading_purge
 
 ROWS_PER_TASK = 100
@@ -107,3 +109,27 @@ def test_the_top_sellers_size_their_shuffle_by_the_lines(spark, busy_shop):
     leaders = summaries.top_selling_products(spark, busy_shop)
     assert sized_shuffles(final_plan(leaders)) == [(["product_id", "order_id"], 12)]
     assert_matches_sql(leaders, busy_shop, analytics_sql.TOP_SELLING_PRODUCTS_SQL)
+
+
+@pytest.fixture
+def written_shuffles(monkeypatch) -> list[tuple[list[str], int]]:
+    """The ``sized_shuffles`` behind all that the test writes."""
+    shuffles = []
+    # Plans are read from the standard output, which writes that run side by side share.
+    reading_plan = Lock()
+    for method in ("save", "parquet"):
+        write = getattr(DataFrameWriter, method)
+
+        def note_and_write(writer: DataFrameWriter, path: str, write=write) -> None:
+            with reading_plan:
+                shuffles.extend(sized_shuffles(final_plan(writer._df)))
+            write(writer, path)
+
+        monkeypatch.setattr(DataFrameWriter, method, note_and_write)
+    return shuffles
+
+
+def test_the_acceptance_checks_size_their_shuffles_by_the_lines(spark, busy_shop, written_shuffles):
+    checks = dataset_acceptance_checks(spark, busy_shop)
+    assert (["order_item_id"], 12) in written_shuffles and (["order_id"], 12) in written_shuffles
+    assert_matches_sql(checks, busy_shop, plans_sql.DATASET_ACCEPTANCE_CHECKS_SQL)

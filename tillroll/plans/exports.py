@@ -148,7 +148,7 @@ def _order_checks(shop: Shop) -> DataFrame:
     """
     electronics = shop.products("category").where("category = 'Electronics'")
     marked = shop.stored(LINES).join(electronics, "product_id", "left")
-    lines = marked.select(LINES.id, "order_id", "line_cents", "category")
+    lines = shop.spread_by_order(marked.select(LINES.id, "order_id", "line_cents", "category"))
     contents = shop.without_repeats(LINES, lines).groupBy("order_id").agg(
         *named(line_cents="sum(line_cents)", has_electronics="count(category) > 0")
     )

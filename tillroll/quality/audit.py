@@ -132,7 +132,7 @@ def _mentions(shop: Shop, table: Table) -> DataFrame:
     own_id = table.id if any(key.parent is table for key in FOREIGN_KEYS) else "bigint(NULL)"
     mentions = [f"{SHOP_TABLES.index(table)}, {own_id}, day, offends"]
     mentions += [f"{SHOP_TABLES.index(parent)}, {parent.id}, NULL, NULL" for parent in parents_of(table)]
-    return shop.without_repeats(table, rows).selectExpr(
+    return shop.without_repeats(table, shop.spread_copies(table, rows)).selectExpr(
         *shop.scope,
         f"{SHOP_TABLES.index(table)} AS source",
         f"stack({len(mentions)}, {', '.join(mentions)}) AS (parent, id, day, offends)",
