@@ -23,6 +23,7 @@ from tillroll.marketing import duckdb_sql as marketing_sql
 from tillroll.marketing.campaigns import review_candidates
 from tillroll.operators import portions
 from tillroll.plans import duckdb_sql as plans_sql
+from tillroll.plans.dashboard import sales_dashboard_publish
 from tillroll.plans.exports import dataset_acceptance_checks
 from tillroll.plans.housekeeping import cascading_purge
 
@@ -133,3 +134,10 @@ def test_the_acceptance_checks_size_their_shuffles_by_the_lines(spark, busy_shop
     checks = dataset_acceptance_checks(spark, busy_shop)
     assert (["order_item_id"], 12) in written_shuffles and (["order_id"], 12) in written_shuffles
     assert_matches_sql(checks, busy_shop, plans_sql.DATASET_ACCEPTANCE_CHECKS_SQL)
+
+
+def test_the_dashboard_makes_both_sales_and_totals_in_small_tasks(spark, busy_shop, written_shuffles, tmp_path):
+    totals = sales_dashboard_publish(spark, busy_shop, str(tmp_path))
+    assert written_shuffles == [(["order_id"], 12)] * 2
+    assert most_rows_in_a_file(tmp_path / "sales") <= 2 * ROWS_PER_TASK
+    assert_matches_sql(totals, busy_shop, plans_sql.SALES_DASHBOARD_PUBLISH_SQL)

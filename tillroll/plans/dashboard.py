@@ -26,8 +26,9 @@ def sales_dashboard_publish(
     whose value is unknown. The names are views in this session, or lasting views in ``database``.
     """
     publisher = Publisher(spark, output, database)
-    sales = publisher.publish("sales", _sales(open_shop(spark, source)))
-    return publisher.publish("sales_totals", _totals(sales))
+    shop = open_shop(spark, source)
+    sales = publisher.publish("sales", _sales(shop))
+    return publisher.publish("sales_totals", _totals(shop.spread_by_order(sales)))
 
 
 def _sales(shop: Shop) -> DataFrame:
