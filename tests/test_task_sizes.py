@@ -26,6 +26,8 @@ from tillroll.plans import duckdb_sql as plans_sql
 from tillroll.plans.dashboard import sales_dashboard_publish
 from tillroll.plans.exports import dataset_acceptance_checks
 from tillroll.plans.housekeeping import cascading_purge
+from tillroll.quality import duckdb_sql as quality_sql
+from tillroll.quality.audit import data_quality_report
 
 ROWS_PER_TASK = 100
 
@@ -141,3 +143,10 @@ def test_the_dashboard_makes_both_sales_and_totals_in_small_tasks(spark, busy_sh
     assert written_shuffles == [(["order_id"], 12)] * 2
     assert most_rows_in_a_file(tmp_path / "sales") <= 2 * ROWS_PER_TASK
     assert_matches_sql(totals, busy_shop, plans_sql.SALES_DASHBOARD_PUBLISH_SQL)
+
+
+def test_the_audit_sizes_the_shuffle_of_each_table_by_its_own_rows(spark, busy_shop, written_shuffles):
+    report = data_quality_report(spark, busy_shop)
+    census = [(["order_id"], 7), (["order_item_id"], 12), (["review_id"], 5)]
+    assert sorted(written_shuffles) == sorted([*census, (["order_id"], 12)])
+    assert_matches_sql(report, busy_shop, quality_sql.DATA_QUALITY_REPORT_SQL)
