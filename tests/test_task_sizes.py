@@ -114,6 +114,32 @@ def test_the_top_sellers_size_their_shuffle_by_the_lines(spark, busy_shop):
     assert_matches_sql(leaders, busy_shop, analytics_sql.TOP_SELLING_PRODUCTS_SQL)
 
 
+@pytest.fixture
+def repartitioned(spark, monkeypatch) -> list[DataFrame]:
+    """All frames that the test repartitions, as they come out of that shuffle."""
+    frames = []
+    frame_class = type(spark.range(0))
+    repartition = frame_class.repartition
+
+    def repartition_and_note(frame: DataFrame, *layout) -> DataFrame:
+        spread = repartition(frame, *layout)
+        frames.append(spread)
+        return spread
+
+    monkeypatch.setattr(frame_class, "repartition", repartition_and_note)
+    return frames
+
+
+@pytest.mark.parametrize("order_id", [2, None], ids=["one order", "no order"])
+def test_many_lines_of_one_top_seller_and_order_share_no_task(spark, build_shop, repartitioned, order_id):
+    tables = busy_tables()
+    tables["order_items"] += [line(2000 + n % 500, order_id, 3) for n in range(600)]
+    folder = build_shop(**tables)
+    leaders = summaries.top_selling_products(spark, folder)
+    assert max(map(most_rows_in_a_task, repartitioned)) <= 2 * ROWS_PER_TASK
+    assert_matches_sql(leaders, folder, analytics_sql.TOP_SELLING_PRODUCTS_SQL)
+
+
 @pytest.fixture
 def written_shuffles(monkeypatch) -> list[tuple[list[str], int]]:
     """The ``sized_shuffles`` behind all that the test writes."""

@@ -26,7 +26,8 @@ def product_sales_summary(spark: SparkSession, source: ShopSource) -> DataFrame:
     lines = shop.stored(LINES).select(LINES.id, "order_id", "product_id", *figures)
     if shop.may_repeat(LINES):
         # This one shuffle serves both to drop the repeats and to count each product's distinct orders.
-        lines = shop.spread(LINES, lines, "product_id", "order_id").distinct()
+        # If one pair of the two is hot, its lines are added up in many tasks, and the count takes a second shuffle.
+        lines = shop.spread_evenly(LINES, lines, "product_id", "order_id").distinct()
     return _summarise_products(shop, lines)
 
 

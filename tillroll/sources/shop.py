@@ -89,6 +89,13 @@ class Shop:
         tasks = self._tasks(table)
         return rows.repartition(tasks, *self.key(*columns)) if tasks else rows.repartition(*self.key(*columns))
 
+    def spread_evenly(self, table: Table, rows: DataFrame, *columns: str) -> DataFrame:
+        """Like ``spread``, but by the rows' ids if so many agree in the columns that they would overfill a task."""
+        tasks = self._tasks(table)
+        if tasks and not splits_evenly(rows, self.key(*columns), tasks):
+            return self.spread(table, rows, table.id)
+        return self.spread(table, rows, *columns)
+
     def spread_by_order(
         self, lines: DataFrame, join: Callable[[DataFrame], DataFrame] = lambda lines: lines, inner: bool = False
     ) -> DataFrame:
