@@ -176,3 +176,23 @@ def test_the_audit_sizes_the_shuffle_of_each_table_by_its_own_rows(spark, busy_s
     census = [(["order_id"], 7), (["order_item_id"], 12), (["review_id"], 5)]
     assert sorted(written_shuffles) == sorted([*census, (["order_id"], 12)])
     assert_matches_sql(report, busy_shop, quality_sql.DATA_QUALITY_REPORT_SQL)
+
+
+def test_the_audit_joins_a_hot_order_and_a_hot_customer_in_pieces(spark, build_shop, written_shuffles, repartitioned):
+    tables = busy_tables(lambda n: n % 610 if n % 2 else 2)
+    for placed in tables["orders"][1::2]:
+        placed["customer_id"] = 7
+    tables["customers"][7]["registration_date"] = date(2024, 1, 1)
+    folder = build_shop(**tables)
+    report = data_quality_report(spark, folder)
+    in_pieces = sorted(shuffle for shuffle in written_shuffles if "_piece" in shuffle[0])
+    assert in_pieces == [(["customer_id", "_piece"], 7)] * 2 + [(["order_id", "_piece"], 12)]
+    assert max(map(most_rows_in_a_task, repartitioned)) <= 2 * ROWS_PER_TASK
+    assert_matches_sql(report, folder, quality_sql.DATA_QUALITY_REPORT_SQL)
+
+
+def test_the_purge_joins_an_old_a_recent_and_a_missing_order_in_pieces(spark, build_shop, repartitioned, tmp_path):
+    folder = build_shop(**busy_tables(lambda n: [1, 2, None, n % 610][n % 4]))
+    assert_matches_sql(cascading_purge(spark, folder, str(tmp_path)), folder, plans_sql.CASCADING_PURGE_SQL)
+    (pieces,) = [frame for frame in repartitioned if "_piece" in frame.columns]
+    assert most_rows_in_a_task(pieces) <= 2 * ROWS_PER_TASK

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ def review_candidates(spark: SparkSession, source: ShopSource) -> DataFrame:
     require_one_row_per_id(shop, details)
     lines = shop.stored(LINES).select(LINES.id, "order_id", "product_id", "line_cents")
     orders = shop.orders(*details[ORDERS])
-    with_orders = shop.spread_by_order(lines, lambda rows: join_summary(rows, orders, ["order_id"], "left"))
+    with_orders = shop.spread_by_order(lines, orders, partial(join_summary, how="left"))
     total_weight = shop.lines("line_cents").selectExpr(f"sum({LINE_WEIGHT})").scalar()
     campaign_end = shop.stored(ORDERS).agg(F.date_add(F.max("order_date"), CAMPAIGN_END_DAYS)).scalar()
     due = F.date_add("order_date", REVIEW_WINDOW_DAYS)

@@ -1,19 +1,28 @@
 """Sizing a shuffle by its rows.
 
 Spark merges shuffle partitions by their compressed bytes. Narrow rows compress so well that a task then gets millions
-of them, and holds them once more for every sort and hash table that follows the shuffle.
+of them, and holds them once more for every sort and hash table that follows the shuffle. Its skew join goes by the
+same bytes, and leaves a key with millions of narrow rows to one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.sources.scratch import materialize
+
 ROWS_PER_TASK = 500_000
 
+# Pieces are dealt to tasks by their hash. They are small, so that it does no harm when several meet in one.
+PIECES_PER_TASK = 10
+
+Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+"""Joins rows to a summary by the given columns."""
+
 
 def tasks_for(rows: DataFrame) -> int | None:
     """How many tasks give each about ``ROWS_PER_TASK`` of the rows, or None if Spark uses as many by itself."""
@@ -27,3 +36,25 @@ def splits_evenly(rows: DataFrame, keys: Sequence[str], tasks: int) -> bool:
     """Whether partitioning by ``keys`` leaves none of the tasks with more than twice ``ROWS_PER_TASK``."""
     portions = rows.groupBy(F.pmod(F.hash(*keys), F.lit(tasks))).count()
     return portions.where(F.col("count") > 2 * ROWS_PER_TASK).isEmpty()
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``_key`` with too many rows for one piece, and its number of ``_pieces``. There are only a few per task."""
+    pieces = F.ceil(F.count("*") * PIECES_PER_TASK / ROWS_PER_TASK)
+    hot = rows.groupBy(*keys).agg(pieces.alias("_pieces")).where("_pieces > 1")
+    return materialize(hot.select(F.struct(*keys).alias("_key"), "_pieces"))
+
+
+def join_in_pieces(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], join: Join, hot: DataFrame, row_id: str, tasks: int
+) -> DataFrame:
+    """Join in ``tasks`` even parts. The rows of ``hot`` keys are cut up by id, and each piece gets its own summary."""
+
+    def with_piece(frame: DataFrame, piece: str) -> DataFrame:
+        # Within structs null equals null, so the rows that lack a key are cut up too.
+        counted = frame.join(F.broadcast(hot), F.struct(*keys) == F.col("_key"), "left").fillna({"_pieces": 1})
+        return counted.withColumn("_piece", F.expr(piece)).drop("_key", "_pieces")
+
+    on = [*keys, "_piece"]
+    pieces = with_piece(rows, f"pmod(xxhash64({row_id}), _pieces)").repartition(tasks, *on)
+    return join(pieces, with_piece(summary, "explode(sequence(0L, _pieces - 1))"), on).drop("_piece")

@@ -79,7 +79,7 @@ def cascading_purge(
     old_orders = _old_ids(shop, ORDERS, cutoff)
     remaining = {
         ORDERS: shop.spread_copies(ORDERS, shop.stored(ORDERS).where(~_is_old(ORDERS, cutoff))),
-        LINES: shop.spread_by_order(shop.stored(LINES), lambda lines: _without(lines, old_orders)),
+        LINES: shop.spread_by_order(shop.stored(LINES), old_orders, lambda lines, old, _: _without(lines, old)),
     }
     kept = _store_tables(shop, folder, remaining)
 

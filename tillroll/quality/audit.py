@@ -110,7 +110,7 @@ def table_findings(shop: Shop) -> DataFrame:
 
 def early_orders(shop: Shop) -> DataFrame:
     """The number of orders dated before their customer registered."""
-    orders = shop.stored(ORDERS).join(shop.customers("registration_date"), shop.key("customer_id"))
+    orders = shop.join_by_customer(shop.stored(ORDERS), shop.customers("registration_date"))
     early = orders.where("order_date < registration_date")
     return _finding(early, shop.scope, "order_date_after_registration", "count(DISTINCT order_id)")
 

@@ -109,5 +109,5 @@ def _reviewed_lines(shop: Shop) -> DataFrame:
     product_bit = "shiftleft(1L, pmod(hash(product_id), 64))"
     customer = shop.key("customer_id")
     writers = shop.stored(REVIEWS).groupBy(customer).agg(*named(reviewed_bits=f"bit_or({product_bit})"))
-    orders = join_summary(shop.orders("customer_id", "order_date"), writers, customer)
+    orders = shop.join_by_customer(shop.orders("customer_id", "order_date"), writers)
     return shop.lines_of(orders, where=f"(reviewed_bits & {product_bit}) <> 0")

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.money import with_hundredths
 from tillroll.operators.combine import join_summary
-from tillroll.operators.portions import splits_evenly, tasks_for
+from tillroll.operators.portions import Join, hot_keys, join_in_pieces, splits_evenly, tasks_for
 from tillroll.schema import CUSTOMERS, LINES, ORDERS, PRODUCTS, REVIEWS, SHOP_TABLES, Table
 from tillroll.session import SKEW_SETTINGS, set_if_unset
 from tillroll.sources import files
@@ -97,21 +97,39 @@ class Shop:
         return self.spread(table, rows, *columns)
 
     def spread_by_order(
-        self, lines: DataFrame, join: Callable[[DataFrame], DataFrame] = lambda lines: lines, inner: bool = False
+        self, lines: DataFrame, orders: DataFrame | None = None, join: Join = join_summary, inner: bool = False
     ) -> DataFrame:
-        """Order lines, after a ``join`` by order if one is given, in tasks that do not grow with the table.
+        """Order lines, after a ``join`` to ``orders`` if those are given, in tasks that do not grow with the table.
 
-        One shuffle serves the join and whatever is then done per line or per order. Spark cannot split that shuffle,
-        so if an order is hot it plans the join itself, and the lines are spread by their ids afterwards. Lines without
-        an order count as one order, unless an ``inner`` join drops them. A small table is left to Spark altogether.
+        One shuffle serves the join and whatever is then done per line or per order. If an order is hot, its lines are
+        joined in pieces instead, and all lines are spread by their ids afterwards. Lines without an order count as one
+        order, unless an ``inner`` join drops them. A small table is left to Spark altogether.
         """
+        keys = self.key("order_id")
         tasks = self._tasks(LINES)
+        if self._is_lopsided(LINES, "order_id", inner):
+            if orders is not None:
+                lines = join_in_pieces(lines, orders, keys, join, hot_keys(self.stored(LINES), keys), LINES.id, tasks)
+            return self.spread(LINES, lines, LINES.id)
+        if tasks:
+            lines = self.spread(LINES, lines, "order_id")
+        return lines if orders is None else join(lines, orders, keys)
+
+    def join_by_customer(self, orders: DataFrame, customers: DataFrame) -> DataFrame:
+        """The ``orders`` of ``customers``, with their columns. A hot customer's orders are joined in pieces."""
+        keys = self.key("customer_id")
+        if not self._is_lopsided(ORDERS, "customer_id", inner=True):
+            return join_summary(orders, customers, keys)
+        hot = hot_keys(self.stored(ORDERS), keys)
+        return join_in_pieces(orders, customers, keys, join_summary, hot, ORDERS.id, self._tasks(ORDERS))
+
+    def _is_lopsided(self, table: Table, column: str, inner: bool) -> bool:
+        """Whether a table is large, and a join by ``column`` would overfill one of its tasks."""
+        tasks = self._tasks(table)
         if not tasks:
-            return join(lines)
-        shuffled = self.stored(LINES).where("order_id IS NOT NULL" if inner else "true")
-        if splits_evenly(shuffled, self.key("order_id"), tasks):
-            return join(self.spread(LINES, lines, "order_id"))
-        return self.spread(LINES, join(lines), LINES.id)
+            return False
+        shuffled = self.stored(table).where(f"{column} IS NOT NULL" if inner else "true")
+        return not splits_evenly(shuffled, self.key(column), tasks)
 
     def spread_copies(self, table: Table, rows: DataFrame) -> DataFrame:
         """Prepare rows of a large table for ``without_repeats``, where no join has brought their copies together."""
@@ -164,7 +182,7 @@ class Shop:
         """Each line of ``orders`` once, with its order's columns; ``products`` and ``where`` narrow them down.
 
         Repeats are dropped after the join, which has already brought an order's lines together, so the
-        largest table is shuffled once for both. If one order is hot, Spark splits it and shuffles again.
+        largest table is shuffled once for both. If one order is hot, it is split, which takes a second shuffle.
         A broadcast would not save that shuffle, so Spark may choose one only for ``few_orders``.
         """
         lines = self.stored(LINES)
@@ -174,13 +192,13 @@ class Shop:
             identity += products.columns
         if not self._repeats:
             return lines.join(orders, self.key("order_id")).where(where)
-        headers = orders if few_orders else orders.hint("merge")
+        if few_orders:
+            return join_summary(lines, orders, self.key("order_id")).where(where).dropDuplicates(identity)
 
-        def join(rows: DataFrame) -> DataFrame:
-            return join_summary(rows, headers, self.key("order_id")).where(where)
+        def join(rows: DataFrame, headers: DataFrame, on: Sequence[str]) -> DataFrame:
+            return join_summary(rows, headers.hint("merge"), on).where(where)
 
-        joined = join(lines) if few_orders else self.spread_by_order(lines, join, inner=True)
-        return joined.dropDuplicates(identity)
+        return self.spread_by_order(lines, orders, join, inner=True).dropDuplicates(identity)
 
 
 ShopSource = Shop | str
