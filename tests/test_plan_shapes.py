@@ -18,8 +18,10 @@ from tillroll.learning import recommendations
 from tillroll.marketing import campaigns
 from tillroll.operators.combine import MAX_BROADCAST_ROWS, broadcast_if_small, join_summary
 from tillroll.operators.ranking import top_rows
+from tillroll.plans.dashboard import sales_dashboard_publish
 from tillroll.plans.exports import dataset_acceptance_checks
 from tillroll.plans.housekeeping import deduplicated_snapshot
+from tillroll.plans.publishing import Publisher
 from tillroll.plans.reports import business_review_report, insights_report
 from tillroll.quality.audit import data_quality_report
 from tillroll.streaming import order_streams
@@ -153,6 +155,21 @@ def test_the_product_summary_shuffles_the_lines_once(spark, small_shop):
     assert [key for key in keys if key != {"product_id"}] == [{"product_id", "order_id"}]
 
 
+def test_all_totals_of_the_dashboard_share_one_shuffle_of_the_sales(spark, small_shop, monkeypatch):
+    published = {}
+    publish = Publisher.publish
+
+    def note_and_publish(publisher: Publisher, name: str, rows: DataFrame) -> DataFrame:
+        published[name] = rows
+        return publish(publisher, name, rows)
+
+    monkeypatch.setattr(Publisher, "publish", note_and_publish)
+    sales_dashboard_publish(spark, small_shop)
+    plan = final_plan(published["sales_totals"])
+    assert [key for key in shuffle_keys(plan) if key & {"order_id", "customer_id"}] == [{"customer_id"}]
+    assert "explode" not in plan.partition("Exchange hashpartitioning(customer_id")[2]
+
+
 @pytest.mark.parametrize("job", [campaigns.review_candidates, estimates.approx_distinct_buyers])
 def test_a_hot_product_is_joined_by_several_tasks(spark, job):
     lines = lopsided_lines(spark).withColumn("order_id", F.col("order_item_id"))

@@ -171,6 +171,20 @@ def test_the_dashboard_makes_both_sales_and_totals_in_small_tasks(spark, busy_sh
     assert_matches_sql(totals, busy_shop, plans_sql.SALES_DASHBOARD_PUBLISH_SQL)
 
 
+@pytest.mark.parametrize("hot_buyer", [7, None], ids=["one buyer", "no buyer"])
+def test_the_dashboard_keeps_a_hot_buyer_out_of_its_shuffle_by_buyer(
+    spark, build_shop, written_shuffles, repartitioned, hot_buyer
+):
+    tables = busy_tables()
+    for placed in tables["orders"]:
+        placed["customer_id"] = placed["order_id"] % 299 if placed["order_id"] % 3 else hot_buyer
+    folder = build_shop(**tables)
+    totals = sales_dashboard_publish(spark, folder)
+    assert sorted(written_shuffles) == [(["customer_id"], 12), (["order_id"], 12), (["order_id"], 12)]
+    assert max(map(most_rows_in_a_task, repartitioned)) <= 2 * ROWS_PER_TASK
+    assert_matches_sql(totals, folder, plans_sql.SALES_DASHBOARD_PUBLISH_SQL)
+
+
 def test_the_audit_sizes_the_shuffle_of_each_table_by_its_own_rows(spark, busy_shop, written_shuffles):
     report = data_quality_report(spark, busy_shop)
     census = [(["order_id"], 7), (["order_item_id"], 12), (["review_id"], 5)]

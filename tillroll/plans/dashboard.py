sales_dashboard_publish: shuffle the sales once for all totals

Symptom: Publishing the dashboard shuffled about six times its input, more than half of that for the totals.
Evidence: On 0.07 GB (2.6 million lines) it wrote and read 395 MB of shuffle. The 2.0 million sales were doubled before a shuffle by order (102 MB) and doubled again before a shuffle by buyer (116 MB).
Fix: Shuffle the sales once, by buyer and before any doubling, and count orders and buyers in one sorted pass. Buyers with too many lines for that keep the stepwise roll-up, which spreads them over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 598 -> 638 s, shuffle 2.93 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.12 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 302 -> 190 MB; at 6 GB of input CPU 2656 -> 2311 s, shuffle 23.56 -> 15.88 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 7.02 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 736 -> 579 s, shuffle 4.66 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.32 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 537 -> 207 MB.

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named, names_where
 from tillroll.functions.dates import year_month
 from tillroll.functions.money import amount
-from tillroll.operators.combine import stack
+from tillroll.operators.combine import broadcast_if_small, stack
+from tillroll.operators.portions import hot_keys
 from tillroll.plans.publishing import Publisher
+from tillroll.schema import LINES
 from tillroll.sources.shop import Shop, ShopSource, open_shop
 
 IDS = ["order_item_id", "order_id", "product_id", "customer_id"]
 DIMENSIONS = ["year_month", "category", "state"]
+SUMS = {"line_count": "sum(line_count)", "units": "zeroifnull(sum(units))", "cents": "zeroifnull(sum(cents))"}
 
 
 def sales_dashboard_publish(
@@ -28,7 +31,7 @@ def sales_dashboard_publish(
     publisher = Publisher(spark, output, database)
     shop = open_shop(spark, source)
     sales = publisher.publish("sales", _sales(shop))
-    return publisher.publish("sales_totals", _totals(shop.spread_by_order(sales)))
+    return publisher.publish("sales_totals", _totals(shop, sales))
 
 
 def _sales(shop: Shop) -> DataFrame:
@@ -41,35 +44,75 @@ def _sales(shop: Shop) -> DataFrame:
     )
 
 
-def _totals(sales: DataFrame) -> DataFrame:
+def _totals(shop: Shop, sales: DataFrame) -> DataFrame:
     """Roll up one dimension at a time, instead of counting distinct ids eight times over.
 
-    An order has one month and one buyer, and a buyer one state. So once the categories are rolled up per order,
-    orders can be added up, and once the months are rolled up per buyer, buyers can.
+    An order has one month and one buyer, and a buyer one state. So the figures of different buyers can be added up,
+    and one shuffle by buyer serves all levels. Only hot buyers, who would overfill a task, go by order first.
     """
-    sums = named(line_count="sum(line_count)", units="zeroifnull(sum(units))", cents="zeroifnull(sum(cents))")
-    lines = sales.selectExpr("*", "1L AS line_count", "quantity AS units", "line_cents AS cents")
-    orders = (
-        _with_and_without(lines, "category").groupBy(*DIMENSIONS, "by_category", "customer_id", "order_id").agg(*sums)
-    )
-    buyers = (
-        _with_and_without(orders, "year_month")
-        .groupBy(*DIMENSIONS, "by_category", "by_year_month", "customer_id")
-        .agg(*sums, *named(order_count="count(*)"))
-    )
+    hot = broadcast_if_small(hot_keys(sales, ["customer_id"]))
+    same_buyer = F.struct("customer_id") == F.col("_key")
+    usual_sales = shop.spread(LINES, sales.join(hot, same_buyer, "left_anti"), "customer_id")
+    hot_sales = shop.spread_by_order(sales.join(hot, same_buyer, "left_semi"))
+    subtotals = stack([_subtotals_in_one_pass(usual_sales), _subtotals_in_steps(hot_sales)])
+
     subset = names_where({name: f"by_{name}" for name in DIMENSIONS})
     grouped_by = F.expr(f"coalesce(nullif({subset}, ''), 'total')")
-    cells = _with_and_without(buyers, "state").withColumn("grouped_by", grouped_by)
-    nothing = sales.sparkSession.sql("SELECT 'total' AS grouped_by, 0L AS line_count, 0L AS order_count")
+    cells = _with_and_without(subtotals, "state").withColumn("grouped_by", grouped_by)
+    nothing = sales.sparkSession.sql(
+        "SELECT 'total' AS grouped_by, 0L AS line_count, 0L AS order_count, 0L AS buyer_count"
+    )
     return (
         stack([cells, nothing])
         .groupBy("grouped_by", *DIMENSIONS)
-        .agg(*sums, *named(order_count="sum(order_count)", buyer_count="count(customer_id)"))
+        .agg(*named(**SUMS, order_count="sum(order_count)", buyer_count="sum(buyer_count)"))
         .withColumn("revenue", amount("cents"))
         .select("grouped_by", *DIMENSIONS, "line_count", "order_count", "buyer_count", "units", "revenue")
     )
 
 
+def _subtotals_in_one_pass(sales: DataFrame) -> DataFrame:
+    """Go through each buyer's sales by month and order, and count an order or a buyer at its first line."""
+    history = Window.partitionBy("customer_id", "by_category", "category", "state").orderBy("year_month", "order_id")
+    earlier_order, earlier_month = F.lag("order_id").over(history), F.lag("year_month").over(history)
+    new_buyer = earlier_order.isNull()
+    new_month = new_buyer | ~earlier_month.eqNullSafe(F.col("year_month"))
+    new_order = new_month | (earlier_order != F.col("order_id"))
+    months = (
+        _with_and_without(_measures(sales), "category")
+        .select("*", *named(new_buyer=new_buyer, new_month=new_month, new_order=new_order))
+        .groupBy(*DIMENSIONS, "by_category")
+        .agg(
+            *named(
+                **SUMS,
+                order_count="count_if(new_order)",
+                buyers="count(customer_id) FILTER (WHERE new_month)",
+                new_buyers="count(customer_id) FILTER (WHERE new_buyer)",
+            )
+        )
+    )
+    buyer_count = F.expr("IF(by_year_month, buyers, new_buyers)")
+    return _with_and_without(months, "year_month").withColumn("buyer_count", buyer_count)
+
+
+def _subtotals_in_steps(sales: DataFrame) -> DataFrame:
+    """Roll up the categories per order, then the months per buyer. Each step shrinks a hot key before it shuffles."""
+    orders = (
+        _with_and_without(_measures(sales), "category")
+        .groupBy(*DIMENSIONS, "by_category", "customer_id", "order_id")
+        .agg(*named(**SUMS))
+    )
+    return (
+        _with_and_without(orders, "year_month")
+        .groupBy(*DIMENSIONS, "by_category", "by_year_month", "customer_id")
+        .agg(*named(**SUMS, order_count="count(*)", buyer_count="IF(customer_id IS NULL, 0L, 1L)"))
+    )
+
+
+def _measures(sales: DataFrame) -> DataFrame:
+    return sales.selectExpr("*", "1L AS line_count", "quantity AS units", "line_cents AS cents")
+
+
 def _with_and_without(rows: DataFrame, dimension: str) -> DataFrame:
     """Each row twice: with its value of the dimension and with null, told apart by ``by_<dimension>``."""
     doubled = rows.withColumn(f"by_{dimension}", F.expr("explode(array(true, false))"))
