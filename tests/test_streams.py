@@ -8,13 +8,16 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tests.building import add_rows, change, clean_tables, line, order
 from tests.comparing import assert_matches_sql, assert_same_rows, columns_of
 from tests.odd_shop import odd_tables
+from tillroll.schema import ORDERS
 from tillroll.sources import store
 from tillroll.sources.store import KeyedTable, StoredTable
 from tillroll.streaming import change_streams, duckdb_sql, order_streams, review_streams
+from tillroll.streaming.runner import BATCH_BYTES, StreamJob
 
 STREAMS = [
     (order_streams.stream_monthly_revenue, ["orders"], duckdb_sql.STREAM_MONTHLY_REVENUE_SQL),
@@ -62,6 +65,46 @@ def test_a_problem_leaves_the_list_when_the_missing_rows_arrive(spark, build_sho
         assert columns_of(problems, "problem") == expected
 
 
+def test_reconciliation_sends_only_lines_through_the_shuffle_that_drops_repeats(spark, build_shop, monkeypatch):
+    started = []
+    start = DataStreamWriter.start
+
+    def start_and_note(writer: DataStreamWriter) -> StreamingQuery:
+        started.append(start(writer))
+        return started[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", start_and_note)
+    source = build_shop(orders=map(order, range(50)), order_items=[line(1), line(1), line(2)])
+    order_streams.stream_order_reconciliation(spark, source)
+    remembered = {state.operatorName: state.numRowsUpdated for state in started[0].recentProgress[0].stateOperators}
+    assert remembered == {"dedupe": 2, "stateStoreSave": 50}
+
+
+def test_reconciliation_counts_odd_rows_once_however_late_they_are_sent_again(spark, build_shop, tmp_path):
+    orders = [order(1), order(2, total_amount=None), order(3, total_amount=-5.0), order(4, total_amount=0.0)]
+    lines = [line(1, 1), line(2, 2), line(3, 4, total=None), line(4, None), line(5, 9, total=None)]
+    source = build_shop()
+    for _ in range(2):
+        add_rows(source, orders=orders * 2, order_items=lines * 2)
+        assert_same_rows(
+            order_streams.stream_order_reconciliation(spark, source, str(tmp_path)).collect(),
+            [(2, "mismatch", 1, 10.0, None), (3, "no_lines", 0, 0.0, -5.0), (9, "no_order", 1, 0.0, None)],
+        )
+
+
+def test_split_scans_have_a_task_per_state_partition_only_while_the_job_runs(spark, build_shop, configure):
+    configure({"spark.sql.shuffle.partitions": "24"})
+    source = build_shop(orders=[order(0)])
+    for number in range(1, 24):
+        add_rows(source, orders=[order(number)])
+    tasks = []
+    job = StreamJob(spark, source, None, BATCH_BYTES)
+    job.for_each_batch("orders", job.read(ORDERS), lambda batch, _: tasks.append(batch.rdd.getNumPartitions()))
+    job.run(follow=False, split_scans=True)
+    assert tasks == [24]
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_each_line_lands_in_exactly_one_table(spark, build_shop, tmp_path):
     source = build_shop(**clean_tables() | {"order_items": [line(1), line(2, 99), line(2, 99)]})
     order_streams.stream_line_validation(spark, source, str(tmp_path))

@@ -69,9 +69,10 @@ def stream_order_reconciliation(
     lines = job.read(LINES).selectExpr("false AS is_header", "order_item_id AS id", "order_id", "line_cents")
     problem = """CASE WHEN NOT any(is_header) THEN 'no_order' WHEN count_if(NOT is_header) = 0 THEN 'no_lines'
         WHEN NOT (max(total_cents) <=> zeroifnull(sum(line_cents))) THEN 'mismatch' END"""
+    # A header that is sent again changes neither any() nor max(), so only lines take the shuffle that drops repeats.
+    new_lines = first_arrivals(lines.where("order_id IS NOT NULL"), "is_header", "id")
     balances = (
-        stack([headers, lines.where("order_id IS NOT NULL")])
-        .transform(first_arrivals, "is_header", "id")
+        stack([headers, new_lines])
         .groupBy("order_id")
         .agg(
             *named(
@@ -91,7 +92,7 @@ def stream_order_reconciliation(
         table.upsert(listed.where("problem IS NOT NULL OR was_open").drop("was_open"))
 
     job.for_each_batch("order_problems", balances, record)
-    job.run(follow)
+    job.run(follow, split_scans=True)
     return open_problems()
 
 

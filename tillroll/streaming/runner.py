@@ -63,12 +63,21 @@ class StreamJob:
         self.for_each_batch(name, updates, lambda batch, _: table.upsert(batch))
         return table
 
-    def run(self, follow: bool) -> None:
-        """Run until the streams have caught up, or for good with ``follow``. If one fails, all stop."""
+    def run(self, follow: bool, split_scans: bool = False) -> None:
+        """Run until the streams have caught up, or for good with ``follow``. If one fails, all stop.
+
+        A task that aggregates rows as it reads them holds all their keys. With ``split_scans``, a large batch is
+        read by about one task per state partition or more, so that each holds only such a share.
+        """
         partitions = max(self.spark.sparkContext.defaultParallelism, self._input_bytes // BYTES_PER_STATE_PARTITION)
         with ExitStack() as running:
             queries = []
             with _state_settings(self.spark, partitions):
+                if split_scans:
+                    # Files are split by the job's session, not by the stream's copy, so this must last while it runs.
+                    tasks = self.spark.conf.get("spark.sql.shuffle.partitions")
+                    for name in set_if_unset(self.spark, {"spark.sql.files.minPartitionNum": tasks}):
+                        running.callback(self.spark.conf.unset, name)
                 for writer in self._writers:
                     queries.append((writer if follow else writer.trigger(availableNow=True)).start())
                     running.callback(queries[-1].stop)
